@@ -81,5 +81,4 @@ def ventilation_type(invasive: Column) -> Column:
     Monitor signals cannot tell a mask (NIV) from a high-flow cannula (HFNC). That split is a placeholder
     for building reports: it follows a hash of the subject id, so it is stable but has no clinical meaning.
     """
-    is_even = F.pmod(F.xxhash64("subject_id"), F.lit(2)) == 0
-    return F.when(invasive, "INVASIVE_VENT").when(is_even, "NIV").otherwise("HFNC")
+    return F.when(invasive, "INVASIVE_VENT").when(F.md5("subject_id") >= "8", "NIV").otherwise("HFNC")

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.session import concurrently
+from wardflow.storage.store import Store
 
 MAX_ITERATIONS = 200
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and a coefficient per feature column. ``vars(model)`` is its JSON form."""
+    """An intercept and a coefficient per feature column."""
 
     intercept: float
     coefficients: Mapping[str, float]
@@ -41,6 +42,11 @@ class LogisticModel:
         fitted = learner.fit(examples.select("label", "weight", array_to_vector(F.array(*features)).alias("features")))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
+    @classmethod
+    def load(cls, store: Store, name: str) -> Self:
+        """The model of a published ``CrossValidation.document``."""
+        return cls(**store.current().read_document(name)["model"])
+
     def probability(self) -> Column:
         log_odds = sum((F.col(name) * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))

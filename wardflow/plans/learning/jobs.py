@@ -1,11 +1,11 @@
-"""Jobs that learn from the vitals. Saved models are JSON documents in the output store."""
+"""Jobs that learn from the vitals. Models are saved in the output store, for ``LogisticModel.load``."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.models import early_warning, mortality, profiles
-from wardflow.models.logistic import CrossValidation, LogisticModel
+from wardflow.models.logistic import CrossValidation
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_readings, read_table
 from wardflow.storage.store import Store
@@ -41,11 +41,6 @@ def patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.respiratory_profiles(read_readings(spark, data_dir))
 
 
-def load_model(store: Store, name: str) -> LogisticModel:
-    """A saved model, for ``mortality.score_patients`` or ``early_warning.score_readings``."""
-    return LogisticModel(**store.current().read_document(name)["model"])
-
-
 def _save_model(store: Store, name: str, result: CrossValidation) -> None:
     with store.release() as draft:
         draft.write_document(name, result.document())
