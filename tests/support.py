@@ -71,7 +71,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             if Path(table_path(data_dir, name)).exists():
-                connection.register(name, pq.read_table(table_path(data_dir, name)))
+                connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return pa.table(connection.sql(sql))
 
 
