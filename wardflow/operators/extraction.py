@@ -8,29 +8,12 @@ from pyspark.sql import functions as F
 from wardflow.functions.literals import literal
 from wardflow.operators.channels import harmonise_records
 from wardflow.operators.indicators import PRESENCE_COLUMNS, patient_timelines, with_event_flags, with_variability
-from wardflow.operators.summaries import SUMMARY_COLUMNS, patient_figures
+from wardflow.operators.summaries import patient_figures
 from wardflow.settings import STANDARD_VITALS, VENTILATOR_VITALS, Settings
 from wardflow.sources.records import RecordSource, readable
-from wardflow.sources.tables import READING_VITALS
+from wardflow.sources.tables import READING_VITALS, SUMMARY_COLUMNS, VITALS_COLUMNS
 from wardflow.storage.scratch import checkpointed, staged
 
-VITALS_COLUMNS = (
-    "subject_id",
-    "record_name",
-    "hours",
-    "minutes",
-    "heart_rate",
-    "respiratory_rate",
-    "spo2",
-    "systolic_bp",
-    "diastolic_bp",
-    "mean_arterial_pressure",
-    "hypoxemia",
-    "tachypnea",
-    "spo2_variability",
-    "ventilation_type",
-)
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -51,6 +34,7 @@ def extract(source: RecordSource, settings: Settings) -> Extraction:
     """Harmonise the readable records within the study window and derive indicators and summaries.
 
     Vitals that the settings add to the standard ones become further columns of the vitals table.
+    The ventilator signals are kept as its last columns, so that it can serve as readings for any analysis.
     """
     numerics = checkpointed(source.numerics())
     readings = staged(study_readings(source, readable(numerics), settings))
@@ -59,9 +43,9 @@ def extract(source: RecordSource, settings: Settings) -> Extraction:
     measurement_count, patient_count = patients.agg(F.sum("measurements"), F.count("*")).first()
 
     per_subject = patients.select("subject_id", "ventilation_type", *PRESENCE_COLUMNS)
-    timelines = patient_timelines(readings.drop(*VENTILATOR_VITALS), per_subject)
-    vitals = with_event_flags(with_variability(timelines, settings), settings)
-    vitals = vitals.withColumn("hours", F.col("minutes") / 60).select(*VITALS_COLUMNS, *_added_vitals(settings))
+    vitals = with_event_flags(with_variability(patient_timelines(readings, per_subject), settings), settings)
+    columns = *VITALS_COLUMNS, *_added_vitals(settings), *VENTILATOR_VITALS
+    vitals = vitals.withColumn("hours", F.col("minutes") / 60).select(*columns)
     return Extraction(vitals, patients, source.quarantine(numerics), measurement_count or 0, patient_count)
 
 

@@ -8,23 +8,6 @@ from wardflow.functions.clock import hour_of_stay
 from wardflow.functions.numeric import sample_std
 from wardflow.settings import KEY_VITALS, Settings
 
-SUMMARY_COLUMNS = (
-    "subject_id",
-    "ventilation_type",
-    "hours_max",
-    "spo2_mean",
-    "spo2_std",
-    "spo2_min",
-    "respiratory_rate_mean",
-    "respiratory_rate_std",
-    "respiratory_rate_max",
-    "heart_rate_mean",
-    "heart_rate_std",
-    "hypoxemia_sum",
-    "tachypnea_sum",
-    "monitoring_hours",
-    "hypoxemia_rate",
-)
 MEAN_COLUMNS = tuple(f"{vital}_mean" for vital in KEY_VITALS)
 
 

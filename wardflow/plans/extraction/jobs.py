@@ -24,7 +24,7 @@ def etl_vitals(
 ) -> DataFrame:
     """Extract the minute-level vitals from decoded records, and publish them as Parquet and CSV."""
     extracted = extraction.extract(DecodedRecords.read(spark, data_dir), settings)
-    return publish_extraction(extracted, Store(spark, out_dir), with_csv=True)
+    return publish_extraction(extracted, Store(spark, out_dir), with_csv=True).drop(*VENTILATOR_VITALS)
 
 
 def etl_patient_summary(

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from wardflow.operators.extraction import Extraction
 from wardflow.session import concurrently
+from wardflow.settings import VENTILATOR_VITALS
+from wardflow.sources.tables import SUMMARY, SUMMARY_SCHEMA, VITALS, VITALS_SCHEMA, read_csv
 from wardflow.storage.store import Draft, Store
 
-VITALS, SUMMARY, QUARANTINE = "vitals", "patient_summary", "quarantined_records"
+QUARANTINE = "quarantined_records"
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +29,7 @@ def publish_extraction(extraction: Extraction, store: Store, with_csv: bool = Fa
     def write(name: str, rows: DataFrame) -> DataFrame:
         stored = draft.write(name, rows)
         if with_csv:
-            draft.write(f"{name}_csv", stored, "csv")
+            draft.write(f"{name}_csv", stored.drop(*VENTILATOR_VITALS), "csv")
         return stored
 
     with store.release() as draft:
@@ -39,6 +41,13 @@ def publish_extraction(extraction: Extraction, store: Store, with_csv: bool = Fa
         return concurrently(store.spark, writes)[0]
 
 
+def import_extraction(store: Store, vitals_csv: str, summary_csv: str) -> None:
+    """Adopt vitals and a summary that were extracted elsewhere, so that a refresh can start from them."""
+    with store.release() as draft:
+        draft.write(VITALS, read_csv(store.spark, vitals_csv, VITALS_SCHEMA))
+        draft.write(SUMMARY, read_csv(store.spark, summary_csv, SUMMARY_SCHEMA))
+
+
 def report_skipped(draft: Draft, quarantine: DataFrame) -> None:
     """Store the records that were skipped, and log how many there are for each reason."""
     _log_skipped(draft.write(QUARANTINE, quarantine))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import cohort, episodes, indicators
-from wardflow.operators.summaries import SUMMARY_COLUMNS, patient_figures
+from wardflow.operators.summaries import patient_figures
 from wardflow.settings import DEFAULTS, Settings
-from wardflow.sources.tables import READING_KEY, read_readings
+from wardflow.sources.tables import READING_KEY, SUMMARY_COLUMNS, read_readings
 
 
 def respiratory_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -28,8 +28,7 @@ RECOMMENDED_CONF = {
 
 def start_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``conf``."""
-    builder = SparkSession.builder.appName("wardflow")
-    builder = builder.config(conf=SparkConf().setAll(list((RECOMMENDED_CONF | (conf or {})).items())))
+    builder = SparkSession.builder.appName("wardflow").config(map=RECOMMENDED_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

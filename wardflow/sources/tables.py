@@ -1,11 +1,13 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from wardflow.functions.numeric import nan_as_null
 from wardflow.settings import Vital
 from wardflow.storage import files
+from wardflow.storage.store import Store
 
 RECORD_KEY = ("subject_id", "record_name")
 # The grain of the vitals. ``minutes`` restarts in every record, so subject and minute alone are no key.
@@ -39,6 +41,22 @@ SCHEMAS = {
     "channel_config": "standard_name string, source_names array<string>, min_valid double, max_valid double",
 }
 
+# The two tables that an extraction publishes.
+VITALS, SUMMARY = "vitals", "patient_summary"
+VITALS_SCHEMA = (
+    "subject_id string, record_name string, hours double, minutes bigint, heart_rate double, "
+    "respiratory_rate double, spo2 double, systolic_bp double, diastolic_bp double, mean_arterial_pressure double, "
+    "hypoxemia int, tachypnea int, spo2_variability double, ventilation_type string"
+)
+SUMMARY_SCHEMA = (
+    "subject_id string, ventilation_type string, hours_max double, spo2_mean double, spo2_std double, "
+    "spo2_min double, respiratory_rate_mean double, respiratory_rate_std double, respiratory_rate_max double, "
+    "heart_rate_mean double, heart_rate_std double, hypoxemia_sum bigint, tachypnea_sum bigint, "
+    "monitoring_hours double, hypoxemia_rate double"
+)
+VITALS_COLUMNS = tuple(field.split()[0] for field in VITALS_SCHEMA.split(", "))
+SUMMARY_COLUMNS = tuple(field.split()[0] for field in SUMMARY_SCHEMA.split(", "))
+
 # Each configured vital becomes a column, so a settings table longer than this is a mistake.
 MAX_CONFIGURED_VITALS = 1000
 
@@ -56,10 +74,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minute-level vitals. Rows with equal subject, record and minute are copies."""
+    """The stored minute-level vitals. Rows with equal subject, record and minute are copies.
+
+    ``data_dir`` may also be the store of a refresh, so that every analysis runs on freshly extracted vitals.
+    """
+    if not files.exists(spark, table_path(data_dir, "vital_readings")):
+        release = Store(spark, data_dir).current()
+        if VITALS in release:
+            return conformed(release.read(VITALS), SCHEMAS["vital_readings"])
     return read_table(spark, data_dir, "vital_readings")
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """CSV files that share one header, typed by column name. Files with differing headers need ``csv_lines``."""
+    return conformed(spark.read.csv(path, header=True, enforceSchema=False, escape='"'), schema)
+
+
 def read_configured_vitals(spark: SparkSession, data_dir: str) -> tuple[Vital, ...]:
     """The vitals of the ``channel_config`` settings table, in order of name."""
     rows = read_table(spark, data_dir, "channel_config").take(MAX_CONFIGURED_VITALS + 1)
@@ -71,5 +101,19 @@ def read_configured_vitals(spark: SparkSession, data_dir: str) -> tuple[Vital, .
     )
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows in a declared schema. Absent columns, NaN and text that is no number become null."""
+    types = dict(rows.dtypes)
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in types else F.lit(None)
+        # Tools that have no null integer write whole numbers like 3.0.
+        if types.get(field.name) == "string" and isinstance(field.dataType, NumericType):
+            value = value.try_cast("double")
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return without_nan(rows.select(*map(typed, StructType.fromDDL(schema))))
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_as_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
