@@ -39,7 +39,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     broadcast.
     """
     settings = {
-        MIN_HOT_ROWS[0]: "1",
+        MIN_HOT_ROWS: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

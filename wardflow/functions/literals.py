@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+# Options under which Spark's JSON keeps every digit of a timestamp, and every null.
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
+
 
 def literal(value: Any, data_type: DataType | str) -> Column:
     """A nested list or dict as one typed constant."""

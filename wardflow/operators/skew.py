@@ -1,8 +1,8 @@
 """Finding groups too large for one task, and joining on keys that may be such groups.
 
-All unidentified patients share one subject id, so any key may hold a large part of a table. A small
-probe of the keys shows which do, the way Spark probes a table before sorting it. The probe only
-decides how work is divided: every row is processed, and no result depends on it.
+All unidentified patients share one subject id, so any key may hold a large part of a table. A probe of
+a fixed number of keys shows which do. The probe only decides how work is divided: every row is processed,
+and no result depends on it.
 """
 
 import json
@@ -10,51 +10,72 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.literals import literal_rows
-from wardflow.storage.scratch import checkpointed
+from wardflow.functions.literals import EXACT_JSON, literal_rows
+from wardflow.session import shuffle_tasks
+from wardflow.storage.scratch import checkpointed_with_totals
 
-# Session settings, with their defaults.
-MIN_HOT_ROWS = "spark.wardflow.minHotRows", "200000"
-MAX_BROADCAST_BYTES = "spark.wardflow.maxBroadcastBytes", str(64 * 2**20)
+# Session settings: the size below which no group counts as hot, and up to which a lookup table is broadcast.
+MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS = "spark.wardflow.minHotRows", 100_000
+MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES = "spark.wardflow.maxBroadcastBytes", 64 * 2**20
 
-# A group is hot from half a task's fair share of the rows, and is cut into slices a quarter of that size.
-# The probe therefore holds about 256 keys per task and yields at most 8 cuts per task, whatever the data's size.
-PROBES_PER_SLICE = 32
-PROBES_PER_HOT_GROUP = 4 * PROBES_PER_SLICE
-MAX_PLANNED_TASKS = 16384
+# A group is hot from half a task's fair share of the rows, and is cut into slices an eighth of that size.
+# The probe therefore holds about 1,024 keys per task and yields at most 16 cuts per task, whatever the data's size.
+PROBES_PER_SLICE = 64
+PROBES_PER_HOT_GROUP = 8 * PROBES_PER_SLICE
+MAX_PLANNED_TASKS = 4096
 
 
 @dataclass(frozen=True)
 class HotGroup:
-    """A group's key, and the rows (as JSON objects, ascending) at which to cut it into even slices."""
+    """How to divide one group. Rows are given by their group and order columns, in ascending order."""
 
     key: tuple[Any, ...]
+    # How many slices' worth of rows the group holds, copies included.
+    weight: int
+    # The first row of each slice after the first, and a row far enough before it to fill its first window.
     cuts: list[dict[str, Any]]
+    lead_ins: list[dict[str, Any]]
+    # Whether copies of a few rows make up so much of the group that cuts between rows cannot even it out.
+    has_hot_rows: bool
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str] = ()) -> list[HotGroup]:
-    """The groups that would hold up a shuffle, in key order."""
-    conf = rows.sparkSession.conf
-    tasks = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_PLANNED_TASKS)
-    total = rows.count()
-    hot_rows = max(int(conf.get(*MIN_HOT_ROWS)), total / (2 * tasks))
+def hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str] = (), lead_in: int = 0) -> list[HotGroup]:
+    """The groups that would hold up a shuffle, in key order.
+
+    Probed rows are real rows, so from the probe ``lead_in`` places before a cut there are certain to be at
+    least that many distinct rows up to the cut.
+    """
+    spark, total = rows.sparkSession, rows.count()
+    fair_share = total / min(shuffle_tasks(spark), MAX_PLANNED_TASKS)
+    hot_rows = max(int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))), fair_share / 2)
     if total <= hot_rows:
         return []
-    cuts = F.filter("probes", lambda _, position: (position + 1) % PROBES_PER_SLICE == 0)
-    found = (
-        rows.select(*group, *order)
-        .sample(min(1.0, PROBES_PER_HOT_GROUP / hot_rows), seed=0)
-        .dropna(subset=list(group))
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct(*group, *order))).alias("probes"))
-        .where(F.size("probes") > PROBES_PER_HOT_GROUP)
-        .select(*group, F.to_json(cuts))
-        .collect()
+
+    probe = rows.select(*group, *order).sample(min(1.0, PROBES_PER_HOT_GROUP / hot_rows), seed=0)
+    in_order = Window.partitionBy(*group).orderBy(*(order or group))
+    probe = probe.dropna(subset=list(group)).withColumn("_place", F.dense_rank().over(in_order))
+    stride = max(PROBES_PER_SLICE, 4 * lead_in)
+
+    def before_each_cut(places: int) -> Column:
+        chosen = F.when((F.col("_place") + places) % stride == 0, F.struct(*group, *order))
+        return F.to_json(F.sort_array(F.collect_set(chosen)), EXACT_JSON)
+
+    groups = probe.groupBy(*group).agg(
+        F.struct(*group).alias("key"),
+        F.count("*").alias("probes"),
+        (F.count("*") - F.max("_place")).alias("copies"),
+        before_each_cut(0).alias("cuts"),
+        before_each_cut(lead_in).alias("lead_ins"),
     )
-    return [HotGroup(row[:-1], json.loads(row[-1])) for row in sorted(found)]
+    hot = []
+    for row in sorted(groups.where(F.col("probes") > PROBES_PER_HOT_GROUP).collect()):
+        cuts, lead_ins = json.loads(row.cuts), json.loads(row.lead_ins)
+        has_hot_rows = row.copies > PROBES_PER_HOT_GROUP / 2
+        hot.append(HotGroup(tuple(row.key), row.probes // PROBES_PER_SLICE, cuts, lead_ins[: len(cuts)], has_hot_rows))
+    return hot
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -63,24 +84,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is computed once and measured. While it is small it is broadcast and the rows stay where they
     are. Beyond that both sides are shuffled, with hot keys salted.
     """
-    table = checkpointed(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= _broadcast_limit(rows.sparkSession):
+    table, size = checkpointed_with_totals(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    if (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     is_disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if is_disabled else int(spark.conf.get(*MAX_BROADCAST_BYTES))
+    return -1 if is_disabled else int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = [(*group.key, len(group.cuts)) for group in hot_groups(rows, keys)]
+    hot = [(*group.key, group.weight) for group in hot_groups(rows, keys)]
     if not hot:
         return rows.join(table, keys, how)
-    schema = rows.select(*keys, F.lit(0).alias("_salts")).schema
-    salts = F.broadcast(literal_rows(rows.sparkSession, hot, schema))
+    # At most two keys per task can be hot, which bounds this broadcast.
+    salts = F.broadcast(literal_rows(rows.sparkSession, hot, rows.select(*keys, F.lit(0).alias("_salts")).schema))
     count = F.coalesce("_salts", F.lit(1))
     # Salting by input partition also separates identical rows, and gives a retried task the same salts.
     salted = rows.join(salts, keys, "left").withColumn("_salt", F.spark_partition_id() % count)

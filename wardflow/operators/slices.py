@@ -7,146 +7,160 @@ rows are still shuffled only once. Where no group is hot, the plan is the plain
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardflow.functions.literals import literal
 from wardflow.operators.skew import hot_groups
+from wardflow.session import shuffle_tasks
 
-SLICE, COPIES, COPY_NO, BORROWED = "_slice", "_copies", "_copy_no", "_borrowed"
+SLICE, BORROWED, COPIES, COPY_NO = "_slice", "_borrowed", "_copies", "_copy_no"
 COPIES_PER_BLOCK = 10_000
 
 
+@dataclass(frozen=True)
 class Slices:
     """The groups of a table in a given order.
 
-    Group and order columns must not be null, and rows equal in all of them must be copies. ``probe``
-    may name a table with similar keys that is cheaper to scan than ``rows``. ``per_group`` is a table
-    with one row per group whose columns the results should carry; it rides on the window's shuffle.
+    Group and order columns must not be null, and rows equal in all of them must be copies. ``per_group`` is
+    a table with one row per group whose columns the results should carry; it rides on the window's shuffle.
+    ``probe`` may name a table with the same keys that is cheaper to scan than ``rows``.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        per_group: DataFrame | None = None,
-        probe: DataFrame | None = None,
-    ):
-        self._group, self._order, self._per_group = list(group), list(order), per_group
-        self._key_type = rows.select(*group, *order).schema
-        self._hot = hot_groups(rows if probe is None else probe, group, order)
-        self._cuts = [cut for hot in self._hot for cut in hot.cuts]
-        self._partition = [*group, SLICE] if self._hot else list(group)
-        self._window = Window.partitionBy(*self._partition).orderBy(*order)
-
-        # Two cuts on one key mean that the copies of a single row fill a slice, and no cut can part them.
-        self._is_folded = any(first == second for first, second in pairwise(self._cuts))
-        if self._is_folded:
-            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-        else:
-            rows = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
-        if self._hot:
-            key = F.struct(*group, *order)
-            rows = self._count_cuts(rows, SLICE, lambda cut: cut <= key)
-        self._rows = rows
+    rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+    per_group: DataFrame | None = None
+    probe: DataFrame | None = None
 
     def distinct(self) -> DataFrame:
         """Each row once. Unlike ``dropDuplicates`` this keeps a group's rows together and in order.
 
-        Such rows compress better in the shuffle and on disk, and later aggregates shrink them before they shuffle.
+        Such rows compress better on disk, and later aggregates shrink them before they shuffle.
         """
-        return self._attach(self._first_copies(self._rows)).drop(SLICE, COPIES)
+        cuts = _Cuts(self)
+        return cuts.with_group_columns(cuts.each_row_once()).drop(SLICE, COPIES)
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
         """Every row with its position in its group. Copies take consecutive numbers."""
-        earlier = F.sum(COPIES).over(self._window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(COPIES)
-        rows = self._attach(self._rows.withColumn(name, earlier + start))
-        if self._hot:
-            rows = rows.join(F.broadcast(self._offsets()), self._partition, "left")
-            rows = rows.withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        if self._is_folded:
-            rows = self._unfold(rows).withColumn(name, F.col(name) + F.col(COPY_NO))
-        return rows.drop(SLICE, COPIES, COPY_NO, "_offset")
+        cuts = _Cuts(self)
+        if cuts.has_hot_rows:
+            rows = cuts.each_row_once()
+            earlier = F.sum(COPIES).over(cuts.window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(COPIES)
+        else:
+            rows = cuts.labelled(self.rows)
+            earlier = F.row_number().over(cuts.window).cast("bigint") - 1
+        rows = cuts.with_group_columns(cuts.continued(rows.withColumn(name, earlier + start), name))
+        if cuts.has_hot_rows:
+            rows = cuts.with_copies(rows).withColumn(name, F.col(name) + F.col(COPY_NO))
+        return rows.drop(SLICE, COPIES, COPY_NO)
 
     def trailing(self, name: str, aggregate: Column, size: int, keep_copies: bool = False) -> DataFrame:
         """Each distinct row with an aggregate over the last ``size`` distinct rows of its group, its own included.
 
         With ``keep_copies`` a row is returned as often as it occurs, and its copies share one value.
         """
-        rows = self._rows.withColumn(BORROWED, F.lit(False))
-        if self._hot and size > 1:
-            rows = rows.unionByName(self._lead_ins(size - 1))
-        rows = self._first_copies(rows).withColumn(name, aggregate.over(self._window.rowsBetween(1 - size, 0)))
-        rows = self._attach(rows.where(~F.col(BORROWED)))
-        return (self._unfold(rows) if keep_copies else rows).drop(SLICE, COPIES, COPY_NO, BORROWED)
-
-    def _first_copies(self, rows: DataFrame) -> DataFrame:
-        """One row for each run of copies, with the length of the run."""
-        is_first = F.rank().over(self._window) == F.row_number().over(self._window)
-        copies = F.sum(COPIES).over(self._window.rangeBetween(Window.currentRow, Window.currentRow))
-        return rows.withColumns({"_is_first": is_first, COPIES: copies}).where("_is_first").drop("_is_first")
+        cuts = _Cuts(self, lead_in=size - 1)
+        rows = cuts.each_row_once().withColumn(name, aggregate.over(cuts.window.rowsBetween(1 - size, 0)))
+        rows = cuts.with_group_columns(cuts.without_lead_ins(rows))
+        return (cuts.with_copies(rows) if keep_copies else rows).drop(SLICE, COPIES, COPY_NO)
 
-    def _may_be_hot(self) -> Column:
-        """True for every hot group, and simple enough for a Parquet scan to skip the other groups."""
-        values = zip(*(hot.key for hot in self._hot), strict=True)
-        return reduce(operator.and_, (F.col(c).isin(*set(v)) for c, v in zip(self._group, values, strict=True)))
 
-    def _count_cuts(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
-        """Add how many of the ascending cuts each row has passed.
+class _Cuts:
+    """Where the hot groups of some ``Slices`` are cut, and the steps that depend on it.
 
-        This is a binary search with one projection per step, which keeps it in generated code. The step
-        with a given stride only ever looks at the odd multiples of that stride, so it carries only those.
-        """
-        rows, passed, may_be_hot = rows.withColumn(name, F.lit(0)), F.col(name), self._may_be_hot()
+    A row's slice is the number of cuts up to it, counted across all hot groups; rows of other groups get 0.
+    """
+
+    def __init__(self, slices: Slices, lead_in: int = 0):
+        self._rows, self._per_group = slices.rows, slices.per_group
+        self._group, self._order = list(slices.group), list(slices.order)
+        self._hot = hot_groups(self._rows if slices.probe is None else slices.probe, self._group, self._order, lead_in)
+        self._cuts = [cut for hot in self._hot for cut in hot.cuts]
+        self._lead_ins = [row for hot in self._hot for row in hot.lead_ins] if lead_in else []
+        self._keys_type = ArrayType(self._rows.select(*self._group, *self._order).schema)
+        self._partition = [*self._group, SLICE] if self._cuts else self._group
+        self.window = Window.partitionBy(*self._partition).orderBy(*self._order)
+        self.has_hot_rows = any(hot.has_hot_rows for hot in self._hot)
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice. A row just before a cut is also ``BORROWED`` by the slice after it."""
+        if not self._cuts:
+            return rows
+        key, passed = F.col("_key"), F.col(SLICE)
+        hot_key = F.when(self._may_be_hot(), F.struct(*self._group, *self._order))
+        rows = rows.withColumns({"_key": hot_key, SLICE: F.lit(0)})
+        # A binary search, with one projection per step so that it stays in generated code. The step with a given
+        # stride only ever looks at the odd multiples of that stride.
         for level in reversed(range(len(self._cuts).bit_length())):
             stride = 2**level
-            cuts = literal(self._cuts[stride - 1 :: 2 * stride], ArrayType(self._key_type))
-            step = F.when(may_be_hot & is_passed(F.get(cuts, passed)), 1).otherwise(0)
-            rows = rows.withColumn(name, 2 * passed + step)
-        return rows
-
-    def _offsets(self) -> DataFrame:
-        """The rows that precede each slice in its group: at most one row per cut."""
-        sizes = self._rows.where(self._may_be_hot()).groupBy(*self._partition).agg(F.sum(COPIES).alias(COPIES))
-        earlier = Window.partitionBy(*self._group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        return sizes.select(*self._partition, F.sum(COPIES).over(earlier).alias("_offset")).where("_offset > 0")
+            cuts = literal(self._cuts[stride - 1 :: 2 * stride], self._keys_type)
+            rows = rows.withColumn(SLICE, 2 * passed + F.when(key >= F.get(cuts, passed), 1).otherwise(0))
+        if self._lead_ins:
+            is_lead_in = key >= F.get(literal(self._lead_ins, self._keys_type), passed)
+            rows = rows.withColumn(BORROWED, F.explode(F.when(is_lead_in, F.lit([0, 1])).otherwise(F.lit([0]))))
+            rows = rows.withColumn(SLICE, passed + F.col(BORROWED))
+        return rows.drop("_key")
+
+    def without_lead_ins(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(BORROWED) == 0).drop(BORROWED) if self._lead_ins else rows
+
+    def each_row_once(self) -> DataFrame:
+        """The distinct rows with their slices and their numbers of ``COPIES``.
+
+        Sorting puts copies side by side, so dropping them there is nearly free. Only when they are too many
+        for one task is a further shuffle spent on combining them first.
+        """
+        if self.has_hot_rows:
+            return self.labelled(self._rows.groupBy(*self._rows.columns).agg(F.count("*").alias(COPIES)))
+        equals_next = _all(F.lead(name).over(self.window).eqNullSafe(F.col(name)) for name in self._order)
+        marks = {"_is_last": ~equals_next, "_place": F.row_number().over(self.window)}
+        rows = self.labelled(self._rows).withColumns(marks).where("_is_last")
+        return rows.withColumn(COPIES, F.col("_place") - F.lag("_place", default=0).over(self.window)).drop(*marks)
+
+    def with_copies(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once per copy. A hot row is first dealt out in blocks, so that many tasks share it."""
+        first, end = F.lit(0), F.col(COPIES)
+        if self.has_hot_rows:
+            rows = rows.withColumn("_block", F.explode(F.sequence(first, end - 1, F.lit(COPIES_PER_BLOCK))))
+            rows = rows.repartition(shuffle_tasks(rows.sparkSession), *self._partition, "_block")
+            first, end = F.col("_block"), F.least(end, F.col("_block") + COPIES_PER_BLOCK)
+        return rows.withColumn(COPY_NO, F.explode(F.sequence(first, end - 1))).drop("_block")
 
-    def _lead_ins(self, length: int) -> DataFrame:
-        """For each slice, the distinct rows just before it, relabelled as its own.
+    def continued(self, rows: DataFrame, position: str) -> DataFrame:
+        """Turn positions within a slice into positions within the group. The broadcast holds one row per cut."""
+        if not self._cuts:
+            return rows
+        sizes = self.labelled(self._rows.where(self._may_be_hot())).groupBy(*self._partition).count()
+        earlier = Window.partitionBy(*self._group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*self._partition, F.sum("count").over(earlier).alias("_offset")).where("_offset > 0")
+        rows = rows.join(F.broadcast(offsets), self._partition, "left")
+        return rows.withColumn(position, F.col(position) + F.coalesce("_offset", F.lit(0))).drop("_offset")
 
-        They are among the last rows of earlier slices, which Spark picks out before it shuffles.
-        """
-        backwards = Window.partitionBy(*self._partition).orderBy(*map(F.desc, self._order))
-        tails = self._rows.where(self._may_be_hot()).withColumn("_from_end", F.dense_rank().over(backwards))
-        tails = tails.where(F.col("_from_end") <= length).drop("_from_end").distinct()
-        followers = Window.partitionBy(*self._group).orderBy(*self._order).rowsBetween(1, length)
-        tails = tails.withColumn("_borrowers", F.array_remove(F.collect_set(SLICE).over(followers), F.col(SLICE)))
-        return tails.withColumns({SLICE: F.explode("_borrowers"), BORROWED: F.lit(True)}).drop("_borrowers")
-
-    def _attach(self, rows: DataFrame) -> DataFrame:
+    def with_group_columns(self, rows: DataFrame) -> DataFrame:
         """Join the per-group table, repeating a hot group's row for each of its slices."""
         table = self._per_group
         if table is None:
             return rows
-        if self._hot:
+        if self._cuts:
             key = F.struct(*self._group)
-            table = self._count_cuts(table, "_first", lambda cut: cut.dropFields(*self._order) < key)
-            table = self._count_cuts(table, "_last", lambda cut: cut.dropFields(*self._order) <= key)
-            table = table.withColumn(SLICE, F.explode_outer(F.sequence("_first", "_last"))).drop("_first", "_last")
+            cut_keys = F.transform(literal(self._cuts, self._keys_type), lambda cut: cut.dropFields(*self._order))
+            first = F.size(F.filter(cut_keys, lambda cut_key: cut_key < key))
+            last = F.size(F.filter(cut_keys, lambda cut_key: cut_key <= key))
+            slices = F.when(self._may_be_hot(), F.sequence(first, last)).otherwise(F.lit([0]))
+            table = table.withColumn(SLICE, F.explode(slices))
         return rows.join(table, self._partition, "left")
 
-    def _unfold(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once per copy. A hot row is first dealt out in blocks, so that many tasks share it."""
-        first, end = F.lit(0), F.col(COPIES)
-        if self._is_folded:
-            blocks = F.explode_outer(F.sequence(first, end - 1, F.lit(COPIES_PER_BLOCK)))
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.withColumn("_block", blocks).repartition(tasks, *self._partition, "_block")
-            first, end = F.col("_block"), F.least(end, F.col("_block") + COPIES_PER_BLOCK)
-        return rows.withColumn(COPY_NO, F.explode_outer(F.sequence(first, end - 1))).drop("_block")
+    def _may_be_hot(self) -> Column:
+        """True for every hot group, and simple enough for a Parquet scan to skip the other groups."""
+        values = zip(*(hot.key for hot in self._hot), strict=True)
+        return _all(F.col(name).isin(*set(hot_values)) for name, hot_values in zip(self._group, values, strict=True))
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)

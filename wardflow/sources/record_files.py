@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.numeric import DECIMAL
 from wardflow.operators.skew import lookup
+from wardflow.session import shuffle_tasks
 from wardflow.sources.records import HEADER_SUFFIX, NUMERICS_SUFFIX, path_columns
 from wardflow.sources.tables import read_table
 from wardflow.storage import files
@@ -151,7 +152,7 @@ def _cut_into_blocks(signals: DataFrame) -> DataFrame:
     last_sample = (F.length("content") / frame_bytes).cast("bigint") - 1
     blocks = signals.withColumn("first_sample", F.explode(F.sequence(F.lit(0), last_sample, F.lit(FRAMES_PER_BLOCK))))
     block = F.substring("content", F.col("first_sample") * frame_bytes + 1, FRAMES_PER_BLOCK * frame_bytes)
-    tasks = int(signals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(signals.sparkSession)
     return blocks.withColumn("block", block).drop("content").repartition(tasks, "record", "first_sample")
 
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,12 +25,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """Have the job that writes the rows also compute some aggregates of them, which saves a second pass."""
+    observation = Observation()
+    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers. Suits aggregates, which each reader needs whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpointed``, and also the values of some aggregates over the rows."""
+    rows, observation = observed(rows, **totals)
+    return checkpointed(rows), observation.get
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet. Suits minute-level rows, whose readers each need a few columns or subjects."""
     spark = rows.sparkSession
