@@ -43,9 +43,14 @@ def stay_attributes(hour: Column) -> dict[str, Column]:
     return {"shift": shift(hour), "day_of_stay": day_of_stay(hour), "period": period(hour)}
 
 
+def epoch_hour(timestamp: Column | str) -> Column:
+    """Whole hours since 1970."""
+    return floor_div(F.unix_micros(timestamp), MICROS_PER_HOUR)
+
+
 def utc_hour(timestamp: Column | str) -> Column:
     """The start of the UTC clock hour, whatever the session's time zone."""
-    return F.timestamp_micros(floor_div(F.unix_micros(timestamp), MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(epoch_hour(timestamp) * MICROS_PER_HOUR)
 
 
 def utc_date(timestamp: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Arithmetic that gives null, never NaN or an error, where a value is undefined."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def nan_as_null(value: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The finite number that the text spells, ignoring spaces around it; null for anything else."""
     number = F.when(text.rlike(rf"\A *+{DECIMAL} *+\z"), text).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def floor_div(whole: Column, divisor: int) -> Column:

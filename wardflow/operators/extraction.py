@@ -1,18 +1,32 @@
 """Extraction: from raw records to the minute-level vitals table and the patient summary."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import literal
-from wardflow.operators.channels import harmonise_records
+from wardflow.operators.channels import distinct_labels, harmonise_records
 from wardflow.operators.indicators import PRESENCE_COLUMNS, patient_timelines, with_event_flags, with_variability
+from wardflow.operators.ordering import numbered_top
+from wardflow.operators.star import RELATIONSHIPS
 from wardflow.operators.summaries import patient_figures
-from wardflow.settings import STANDARD_VITALS, VENTILATOR_VITALS, Settings
+from wardflow.settings import STANDARD_VITALS, VENTILATOR_VITALS, Settings, Vital
 from wardflow.sources.records import RecordSource, readable
 from wardflow.sources.tables import READING_VITALS, SUMMARY_COLUMNS, VITALS_COLUMNS
-from wardflow.storage.scratch import checkpointed, staged
+from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged
+
+# Columns that travel with the vitals on their way to the facts.
+RESERVED_COLUMNS = (
+    *VITALS_COLUMNS,
+    *PRESENCE_COLUMNS,
+    *RELATIONSHIPS.values(),
+    "bradypnea",
+    "other_channels",
+    "quality_flag",
+)
 
 
 @dataclass(frozen=True)
@@ -39,33 +53,35 @@ def extract(source: RecordSource, settings: Settings) -> Extraction:
     numerics = checkpointed(source.numerics())
     readings = staged(study_readings(source, readable(numerics), settings))
     coverage = _channel_coverage(readable(numerics), settings)
-    patients = checkpointed(patient_figures(readings, settings).drop(*PRESENCE_COLUMNS).join(coverage, "subject_id"))
-    measurement_count, patient_count = patients.agg(F.sum("measurements"), F.count("*")).first()
+    patients = patient_figures(readings, settings).drop(*PRESENCE_COLUMNS).join(coverage, "subject_id")
+    patients, totals = checkpointed_with_totals(patients, measurements=F.sum("measurements"), patients=F.count("*"))
 
     per_subject = patients.select("subject_id", "ventilation_type", *PRESENCE_COLUMNS)
     vitals = with_event_flags(with_variability(patient_timelines(readings, per_subject), settings), settings)
-    columns = *VITALS_COLUMNS, *_added_vitals(settings), *VENTILATOR_VITALS
+    columns = *VITALS_COLUMNS, *settings.added_vitals, *VENTILATOR_VITALS
     vitals = vitals.withColumn("hours", F.col("minutes") / 60).select(*columns)
-    return Extraction(vitals, patients, source.quarantine(numerics), measurement_count or 0, patient_count)
+    return Extraction(vitals, patients, source.quarantine(numerics), totals["measurements"] or 0, totals["patients"])
 
 
 def study_readings(source: RecordSource, records: DataFrame, settings: Settings) -> DataFrame:
     """The records' minutes within the study window, shaped like stored readings."""
-    vitals = [settings.vital(name) for name in (*READING_VITALS, *_added_vitals(settings))]
+    vitals = [settings.vital(name) for name in (*READING_VITALS, *settings.added_vitals)]
     return harmonise_records(source, records, vitals, settings.last_minute).drop("other_channels")
 
 
 def first_subjects(source: RecordSource, settings: Settings) -> DataFrame:
     """The subjects of a trial run, with their ``subject_no``. They are chosen before any record is read."""
-    chosen = source.subjects().orderBy("subject_id").limit(settings.sample_size)
-    in_order = chosen.agg(F.sort_array(F.collect_list("subject_id")).alias("subjects"))
-    places = in_order.select(F.posexplode("subjects").alias("index", "subject_id"))
-    return checkpointed(places.select("subject_id", (F.col("index") + 1).alias("subject_no")))
+    return checkpointed(numbered_top(source.subjects(), ["subject_id"], settings.sample_size, "subject_no"))
 
 
-def _added_vitals(settings: Settings) -> list[str]:
-    standard = {vital.name for vital in STANDARD_VITALS}
-    return [vital.name for vital in settings.vitals if vital.name not in standard]
+def with_configured_vitals(settings: Settings, configured: Sequence[Vital]) -> Settings:
+    """Settings that extract the given vitals. New ones get column names that are plain and collide with no other."""
+    standard = [vital.name for vital in STANDARD_VITALS]
+    added = [vital.name for vital in configured if vital.name not in standard]
+    plain = (re.sub(r"\W|^$", "_", name) for name in added)
+    labels = dict(zip(added, distinct_labels(plain, taken=(*standard, *RESERVED_COLUMNS)), strict=True))
+    vitals = tuple(replace(vital, name=labels.get(vital.name, vital.name)) for vital in configured)
+    return replace(settings, vitals=vitals)
 
 
 def _channel_coverage(records: DataFrame, settings: Settings) -> DataFrame:

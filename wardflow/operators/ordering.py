@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import literal
@@ -27,6 +27,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return ordered.withColumn(name, F.col(name) + shift).drop("_partition")
 
 
+def numbered_top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows, numbered from 1. The window needs no key, as only those rows reach it."""
+    return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
     """Rank by a non-null value, greatest first. Ties share a rank and leave a gap."""
     placed = with_position(rows, [F.desc(value), key], name)

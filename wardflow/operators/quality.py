@@ -1,6 +1,6 @@
 """Quality checks on typed vitals: completeness, plausibility and duplicates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,27 +21,25 @@ MINUTES_PER_ROW = 16
 def gate_verdict(readings: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """The quality gate: one row, or one per value of ``by``, with the figures, PASS or WARN, and why.
 
-    Rows are duplicates when they share subject and minute, even across records.
+    Rows are duplicates when they share subject and minute, even across records. Vitals that the settings
+    add are judged too, if they have a range.
     """
-    filled = readings.groupBy(*by).agg(
+    added = [name for name in settings.added_vitals if name in readings.columns and settings.vital(name).has_range]
+    totals = readings.groupBy(*by).agg(
         F.count("*").alias("total_rows"),
-        *(F.count(vital).alias(vital) for vital in KEY_VITALS),
-        F.count_if(clinical.is_implausible(settings.vital("spo2"))).alias("out_of_range"),
+        *(F.count(name).alias(f"filled_{name}") for name in (*KEY_VITALS, *added)),
+        *(F.count_if(clinical.is_implausible(settings.vital(name))).alias(f"bad_{name}") for name in ("spo2", *added)),
     )
     per_minute = _minute_counts(readings, [*by, "subject_id"])
     repeated = per_minute.select(*by, F.explode(F.array(*_count_columns())).alias("duplicate_rows"))
-    counts = (
-        filled.unionByName(repeated.where("duplicate_rows > 1"), allowMissingColumns=True)
-        .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in ("total_rows", *KEY_VITALS, "out_of_range", "duplicate_rows")))
-        .fillna({"duplicate_rows": 0})
-    )
+    both = totals.unionByName(repeated.where("duplicate_rows > 1"), allowMissingColumns=True)
+    counts = both.groupBy(*by).agg(*(F.sum(name).alias(name) for name in both.columns[len(by) :])).fillna(0)
     has_issues = F.col("issues") != ""
-    return counts.withColumn("issues", F.concat_ws("; ", *_issues(settings))).select(
+    return counts.withColumn("issues", F.concat_ws("; ", *_issues(settings, added))).select(
         *by,
         "total_rows",
-        *(percent(F.col(vital), F.col("total_rows")).alias(f"{vital}_pct") for vital in KEY_VITALS),
-        percent(F.col("out_of_range"), F.col("spo2")).alias("out_of_range_pct"),
+        *(percent(F.col(f"filled_{vital}"), F.col("total_rows")).alias(f"{vital}_pct") for vital in KEY_VITALS),
+        percent(F.col("bad_spo2"), F.col("filled_spo2")).alias("out_of_range_pct"),
         "duplicate_rows",
         F.when(has_issues, verdicts.WARN).otherwise(verdicts.PASS).alias("status"),
         F.when(has_issues, F.col("issues")).otherwise("All checks passed").alias("details"),
@@ -100,7 +98,7 @@ def channel_verdicts(values: DataFrame, vitals: Sequence[Vital], settings: Setti
     tallies = [
         F.struct(
             F.lit(vital.name),
-            F.lit(vital.min_valid is not None or vital.max_valid is not None),
+            F.lit(vital.has_range),
             F.count(column),
             F.count_if(clinical.is_implausible(vital, F.col(column))),
         )
@@ -120,21 +118,18 @@ def channel_verdicts(values: DataFrame, vitals: Sequence[Vital], settings: Setti
     )
 
 
-def _issues(settings: Settings) -> list[Column]:
+def _issues(settings: Settings, added: Sequence[str]) -> Iterator[Column]:
     """The text of each possible issue, null where it does not apply. The warning trend parses these texts."""
-    total, out_of_range, duplicates = F.col("total_rows"), F.col("out_of_range"), F.col("duplicate_rows")
-    incomplete = [
-        F.when(
-            verdicts.is_incomplete(F.col(vital), total, settings),
-            F.format_string(f"{vital} completeness %s < target", percent_text(F.col(vital), total)),
-        )
-        for vital in KEY_VITALS
-    ]
-    unreliable = F.when(
-        verdicts.is_unreliable(out_of_range, F.col("spo2"), settings),
-        F.format_string("SpO2 out-of-range %s", percent_text(out_of_range, F.col("spo2"))),
-    )
-    return [*incomplete, unreliable, F.when(duplicates > 0, F.format_string("%d duplicate records", duplicates))]
+    total, duplicates = F.col("total_rows"), F.col("duplicate_rows")
+    for name in (*KEY_VITALS, *added):
+        filled = F.col(f"filled_{name}")
+        text = F.format_string(f"{name} completeness %s < target", percent_text(filled, total))
+        yield F.when(verdicts.is_incomplete(filled, total, settings), text)
+    for name, label in zip(("spo2", *added), ("SpO2", *added), strict=True):
+        filled, implausible = F.col(f"filled_{name}"), F.col(f"bad_{name}")
+        text = F.format_string(f"{label} out-of-range %s", percent_text(implausible, filled))
+        yield F.when(verdicts.is_unreliable(implausible, filled, settings), text)
+    yield F.when(duplicates > 0, F.format_string("%d duplicate records", duplicates))
 
 
 def _count_columns() -> list[str]:

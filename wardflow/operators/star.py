@@ -21,6 +21,7 @@ RELATIONSHIPS = {"dim_patient": "patient_key", "dim_time": "hour_key", "dim_qual
 
 FACT_VALUES = ("heart_rate", "respiratory_rate", "spo2", "hypoxemia", "tachypnea", "spo2_variability")
 PATIENT_ATTRIBUTES = ("ventilation_type", "monitoring_hours", "risk_category", "spo2_mean", "hypoxemia_rate")
+HOURS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,9 @@ class Star:
 def star_of_readings(readings: DataFrame, settings: Settings) -> Star:
     """The star of plain readings. Indicators and patient keys reach the facts in one shuffle."""
     patients = patient_dimension(patient_figures(readings, settings), settings, *PRESENCE_COLUMNS)
-    own_flags = [name for name in readings.columns if name == "quality_flag"]
+    optional = (name for name in ("quality_flag", *settings.added_vitals) if name in readings.columns)
     timelines = patient_timelines(
-        readings.select(*READING_KEY, *KEY_VITALS, *own_flags),
+        readings.select(*READING_KEY, *KEY_VITALS, *optional),
         patients.select("subject_id", "patient_key", *PRESENCE_COLUMNS),
     )
     keyed = with_event_flags(with_variability(timelines, settings, keep_copies=True), settings)
@@ -69,7 +70,8 @@ def patient_dimension(summary: DataFrame, settings: Settings, *extra: str) -> Da
 def time_dimension(spark: SparkSession, longest_hours: float | None) -> DataFrame:
     """Every hour of stay up to the one that the longest record ends in, so that no fact lacks its hour."""
     hour = F.col("id").cast("int")
-    hours = spark.range(0 if longest_hours is None else round(longest_hours) + 1)
+    count = 0 if longest_hours is None else round(longest_hours) + 1
+    hours = spark.range(count, numPartitions=1 + count // HOURS_PER_FILE)
     return hours.withColumns({"hour_key": hour, "hour_of_stay": hour, **clock.stay_attributes(hour)}).drop("id")
 
 
@@ -85,28 +87,21 @@ def quality_dimension(spark: SparkSession) -> DataFrame:
 def orphan_report(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension, how many rows and distinct values find no match in it. A null finds none.
 
-    Each dimension is given as its one key column, named as in ``rows``. The rows are scanned once and
-    reduced to counts before anything is compared.
+    Each dimension is given as its one key column, named as in ``rows``. The rows are reduced to a count
+    per value before they are joined, so a hot value costs nothing extra.
     """
-    keys = {name: dimension.columns[0] for name, dimension in dimensions.items()}
-    pointers = F.create_map(*(part for name, key in keys.items() for part in (F.lit(name), F.col(key).cast("string"))))
-    used = rows.groupBy(*keys.values()).count().select(F.explode(pointers).alias("dimension", "value"), "count")
-    known = [
-        dimension.select(F.lit(name), F.col(keys[name]).cast("string"), F.lit(None))
-        for name, dimension in dimensions.items()
-    ]
-    every_dimension = literal_rows(rows.sparkSession, [(name, None, 0) for name in dimensions], used.schema)
-    values = (
-        reduce(DataFrame.union, [used, every_dimension, *known])
-        .groupBy("dimension", "value")
-        .agg(F.sum("count").alias("rows"), F.bool_or(F.col("count").isNull()).alias("is_known"))
-    )
-    is_orphan = ~F.col("is_known") & (F.col("rows") > 0)
-    return values.groupBy("dimension").agg(
-        F.sum("rows").alias("checked_rows"),
-        F.sum(F.when(is_orphan, F.col("rows")).otherwise(0)).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
-    )
+
+    def report(name: str, dimension: DataFrame) -> DataFrame:
+        key, is_orphan = dimension.columns[0], F.col("is_known").isNull()
+        values = rows.groupBy(key).count().join(dimension.withColumn("is_known", F.lit(True)), key, "left")
+        return values.agg(
+            F.lit(name).alias("dimension"),
+            F.sum("count").alias("checked_rows"),
+            F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_values"),
+        )
+
+    return reduce(DataFrame.union, (report(name, dimension) for name, dimension in dimensions.items())).fillna(0)
 
 
 def shift_trend(hourly: DataFrame) -> DataFrame:
@@ -130,8 +125,9 @@ def _star(vitals: DataFrame, keyed: DataFrame, patients: DataFrame, settings: Se
     spark = vitals.sparkSession
     flag = F.col("quality_flag") if "quality_flag" in keyed.columns else clinical.range_flag(settings)
     keys = "patient_key", clock.hour_of_stay().alias("hour_key"), clinical.quality_key(flag).alias("quality_key")
+    added = (name for name in settings.added_vitals if name in keyed.columns)
     return Star(
-        fact_vitals=keyed.select(*keys, *FACT_VALUES),
+        fact_vitals=keyed.select(*keys, *FACT_VALUES, *added),
         dim_patient=patients,
         dim_time=time_dimension(spark, patients.agg(F.max("monitoring_hours")).first()[0]),
         dim_quality=quality_dimension(spark),

@@ -10,6 +10,7 @@ from wardflow.functions import clinical, clock
 from wardflow.functions.inference import effect_label, pearson, pooled_std, two_sided_p_value
 from wardflow.functions.literals import literal_rows
 from wardflow.functions.numeric import sample_std
+from wardflow.operators.ordering import numbered_top
 from wardflow.settings import KEY_VITALS, SHORT_NAMES, Settings
 
 # The patient-level figures of the correlation heat map, in its order.
@@ -111,14 +112,9 @@ def correlation_matrix(triangle: DataFrame, variables: Sequence[str] = CORRELATE
 
 def strongest_correlations(triangle: DataFrame, count: int = TOP_CORRELATIONS) -> DataFrame:
     """The pairs of ``correlations`` with the greatest magnitude; undefined ones come last."""
-    weakness = F.coalesce(-F.abs("correlation"), F.lit(1.0)).alias("weakness")
-    pairs = triangle.where("first < second").agg(F.sort_array(F.collect_list(F.struct(weakness, "*"))).alias("pairs"))
-    return pairs.select(F.posexplode(F.slice("pairs", 1, count)).alias("index", "pair")).select(
-        (F.col("index") + 1).alias("place"),
-        "pair.variable_1",
-        "pair.variable_2",
-        F.round("pair.correlation", 3).alias("correlation"),
-    )
+    order = F.abs("correlation").desc_nulls_last(), "first", "second"
+    strongest = numbered_top(triangle.where("first < second"), order, count, "place")
+    return strongest.select("place", "variable_1", "variable_2", F.round("correlation", 3).alias("correlation"))
 
 
 def vital_correlations(readings: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that compute what the dashboard's five modules show, one dataset at a time or all together."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +57,14 @@ def dashboard_refresh(
             "top_correlations": partial(statistics.strongest_correlations, correlations),
         },
     }
+    module_of = {name: module for module, datasets in modules.items() for name in datasets}
 
-    def write(module: str, name: str, build: Callable[[], DataFrame]) -> tuple[str, str, int]:
-        return name, module, draft.write(name, build()).count()
+    def write(name: str) -> None:
+        draft.write(name, modules[module_of[name]][name]())
 
     with Store(spark, out_dir).release() as draft:
-        writes = [partial(write, module, *dataset) for module in modules for dataset in modules[module].items()]
-        written = concurrently(spark, writes)
+        concurrently(spark, [partial(write, name) for name in module_of])
+        written = [(name, module_of[name], count) for name, count in draft.row_counts(module_of).items()]
     return literal_rows(spark, written, "dataset string, module string, row_count bigint")
 
 

@@ -4,11 +4,15 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from wardflow.operators.measures import measure_catalogue
 from wardflow.operators.star import RELATIONSHIPS, Star, orphan_report
 from wardflow.session import concurrently
 from wardflow.settings import Settings
-from wardflow.storage.store import Release, Store
+from wardflow.storage.scratch import observed
+from wardflow.storage.store import Draft, Release, Store
 
 # Each table's role in the model and its grain. The pre-aggregate ships with the star without being part of it.
 MODEL_TABLES = {
@@ -18,6 +22,8 @@ MODEL_TABLES = {
     "dim_quality": ("Dimension", "One row per quality mark"),
     "agg_hourly_vitals": (None, "One row per patient and hour of stay"),
 }
+# Stands in for a missing key; it is below the keys of every dimension.
+NO_KEY = -1
 
 
 class InconsistentStar(ValueError):
@@ -27,17 +33,15 @@ class InconsistentStar(ValueError):
 def export_star(star: Star, store: Store, settings: Settings, file_format: str = "csv") -> dict[str, int]:
     """Publish the five tables, the measure catalogue and the model document together; return the row counts.
 
-    Counts and the check for orphan facts come from the written files. Nothing is published if that check fails.
+    The counts come from the written files. Nothing is published if a fact has no row in a dimension.
     """
-    spark = store.spark
     with store.release() as draft:
-        writes = [partial(draft.write, name, rows, file_format) for name, rows in star.tables().items()]
-        written = Star(*concurrently(spark, writes))
-        counters = {name: rows.count for name, rows in written.tables().items()}
-        counters["fact_vitals"] = partial(count_resolved_facts, written)
-        row_counts = dict(zip(counters, concurrently(spark, counters.values()), strict=True))
+        writes = {name: partial(draft.write, name, rows, file_format) for name, rows in star.tables().items()}
+        writes["fact_vitals"] = partial(write_facts, star, draft, file_format)
+        concurrently(store.spark, writes.values())
+        row_counts = draft.row_counts(writes)
         draft.write_document("dax_measures", measure_catalogue(settings))
-        draft.write_document("data_model", model_document(row_counts))
+        draft.write_document("data_model", model_document(star, row_counts))
     return row_counts
 
 
@@ -45,21 +49,47 @@ def read_star(release: Release) -> Star:
     return Star(**{name: release.read(name) for name in MODEL_TABLES})
 
 
-def count_resolved_facts(star: Star) -> int:
-    """Count the facts, raising if any key of one has no dimension row."""
+def write_facts(star: Star, draft: Draft, file_format: str = "parquet") -> DataFrame:
+    """Write the facts, and raise if a key of one has no dimension row.
+
+    The write notes the extremes of each key. If the dimension holds every key between them, as surrogate keys
+    normally do, there can be no orphan and the facts need not be read again.
+    """
+    keys = {name: F.coalesce(key, F.lit(NO_KEY)) for name, key in RELATIONSHIPS.items()}
+    facts, extremes = observed(star.fact_vitals, **{name: F.array(F.min(k), F.max(k)) for name, k in keys.items()})
     dimensions = {name: star.tables()[name].select(key) for name, key in RELATIONSHIPS.items()}
-    report = orphan_report(star.fact_vitals, dimensions).collect()
-    faults = [f"{row.orphan_rows} facts have no row in {row.dimension}" for row in sorted(report) if row.orphan_rows]
-    if faults:
-        raise InconsistentStar("; ".join(faults))
-    return report[0].checked_rows
+    write = partial(draft.write, "fact_vitals", facts, file_format)
+    written, *unbroken = concurrently(draft.spark, [write, *(partial(_unbroken_keys, d) for d in dimensions.values())])
 
+    in_doubt = {
+        name: dimensions[name]
+        for name, known in zip(dimensions, unbroken, strict=True)
+        if any(key is not None and key not in known for key in extremes.get[name])
+    }
+    orphans = sorted(orphan_report(written, in_doubt).where("orphan_rows > 0").collect()) if in_doubt else []
+    if orphans:
+        raise InconsistentStar("; ".join(f"{row.orphan_rows} facts have no row in {row.dimension}" for row in orphans))
+    return written
 
-def model_document(row_counts: Mapping[str, int]) -> dict[str, Any]:
+
+def model_document(star: Star, row_counts: Mapping[str, int]) -> dict[str, Any]:
     """What a report author needs to wire the tables together."""
     links = [{"to": name, "key": key, "cardinality": "many-to-one"} for name, key in RELATIONSHIPS.items()]
     tables = {
-        name: {"type": role, "rows": row_counts[name], "grain": grain, "relationships": links if role == "Fact" else []}
+        name: {
+            "type": role,
+            "rows": row_counts[name],
+            "grain": grain,
+            "columns": dict(star.tables()[name].dtypes),
+            "relationships": links if role == "Fact" else [],
+        }
         for name, (role, grain) in MODEL_TABLES.items()
     }
     return {"model_name": "Ward vitals", "tables": tables}
+
+
+def _unbroken_keys(dimension: DataFrame) -> range:
+    """The dimension's keys if they have no gap; else nothing."""
+    key = dimension.columns[0]
+    first, last, count = dimension.agg(F.min(key), F.max(key), F.count(key)).first()
+    return range(first, last + 1) if count and count == last - first + 1 else range(0)

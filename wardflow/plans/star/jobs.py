@@ -1,7 +1,6 @@
 """Jobs that build, check and export the star schema."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,9 @@ from wardflow.operators import drops, star
 from wardflow.operators.ordering import with_position
 from wardflow.operators.summaries import hourly_vitals, patient_figures
 from wardflow.plans.star import export
-from wardflow.session import concurrently
 from wardflow.settings import DEFAULTS, KEY_VITALS, Settings
 from wardflow.sources.tables import read_readings, read_table
-from wardflow.storage.scratch import checkpointed
+from wardflow.storage.scratch import checkpointed, checkpointed_with_totals
 from wardflow.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,9 +38,7 @@ def fact_vitals(
     """Publish the minute-level facts, provided that every key finds its dimension row."""
     built = star.star_of_readings(read_readings(spark, data_dir), settings)
     with Store(spark, out_dir).release() as draft:
-        facts = draft.write("fact_vitals", built.fact_vitals)
-        export.count_resolved_facts(replace(built, fact_vitals=facts))
-    return facts
+        return export.write_facts(built, draft)
 
 
 def agg_hourly_vitals(
@@ -56,8 +52,9 @@ def star_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export the whole star as CSV with its measure catalogue and model document, and list what was written."""
-    built = star.star_of_readings(read_readings(spark, data_dir), settings)
-    tables = export.model_document(export.export_star(built, Store(spark, out_dir), settings))["tables"]
+    store = Store(spark, out_dir)
+    export.export_star(star.star_of_readings(read_readings(spark, data_dir), settings), store, settings)
+    tables = store.current().read_document("data_model")["tables"]
     rows = [(name, table["type"], table["rows"], len(table["relationships"])) for name, table in tables.items()]
     return literal_rows(spark, rows, "table_name string, table_type string, row_count bigint, relationships int")
 
@@ -65,14 +62,9 @@ def star_export(
 def shift_trend_from_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Serve trends by day and shift from the hourly pre-aggregate, checked against the minute rows."""
     readings = read_readings(spark, data_dir)
-    trend, by_minute = concurrently(
-        spark,
-        [
-            lambda: checkpointed(star.shift_trend(hourly_vitals(readings, settings))),
-            readings.where(clinical.is_hypoxemic(settings)).count,
-        ],
-    )
-    by_hour = trend.agg(F.sum("hypoxemia_minutes")).first()[0] or 0
+    trend = star.shift_trend(hourly_vitals(readings, settings))
+    trend, totals = checkpointed_with_totals(trend, minutes=F.sum("hypoxemia_minutes"))
+    by_hour, by_minute = totals["minutes"] or 0, readings.where(clinical.is_hypoxemic(settings)).count()
     if by_hour != by_minute:
         raise export.InconsistentStar(f"{by_hour} hypoxemic minutes by the hour, but {by_minute} by the minute")
     return trend
@@ -82,7 +74,8 @@ def drop_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the dimension keys of newly dropped rows, and log how many marks fell back to Valid."""
     patients = _patient_keys(read_readings(spark, data_dir))
     keys = drops.resolve_keys(read_table(spark, data_dir, "vital_drops"), patients)
-    log.warning("%d dropped rows have no known quality mark and fell back to Valid", keys.where("defaulted").count())
+    keys, totals = checkpointed_with_totals(keys, defaulted=F.count_if("defaulted"))
+    log.warning("%d dropped rows have no known quality mark and fell back to Valid", totals["defaulted"])
     return keys
 
 

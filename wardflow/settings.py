@@ -12,6 +12,10 @@ class Vital:
     min_valid: float | None = None
     max_valid: float | None = None
 
+    @property
+    def has_range(self) -> bool:
+        return self.min_valid is not None or self.max_valid is not None
+
 
 # The standard vitals, as bedside monitors spell them. Both ends of a range are plausible.
 STANDARD_VITALS = (
@@ -71,6 +75,12 @@ class Settings:
         """The vital of that name; one without channels, and so without values, if it is not configured."""
         return next((vital for vital in self.vitals if vital.name == name), Vital(name, ()))
 
+    @property
+    def added_vitals(self) -> tuple[str, ...]:
+        """The configured vitals beyond the standard ones. They reach the vitals table, the gate and the facts."""
+        standard = {vital.name for vital in STANDARD_VITALS}
+        return tuple(vital.name for vital in self.vitals if vital.name not in standard)
+
     @property
     def last_minute(self) -> int | None:
         """The last minute of a record that extraction keeps, or None to keep all."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import clinical
 from wardflow.functions.numeric import parse_decimal
+from wardflow.functions.projection import evaluated_once
 from wardflow.operators.skew import lookup
 from wardflow.operators.slices import Slices
 from wardflow.settings import Settings
@@ -61,27 +62,30 @@ def parse_lines(lines: DataFrame, settings: Settings, headers: DataFrame | None
     """
     headers = file_headers(lines) if headers is None else headers
     body = lookup(lines.where(F.col("line_text") != ""), headers.drop("missing_columns"), ["file_name"])
-    fields = F.split("line_text", ",")
-    body = body.where(F.col("line_no") > F.col("header_line"))
-    body = body.withColumn("fields", F.when(F.size(fields) == F.col("field_count"), fields))
+    body = evaluated_once(body.where(F.col("line_no") > F.col("header_line")), fields=F.split("line_text", ","))
+    body = body.withColumn("fields", F.when(F.size("fields") == F.col("field_count"), F.col("fields")))
 
-    typed = body.withColumns(
-        {name: _field(name) for name in RECORD_KEY} | {name: parse_decimal(_field(name)) for name in NUMBER_COLUMNS}
-    )
+    texts = body.withColumns({f"{name}_text": _field(name) for name in KNOWN_COLUMNS})
+    typed = evaluated_once(texts, **{name: parse_decimal(_text(name)) for name in NUMBER_COLUMNS})
     has_own_flags = _position("quality_flag") >= 0
-    bad_numbers = (F.col(name).isNull() & _field(name).isNotNull() for name in NUMBER_COLUMNS)
+    bad_numbers = (F.col(name).isNull() & _text(name).isNotNull() for name in NUMBER_COLUMNS)
     return typed.select(
         *lines.columns,
-        *REQUIRED_COLUMNS,
-        F.when(has_own_flags, _field("quality_flag")).otherwise(clinical.quality_flag(settings)).alias("quality_flag"),
+        *(_text(name).alias(name) for name in RECORD_KEY),
+        *NUMBER_COLUMNS,
+        F.when(has_own_flags, _text("quality_flag")).otherwise(clinical.quality_flag(settings)).alias("quality_flag"),
         F.col("fields").isNull().alias("is_malformed"),
         reduce(operator.or_, bad_numbers).alias("is_unparsable"),
     )
 
 
 def _position(name: str) -> Column:
-    return F.col("positions")[KNOWN_COLUMNS.index(name)]
+    return F.get("positions", KNOWN_COLUMNS.index(name))
 
 
 def _field(name: str) -> Column:
     return F.nullif(F.get("fields", _position(name)), F.lit(""))
+
+
+def _text(name: str) -> Column:
+    return F.col(f"{name}_text")

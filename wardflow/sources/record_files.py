@@ -105,12 +105,12 @@ def _parse_headers(header_files: DataFrame) -> DataFrame:
     """Each header's fields, all null where it breaks the layout."""
     text = F.try_validate_utf8(F.col("content").cast("string"))
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: (line != "") & ~line.startswith("#"))
-    record_line = F.get("lines", 0)
+    n_signals, frequency, n_samples = (F.regexp_extract(F.get("lines", 0), RECORD_LINE, n) for n in range(1, 4))
     fields = header_files.select("path", lines.alias("lines")).select(
         "path",
-        F.regexp_extract(record_line, RECORD_LINE, 1).try_cast("int").alias("n_signals"),
-        F.regexp_extract(record_line, RECORD_LINE, 2).try_cast("double").alias("frequency"),
-        F.regexp_extract(record_line, RECORD_LINE, 3).try_cast("bigint").alias("n_samples"),
+        n_signals.try_cast("int").alias("n_signals"),
+        frequency.try_cast("double").alias("frequency"),
+        n_samples.try_cast("bigint").alias("n_samples"),
         F.transform(F.filter("lines", lambda _, line_no: line_no > 0), _parse_signal_line).alias("signals"),
     )
 

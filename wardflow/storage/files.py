@@ -12,6 +12,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds, in order; nothing if there is no such folder."""
+    file_system, target = _resolve(spark, folder)
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     file_system, target = _resolve(spark, pattern)

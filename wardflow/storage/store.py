@@ -13,7 +13,7 @@ overwritten or deleted. A store takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -21,20 +21,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from wardflow.functions.literals import EXACT_JSON
 from wardflow.storage import files
 from wardflow.storage.scratch import new_folder
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"},
+    "json": EXACT_JSON,
     # RFC 4180, with text kept exactly as it is.
     "csv": {
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
-        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -81,6 +81,11 @@ class Release:
         unchanged = rows.join(self._scan(table, table.changes), list(table.keys), "left_anti")
         return self._changed_rows(table).unionByName(unchanged)
 
+    def row_counts(self, names: Collection[str]) -> dict[str, int]:
+        """The rows found in each of some tables, counted in one job."""
+        labels = reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("table")) for name in names))
+        return dict.fromkeys(names, 0) | dict(labels.groupBy("table").count().collect())
+
     def read_document(self, name: str) -> Any:
         return files.read_document(self.spark, self.location(name))
 
@@ -90,7 +95,11 @@ class Release:
         return self.tables[name]
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table.schema)).options(**FORMAT_OPTIONS[table.format])
+        schema = StructType.fromJson(table.schema)
+        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format])
+        if table.format == "csv":
+            # Only text can hold a line break, and allowing for one means that a file cannot be split.
+            reader = reader.option("multiLine", any(isinstance(column.dataType, StringType) for column in schema))
         return reader.load([f"{self.root}/{path}" for path in paths], table.format)
 
     def _changed_rows(self, table: Table) -> DataFrame:
@@ -159,6 +168,12 @@ class Store:
         manifest = files.last_match(self.spark, f"{self.root}/manifests/*.json")
         return self._load(manifest) if manifest else Release(self.spark, self.root)
 
+    def as_of(self, number: int) -> Release:
+        """An earlier release."""
+        if not files.exists(self.spark, self._manifest(number)):
+            raise FileNotFoundError(f"There is no release {number} in {self.root}")
+        return self._load(self._manifest(number))
+
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
@@ -177,7 +192,19 @@ class Store:
 
     def roll_back(self, number: int) -> None:
         """Make an earlier release current again. No data is read or written."""
-        self._publish(replace(self._load(self._manifest(number)), number=self.current().number + 1))
+        self._publish(replace(self.as_of(number), number=self.current().number + 1))
+
+    def expired_folders(self, keep: int) -> list[str]:
+        """The folders that none of the last ``keep`` releases reads, for an operator to archive or delete."""
+        if keep < 1:
+            raise ValueError("At least the current release must be kept")
+        latest = self.current().number
+        kept = (self.as_of(number) for number in range(max(1, latest - keep + 1), latest + 1))
+        paths = (path for release in kept for table in release.tables.values() for path in (table.path, *table.changes))
+        in_use = {path.partition("/")[0] for path in paths}
+        # A folder numbered beyond the latest release may be one that is being written.
+        names = [name for name in files.names(self.spark, self.root) if "release-" < name < f"release-{latest + 1:08d}"]
+        return [f"{self.root}/{name}" for name in names if name not in in_use]
 
     def _manifest(self, number: int) -> str:
         return f"{self.root}/manifests/{number:08d}.json"

@@ -1,30 +1,30 @@
 """The messages that a stream has received so far.
 
 Repeats and corrections can arrive after any delay, so no watermark may ever forget a message. Rather than
-grow a state store without end, the streams keep messages in Parquet folders by day and read back only the
-days that a micro-batch touches.
+grow a state store without end, the streams keep messages in Parquet, in folders by day and sorted by hour,
+and read back only the hours that a micro-batch touches.
 """
 
 import random
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import utc_date, utc_hour
+from wardflow.functions.clock import epoch_hour, utc_date, utc_hour
 from wardflow.functions.literals import literal_rows
 from wardflow.sources.tables import SCHEMAS
 from wardflow.storage import files
+from wardflow.storage.scratch import observed
 from wardflow.storage.store import Store
 
 ACCEPTED, NO_TIME, NO_CHANNEL, TOO_LATE = "accepted", "no_time", "no_channel", "too_late"
-LOG_SCHEMA = f"{SCHEMAS['monitor_feed']}, standard_name string, batch_id bigint, day date, disposition string"
-
-
-def log_day() -> Column:
-    """The day under which a message is filed; the same for all its repeats."""
-    return utc_date(F.coalesce("measured_at", "received_at"))
+FILING_COLUMNS = ("batch_id", "hour_no", "day")
+LOG_SCHEMA = (
+    f"{SCHEMAS['monitor_feed']}, standard_name string, batch_id bigint, hour_no bigint, day date, disposition string"
+)
 
 
 @dataclass(frozen=True)
@@ -37,34 +37,51 @@ class MessageLog:
     def folder(self) -> str:
         return f"{self.store.root}/messages"
 
-    def append(self, messages: DataFrame, batch_id: int) -> None:
-        """Add messages that carry a ``disposition``. A repeated batch adds them again, so readers allow for repeats."""
-        rows = messages.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": log_day()})
-        # Under an attempt id of its own, this write cannot commit files that a crashed one left pending.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", random.randrange(2**31))
-        writer.parquet(self.folder, mode="append", partitionBy=["day", "disposition"])
+    def append(self, messages: DataFrame, batch_id: int) -> list[int]:
+        """Add messages that carry a ``disposition``, and return the filing hours of the accepted ones.
 
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """All messages, or those of some days, whose folders are then the only ones listed."""
-        spark = self.store.spark
-        wanted = [self.folder] if days is None else [f"{self.folder}/day={day}" for day in days]
+        A repeated batch adds its messages again, so readers allow for repeats.
+        """
+        filing = F.lit(batch_id).cast("bigint"), filing_hour(), utc_date(_filing_time())
+        rows = messages.withColumns(dict(zip(FILING_COLUMNS, filing, strict=True)))
+        rows, touched = observed(rows, hours=F.collect_set(F.when(is_accepted(), F.col("hour_no"))))
+        writer = rows.sortWithinPartitions("day", "disposition", "hour_no").write.partitionBy("day", "disposition")
+        # Under an attempt id of its own, this write cannot commit files that a crashed one left pending.
+        writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31)).parquet(self.folder, "append")
+        return touched.get["hours"]
+
+    def read(self, hours: Collection[int] | None = None) -> DataFrame:
+        """All messages, or those of some filing hours; then only the folders of their days are listed."""
+        spark, wanted = self.store.spark, [self.folder]
+        if hours is not None:
+            wanted = sorted({f"{self.folder}/day={date(1970, 1, 1) + timedelta(days=hour // 24)}" for hour in hours})
         folders = [folder for folder in wanted if files.exists(spark, folder)]
         if not folders:
             return literal_rows(spark, [], LOG_SCHEMA)
-        return spark.read.schema(LOG_SCHEMA).option("basePath", self.folder).parquet(*folders)
+        messages = spark.read.schema(LOG_SCHEMA).option("basePath", self.folder).parquet(*folders)
+        return messages if hours is None else messages.where(f"hour_no IN ({', '.join(map(str, hours))})")
+
+    def accepted(self, hours: Collection[int] | None = None) -> DataFrame:
+        """Like ``read``, for the accepted messages, each with the ``hour_start`` of its measurement."""
+        return with_hour(self.read(hours).where(is_accepted()))
 
     def set_aside(self) -> DataFrame:
         """Each message that was not accepted, once."""
-        return self.read().where(F.col("disposition") != ACCEPTED).drop("batch_id", "day").distinct()
+        return self.read().where(~is_accepted()).drop(*FILING_COLUMNS).distinct()
 
-    def accepted_in(self, hours: DataFrame) -> DataFrame:
-        """The accepted messages that match a row of ``hours``: an ``hour_start`` and any other message columns."""
-        days = F.collect_set(utc_date("hour_start").cast("string"))
-        days, since = hours.agg(days, F.min(F.unix_micros("hour_start"))).first()
-        is_recent = F.col("measured_at") >= F.timestamp_micros(F.lit(since or 0))
-        messages = self.read(days).where((F.col("disposition") == ACCEPTED) & is_recent)
-        return with_hour(messages).join(hours, hours.columns, "left_semi")
+
+def is_accepted() -> Column:
+    return F.col("disposition") == ACCEPTED
+
+
+def filing_hour() -> Column:
+    """The hour under which a message is filed; the same for all its repeats."""
+    return epoch_hour(_filing_time())
 
 
 def with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour_start", utc_hour("measured_at"))
+
+
+def _filing_time() -> Column:
+    return F.coalesce("measured_at", "received_at")

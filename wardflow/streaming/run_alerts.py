@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.functions.verdicts import is_failure
 from wardflow.storage.store import Store
-from wardflow.streaming.sinks import into_store
+from wardflow.streaming.sinks import upsert_into
 
 GATE_ALERTS = "gate_alerts"
 GATE_KEY = ("run_id", "step")
@@ -31,4 +31,4 @@ def failed_gates(entries: DataFrame, store: Store) -> DataStreamWriter:
         )
         .where("failures > 0")
     )
-    return into_store(alerts, store, lambda rows, draft: draft.upsert(GATE_ALERTS, rows, GATE_KEY), "update")
+    return upsert_into(alerts, store, GATE_ALERTS, GATE_KEY)

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_hour
+from wardflow.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_hour, utc_hour
 from wardflow.operators.channels import TICK_KEY, harmonise_messages
 from wardflow.operators.episodes import merge_intervals
 from wardflow.operators.indicators import with_variability
+from wardflow.operators.skew import lookup
 from wardflow.operators.slices import Slices
 from wardflow.settings import Settings
 from wardflow.sources.tables import RECORD_KEY
-from wardflow.storage.scratch import checkpointed
+from wardflow.storage.scratch import checkpointed, checkpointed_with_totals
 from wardflow.storage.store import Draft, Release, Store
-from wardflow.streaming.message_log import ACCEPTED, NO_TIME, TOO_LATE, MessageLog, with_hour
+from wardflow.streaming.message_log import ACCEPTED, NO_TIME, TOO_LATE, MessageLog, is_accepted, with_hour
 from wardflow.streaming.sinks import into_store
 
 VARIABILITY, ALERTS = "spo2_variability", "hypoxemia_alerts"
@@ -38,8 +39,8 @@ def variability(messages: DataFrame, store: Store, settings: Settings) -> DataSt
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         log.append(batch, draft.batch_id)
         draft.upsert(ACTIVE_HOURS, _touched_hours(batch), HOUR_KEY)
-        changes = _accepted(batch).groupBy(*RECORD_KEY).agg(F.min("measured_at").alias("since"))
-        known = log.accepted_in(_hours_to_reread(draft.read(ACTIVE_HOURS), changes, settings))
+        changes = _earliest_ticks(batch)
+        known = _reread(log, draft.read(ACTIVE_HOURS), changes, settings)
         ticks = harmonise_messages(known, [settings.vital("spo2")])
         timelines = Slices(ticks, RECORD_KEY, ["measured_at"], per_group=changes, probe=known)
         changed = with_variability(timelines, settings).where(F.col("measured_at") >= F.col("since"))
@@ -57,11 +58,10 @@ def hypoxemia_alerts(messages: DataFrame, store: Store, settings: Settings) -> D
     log, gap = MessageLog(store), settings.episode_gap_seconds * MICROS_PER_SECOND
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        log.append(batch, draft.batch_id)
-        hours = _touched_hours(batch)
-        intervals = _low_ticks(log.accepted_in(hours), draft.batch_id)
-        nearby = _episodes_near(current_alerts(draft), hours, gap) if ALERTS in draft else intervals.limit(0)
-        merged = merge_intervals(intervals.unionByName(nearby), RECORD_KEY, gap, {"low_ticks": F.sum, "spo2_min": F.min})
+        hours = log.append(batch, draft.batch_id)
+        ticks = _low_ticks(log.accepted(hours), draft.batch_id)
+        nearby = _episodes_near(current_alerts(draft), batch, gap) if ALERTS in draft else ticks.limit(0)
+        merged = merge_intervals(ticks.unionByName(nearby), RECORD_KEY, gap, {"low_ticks": F.sum, "spo2_min": F.min})
         draft.upsert(ALERTS, _alert_changes(merged, nearby), ALERT_KEY)
 
     is_relevant = (F.col("reading") < settings.hypoxemia_below) | (F.col("disposition") != ACCEPTED)
@@ -79,41 +79,45 @@ def _saturation_messages(messages: DataFrame, settings: Settings) -> DataFrame:
     return saturation.withColumn("disposition", fault.otherwise(ACCEPTED))
 
 
-def _accepted(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("disposition") == ACCEPTED)
+def _touched_hours(batch: DataFrame) -> DataFrame:
+    return with_hour(batch.where(is_accepted())).select(*HOUR_KEY).distinct()
 
 
-def _touched_hours(batch: DataFrame) -> DataFrame:
-    return with_hour(_accepted(batch)).select(*HOUR_KEY).distinct()
+def _earliest_ticks(batch: DataFrame) -> DataFrame:
+    """The records that a batch changes, each with the time ``since`` which it does."""
+    return batch.where(is_accepted()).groupBy(*RECORD_KEY).agg(F.min("measured_at").alias("since"))
 
 
-def _hours_to_reread(active_hours: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:
-    """A record's hours from its first change on, and enough earlier ones to fill a window at one tick each."""
+def _reread(log: MessageLog, active_hours: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:
+    """A record's messages from its first change on, and enough earlier hours to fill a window at one tick each."""
     backwards = Window.partitionBy(*RECORD_KEY).orderBy(F.desc("hour_start"))
     hours_back = F.count_if(F.col("hour_start") < utc_hour("since")).over(backwards)
     hours = active_hours.join(changes, list(RECORD_KEY)).withColumn("hours_back", hours_back)
-    return checkpointed(hours.where(F.col("hours_back") < settings.variability_window).select(*HOUR_KEY))
+    needed = hours.where(F.col("hours_back") < settings.variability_window).select(*HOUR_KEY)
+    needed, totals = checkpointed_with_totals(needed, hours=F.collect_set(epoch_hour("hour_start")))
+    return lookup(log.accepted(totals["hours"]), needed, HOUR_KEY, "left_semi")
 
 
 def _low_ticks(messages: DataFrame, batch_id: int) -> DataFrame:
-    """Each low tick as an interval. One that an earlier batch brought has been counted already, and adds none."""
-    is_new = F.min("batch_id") == batch_id
-    ticks = messages.groupBy(*RECORD_KEY, F.unix_micros("measured_at").alias("start"))
-    ticks = ticks.agg(is_new.cast("bigint").alias("low_ticks"), F.min("reading").alias("spo2_min"))
-    return ticks.withColumn("end", F.col("start"))
+    """The batch's low ticks as intervals. One that an earlier batch brought too has been counted, and adds none."""
+    ticks = messages.groupBy(*RECORD_KEY, F.unix_micros("measured_at").alias("start")).agg(
+        (F.min("batch_id") == batch_id).cast("bigint").alias("low_ticks"),
+        F.min("reading").alias("spo2_min"),
+        (F.max("batch_id") == batch_id).alias("is_in_batch"),
+    )
+    return ticks.where("is_in_batch").withColumn("end", F.col("start")).drop("is_in_batch")
 
 
-def _episodes_near(alerts: DataFrame, hours: DataFrame, gap: int) -> DataFrame:
-    """The stored episodes, as intervals, that reach to within a gap of a record's earliest touched hour."""
-    earliest = hours.groupBy(*RECORD_KEY).agg(F.min(F.unix_micros("hour_start")).alias("since"))
+def _episodes_near(alerts: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
+    """The stored episodes, as intervals, that reach to within a gap of a record's earliest tick in the batch."""
     episodes = alerts.withColumns({"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at")})
-    near = episodes.join(earliest, list(RECORD_KEY)).where(F.col("end") + gap >= F.col("since"))
+    near = episodes.join(_earliest_ticks(batch), list(RECORD_KEY)).where(F.col("end") + gap >= F.unix_micros("since"))
     return checkpointed(near.select(*RECORD_KEY, "start", "end", "low_ticks", "spo2_min"))
 
 
 def _alert_changes(merged: DataFrame, replaced: DataFrame) -> DataFrame:
     """The merged episodes, and as absorbed those replaced ones whose start no longer begins an episode."""
-    candidates = merged.withColumn("is_absorbed", F.lit(False)).unionByName(replaced.withColumn("is_absorbed", F.lit(True)))
+    current, absorbed = merged.withColumn("is_absorbed", F.lit(False)), replaced.withColumn("is_absorbed", F.lit(True))
     alert = F.struct("is_absorbed", F.timestamp_micros("end").alias("ended_at"), "low_ticks", "spo2_min")
-    by_start = candidates.groupBy(*RECORD_KEY, F.timestamp_micros("start").alias("started_at"))
+    by_start = current.unionByName(absorbed).groupBy(*RECORD_KEY, F.timestamp_micros("start").alias("started_at"))
     return by_start.agg(F.min(alert).alias("alert")).select(*ALERT_KEY, "alert.*")

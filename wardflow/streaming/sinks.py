@@ -1,6 +1,6 @@
 """Exactly-once output: each micro-batch becomes one release of a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,6 +30,11 @@ def into_store(
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
+def upsert_into(aggregate: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataStreamWriter:
+    """A writer that keeps one table equal to a streaming aggregate, by writing the rows that each batch changed."""
+    return into_store(aggregate, store, lambda rows, draft: draft.upsert(name, rows, keys), "update")
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     query = writer.trigger(availableNow=True).start()

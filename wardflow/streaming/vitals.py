@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardflow.functions import clinical, verdicts
 from wardflow.functions.numeric import percent
 from wardflow.operators.channels import harmonise_messages, standard_name
+from wardflow.operators.skew import lookup
 from wardflow.settings import KEY_VITALS, VENTILATOR_VITALS, Settings, Vital
 from wardflow.sources.tables import RECORD_KEY
 from wardflow.storage.store import Draft, Store
-from wardflow.streaming.message_log import ACCEPTED, NO_CHANNEL, NO_TIME, MessageLog, log_day, with_hour
-from wardflow.streaming.sinks import into_store
+from wardflow.streaming.message_log import ACCEPTED, NO_CHANNEL, NO_TIME, MessageLog, filing_hour, with_hour
+from wardflow.streaming.sinks import into_store, upsert_into
 
 HOURLY_VITALS, PATIENT_RISK, FEED_QUALITY = "hourly_vitals", "patient_risk", "feed_quality"
 RECORD_HOURS = "record_hours"
@@ -25,14 +26,14 @@ RECORD_HOURS = "record_hours"
 def ingest(messages: DataFrame, store: Store, vitals: Sequence[Vital]) -> DataStreamWriter:
     """Land each message in the log exactly once, under its standard name; see ``landed_messages``.
 
-    Only ids that the log lacks are appended, which also makes a repeated batch harmless. Ids rise with time,
-    so Parquet statistics spare that check most of a day's files.
+    Only ids that the log lacks are appended, which also makes a repeated batch harmless. A repeat is filed
+    under the same hour as its original, so that check reads just the ids of the batch's hours.
     """
     log = MessageLog(store)
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        days, first_id = batch.agg(F.collect_set(log_day().cast("string")), F.min("message_id")).first()
-        landed = log.read(days).where(F.col("message_id") >= first_id)
+        hours, first_id = batch.agg(F.collect_set(filing_hour()), F.min("message_id")).first()
+        landed = log.read(hours).where(F.col("message_id") >= first_id)
         log.append(batch.distinct().join(landed, "message_id", "left_anti"), draft.batch_id)
 
     fault = F.when(F.col("measured_at").isNull(), NO_TIME).when(F.col("channel").isNull(), NO_CHANNEL)
@@ -41,7 +42,7 @@ def ingest(messages: DataFrame, store: Store, vitals: Sequence[Vital]) -> DataSt
 
 
 def landed_messages(store: Store) -> DataFrame:
-    accepted = MessageLog(store).read().where(F.col("disposition") == ACCEPTED)
+    accepted = MessageLog(store).accepted()
     return accepted.select("message_id", *RECORD_KEY, "measured_at", "channel", "standard_name", "reading")
 
 
@@ -111,7 +112,7 @@ def feed_quality(messages: DataFrame, store: Store, settings: Settings) -> DataS
             verdicts.channel_status(count, filled, out_of_range, settings).alias("status"),
         )
     )
-    return into_store(hours, store, lambda rows, draft: draft.upsert(FEED_QUALITY, rows, ["hour_start", "vital"]), "update")
+    return upsert_into(hours, store, FEED_QUALITY, ["hour_start", "vital"])
 
 
 def _timed(messages: DataFrame) -> DataFrame:
@@ -122,8 +123,8 @@ def _ticks_by_touched_hour(
     batch: DataFrame, draft: Draft, log: MessageLog, key: Sequence[str], settings: Settings
 ) -> GroupedData:
     """Log the batch, and group all ticks of the hours that it touches."""
-    log.append(batch, draft.batch_id)
-    known = log.accepted_in(with_hour(batch).select(*key).distinct())
+    hours = log.append(batch, draft.batch_id)
+    known = lookup(log.accepted(hours), with_hour(batch).select(*key).distinct(), key, "left_semi")
     vitals = [settings.vital(name) for name in (*KEY_VITALS, *VENTILATOR_VITALS)]
     return with_hour(harmonise_messages(known, vitals)).groupBy(*key)
 
