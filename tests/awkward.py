@@ -34,6 +34,33 @@ def all_tables() -> dict[str, Rows]:
     }
 
 
+def lopsided_tables() -> dict[str, Rows]:
+    """The same tables, with most rows of each in one record, file or run, and many of them copies of one row."""
+    rng, tables = random.Random(11), all_tables()
+    long_record = [reading(n, "unidentified", "a", **_vitals(rng)) for n in range(900) if n % 200 < 180]
+    tables["vital_readings"] += long_record + [long_record[400] | {"minutes": 900, "spo2": 85.0}] * 600
+    tables["vital_drops"] += [
+        reading(n, "unidentified", "a", change_id=1000 + n, drop_date=date(2033, 1, 1 + n % 3), **_vitals(rng))
+        for n in range(500, 1200)
+    ]
+    tables["record_frames"] += [
+        {"record_id": 0, "sample_no": n, "samples": [_dirty(rng, rng.uniform(20, 100)) for _ in range(4)]}
+        for n in range(100, 900)
+    ]
+    ticks = (EPOCH + timedelta(seconds=45 * n) for n in rng.sample(range(1500), 1500))
+    tables["monitor_feed"] += [
+        {"message_id": 5000 + n, "subject_id": "unidentified", "record_name": "a", "channel": "SpO2"}
+        | {"measured_at": tick, "received_at": tick, "reading": _dirty(rng, float(rng.randint(84, 93)))}
+        for n, tick in enumerate(ticks)
+    ]
+    tables["vitals_csv_lines"] += [
+        {"file_name": "clean.csv", "line_no": 5000 + 300 * n, "line_text": f"p1,a,{n % 70},{n % 90},80,18,{n % 110}"}
+        for n in range(800)
+    ]
+    tables["run_steps"] += [{"run_id": "run 1", "step": "etl", "status": "FAIL", "ts": EPOCH}] * 600
+    return tables
+
+
 def vital_readings(rng: random.Random) -> Rows:
     rows = []
     for subject in SUBJECTS:
@@ -124,7 +151,8 @@ def encoded_record(
 
 def record_files(rng: random.Random) -> Rows:
     def words(count: int, width: int) -> list[list[int]]:
-        return [[rng.choice([-32768, 32767, -1, 128, *range(850, 1000, 9)]) for _ in range(width)] for _ in range(count)]
+        values = [-32768, 32767, -1, 128, *range(850, 1000, 9)]
+        return [[rng.choice(values) for _ in range(width)] for _ in range(count)]
 
     tree = {
         **encoded_record("p20/p201/an", ["HR", "SpO2", "SpO2", "TIDAL VOL"], words(30, 4), scale="-20.46(-512)"),
@@ -191,8 +219,8 @@ def csv_lines(rng: random.Random) -> Rows:
         "partial.csv": "subject_id,hours,spo2,spo2,Heart_Rate, minutes,record_name",
     }
     files = {"header only.csv": [headers["usual.csv"]], "blank header.csv": ["", "x", "x,y"]}
+    texts = {"subject_id": ["p1", "p1", " p1", ""], "record_name": ["a", "a", ""], "quality_flag": ["Valid", "odd", ""]}
     for name, header in headers.items():
-        texts = {"subject_id": ["p1", "p1", " p1", ""], "record_name": ["a", "a", ""], "quality_flag": ["Valid", "odd", ""]}
         body = [",".join(rng.choice(texts.get(field, numbers)) for field in header.split(",")) for _ in range(150)]
         files[name] = [header, *body, "", header, body[0], body[1] + ",", body[2][:4]]
     files["clean.csv"] = [headers["usual.csv"], "p1,a,0,0,30,5,70", "p1,a,0.5,30,200,50,100"]
@@ -206,7 +234,8 @@ def csv_lines(rng: random.Random) -> Rows:
 
 def run_steps(rng: random.Random) -> Rows:
     issues = ["spo2 completeness 94.2% < target", "heart_rate completeness 7% < target", "SpO2 out-of-range 6.5%"]
-    issues += ["12 duplicate records", "12 duplicate records\n", "1. duplicate records", "SpO2 completeness 9% < target", ""]
+    issues += ["12 duplicate records", "12 duplicate records\n", "1. duplicate records"]
+    issues += ["SpO2 completeness 9% < target", ""]
     rows = [
         {
             "run_id": f"run {rng.randint(1, 12)}",
@@ -232,8 +261,9 @@ def channel_config() -> Rows:
 
 
 def _vitals(rng: random.Random) -> dict[str, float | None]:
+    spo2_limits = [69.9, 70.0, 89.9, 90.0, 92.0, 100.0, 100.1, 250.0]
     return {
-        "spo2": _dirty(rng, rng.choice([69.9, 70.0, 89.9, 90.0, 92.0, 100.0, 100.1, 250.0, *[rng.uniform(85, 99)] * 20])),
+        "spo2": _dirty(rng, rng.choice([*spo2_limits, *[rng.uniform(85, 99)] * 20])),
         "respiratory_rate": _dirty(rng, rng.choice([11.9, 12.0, 24.0, 24.1, 45.0, 45.1, rng.uniform(8, 30)])),
         "heart_rate": _dirty(rng, rng.uniform(50, 130)),
         "tidal_volume": rng.choice([0.0, NAN, *[None] * 100]),

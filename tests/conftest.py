@@ -4,8 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import session_settings
-from wardflow.operators.skew import MIN_HOT_ROWS
+from tests import awkward
+from tests.support import AS_IF_HUGE, session_settings, write_tables
 from wardflow.session import start_session
 
 
@@ -14,6 +14,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Not a whole number of hours from UTC, which exposes any result that depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -33,15 +35,12 @@ def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.all_tables())
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths of huge ones: large groups count as hot, and nothing is small enough to
-    broadcast.
-    """
-    settings = {
-        MIN_HOT_ROWS: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield

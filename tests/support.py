@@ -1,23 +1,35 @@
 """Building input tables and comparing results."""
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardflow.operators.skew import MIN_HOT_ROWS
 from wardflow.sources.tables import SCHEMAS, table_path, without_nan
 from wardflow.statements import statement
 
 NAN = float("nan")
 
+# Makes small tables take the paths of huge ones: large groups count as hot, and nothing is small enough to broadcast.
+AS_IF_HUGE = {
+    MIN_HOT_ROWS: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def reading(minutes: int, subject_id: str = "p1", record_name: str = "a", **values: Any) -> dict[str, Any]:
     return {"subject_id": subject_id, "record_name": record_name, "minutes": minutes, **values}
@@ -36,6 +48,19 @@ def readings_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> Da
     return frame(spark, "vital_readings", rows)
 
 
+def table_of(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, *rows: Any) -> list[Any]:
+    """The expression's value on each row; a row of one column may be given as its value."""
+    numbered = [(n, *(row if isinstance(row, tuple) else [row])) for n, row in enumerate(rows)]
+    inputs = table_of(spark, numbered, f"row_no int, {schema}")
+    return [value for _, value in tuples(inputs.select("row_no", expression.alias("result")))]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
@@ -81,35 +106,55 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Doubles may differ in their last digits."""
-    actual, expected = _comparable(actual), _comparable(expected)
+    actual, expected = _in_order(actual), _in_order(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert all(map(_is_same, got, wanted)), f"{actual.column_names}: {got} != {wanted}"
+    for name in actual.column_names:
+        wrong = _differences(actual[name], expected[name])[:1]
+        assert not wrong, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+
 
+def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
+    """The chance that a case outscores a non-case, ties counting half."""
+    cases, others = labels.sum(), (1 - labels).sum()
+    return (scores.rank()[labels == 1].sum() - cases * (cases + 1) / 2) / (cases * others)
 
-def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """For a fixture that runs ``check`` for all selected cases a few at a time, as small jobs leave cores idle.
+
+    Yields a function that takes a case's parameters, waits for its check and raises what that raised.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: running[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     def plain(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):
             return pa.timestamp("us")
         return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
 
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return table.cast(pa.schema([(field.name, plain(field.type)) for field in table.schema]))
+    table = table.cast(pa.schema([(field.name, plain(field.type)) for field in table.schema]))
+    doubles = {f.name: pc.round(table[f.name], 6) for f in table.schema if pa.types.is_floating(f.type)}
+    exact = {f.name: table[f.name] for f in table.schema if f.name not in doubles and not pa.types.is_nested(f.type)}
+    keys = exact | doubles
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    is_double = [pa.types.is_floating(field.type) for field in table.schema]
-    exact_first = sorted(range(table.num_columns), key=is_double.__getitem__)
-    rows = zip(*(values.to_pylist() for values in table.columns), strict=True)
-    return sorted(rows, key=lambda row: _sort_key(row[index] for index in exact_first))
+def _differences(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> list[int]:
+    if got.equals(wanted):
+        return []
+    if not pa.types.is_floating(got.type):
+        return [index for index, (a, b) in enumerate(zip(got.to_pylist(), wanted.to_pylist(), strict=True)) if a != b]
+    both_null = got.is_null().to_numpy() & wanted.is_null().to_numpy()
+    is_close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-11)
+    return np.flatnonzero(~(both_null | is_close)).tolist()
 
 
 def _sort_key(values: Iterable[Any]) -> list[tuple]:
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in values]
-
-
-def _is_same(got: Any, wanted: Any) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
-    return got == wanted

@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import table_of, tuples
 from wardflow.operators.skew import hot_groups, lookup
 from wardflow.operators.slices import Slices
 
@@ -44,8 +44,8 @@ def rows(request) -> list[tuple]:
 
 @pytest.fixture
 def slices(spark, rows) -> Slices:
-    sizes = spark.createDataFrame([(*key, size) for key, size in GROUP_SIZES.items()], "ward string, bed int, size int")
-    return Slices(spark.createDataFrame(rows, SCHEMA), GROUP, ORDER, per_group=sizes)
+    sizes = table_of(spark, [(*key, size) for key, size in GROUP_SIZES.items()], "ward string, bed int, size int")
+    return Slices(table_of(spark, rows, SCHEMA), GROUP, ORDER, per_group=sizes)
 
 
 def test_distinct_keeps_each_row_once_with_its_group_columns(slices, rows):
@@ -72,13 +72,13 @@ def test_trailing_window_crosses_cuts_but_never_groups(slices, rows, size, keep_
 
 def test_cuts_tell_timestamps_apart_by_their_microseconds(spark, as_if_huge):
     start = datetime(2034, 3, 7, tzinfo=UTC)
-    ticks = spark.createDataFrame([("a", start + timedelta(microseconds=n)) for n in range(900)], ["bed", "at"])
+    ticks = table_of(spark, [("a", start + timedelta(microseconds=n)) for n in range(900)], "bed string, at timestamp")
     counted = Slices(ticks, ["bed"], ["at"]).trailing("n", F.count("*"), 10)
     assert [n for _, n in tuples(counted, "at", "n")] == [min(n, 10) for n in range(1, 901)]
 
 
 def test_probe_finds_the_hot_groups_and_the_hot_row(spark, as_if_huge):
-    hot = hot_groups(spark.createDataFrame(made_up_rows(hot_copies=1200), SCHEMA), GROUP, ORDER)
+    hot = hot_groups(table_of(spark, made_up_rows(hot_copies=1200), SCHEMA), GROUP, ORDER)
     assert [(group.key, group.has_hot_rows) for group in hot] == [(("a", 1), True), (("\U0001f600", 2), False)]
     assert all(len(group.cuts) > 10 for group in hot)
 
@@ -92,13 +92,14 @@ def test_no_task_gets_the_hot_third_of_a_table(spark, as_if_huge, hot_position):
     beds = spark.range(-1, 3000).withColumnRenamed("id", "bed")
     results = slices.numbered("n"), slices.trailing("n", F.count("*"), 10, keep_copies=True)
     for result in (*results, lookup(rows, beds.withColumn("n", F.col("bed")), ["bed"])):
-        per_task = [count for _, count in result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > -9)).collect()]
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
+        per_task = [count for _, count, _ in tasks]
         assert sum(per_task) == 900_000
         assert max(per_task) < 900_000 / 4
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_equals_a_plain_join(spark, rows, how):
-    many = spark.createDataFrame([*rows, (None, 1, "a", 0, 1.0)], SCHEMA)
-    table = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("unused", 1, "y")], "ward string, bed int, tag string")
+    many = table_of(spark, [*rows, (None, 1, "a", 0, 1.0)], SCHEMA)
+    table = table_of(spark, [("a", 1, "x"), ("a", 2, None), ("unused", 1, "y")], "ward string, bed int, tag string")
     assert tuples(lookup(many, table, GROUP, how)) == tuples(many.join(table, GROUP, how))

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from wardflow.catalog import jobs
+from wardflow.operators.extraction import with_configured_vitals
 from wardflow.plans.extraction.publish import import_extraction
 from wardflow.plans.refresh.gates import Mode, Refresh, RefreshFailed
 from wardflow.session import start_session
@@ -20,6 +21,7 @@ from wardflow.sources.record_files import RecordFiles
 from wardflow.sources.records import DecodedRecords
 from wardflow.sources.tables import read_configured_vitals, read_readings
 from wardflow.storage.store import FORMAT_OPTIONS, Store
+from wardflow.streaming.streams import STREAMS
 
 log = logging.getLogger("wardflow")
 
@@ -70,6 +72,16 @@ def _refresh(arguments: argparse.Namespace) -> None:
     refresh.run(arguments.mode)
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    """Keep a store up to date from the files that arrive in a folder."""
+    spark, stream = _session(), STREAMS[arguments.stream]
+    store, settings = Store(spark, arguments.store), _settings(spark, arguments)
+    if arguments.every is None:
+        stream.catch_up(arguments.inbox, store, settings)
+    else:
+        stream.follow(arguments.inbox, store, arguments.every, settings).awaitTermination()
+
+
 def _import(arguments: argparse.Namespace) -> None:
     """Adopt vitals and summary CSV files as a store's extracted data."""
     import_extraction(Store(_session(), arguments.store), arguments.vitals, arguments.summary)
@@ -83,6 +95,12 @@ def _tables(arguments: argparse.Namespace) -> None:
         print(f"{name:30} {release.location(name)}")
 
 
+def _expired(arguments: argparse.Namespace) -> None:
+    """List the folders of a store that its latest releases no longer read. Nothing is deleted."""
+    for folder in Store(_session(), arguments.store).expired_folders(arguments.keep):
+        print(folder)
+
+
 def _rollback(arguments: argparse.Namespace) -> None:
     """Make an earlier release of a store current again."""
     Store(_session(), arguments.store).roll_back(arguments.release)
@@ -91,7 +109,7 @@ def _rollback(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardflow", description=__doc__)
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (_list, _run, _refresh, _import, _tables, _rollback):
+    for command in (_list, _run, _refresh, _follow, _import, _tables, _expired, _rollback):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
         if command is not _list:
@@ -111,12 +129,18 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--readings", help="folder with vital_readings, used while the store has no vitals")
     refresh.add_argument("--trial", action="store_true", help="extract only the first sample_size subjects")
 
-    for tunable in (run, refresh):
+    follow = commands[_follow]
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    follow.add_argument("--every", type=int, metavar="SECONDS", help="keep running; without it, catch up and stop")
+
+    for tunable in (run, refresh, follow):
         tunable.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=JSON")
         tunable.add_argument("--channels", help="folder with a channel_config table to use for the standard vitals")
 
     commands[_import].add_argument("--vitals", required=True)
     commands[_import].add_argument("--summary", required=True)
+    commands[_expired].add_argument("--keep", type=int, required=True, help="releases to keep for rolling back")
     commands[_rollback].add_argument("release", type=int)
     return parser
 
@@ -132,7 +156,7 @@ def _setting(text: str) -> tuple[str, Any]:
 def _settings(spark: SparkSession, arguments: argparse.Namespace) -> Settings:
     settings = replace(DEFAULTS, **dict(arguments.set))
     if arguments.channels:
-        settings = replace(settings, vitals=read_configured_vitals(spark, arguments.channels))
+        settings = with_configured_vitals(settings, read_configured_vitals(spark, arguments.channels))
     return settings
 
 

@@ -8,6 +8,7 @@ from wardflow.settings import VENTILATOR_VITALS, Settings, Vital
 # Quality marks in the order of their dimension keys, from 1.
 VALID, OUT_OF_RANGE, SUSPICIOUS = QUALITY_FLAGS = ("Valid", "Out_of_range", "Suspicious")
 LOW_RISK, MODERATE_RISK, HIGH_RISK = "Low", "Moderate", "High"
+INVASIVE = "INVASIVE_VENT"
 SURVIVED, DIED = OUTCOMES = ("Survived", "Died")
 
 
@@ -81,4 +82,4 @@ def ventilation_type(invasive: Column) -> Column:
     Monitor signals cannot tell a mask (NIV) from a high-flow cannula (HFNC). That split is a placeholder
     for building reports: it follows a hash of the subject id, so it is stable but has no clinical meaning.
     """
-    return F.when(invasive, "INVASIVE_VENT").when(F.md5("subject_id") >= "8", "NIV").otherwise("HFNC")
+    return F.when(invasive, INVASIVE).when(F.md5("subject_id") >= "8", "NIV").otherwise("HFNC")

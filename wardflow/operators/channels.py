@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.clinical import measured
 from wardflow.functions.literals import literal
 from wardflow.functions.numeric import nan_as_null
 from wardflow.settings import Vital
@@ -17,6 +18,13 @@ from wardflow.sources.tables import RECORD_KEY
 
 TICK_KEY = (*RECORD_KEY, "measured_at")
 
+# Limits of agreement hold 95% of the differences between two channels.
+AGREEMENT_DEVIATIONS = 1.96
+AGREEMENT_SCHEMA = (
+    "standard_name string, preferred string, alias string, stand_ins bigint, pairs bigint, "
+    "bias double, lower_limit double, upper_limit double"
+)
+
 
 def channel_names(vitals: Iterable[Vital]) -> list[str]:
     return list(dict.fromkeys(channel for vital in vitals for channel in vital.channels))
@@ -103,6 +111,27 @@ def inventory(source: DecodedRecords, vitals: Sequence[Vital]) -> DataFrame:
     )
 
 
+def alias_agreement(source: RecordSource, vitals: Sequence[Vital]) -> DataFrame:
+    """Per alias of a vital's ``preferred`` channel: how often it stands in for it, and how well the two agree.
+
+    Agreement is Bland and Altman's ``bias`` with its limits, over the ``pairs`` in which both were measured.
+    """
+    columns = {name: f"channel_{index}" for index, name in enumerate(channel_names(vitals))}
+    apart = [Vital(column, (name,)) for name, column in columns.items()]
+    frames = harmonise_records(source, readable(source.numerics()), apart)
+
+    def compare(vital: Vital, alias: str) -> Column:
+        first, second = columns[vital.channels[0]], columns[alias]
+        difference = measured(second) - measured(first)
+        bias, reach = F.avg(difference), AGREEMENT_DEVIATIONS * F.stddev_samp(difference)
+        stand_ins = F.count_if(F.col(first).isNull() & F.col(second).isNotNull())
+        labels = map(F.lit, (vital.name, vital.channels[0], alias))
+        return F.struct(*labels, stand_ins, F.count(difference), bias, bias - reach, bias + reach)
+
+    comparisons = F.array(*(compare(vital, alias) for vital in vitals for alias in vital.channels[1:]))
+    return frames.agg(comparisons.cast(f"array<struct<{AGREEMENT_SCHEMA}>>").alias("rows")).select(F.inline("rows"))
+
+
 def distinct_labels(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Column labels for the names that stay apart from each other and from ``taken`` when case is ignored."""
     used, labels = {name.lower() for name in taken}, []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions import clinical
 from wardflow.functions.numeric import floor_div
 from wardflow.settings import Settings
-from wardflow.sources.tables import READING_KEY, RECORD_KEY
+from wardflow.sources.tables import RECORD_KEY
 
 GAPS_PER_BLOCK = 4096
 
@@ -41,17 +41,30 @@ def merge_intervals(
 
 def hypoxemia_episodes(readings: DataFrame, settings: Settings) -> DataFrame:
     """One row per unbroken run of hypoxemic minutes in a record."""
-    low = readings.where(clinical.is_hypoxemic(settings)).select(*READING_KEY, "spo2").distinct()
-    minute, spo2 = F.col("minutes"), F.col("spo2")
-    points = low.withColumns({"start": minute, "end": minute, "spo2_min": spo2, "spo2_sum": spo2})
+    return _runs_of_minutes(readings.where(clinical.is_hypoxemic(settings)), RECORD_KEY, "spo2").drop("spo2_max")
+
+
+def breathing_rate_episodes(readings: DataFrame, settings: Settings) -> DataFrame:
+    """One row per sustained run of tachypnea or bradypnea. A zero is a loose probe and not slow breathing."""
+    kind = F.when(clinical.is_tachypneic(settings), "tachypnea").when(clinical.is_bradypneic(settings), "bradypnea")
+    abnormal = readings.withColumn("kind", kind).where("respiratory_rate > 0 AND kind IS NOT NULL")
+    runs = _runs_of_minutes(abnormal, [*RECORD_KEY, "kind"], "respiratory_rate")
+    return runs.where(F.col("duration_minutes") >= settings.sustained_minutes)
+
+
+def _runs_of_minutes(readings: DataFrame, group: Sequence[str], vital: str) -> DataFrame:
+    minute, value = F.col("minutes"), F.col(vital)
+    points = readings.select(*group, minute, value).distinct()
+    points = points.withColumns({"start": minute, "end": minute, "least": value, "greatest": value, "total": value})
     duration = F.col("end") - F.col("start") + 1
-    return merge_intervals(points, RECORD_KEY, 1, {"spo2_min": F.min, "spo2_sum": F.sum}).select(
-        *RECORD_KEY,
+    return merge_intervals(points, group, 1, {"least": F.min, "greatest": F.max, "total": F.sum}).select(
+        *group,
         F.col("start").alias("start_minute"),
         F.col("end").alias("end_minute"),
         duration.alias("duration_minutes"),
-        "spo2_min",
-        (F.col("spo2_sum") / duration).alias("spo2_mean"),
+        F.col("least").alias(f"{vital}_min"),
+        F.col("greatest").alias(f"{vital}_max"),
+        (F.col("total") / duration).alias(f"{vital}_mean"),
     )
 
 
@@ -61,5 +74,5 @@ def _chain(intervals: DataFrame, partition: Sequence[str], gap: int, combiners:
     chained = intervals.withColumn("_is_break", F.col("start") - reach > gap)
     chained = chained.withColumn("_chain", F.count_if("_is_break").over(in_order))
     values = (combine(name).alias(name) for name, combine in combiners.items())
-    merged = chained.groupBy(*partition, "_chain").agg(F.min("start").alias("start"), F.max("end").alias("end"), *values)
-    return merged.drop("_chain")
+    ends = F.min("start").alias("start"), F.max("end").alias("end")
+    return chained.groupBy(*partition, "_chain").agg(*ends, *values).drop("_chain")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import clinical, clock
 from wardflow.functions.numeric import percent
-from wardflow.operators.star import RELATIONSHIPS, Star
+from wardflow.operators.skew import lookup
+from wardflow.operators.star import Star
 from wardflow.settings import Settings
 
 PATIENT_SLICERS = ("risk_category", "ventilation_type", "invasive")
@@ -70,7 +71,7 @@ def measures_of_readings(
     quality = {"quality_flag": flag, "is_valid_for_analysis": flag == clinical.VALID}
     cells = (
         readings.withColumns({"hour_of_stay": hour, **clock.stay_attributes(hour), **quality})
-        .groupBy("subject_id", *(slicer for slicer in _slicers(slicings) if slicer not in PATIENT_SLICERS))
+        .groupBy("subject_id", *_fact_slicers(slicings))
         .agg(
             *_cell_totals(clinical.is_hypoxemic(settings), clinical.is_tachypneic(settings), settings),
             F.max("minutes").alias("last_minute"),
@@ -91,17 +92,21 @@ def measures_of_readings(
 
 def measures_of_star(star: Star, slicings: Slicings, settings: Settings) -> DataFrame:
     """The measures of a built or published star, sliced by the attributes of its dimensions."""
+    facts = lookup(lookup(star.fact_vitals, star.dim_time, ["hour_key"]), star.dim_quality, ["quality_key"])
     totals = _cell_totals(F.col("hypoxemia") == 1, F.col("tachypnea") == 1, settings)
-    cells = star.fact_vitals.groupBy(*RELATIONSHIPS.values()).agg(*totals)
-    for dimension, key in RELATIONSHIPS.items():
-        cells = cells.join(star.tables()[dimension], key, "left")
-    return _evaluate(cells, slicings, None)
+    cells = facts.groupBy("patient_key", *_fact_slicers(slicings)).agg(*totals)
+    patients = star.dim_patient.withColumn("invasive", F.col("ventilation_type") == clinical.INVASIVE)
+    return _evaluate(cells.join(patients, "patient_key"), slicings, None)
 
 
 def _slicers(slicings: Slicings) -> list[str]:
     return list(dict.fromkeys(slicer for slicing in slicings for slicer in slicing))
 
 
+def _fact_slicers(slicings: Slicings) -> list[str]:
+    return [slicer for slicer in _slicers(slicings) if slicer not in PATIENT_SLICERS]
+
+
 def _cell_totals(is_hypoxemic: Column, is_tachypneic: Column, settings: Settings) -> list[Column]:
     return [
         F.count("*").alias("rows"),
@@ -118,8 +123,8 @@ def _cell_totals(is_hypoxemic: Column, is_tachypneic: Column, settings: Settings
 def _evaluate(cells: DataFrame, slicings: Slicings, members: DataFrame | None) -> DataFrame:
     """One cell per patient carries the patient's own measures, which then add up across the fact slicers."""
     slicers = _slicers(slicings)
-    is_carrier = F.row_number().over(Window.partitionBy("subject_id").orderBy("subject_id")) == 1
-    cells = cells.withColumn("is_carrier", is_carrier).fillna({"risk_category": UNRATED})
+    cell_no = F.row_number().over(Window.partitionBy("subject_id").orderBy("subject_id", *_fact_slicers(slicings)))
+    cells = cells.withColumn("is_carrier", cell_no == 1).fillna({"risk_category": UNRATED})
     if members is not None:
         cells = cells.unionByName(members.select(slicers), allowMissingColumns=True)
 

@@ -54,7 +54,7 @@ def hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str] = (),
     if total <= hot_rows:
         return []
 
-    probe = rows.select(*group, *order).sample(min(1.0, PROBES_PER_HOT_GROUP / hot_rows), seed=0)
+    probe = rows.select(*group, *order).sample(fraction=min(1.0, PROBES_PER_HOT_GROUP / hot_rows), seed=0)
     in_order = Window.partitionBy(*group).orderBy(*(order or group))
     probe = probe.dropna(subset=list(group)).withColumn("_place", F.dense_rank().over(in_order))
     stride = max(PROBES_PER_SLICE, 4 * lead_in)

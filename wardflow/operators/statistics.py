@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import clinical, clock
 from wardflow.functions.inference import effect_label, pearson, pooled_std, two_sided_p_value
 from wardflow.functions.literals import literal_rows
-from wardflow.functions.numeric import sample_std
+from wardflow.functions.numeric import floor_div, sample_std
 from wardflow.operators.ordering import numbered_top
 from wardflow.settings import KEY_VITALS, SHORT_NAMES, Settings
 
@@ -85,6 +85,33 @@ def outcome_tests_by_period(readings: DataFrame, register: DataFrame, settings:
     )
 
 
+def time_to_hypoxemia(readings: DataFrame, settings: Settings) -> DataFrame:
+    """The Kaplan-Meier curve of staying free of hypoxemia, for ``invasive`` patients and for the others.
+
+    A patient is followed until the first measured SpO2 under the limit, or else censored at the last one.
+    ``free_share`` holds at the end of the ``hour``, and its error is Greenwood's. The windows see one row per hour.
+    """
+    minute = F.when(F.col("spo2") > 0, F.col("minutes"))
+    patients = readings.groupBy("subject_id").agg(
+        F.bool_or(clinical.is_ventilated()).alias("invasive"),
+        F.min(F.when(clinical.is_hypoxemic(settings), minute)).alias("onset"),
+        F.max(minute).alias("last_seen"),
+    )
+    hours = (
+        patients.where(F.col("last_seen").isNotNull())
+        .groupBy("invasive", floor_div(F.coalesce("onset", "last_seen"), 60).alias("hour"))
+        .agg(F.count("onset").alias("onsets"), F.count_if(F.col("onset").isNull()).alias("censored"))
+    )
+    curve, at_risk, onsets = Window.partitionBy("invasive"), F.col("at_risk"), F.col("onsets")
+    hours = hours.withColumn("at_risk", F.sum(onsets + F.col("censored")).over(curve.orderBy(F.desc("hour"))))
+    free_share = F.product(1 - onsets / at_risk).over(curve.orderBy("hour"))
+    relative_variance = F.sum(F.try_divide(onsets / at_risk, at_risk - onsets)).over(curve.orderBy("hour"))
+    error = free_share * F.sqrt(F.coalesce(relative_variance, F.lit(0.0)))
+    return hours.select(
+        "invasive", "hour", at_risk, onsets, "censored", free_share.alias("free_share"), error.alias("standard_error")
+    )
+
+
 def correlations(rows: DataFrame, variables: Sequence[str] = CORRELATED_FIGURES) -> DataFrame:
     """The upper triangle of the correlation matrix, over the rows that have every variable.
 

@@ -91,6 +91,11 @@ def channel_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.inventory(DecodedRecords.read(spark, data_dir), read_configured_vitals(spark, data_dir))
 
 
+def alias_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show whether it is safe to fill a vital's gaps from its other channels, such as HR from PULSE."""
+    return channels.alias_agreement(DecodedRecords.read(spark, data_dir), settings.vitals)
+
+
 def configured_channel_gate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

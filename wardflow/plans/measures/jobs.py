@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.measures import MEASURE_COLUMNS, every_combination, measures_of_readings
-from wardflow.operators.star import quality_dimension, time_dimension_of
+from wardflow.operators.measures import MEASURE_COLUMNS, every_combination, measures_of_readings, measures_of_star
+from wardflow.operators.star import quality_dimension, star_of_readings, time_dimension_of
+from wardflow.plans.star.export import read_star
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_readings
+from wardflow.storage.store import Store
 
 TIME_SLICERS = ("shift", "day_of_stay", "period")
 SELF_SERVICE_SLICERS = ("risk_category", "shift", "period", "quality_flag")
@@ -46,3 +48,13 @@ def measures_slicer_combinations(spark: SparkSession, data_dir: str, settings: S
     """Precompute the measures for every setting of the self-service slicers; an open slicer shows as All."""
     measures = measures_of_readings(read_readings(spark, data_dir), every_combination(SELF_SERVICE_SLICERS), settings)
     return measures.fillna("All", SELF_SERVICE_SLICERS)
+
+
+def measures_by_ventilation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the kinds of respiratory support over the stay, joining the star as a reporting tool would.
+
+    Given the store of a refresh it reads the exported star; given input tables it builds one.
+    """
+    release = Store(spark, data_dir).current()
+    star = read_star(release) if "data_model" in release else star_of_readings(read_readings(spark, data_dir), settings)
+    return measures_of_star(star, [("ventilation_type", "period")], settings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import file_checks, outliers, quality
+from wardflow.operators import drift, file_checks, outliers, quality, signal_faults
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources import csv_lines
 from wardflow.sources.tables import read_readings, read_table
@@ -20,6 +20,11 @@ def drop_quality_gate(spark: SparkSession, data_dir: str, settings: Settings = D
     return quality.gate_verdict(read_table(spark, data_dir, "vital_drops"), settings, by=["drop_date"])
 
 
+def drop_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each nightly drop's vitals have shifted from the stored ones, even if every value is plausible."""
+    return drift.stability(read_readings(spark, data_dir), read_table(spark, data_dir, "vital_drops"), ["drop_date"])
+
+
 def completeness_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report how complete each key vital is, with its traffic-light band."""
     return quality.completeness(read_readings(spark, data_dir), settings)
@@ -35,6 +40,16 @@ def duplicate_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_minutes(read_readings(spark, data_dir))
 
 
+def monitoring_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the stretches of each record without any SpO2, in which hypoxemia would have gone unseen."""
+    return signal_faults.monitoring_gaps(read_readings(spark, data_dir), settings)
+
+
+def stuck_sensor_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the hours in which a sensor repeated one value, which passes for complete and plausible data."""
+    return signal_faults.stuck_sensor_periods(read_readings(spark, data_dir), settings)
+
+
 def spo2_outlier_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the SpO2 readings that lie far from the cohort mean."""
     return outliers.outlier_summary(read_readings(spark, data_dir), settings)

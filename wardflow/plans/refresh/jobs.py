@@ -4,31 +4,46 @@ The jobs that meet a missing source or a restart are drills: they show operators
 on real data. A scheduler should call ``Refresh.run`` or the ``refresh`` command, which signal failure.
 """
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.functions.literals import literal_rows
-from wardflow.functions.verdicts import EXPORT_GATE, FAIL, SOURCE_GATE
+from wardflow.functions.verdicts import EXPORT_GATE
 from wardflow.operators import run_log
-from wardflow.plans.refresh.gates import Mode, Refresh, RefreshFailed, RunReport
+from wardflow.operators.extraction import with_configured_vitals
+from wardflow.plans.refresh.gates import Mode, Refresh
+from wardflow.plans.refresh.report import STEP_COLUMNS, gate_log, read_run_steps
 from wardflow.settings import DEFAULTS, Settings
+from wardflow.sources.record_files import RecordFiles
 from wardflow.sources.records import DecodedRecords
-from wardflow.sources.tables import read_readings, read_table
+from wardflow.sources.tables import read_configured_vitals, read_readings
 from wardflow.storage.scratch import checkpointed, new_folder
 from wardflow.storage.store import Store
 
-STEP_COLUMNS = ("step", "status", "details", "overall")
-
 
 def gated_run_full(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh through all four gates: source check, extraction, quality check and star export."""
     refresh = Refresh(Store(spark, out_dir), partial(DecodedRecords.read, spark, data_dir), settings=settings)
-    return _gate_log(spark, [_attempt(refresh, Mode.FULL)]).select(*STEP_COLUMNS)
+    return gate_log(spark, [refresh.attempt(Mode.FULL)]).select(*STEP_COLUMNS)
+
+
+def gated_run_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh through all four gates, starting from a downloaded tree of header and signal files."""
+    refresh = Refresh(Store(spark, out_dir), partial(RecordFiles.read, spark, data_dir), settings=settings)
+    return gate_log(spark, [refresh.attempt(Mode.FULL)]).select(*STEP_COLUMNS, "row_count")
+
+
+def gated_run_configured(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh with the vitals of ``channel_config``, so that a new one is extracted, checked and exported."""
+    configured = with_configured_vitals(settings, read_configured_vitals(spark, data_dir))
+    return gated_run_full(spark, data_dir, out_dir, configured)
 
 
 def gated_run_skip_etl(
@@ -36,7 +51,7 @@ def gated_run_skip_etl(
 ) -> DataFrame:
     """Check and export vitals that are already stored, without touching raw records."""
     refresh = Refresh(Store(spark, out_dir), readings=read_readings(spark, data_dir), settings=settings)
-    return _gate_log(spark, [_attempt(refresh, Mode.SKIP_ETL)]).select(*STEP_COLUMNS)
+    return gate_log(spark, [refresh.attempt(Mode.SKIP_ETL)]).select(*STEP_COLUMNS)
 
 
 def gated_run_export_only(
@@ -61,19 +76,7 @@ def gated_run_source_fallback(
     """Drill a night without raw data: the stored vitals are exported, and the run is still reported as failed."""
     missing_source = partial(DecodedRecords.read, spark, new_folder(spark, "missing"))
     refresh = Refresh(Store(spark, out_dir), missing_source, read_readings(spark, data_dir), settings)
-    return _gate_log(spark, [_attempt(refresh, Mode.FULL)]).select(*STEP_COLUMNS)
-
-
-def gated_run_blocked(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drill two first nights that must publish nothing: headers without frames, and no source at all."""
-    missing = new_folder(spark, "missing")
-    sources = {
-        "no_frames": partial(DecodedRecords.read, spark, data_dir, frames_dir=missing),
-        "no_source": partial(DecodedRecords.read, spark, missing),
-    }
-    reports = [_attempt(Refresh(Store(spark), source, settings=settings), Mode.FULL) for source in sources.values()]
-    scenario = F.element_at(F.lit(list(sources)), F.col("attempt"))
-    return _gate_log(spark, reports).select(scenario.alias("scenario"), *STEP_COLUMNS)
+    return gate_log(spark, [refresh.attempt(Mode.FULL)]).select(*STEP_COLUMNS)
 
 
 def gated_run_restart(
@@ -81,37 +84,18 @@ def gated_run_restart(
 ) -> DataFrame:
     """Drill a restart: stop after extraction, then finish in a new run that has only the stored output."""
     store = Store(spark, out_dir)
-    stopped = _attempt(Refresh(store, partial(DecodedRecords.read, spark, data_dir), settings=settings), Mode.ETL_ONLY)
-    resumed = _attempt(Refresh(Store(spark, store.root), settings=settings), Mode.SKIP_ETL)
-    return _gate_log(spark, [stopped, resumed]).select("attempt", "step", "status", "row_count")
+    stopped = Refresh(store, partial(DecodedRecords.read, spark, data_dir), settings=settings).attempt(Mode.ETL_ONLY)
+    resumed = Refresh(Store(spark, store.root), settings=settings).attempt(Mode.SKIP_ETL)
+    return gate_log(spark, [stopped, resumed]).select("attempt", "step", "status", "row_count")
 
 
 def run_status_overall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell from the gate log whether each run succeeded, and publish one JSON report per run."""
-    reports = checkpointed(run_log.run_reports(read_table(spark, data_dir, "run_steps")))
+    reports = checkpointed(run_log.run_reports(read_run_steps(spark, data_dir)))
     Store(spark, out_dir).publish("run_reports", reports, "json")
     return reports.drop("steps")
 
 
 def run_warning_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month why the quality gate warned."""
-    return run_log.warning_trend(read_table(spark, data_dir, "run_steps"))
-
-
-def _attempt(refresh: Refresh, mode: Mode) -> RunReport:
-    try:
-        return refresh.run(mode)
-    except RefreshFailed as failure:
-        return failure.report
-
-
-def _gate_log(spark: SparkSession, reports: Iterable[RunReport]) -> DataFrame:
-    """One row per logged step. Details that name a folder differ from run to run and stay in the JSON report."""
-    rows = []
-    for attempt, report in enumerate(reports, start=1):
-        for gate, outcome in report.steps.items():
-            names_folder = gate == EXPORT_GATE or (gate == SOURCE_GATE and outcome.status == FAIL)
-            details = None if names_folder else outcome.details
-            rows.append((attempt, gate, outcome.status, details, outcome.row_count, report.overall))
-    schema = "attempt int, step string, status string, details string, row_count bigint, overall string"
-    return literal_rows(spark, rows, schema)
+    return run_log.warning_trend(read_run_steps(spark, data_dir))

@@ -28,6 +28,11 @@ def hypoxemia_episodes(spark: SparkSession, data_dir: str, settings: Settings =
     return episodes.hypoxemia_episodes(read_readings(spark, data_dir), settings)
 
 
+def breathing_rate_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find sustained episodes of fast and of slow breathing, with their length and rates."""
+    return episodes.breathing_rate_episodes(read_readings(spark, data_dir), settings)
+
+
 def ventilation_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Classify each patient's respiratory support by the presence of ventilator signals."""
     patients = patient_figures(read_readings(spark, data_dir), settings)

@@ -21,6 +21,11 @@ def outcome_tests_by_period(spark: SparkSession, data_dir: str, settings: Settin
     return statistics.outcome_tests_by_period(readings, register, settings)
 
 
+def time_to_hypoxemia(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how soon in a stay ventilated and other patients first become hypoxemic, allowing for short stays."""
+    return statistics.time_to_hypoxemia(read_readings(spark, data_dir), settings)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlate six patient-level respiratory figures for the heat map."""
     patients = patient_figures(read_readings(spark, data_dir), settings)

@@ -55,6 +55,8 @@ class Settings:
     tachypnea_above: float = 24
     bradypnea_below: float = 12
     suspicious_rate_above: float = 45
+    # Fast or slow breathing is an episode once it lasts this long.
+    sustained_minutes: int = 5
     # Readings in the rolling deviation of SpO2.
     variability_window: int = 10
     # Highest hypoxemia rate that is Low, Moderate and High risk. The rate is not a percentage and can pass
@@ -66,6 +68,9 @@ class Settings:
     out_of_range_limit: float = 5
     outlier_deviations: float = 3
     significance_level: float = 0.05
+    # The shortest gap in monitoring worth reporting, and how many equal readings make an hour count as stuck.
+    reported_gap_minutes: int = 15
+    stuck_minutes_per_hour: int = 30
 
     # Live alerts ignore messages later than this, and join low readings this close into one episode.
     lateness_minutes: int = 60

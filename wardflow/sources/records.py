@@ -58,13 +58,12 @@ class DecodedRecords:
     stored_frames: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, frames_dir: str | None = None) -> Self:
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Headers may be delivered ahead of their frames, so only they have to exist."""
         headers = read_table(spark, data_dir, "record_headers").drop("remarks").withColumns(path_columns())
-        frames_dir = frames_dir or data_dir
-        if not files.exists(spark, table_path(frames_dir, "record_frames")):
+        if not files.exists(spark, table_path(data_dir, "record_frames")):
             return cls(headers, literal_rows(spark, [], SCHEMAS["record_frames"]))
-        return cls(headers, read_table(spark, frames_dir, "record_frames"))
+        return cls(headers, read_table(spark, data_dir, "record_frames"))
 
     def subjects(self) -> DataFrame:
         return self.headers.select("subject_id").distinct()

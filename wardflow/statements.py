@@ -16,14 +16,18 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """A self-contained query, with the statements it builds on as common table expressions."""
-    parts: dict[str, str] = {}
+    return statement_at(statement_files()[name])
 
-    def include(part: str) -> None:
-        text = statement_files()[part].read_text(encoding="utf-8")
-        for names in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in names.split(", "):
-                include(used)
-        parts.setdefault(part, text)
 
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+def statement_at(path: Path) -> str:
+    """Like ``statement``, for a file that may lie outside the library."""
+    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _with_dependencies(path).items())
+    return f"WITH {parts}\nSELECT * FROM {path.stem}"
+
+
+def _with_dependencies(path: Path) -> dict[str, str]:
+    text, parts = path.read_text(encoding="utf-8"), {}
+    for names in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for used in names.split(", "):
+            parts |= _with_dependencies(statement_files()[used])
+    return parts | {path.stem: text}

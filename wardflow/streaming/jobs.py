@@ -3,79 +3,57 @@
 Given the same ``out_dir`` again, a job resumes where it stopped.
 """
 
-from collections.abc import Callable
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_configured_vitals
 from wardflow.storage.store import Store
 from wardflow.streaming import run_alerts, saturation, vitals
-from wardflow.streaming.inbox import replay
-from wardflow.streaming.sinks import drain
+from wardflow.streaming.streams import STREAMS
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the monitor feed exactly once under standard names, quarantining messages without time or channel."""
-    configured = read_configured_vitals(spark, data_dir)
-    return vitals.landed_messages(_backfill(spark, data_dir, "monitor_feed", out_dir, vitals.ingest, configured))
+    settings = Settings(vitals=read_configured_vitals(spark, data_dir))
+    return vitals.landed_messages(STREAMS["feed_ingest"].backfill(data_dir, Store(spark, out_dir), settings))
 
 
 def stream_hourly_vitals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each patient's hourly vitals current, late and corrected readings included."""
-    store = _backfill(spark, data_dir, "monitor_feed", out_dir, vitals.hourly_vitals, settings)
-    return store.read(vitals.HOURLY_VITALS)
+    return STREAMS["hourly_vitals"].backfill(data_dir, Store(spark, out_dir), settings).read(vitals.HOURLY_VITALS)
 
 
 def stream_patient_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each live patient's summary and risk category current."""
-    store = _backfill(spark, data_dir, "monitor_feed", out_dir, vitals.patient_risk, settings)
-    return store.read(vitals.PATIENT_RISK)
+    return STREAMS["patient_risk"].backfill(data_dir, Store(spark, out_dir), settings).read(vitals.PATIENT_RISK)
 
 
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Watch the completeness and plausibility of the feed hour by hour."""
-    store = _backfill(spark, data_dir, "monitor_feed", out_dir, vitals.feed_quality, settings)
-    return store.read(vitals.FEED_QUALITY)
+    return STREAMS["feed_quality"].backfill(data_dir, Store(spark, out_dir), settings).read(vitals.FEED_QUALITY)
 
 
 def stream_spo2_variability(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute the rolling variability of SpO2 for each live recording."""
-    store = _backfill(spark, data_dir, "monitor_feed", out_dir, saturation.variability, settings)
-    return store.read(saturation.VARIABILITY)
+    return STREAMS["spo2_variability"].backfill(data_dir, Store(spark, out_dir), settings).read(saturation.VARIABILITY)
 
 
 def stream_hypoxemia_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Raise one alert per hypoxemia episode, and keep it up to date while the episode lasts."""
-    store = _backfill(spark, data_dir, "monitor_feed", out_dir, saturation.hypoxemia_alerts, settings)
+    store = STREAMS["hypoxemia_episodes"].backfill(data_dir, Store(spark, out_dir), settings)
     return saturation.current_alerts(store.current())
 
 
 def stream_failed_run_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on failing gates as run logs arrive, and clear the alerts that a retry fixed."""
-    return _backfill(spark, data_dir, "run_steps", out_dir, run_alerts.failed_gates).read(run_alerts.GATE_ALERTS)
-
-
-def _backfill(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    out_dir: str | None,
-    maintain: Callable[..., DataStreamWriter],
-    *arguments: Any,
-) -> Store:
-    store = Store(spark, out_dir)
-    drain(maintain(replay(spark, data_dir, table, store.root), store, *arguments))
-    return store
+    return STREAMS["failed_run_alerts"].backfill(data_dir, Store(spark, out_dir)).read(run_alerts.GATE_ALERTS)

@@ -13,7 +13,7 @@ from wardflow.functions import clinical, verdicts
 from wardflow.functions.numeric import percent
 from wardflow.operators.channels import harmonise_messages, standard_name
 from wardflow.operators.skew import lookup
-from wardflow.settings import KEY_VITALS, VENTILATOR_VITALS, Settings, Vital
+from wardflow.settings import KEY_VITALS, VENTILATOR_VITALS, Settings
 from wardflow.sources.tables import RECORD_KEY
 from wardflow.storage.store import Draft, Store
 from wardflow.streaming.message_log import ACCEPTED, NO_CHANNEL, NO_TIME, MessageLog, filing_hour, with_hour
@@ -23,7 +23,7 @@ HOURLY_VITALS, PATIENT_RISK, FEED_QUALITY = "hourly_vitals", "patient_risk", "fe
 RECORD_HOURS = "record_hours"
 
 
-def ingest(messages: DataFrame, store: Store, vitals: Sequence[Vital]) -> DataStreamWriter:
+def ingest(messages: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
     """Land each message in the log exactly once, under its standard name; see ``landed_messages``.
 
     Only ids that the log lacks are appended, which also makes a repeated batch harmless. A repeat is filed
@@ -37,8 +37,8 @@ def ingest(messages: DataFrame, store: Store, vitals: Sequence[Vital]) -> DataSt
         log.append(batch.distinct().join(landed, "message_id", "left_anti"), draft.batch_id)
 
     fault = F.when(F.col("measured_at").isNull(), NO_TIME).when(F.col("channel").isNull(), NO_CHANNEL)
-    labels = {"standard_name": standard_name(F.col("channel"), vitals), "disposition": fault.otherwise(ACCEPTED)}
-    return into_store(messages.withColumns(labels), store, apply_batch)
+    named = messages.withColumn("standard_name", standard_name(F.col("channel"), settings.vitals))
+    return into_store(named.withColumn("disposition", fault.otherwise(ACCEPTED)), store, apply_batch)
 
 
 def landed_messages(store: Store) -> DataFrame:
