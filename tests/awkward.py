@@ -212,7 +212,8 @@ def monitor_feed(rng: random.Random) -> Rows:
 
 
 def csv_lines(rng: random.Random) -> Rows:
-    numbers = ["97", " 88.5 ", "+.5e2", "1.", "101", "46", "-0", "0", "", " ", "NaN", "inf", "1e999", "80d", "９７", "9\t"]
+    numbers = ["97", " 88.5 ", "+.5e2", "1.", "101", "46", "-0", "0"]
+    numbers += ["", " ", "NaN", "inf", "1e999", "80d", "９７", "9\t"]
     headers = {
         "usual.csv": "subject_id,record_name,hours,minutes,heart_rate,respiratory_rate,spo2",
         "marked.csv": "spo2,hours,subject_id,quality_flag,record_name,minutes,respiratory_rate,heart_rate",

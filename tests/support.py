@@ -68,8 +68,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
-def column(rows: DataFrame, name: str, *order: str) -> list[Any]:
-    return [row[name] for row in rows.orderBy(*(order or [name])).collect()]
+def write_tree(folder: Path, tree: Mapping[str, bytes]) -> str:
+    for path, content in tree.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -9,9 +9,11 @@ from dataclasses import fields, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.catalog import jobs
+from wardflow.models import early_warning, mortality
+from wardflow.models.logistic import LogisticModel
 from wardflow.operators.extraction import with_configured_vitals
 from wardflow.plans.extraction.publish import import_extraction
 from wardflow.plans.refresh.gates import Mode, Refresh, RefreshFailed
@@ -19,7 +21,7 @@ from wardflow.session import start_session
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.record_files import RecordFiles
 from wardflow.sources.records import DecodedRecords
-from wardflow.sources.tables import read_configured_vitals, read_readings
+from wardflow.sources.tables import read_configured_vitals, read_readings, read_table
 from wardflow.storage.store import FORMAT_OPTIONS, Store
 from wardflow.streaming.streams import STREAMS
 
@@ -53,11 +55,19 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = _session()
     offered = {"out_dir": arguments.store, "settings": _settings(spark, arguments), "subject_id": arguments.subject}
     result = job(spark, arguments.data, **{name: value for name, value in offered.items() if name in accepted})
-    if arguments.store:
-        store, name = Store(spark, arguments.store), f"{arguments.job}_result"
-        result = store.publish(name, result, arguments.format)
-        log.info("Published %s", store.current().location(name))
-    result.show(truncate=False)
+    _deliver(result, f"{arguments.job}_result", arguments)
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    """Score new patients or readings with a model saved in a store, and publish the scores there."""
+    spark = _session()
+    model = LogisticModel.load(Store(spark, arguments.store), arguments.model)
+    readings = read_readings(spark, arguments.data)
+    if arguments.model == mortality.MODEL_NAME:
+        scores = mortality.score_patients(model, readings, read_table(spark, arguments.data, "patients"))
+    else:
+        scores = early_warning.score_readings(model, readings, _settings(spark, arguments))
+    _deliver(scores, f"{arguments.model}_scores", arguments)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -109,7 +119,7 @@ def _rollback(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardflow", description=__doc__)
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (_list, _run, _refresh, _follow, _import, _tables, _expired, _rollback):
+    for command in (_list, _run, _score, _refresh, _follow, _import, _tables, _expired, _rollback):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
         if command is not _list:
@@ -117,10 +127,15 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands[_run]
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of input tables, or the store of a refresh")
-    run.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format of the published result")
     run.add_argument("--subject", help="the patient to show, for patient_drilldown")
 
+    score = commands[_score]
+    score.add_argument("model", choices=(mortality.MODEL_NAME, early_warning.MODEL_NAME))
+
+    for reader in (run, score):
+        reader.add_argument("--data", required=True, help="folder of input tables, or the store of a refresh")
+        reader.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the published result")
+
     refresh = commands[_refresh]
     refresh.add_argument("--mode", choices=list(Mode), type=Mode, default=Mode.FULL)
     source = refresh.add_mutually_exclusive_group()
@@ -134,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     follow.add_argument("--every", type=int, metavar="SECONDS", help="keep running; without it, catch up and stop")
 
-    for tunable in (run, refresh, follow):
+    for tunable in (run, score, refresh, follow):
         tunable.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=JSON")
         tunable.add_argument("--channels", help="folder with a channel_config table to use for the standard vitals")
 
@@ -145,6 +160,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
+    if arguments.store:
+        store = Store(result.sparkSession, arguments.store)
+        result = store.publish(name, result, arguments.format)
+        log.info("Published %s", store.current().location(name))
+    result.show(truncate=False)
+
+
 def _setting(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     names = [field.name for field in fields(Settings) if field.name != "vitals"]

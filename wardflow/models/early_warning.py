@@ -12,6 +12,7 @@ from wardflow.settings import KEY_VITALS, Settings
 from wardflow.sources.tables import READING_KEY, RECORD_KEY
 from wardflow.storage.scratch import checkpointed, staged
 
+MODEL_NAME = "hypoxemia_warning_model"
 HORIZON_MINUTES = 15
 LOOKBACK_MINUTES = 9
 MINUTES_PER_BLOCK = 8192

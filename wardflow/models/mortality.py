@@ -12,6 +12,7 @@ from wardflow.models.scaling import SCALES, standardised
 from wardflow.operators.summaries import MEAN_COLUMNS, measured_means
 from wardflow.storage.scratch import checkpointed
 
+MODEL_NAME = "mortality_model"
 PREDICTORS = ("age", *MEAN_COLUMNS)
 FOLDS = 5
 # Odds ratios are barely shrunk and solved to full precision. The risk score is shrunk more, to predict well on a
@@ -59,5 +60,5 @@ def _scaled(patients: DataFrame) -> DataFrame:
 
 
 def _labelled(patients: DataFrame) -> DataFrame:
-    outcome = F.col("outcome")
-    return patients.where(outcome.isin(*OUTCOMES)).withColumns({"label": (outcome == DIED).cast("int"), "weight": F.lit(1)})
+    known = patients.where(F.col("outcome").isin(*OUTCOMES))
+    return known.withColumns({"label": (F.col("outcome") == DIED).cast("int"), "weight": F.lit(1)})

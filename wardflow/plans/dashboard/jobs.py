@@ -72,7 +72,7 @@ def dashboard_vitals_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load vitals CSV files with differing columns into one typed table, setting malformed lines aside."""
-    parsed = csv_lines.parse_lines(read_table(spark, data_dir, "vitals_csv_lines"), settings)
+    parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, data_dir), settings)
     malformed = parsed.where("is_malformed").select("file_name", "line_no", "line_text")
     Store(spark, out_dir).publish("malformed_lines", malformed)
     return parsed.where("NOT is_malformed").select("file_name", "line_no", *csv_lines.KNOWN_COLUMNS)
@@ -154,8 +154,8 @@ def vitals_extract(
     total = readings.agg(F.count("*")).scalar()
     preview = extract.where(F.col("row_no") <= PREVIEW_ROWS).withColumn("total_rows", total)
     with Store(spark, out_dir).release() as draft:
-        writes = partial(draft.write, "vitals_download", extract, "csv"), partial(draft.write, "vitals_preview", preview)
-        concurrently(spark, writes)
+        draft.write("vitals_download", extract, "csv")
+        draft.write("vitals_preview", preview)
     return extract
 
 

@@ -10,8 +10,6 @@ from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_readings, read_table
 from wardflow.storage.store import Store
 
-MORTALITY_MODEL, WARNING_MODEL = "mortality_model", "hypoxemia_warning_model"
-
 log = logging.getLogger(__name__)
 
 
@@ -23,7 +21,7 @@ def outcome_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save a mortality risk score, and return each patient's risk by a model that has not seen them."""
     scored, result = mortality.train_risk_model(read_readings(spark, data_dir), read_table(spark, data_dir, "patients"))
-    _save_model(Store(spark, out_dir), MORTALITY_MODEL, result)
+    _save_model(Store(spark, out_dir), mortality.MODEL_NAME, result)
     return scored
 
 
@@ -32,7 +30,7 @@ def hypoxemia_early_warning(
 ) -> DataFrame:
     """Learn and save a warning of hypoxemia within 15 minutes, and return each minute's held-out risk."""
     scored, result = early_warning.train_warning_model(read_readings(spark, data_dir), settings)
-    _save_model(Store(spark, out_dir), WARNING_MODEL, result)
+    _save_model(Store(spark, out_dir), early_warning.MODEL_NAME, result)
     return scored
 
 

@@ -69,7 +69,7 @@ def stored_vitals_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check every vitals CSV file for schema, ids, number format and ranges, and publish the report."""
-    lines = read_table(spark, data_dir, "vitals_csv_lines")
+    lines = csv_lines.read_lines(spark, data_dir)
     headers = checkpointed(csv_lines.file_headers(lines))
     report = file_checks.file_report(csv_lines.parse_lines(lines, settings, headers), headers, settings)
     return Store(spark, out_dir).publish("validation_report", report)
@@ -77,10 +77,10 @@ def stored_vitals_validation(
 
 def validation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the six validation checks over all vitals CSV files together."""
-    parsed = csv_lines.parse_lines(read_table(spark, data_dir, "vitals_csv_lines"), settings)
+    parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, data_dir), settings)
     return file_checks.validation_summary(staged(parsed.drop("line_text", "quality_flag")), settings)
 
 
 def time_order_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the records whose time runs backwards within a vitals CSV file."""
-    return file_checks.time_order(csv_lines.parse_lines(read_table(spark, data_dir, "vitals_csv_lines"), settings))
+    return file_checks.time_order(csv_lines.parse_lines(csv_lines.read_lines(spark, data_dir), settings))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.functions.clinical import is_hypoxemic
 from wardflow.operators import cohort, episodes, indicators
 from wardflow.operators.summaries import patient_figures
 from wardflow.settings import DEFAULTS, Settings
@@ -25,7 +26,7 @@ def rolling_spo2_variability(spark: SparkSession, data_dir: str, settings: Setti
 
 def hypoxemia_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join consecutive hypoxemic minutes into episodes, with their length and depth."""
-    return episodes.hypoxemia_episodes(read_readings(spark, data_dir), settings)
+    return episodes.hypoxemia_episodes(read_readings(spark, data_dir, prefilter=is_hypoxemic(settings)), settings)
 
 
 def breathing_rate_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     # Refreshes and micro-batches run the same plans again and again, and each would be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets Spark drop the checkpoints that are no longer referenced, which a stream would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,7 +17,8 @@ from wardflow.functions.projection import evaluated_once
 from wardflow.operators.skew import lookup
 from wardflow.operators.slices import Slices
 from wardflow.settings import Settings
-from wardflow.sources.tables import RECORD_KEY
+from wardflow.sources.tables import RECORD_KEY, read_table, table_path
+from wardflow.storage import files
 from wardflow.storage.scratch import staged
 
 NUMBER_COLUMNS = ("hours", "minutes", "heart_rate", "respiratory_rate", "spo2")
@@ -26,8 +27,16 @@ KNOWN_COLUMNS = (*REQUIRED_COLUMNS, "quality_flag")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all ``*.csv`` files under a folder. A large file is still read by many tasks."""
+    """A folder's ``vitals_csv_lines`` table, or else the numbered lines of all ``*.csv`` files under it.
+
+    A large file is still read by many tasks.
+    """
+    has_table = files.exists(spark, table_path(folder, "vitals_csv_lines"))
+    if has_table or not files.exists(spark, folder):
+        return read_table(spark, folder, "vitals_csv_lines")
     text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} holds neither CSV files nor a vitals_csv_lines table")
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -67,22 +67,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema: a column that the files lack is null, and so is NaN."""
-    path = table_path(data_dir, name)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"Input table {name} is missing: expected it at {path}")
-    return without_nan(spark.read.schema(SCHEMAS[name]).parquet(path))
+    return without_nan(_scan(spark, data_dir, name))
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_readings(spark: SparkSession, data_dir: str, prefilter: Column | None = None) -> DataFrame:
     """The stored minute-level vitals. Rows with equal subject, record and minute are copies.
 
     ``data_dir`` may also be the store of a refresh, so that every analysis runs on freshly extracted vitals.
+    A ``prefilter`` sees the values as stored, NaN included, and so can be pushed down to the files.
     """
-    if not files.exists(spark, table_path(data_dir, "vital_readings")):
-        release = Store(spark, data_dir).current()
-        if VITALS in release:
-            return conformed(release.read(VITALS), SCHEMAS["vital_readings"])
-    return read_table(spark, data_dir, "vital_readings")
+    has_table = files.exists(spark, table_path(data_dir, "vital_readings"))
+    is_store = not has_table and VITALS in Store(spark, data_dir).current()
+    stored = Store(spark, data_dir).read(VITALS) if is_store else _scan(spark, data_dir, "vital_readings")
+    if prefilter is not None:
+        stored = stored.where(prefilter)
+    return conformed(stored, SCHEMAS["vital_readings"]) if is_store else without_nan(stored)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -117,3 +116,10 @@ def conformed(rows: DataFrame, schema: str) -> DataFrame:
 
 def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_as_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"Input table {name} is missing: expected it at {path}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -99,7 +99,9 @@ class Release:
         reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format])
         if table.format == "csv":
             # Only text can hold a line break, and allowing for one means that a file cannot be split.
-            reader = reader.option("multiLine", any(isinstance(column.dataType, StringType) for column in schema))
+            has_text = any(isinstance(column.dataType, StringType) for column in schema)
+            # Under the default null marker, a quoted empty text would be read as null too.
+            reader = reader.options(multiLine=has_text, nullValue="\0")
         return reader.load([f"{self.root}/{path}" for path in paths], table.format)
 
     def _changed_rows(self, table: Table) -> DataFrame:

@@ -4,18 +4,19 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.session import shuffle_tasks
 from wardflow.sources.tables import SCHEMAS, read_table, table_path, without_nan
 from wardflow.storage.store import Store
 
-# A replay takes at least this many micro-batches, and more once each would exceed a few files per core.
+# A replay takes at least this many micro-batches, and more once each would exceed a few files per shuffle task.
 REPLAY_BATCHES = 3
-MAX_FILES_PER_CORE = 4
+MAX_FILES_PER_TASK = 4
 MIN_ROWS_PER_FILE = 100_000
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, under the declared schema of an input table."""
-    limit = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = MAX_FILES_PER_TASK * shuffle_tasks(spark)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", min(files_per_batch or limit, limit))
     return without_nan(reader.parquet(folder))
 
@@ -38,6 +39,6 @@ def _cut_once(archive: DataFrame, work_dir: str) -> str:
     inbox = Store(spark, f"{work_dir}/inbox")
     if "rows" not in inbox.current():
         per_batch = max(1, math.ceil(archive.count() / REPLAY_BATCHES))
-        pieces = max(1, min(spark.sparkContext.defaultParallelism, per_batch // MIN_ROWS_PER_FILE))
+        pieces = max(1, min(shuffle_tasks(spark), per_batch // MIN_ROWS_PER_FILE))
         inbox.publish("rows", archive, maxRecordsPerFile=math.ceil(per_batch / pieces))
     return inbox.current().location("rows")

@@ -10,6 +10,7 @@ from wardflow.streaming.sinks import upsert_into
 
 GATE_ALERTS = "gate_alerts"
 GATE_KEY = ("run_id", "step")
+SALTS = 256
 
 
 def failed_gates(entries: DataFrame, store: Store) -> DataStreamWriter:
@@ -19,7 +20,7 @@ def failed_gates(entries: DataFrame, store: Store) -> DataStreamWriter:
     logged gate and one key per distinct failure; the log's free text never enters it.
     """
     failed = is_failure(F.col("status"))
-    failures = entries.where(failed).select(*GATE_KEY, F.col("ts").alias("failed_at")).dropDuplicates()
+    failures = _each_once(entries.where(failed).select(*GATE_KEY, F.col("ts").alias("failed_at")))
     successes = entries.where(~failed).select(*GATE_KEY, F.col("ts").alias("passed_at"))
     alerts = (
         failures.unionByName(successes, allowMissingColumns=True)
@@ -32,3 +33,8 @@ def failed_gates(entries: DataFrame, store: Store) -> DataStreamWriter:
         .where("failures > 0")
     )
     return upsert_into(alerts, store, GATE_ALERTS, GATE_KEY)
+
+
+def _each_once(stream: DataFrame) -> DataFrame:
+    """A stream drops repeats only after its shuffle, so a flood of one entry is first thinned out under salts."""
+    return stream.withColumn("salt", F.spark_partition_id() % SALTS).dropDuplicates().drop("salt").dropDuplicates()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_hour, utc_hour
+from wardflow.functions.numeric import floor_div
 from wardflow.operators.channels import TICK_KEY, harmonise_messages
 from wardflow.operators.episodes import merge_intervals
 from wardflow.operators.indicators import with_variability
@@ -26,6 +27,7 @@ ACTIVE_HOURS = "active_hours"
 
 HOUR_KEY = (*RECORD_KEY, "hour_start")
 ALERT_KEY = (*RECORD_KEY, "started_at")
+INTERVAL_COLUMNS = (*RECORD_KEY, "start", "end", "low_ticks", "spo2_min")
 
 
 def variability(messages: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
@@ -59,7 +61,7 @@ def hypoxemia_alerts(messages: DataFrame, store: Store, settings: Settings) -> D
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         hours = log.append(batch, draft.batch_id)
-        ticks = _low_ticks(log.accepted(hours), draft.batch_id)
+        ticks = _low_ticks(log.accepted(hours), draft.batch_id, gap)
         nearby = _episodes_near(current_alerts(draft), batch, gap) if ALERTS in draft else ticks.limit(0)
         merged = merge_intervals(ticks.unionByName(nearby), RECORD_KEY, gap, {"low_ticks": F.sum, "spo2_min": F.min})
         draft.upsert(ALERTS, _alert_changes(merged, nearby), ALERT_KEY)
@@ -98,21 +100,29 @@ def _reread(log: MessageLog, active_hours: DataFrame, changes: DataFrame, settin
     return lookup(log.accepted(totals["hours"]), needed, HOUR_KEY, "left_semi")
 
 
-def _low_ticks(messages: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's low ticks as intervals. One that an earlier batch brought too has been counted, and adds none."""
-    ticks = messages.groupBy(*RECORD_KEY, F.unix_micros("measured_at").alias("start")).agg(
-        (F.min("batch_id") == batch_id).cast("bigint").alias("low_ticks"),
-        F.min("reading").alias("spo2_min"),
-        (F.max("batch_id") == batch_id).alias("is_in_batch"),
+def _low_ticks(messages: DataFrame, batch_id: int, gap: int) -> DataFrame:
+    """The batch's low ticks as intervals. One that an earlier batch brought too has been counted, and adds none.
+
+    Ticks in the same stretch of one gap's length belong together, so a monitor yields few intervals however
+    fast it sends.
+    """
+    ticks = messages.groupBy(*RECORD_KEY, F.unix_micros("measured_at").alias("tick")).agg(
+        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"), F.min("reading").alias("spo2")
     )
-    return ticks.where("is_in_batch").withColumn("end", F.col("start")).drop("is_in_batch")
+    stretches = ticks.where(F.col("last_batch") == batch_id).groupBy(*RECORD_KEY, floor_div(F.col("tick"), gap))
+    return stretches.agg(
+        F.min("tick").alias("start"),
+        F.max("tick").alias("end"),
+        F.count_if(F.col("first_batch") == batch_id).alias("low_ticks"),
+        F.min("spo2").alias("spo2_min"),
+    ).select(*INTERVAL_COLUMNS)
 
 
 def _episodes_near(alerts: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
     """The stored episodes, as intervals, that reach to within a gap of a record's earliest tick in the batch."""
     episodes = alerts.withColumns({"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at")})
     near = episodes.join(_earliest_ticks(batch), list(RECORD_KEY)).where(F.col("end") + gap >= F.unix_micros("since"))
-    return checkpointed(near.select(*RECORD_KEY, "start", "end", "low_ticks", "spo2_min"))
+    return checkpointed(near.select(*INTERVAL_COLUMNS))
 
 
 def _alert_changes(merged: DataFrame, replaced: DataFrame) -> DataFrame:
