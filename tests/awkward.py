@@ -53,6 +53,7 @@ def lopsided_tables() -> dict[str, Rows]:
         | {"measured_at": tick, "received_at": tick, "reading": _dirty(rng, float(rng.randint(84, 93)))}
         for n, tick in enumerate(ticks)
     ]
+    tables["monitor_feed"] += [tables["monitor_feed"][-1] | {"message_id": 9000, "reading": 80.0}] * 700
     tables["vitals_csv_lines"] += [
         {"file_name": "clean.csv", "line_no": 5000 + 300 * n, "line_text": f"p1,a,{n % 70},{n % 90},80,18,{n % 110}"}
         for n in range(800)

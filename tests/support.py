@@ -98,8 +98,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            if Path(table_path(data_dir, name)).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+            path = Path(table_path(data_dir, name))
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(connection.sql(sql))
 
 

@@ -77,6 +77,15 @@ def test_cuts_tell_timestamps_apart_by_their_microseconds(spark, as_if_huge):
     assert [n for _, n in tuples(counted, "at", "n")] == [min(n, 10) for n in range(1, 901)]
 
 
+def test_a_timestamp_can_be_the_hot_key(spark, as_if_huge):
+    hour = datetime(2034, 3, 7, 1, 0, 0, 7, tzinfo=UTC)
+    rows = table_of(spark, [(hour, n) for n in range(900)], "key timestamp, id int")
+    tags = table_of(spark, [(hour, "x")], "key timestamp, tag string")
+    assert tuples(lookup(rows, tags, ["key"]), "id", "tag") == [(n, "x") for n in range(900)]
+    numbered = Slices(rows, ["key"], ["id"], per_group=tags).numbered("n")
+    assert tuples(numbered, "id", "n", "tag") == [(n, n, "x") for n in range(900)]
+
+
 def test_probe_finds_the_hot_groups_and_the_hot_row(spark, as_if_huge):
     hot = hot_groups(table_of(spark, made_up_rows(hot_copies=1200), SCHEMA), GROUP, ORDER)
     assert [(group.key, group.has_hot_rows) for group in hot] == [(("a", 1), True), (("\U0001f600", 2), False)]

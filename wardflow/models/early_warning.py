@@ -37,13 +37,14 @@ def minutes_at_risk(readings: DataFrame, settings: Settings, minutes_per_block:
     rows = Slices(rows, [*RECORD_KEY, "block"], ["minutes"]).distinct()
 
     in_order = Window.partitionBy(*RECORD_KEY, "block").orderBy("minutes")
-    past, future = in_order.rangeBetween(-LOOKBACK_MINUTES, 0), in_order.rangeBetween(1, HORIZON_MINUTES)
+    past = in_order.rangeBetween(-LOOKBACK_MINUTES, 0)
     recent = (SCALES[vital].of(F.avg(clinical.measured(vital)).over(past)) for vital in KEY_VITALS)
     features = zip(FEATURES, (SCALES["spo2"].of(F.col("spo2")), *recent), strict=True)
-    is_event = clinical.measured("spo2") < settings.hypoxemia_below
+    next_event = F.expr("lead(event_minute) IGNORE NULLS").over(in_order)
     return (
-        rows.withColumns({name: F.rint(value * STEPS_PER_SPREAD) / STEPS_PER_SPREAD for name, value in features})
-        .withColumn("hypoxemia_ahead", (F.count_if(is_event).over(future) > 0).cast("int"))
+        rows.withColumn("event_minute", F.when(clinical.measured("spo2") < settings.hypoxemia_below, minute))
+        .withColumns({name: F.rint(value * STEPS_PER_SPREAD) / STEPS_PER_SPREAD for name, value in features})
+        .withColumn("hypoxemia_ahead", F.when(next_event - minute <= HORIZON_MINUTES, 1).otherwise(0))
         .where((block == floor_div(minute, minutes_per_block)) & ~clinical.is_hypoxemic(settings))
         .select(*READING_KEY, *FEATURES, "hypoxemia_ahead")
     )

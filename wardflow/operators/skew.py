@@ -30,7 +30,7 @@ MAX_PLANNED_TASKS = 4096
 
 @dataclass(frozen=True)
 class HotGroup:
-    """How to divide one group. Rows are given by their group and order columns, in ascending order."""
+    """How to divide one group. Values are in their JSON form, and rows hold only group and order columns."""
 
     key: tuple[Any, ...]
     # How many slices' worth of rows the group holds, copies included.
@@ -64,18 +64,18 @@ def hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str] = (),
         return F.to_json(F.sort_array(F.collect_set(chosen)), EXACT_JSON)
 
     groups = probe.groupBy(*group).agg(
-        F.struct(*group).alias("key"),
-        F.count("*").alias("probes"),
-        (F.count("*") - F.max("_place")).alias("copies"),
-        before_each_cut(0).alias("cuts"),
-        before_each_cut(lead_in).alias("lead_ins"),
+        F.to_json(F.struct(*group), EXACT_JSON).alias("_key"),
+        F.count("*").alias("_probes"),
+        (F.count("*") - F.max("_place")).alias("_copies"),
+        before_each_cut(0).alias("_cuts"),
+        before_each_cut(lead_in).alias("_lead_ins"),
     )
     hot = []
-    for row in sorted(groups.where(F.col("probes") > PROBES_PER_HOT_GROUP).collect()):
-        cuts, lead_ins = json.loads(row.cuts), json.loads(row.lead_ins)
-        has_hot_rows = row.copies > PROBES_PER_HOT_GROUP / 2
-        hot.append(HotGroup(tuple(row.key), row.probes // PROBES_PER_SLICE, cuts, lead_ins[: len(cuts)], has_hot_rows))
-    return hot
+    for key, probes, copies, *marks in groups.drop(*group).where(F.col("_probes") > PROBES_PER_HOT_GROUP).collect():
+        cuts, lead_ins = map(json.loads, marks)
+        weight, has_hot_rows = probes // PROBES_PER_SLICE, copies > PROBES_PER_HOT_GROUP / 2
+        hot.append(HotGroup(tuple(json.loads(key).values()), weight, cuts, lead_ins[: len(cuts)], has_hot_rows))
+    return sorted(hot, key=lambda found: found.key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -158,8 +158,10 @@ class _Cuts:
 
     def _may_be_hot(self) -> Column:
         """True for every hot group, and simple enough for a Parquet scan to skip the other groups."""
-        values = zip(*(hot.key for hot in self._hot), strict=True)
-        return _all(F.col(name).isin(*set(hot_values)) for name, hot_values in zip(self._group, values, strict=True))
+        return _all(
+            F.col(field.name).isin([F.lit(value).cast(field.dataType) for value in {hot.key[n] for hot in self._hot}])
+            for n, field in enumerate(self._rows.select(*self._group).schema)
+        )
 
 
 def _all(conditions: Iterable[Column]) -> Column:

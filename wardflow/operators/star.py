@@ -51,8 +51,9 @@ def star_of_readings(readings: DataFrame, settings: Settings) -> Star:
 def star_of_extraction(vitals: DataFrame, summary: DataFrame, settings: Settings) -> Star:
     """The star of extracted vitals, which already carry their indicators."""
     patients = patient_dimension(summary, settings)
-    keyed = lookup(vitals, patients.select("subject_id", "patient_key"), ["subject_id"])
-    return _star(vitals, keyed, patients, settings)
+    # An imported summary may list a subject twice, which must not double the subject's facts.
+    keys = patients.groupBy("subject_id").agg(F.max("patient_key").alias("patient_key"))
+    return _star(vitals, lookup(vitals, keys, ["subject_id"]), patients, settings)
 
 
 def patient_attributes(summary: DataFrame, settings: Settings, *extra: str) -> DataFrame:

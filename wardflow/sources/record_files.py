@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.numeric import DECIMAL
+from wardflow.functions.projection import evaluated_once
 from wardflow.operators.skew import lookup
 from wardflow.session import shuffle_tasks
 from wardflow.sources.records import HEADER_SUFFIX, NUMERICS_SUFFIX, path_columns
@@ -30,8 +31,10 @@ SIGNAL_LINE = (
     rf"{INTEGER} ({INTEGER}) {INTEGER} {INTEGER} {INTEGER} (.+)\z"
 )
 
-# Signal formats: signed 16-bit little-endian words, and bytes offset by 128. The least value of each means missing.
+# Signal formats: signed 16-bit little-endian words, and bytes offset by 128.
 WORD_FORMAT, BYTE_FORMAT = 16, 80
+# The least value of each format means missing. These are its bytes in file order.
+MISSING_WORD, MISSING_BYTE = 0x0080, 0x00
 
 # Signal files are cut into blocks of this many frames, so that a long recording is decoded by many tasks.
 FRAMES_PER_BLOCK = 4096
@@ -106,12 +109,12 @@ def _parse_headers(header_files: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("content").cast("string"))
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: (line != "") & ~line.startswith("#"))
     n_signals, frequency, n_samples = (F.regexp_extract(F.get("lines", 0), RECORD_LINE, n) for n in range(1, 4))
-    fields = header_files.select("path", lines.alias("lines")).select(
-        "path",
-        n_signals.try_cast("int").alias("n_signals"),
-        frequency.try_cast("double").alias("frequency"),
-        n_samples.try_cast("bigint").alias("n_samples"),
-        F.transform(F.filter("lines", lambda _, line_no: line_no > 0), _parse_signal_line).alias("signals"),
+    fields = evaluated_once(
+        header_files.select("path", lines.alias("lines")),
+        n_signals=n_signals.try_cast("int"),
+        frequency=frequency.try_cast("double"),
+        n_samples=n_samples.try_cast("bigint"),
+        signals=F.transform(F.filter("lines", lambda _, line_no: line_no > 0), _parse_signal_line),
     )
 
     first = F.get("signals", 0)
@@ -130,17 +133,15 @@ def _parse_headers(header_files: DataFrame) -> DataFrame:
         F.when(first.format == WORD_FORMAT, 2).when(first.format == BYTE_FORMAT, 1).alias("value_bytes"),
         F.concat(F.regexp_extract("path", r"(?s)\A(.*/)", 1), first.file).alias("signal_path"),
     )
-    headers = fields.select("path", F.when(is_valid, header).alias("header")).select("path", "header.*")
+    headers = evaluated_once(fields, header=F.when(is_valid, header)).select("path", "header.*")
     # A broken header points at itself, or all of them would meet in one task of the join under a null key.
     return headers.withColumn("signal_path", F.coalesce("signal_path", "path"))
 
 
 def _parse_signal_line(line: Column) -> Column:
     file, signal_format, gain, baseline, zero, channel = (F.regexp_extract(line, SIGNAL_LINE, n) for n in range(1, 7))
-    scale = F.struct(
-        gain.try_cast("double").alias("gain"),
-        F.coalesce(baseline.try_cast("double"), zero.try_cast("double")).alias("baseline"),
-    )
+    baseline = F.when(baseline == "", zero).otherwise(baseline)
+    scale = F.struct(gain.try_cast("double").alias("gain"), baseline.try_cast("double").alias("baseline"))
     number = signal_format.try_cast("double")
     return F.struct(file.alias("file"), number.alias("format"), scale.alias("scale"), channel.alias("channel"))
 
@@ -163,8 +164,9 @@ def _decode_frame() -> Column:
     big_endian = F.transform(starts, lambda start: F.conv(F.substring("frame", start, digits), 16, 10).cast("int"))
 
     def physical(raw: Column, scale: Column) -> Column:
+        # The second byte is the high one; moving it through the top of an int extends its sign.
         word = F.shiftright(F.shiftleft(raw, 24), 16).bitwiseOR(F.shiftright(raw, 8))
-        stored = F.when(digits == 4, F.when(raw != 0x0080, word)).when(raw != 0, raw - 128)
+        stored = F.when(digits == 4, F.when(raw != MISSING_WORD, word)).when(raw != MISSING_BYTE, raw - 128)
         return (stored - scale.baseline) / scale.gain
 
     return F.zip_with(big_endian, "scales", physical)
