@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import EXACT_JSON, literal_rows
@@ -84,15 +84,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is computed once and measured. While it is small it is broadcast and the rows stay where they
     are. Beyond that both sides are shuffled, with hot keys salted.
     """
-    table, size = checkpointed_with_totals(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
-    if (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    table, is_small = _measured(table)
+    return rows.join(F.broadcast(table), list(keys), how) if is_small else _salted_join(rows, table, list(keys), how)
+
+
+def pruned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a coming shuffle the rows whose key is not among the distinct keys ``wanted``, if those are few.
+
+    If they are too many to broadcast, all rows are returned, so a result must not depend on the pruning.
+    """
+    wanted, is_small = _measured(wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small else rows
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    is_disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if is_disabled else int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, computed once, and whether it may be broadcast."""
+    conf = table.sparkSession.conf
+    is_allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    limit = int(conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    table, size = checkpointed_with_totals(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    return table, is_allowed and (size["bytes"] or 0) <= limit
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

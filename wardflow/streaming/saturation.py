@@ -13,7 +13,7 @@ from wardflow.functions.numeric import floor_div
 from wardflow.operators.channels import TICK_KEY, harmonise_messages
 from wardflow.operators.episodes import merge_intervals
 from wardflow.operators.indicators import with_variability
-from wardflow.operators.skew import lookup
+from wardflow.operators.skew import pruned
 from wardflow.operators.slices import Slices
 from wardflow.settings import Settings
 from wardflow.sources.tables import RECORD_KEY
@@ -97,7 +97,7 @@ def _reread(log: MessageLog, active_hours: DataFrame, changes: DataFrame, settin
     hours = active_hours.join(changes, list(RECORD_KEY)).withColumn("hours_back", hours_back)
     needed = hours.where(F.col("hours_back") < settings.variability_window).select(*HOUR_KEY)
     needed, totals = checkpointed_with_totals(needed, hours=F.collect_set(epoch_hour("hour_start")))
-    return lookup(log.accepted(totals["hours"]), needed, HOUR_KEY, "left_semi")
+    return pruned(log.accepted(totals["hours"]), needed)
 
 
 def _low_ticks(messages: DataFrame, batch_id: int, gap: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardflow.functions import clinical, verdicts
 from wardflow.functions.numeric import percent
 from wardflow.operators.channels import harmonise_messages, standard_name
-from wardflow.operators.skew import lookup
+from wardflow.operators.skew import pruned
 from wardflow.settings import KEY_VITALS, VENTILATOR_VITALS, Settings
 from wardflow.sources.tables import RECORD_KEY
 from wardflow.storage.store import Draft, Store
@@ -47,7 +47,7 @@ def landed_messages(store: Store) -> DataFrame:
 
 
 def hourly_vitals(messages: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
-    """Keep vitals per patient and UTC hour. A batch recomputes just the patient hours it has messages for."""
+    """Keep vitals per patient and UTC hour. A batch recomputes just the hours it has messages for."""
     key = "subject_id", "hour_start"
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
@@ -124,7 +124,7 @@ def _ticks_by_touched_hour(
 ) -> GroupedData:
     """Log the batch, and group all ticks of the hours that it touches."""
     hours = log.append(batch, draft.batch_id)
-    known = lookup(log.accepted(hours), with_hour(batch).select(*key).distinct(), key, "left_semi")
+    known = pruned(log.accepted(hours), with_hour(batch).select(*key).distinct())
     vitals = [settings.vital(name) for name in (*KEY_VITALS, *VENTILATOR_VITALS)]
     return with_hour(harmonise_messages(known, vitals)).groupBy(*key)
 
