@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_statement, assert_same_rows, reading, run_sql, tuples, write_tables
-from wardflow.plans.drops.warehouse import HOURLY, PATIENTS, READINGS, Warehouse
+from wardflow.plans.drops import jobs
+from wardflow.plans.drops.warehouse import HOURLY, PATIENTS, Warehouse
 from wardflow.plans.star.jobs import star_orphan_check
-from wardflow.sources.tables import read_readings, read_table
+from wardflow.sources.tables import READINGS, read_readings, read_table
 from wardflow.statements import statement
 from wardflow.storage.store import Store
 
@@ -40,6 +41,14 @@ def test_nights_out_of_order_repeated_and_interrupted(spark, awkward_data, monke
     assert set(keys) == {*published_keys, ("a new", len(published_keys) + 1)}
 
 
+def test_jobs_can_share_a_store_and_analyses_can_read_it(spark, tmp_path):
+    drop = reading(0, change_id=1, drop_date=date(2033, 1, 1), spo2=80.0)
+    data, store = write_tables(tmp_path, vital_readings=[reading(0, spo2=97.0)], vital_drops=[drop]), Store(spark)
+    assert tuples(jobs.dim_patient_refresh(spark, data, store.root), "spo2_mean") == [(80,)]
+    assert tuples(jobs.hourly_aggregate_refresh(spark, data, store.root), "spo2_mean") == [(80,)]
+    assert tuples(read_readings(spark, store.root), "spo2") == [(80,)]
+
+
 @pytest.mark.parametrize(("subject", "is_published"), [("p1", True), ("stranger", False)])
 def test_dropped_rows_become_facts_only_if_no_check_fails(spark, tmp_path, subject, is_published):
     drop = reading(5, subject, change_id=1, drop_date=date(2033, 1, 1), quality_flag="misspelt")

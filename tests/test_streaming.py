@@ -88,6 +88,8 @@ def test_a_backfill_takes_several_batches_and_repeating_it_adds_nothing(spark, t
         landed = jobs.stream_feed_ingest(spark, tiny_data, str(tmp_path))
         assert_matches_statement(landed, "stream_feed_ingest", tiny_data)
         assert Store(spark, str(tmp_path)).current().number == 3
+    with pytest.raises(FileExistsError, match="belongs to the stream feed_ingest"):
+        jobs.stream_hourly_vitals(spark, tiny_data, str(tmp_path))
 
 
 def test_a_late_reading_joins_two_alerts_unless_it_is_too_late(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Run wardflow's jobs. The exit code is 1 when a gate fails or an input is missing."""
+"""Run wardflow's jobs. The exit code is 1 when a gate fails, an input is missing or a store is in use."""
 
 import argparse
 import inspect
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (RefreshFailed, FileNotFoundError) as failure:
+    except (RefreshFailed, FileNotFoundError, FileExistsError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -16,6 +16,7 @@ COMPLETENESS_FLOOR = 90
 # Duplicate checks count this many consecutive minutes in the columns of one row. Grouping by the minute
 # itself would send nearly every reading through the shuffle.
 MINUTES_PER_ROW = 16
+MINUTE_COLUMNS = tuple(f"rows_at_{offset}" for offset in range(MINUTES_PER_ROW))
 
 
 def gate_verdict(readings: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
@@ -25,15 +26,15 @@ def gate_verdict(readings: DataFrame, settings: Settings, by: Sequence[str] = ()
     add are judged too, if they have a range.
     """
     added = [name for name in settings.added_vitals if name in readings.columns and settings.vital(name).has_range]
-    totals = readings.groupBy(*by).agg(
-        F.count("*").alias("total_rows"),
-        *(F.count(name).alias(f"filled_{name}") for name in (*KEY_VITALS, *added)),
-        *(F.count_if(clinical.is_implausible(settings.vital(name))).alias(f"bad_{name}") for name in ("spo2", *added)),
-    )
-    per_minute = _minute_counts(readings, [*by, "subject_id"])
-    repeated = per_minute.select(*by, F.explode(F.array(*_count_columns())).alias("duplicate_rows"))
-    both = totals.unionByName(repeated.where("duplicate_rows > 1"), allowMissingColumns=True)
-    counts = both.groupBy(*by).agg(*(F.sum(name).alias(name) for name in both.columns[len(by) :])).fillna(0)
+    tallies = {
+        "total_rows": F.count("*"),
+        **{f"filled_{name}": F.count(name) for name in (*KEY_VITALS, *added)},
+        **{f"bad_{name}": F.count_if(clinical.is_implausible(settings.vital(name))) for name in ("spo2", *added)},
+    }
+    runs = _minute_counts(readings, [*by, "subject_id"], *(tally.alias(name) for name, tally in tallies.items()))
+    single_rows = sum((F.col(name) == 1).cast("int") for name in MINUTE_COLUMNS)
+    duplicates = F.sum(F.col("total_rows") - single_rows).alias("duplicate_rows")
+    counts = runs.groupBy(*by).agg(*(F.sum(name).alias(name) for name in tallies), duplicates).fillna(0)
     has_issues = F.col("issues") != ""
     return counts.withColumn("issues", F.concat_ws("; ", *_issues(settings, added))).select(
         *by,
@@ -50,7 +51,7 @@ def duplicate_minutes(readings: DataFrame) -> DataFrame:
     """Subject minutes held by several rows, telling overlapping ``records`` from plain ``copies``."""
     tallies = (
         F.struct(F.sum(name).alias("row_count"), F.count_if(F.col(name) > 0).alias("records"))
-        for name in _count_columns()
+        for name in MINUTE_COLUMNS
     )
     return (
         _minute_counts(readings, RECORD_KEY)
@@ -132,15 +133,11 @@ def _issues(settings: Settings, added: Sequence[str]) -> Iterator[Column]:
     yield F.when(duplicates > 0, F.format_string("%d duplicate records", duplicates))
 
 
-def _count_columns() -> list[str]:
-    return [f"_{offset}" for offset in range(MINUTES_PER_ROW)]
-
-
-def _minute_counts(readings: DataFrame, group: Sequence[str]) -> DataFrame:
+def _minute_counts(readings: DataFrame, group: Sequence[str], *other_aggregates: Column) -> DataFrame:
     """Per group and run of minutes from ``first_minute``, one column with the row count of each minute."""
-    offset = F.col("offset")
+    offset = F.col("_offset")
     return (
-        readings.withColumn("offset", F.pmod("minutes", F.lit(MINUTES_PER_ROW)))
+        readings.withColumn("_offset", F.pmod("minutes", F.lit(MINUTES_PER_ROW)))
         .groupBy(*group, (F.col("minutes") - offset).alias("first_minute"))
-        .agg(*(F.count_if(offset == n).alias(name) for n, name in enumerate(_count_columns())))
+        .agg(*(F.count_if(offset == n).alias(name) for n, name in enumerate(MINUTE_COLUMNS)), *other_aggregates)
     )

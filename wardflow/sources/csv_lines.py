@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, settings: Settings, headers: DataFrame | None
     body = body.withColumn("fields", F.when(F.size("fields") == F.col("field_count"), F.col("fields")))
 
     texts = body.withColumns({f"{name}_text": _field(name) for name in KNOWN_COLUMNS})
-    typed = evaluated_once(texts, **{name: parse_decimal(_text(name)) for name in NUMBER_COLUMNS})
+    typed = texts.withColumns({name: parse_decimal(_text(name)) for name in NUMBER_COLUMNS})
     has_own_flags = _position("quality_flag") >= 0
     bad_numbers = (F.col(name).isNull() & _text(name).isNotNull() for name in NUMBER_COLUMNS)
     return typed.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.literals import literal_rows
 from wardflow.functions.numeric import bitmap_word, distinct_in_word, nan_as_null
+from wardflow.operators.skew import lookup
 from wardflow.operators.slices import Slices
 from wardflow.sources.tables import SCHEMAS, read_table, table_path
 from wardflow.storage import files
@@ -70,7 +71,8 @@ class DecodedRecords:
 
     def of_subjects(self, subjects: DataFrame) -> Self:
         headers = self.headers.join(subjects, "subject_id", "left_semi")
-        return DecodedRecords(headers, self.stored_frames.join(headers, "record_id", "left_semi"))
+        frames = lookup(self.stored_frames, headers.select("record_id"), ["record_id"], "left_semi")
+        return DecodedRecords(headers, frames)
 
     def numerics(self) -> DataFrame:
         """Frames that no header claims count as a record too, since nothing shows that they are not numerics."""

@@ -41,6 +41,8 @@ SCHEMAS = {
     "channel_config": "standard_name string, source_names array<string>, min_valid double, max_valid double",
 }
 
+# The stored readings, as an input table and in the store into which drops are merged.
+READINGS = "vital_readings"
 # The two tables that an extraction publishes.
 VITALS, SUMMARY = "vitals", "patient_summary"
 VITALS_SCHEMA = (
@@ -73,20 +75,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_readings(spark: SparkSession, data_dir: str, prefilter: Column | None = None) -> DataFrame:
     """The stored minute-level vitals. Rows with equal subject, record and minute are copies.
 
-    ``data_dir`` may also be the store of a refresh, so that every analysis runs on freshly extracted vitals.
+    ``data_dir`` may also be a store, so that every analysis runs on freshly extracted or merged vitals.
     A ``prefilter`` sees the values as stored, NaN included, and so can be pushed down to the files.
     """
-    has_table = files.exists(spark, table_path(data_dir, "vital_readings"))
-    is_store = not has_table and VITALS in Store(spark, data_dir).current()
-    stored = Store(spark, data_dir).read(VITALS) if is_store else _scan(spark, data_dir, "vital_readings")
-    if prefilter is not None:
-        stored = stored.where(prefilter)
-    return conformed(stored, SCHEMAS["vital_readings"]) if is_store else without_nan(stored)
+    published = None if files.exists(spark, table_path(data_dir, READINGS)) else _published_readings(spark, data_dir)
+    stored = _scan(spark, data_dir, READINGS) if published is None else published
+    return without_nan(stored if prefilter is None else stored.where(prefilter))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files that share one header, typed by column name. Files with differing headers need ``csv_lines``."""
-    return conformed(spark.read.csv(path, header=True, enforceSchema=False, escape='"'), schema)
+    return without_nan(conformed(spark.read.csv(path, header=True, enforceSchema=False, escape='"'), schema))
 
 
 def read_configured_vitals(spark: SparkSession, data_dir: str) -> tuple[Vital, ...]:
@@ -101,7 +100,7 @@ def read_configured_vitals(spark: SparkSession, data_dir: str) -> tuple[Vital, .
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
-    """The rows in a declared schema. Absent columns, NaN and text that is no number become null."""
+    """The rows in a declared schema. Absent columns and text that is no number become null."""
     types = dict(rows.dtypes)
 
     def typed(field: StructField) -> Column:
@@ -111,7 +110,7 @@ def conformed(rows: DataFrame, schema: str) -> DataFrame:
             value = value.try_cast("double")
         return value.try_cast(field.dataType).alias(field.name)
 
-    return without_nan(rows.select(*map(typed, StructType.fromDDL(schema))))
+    return rows.select(*map(typed, StructType.fromDDL(schema)))
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -123,3 +122,9 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Input table {name} is missing: expected it at {path}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _published_readings(spark: SparkSession, root: str) -> DataFrame | None:
+    release = Store(spark, root).current()
+    name = READINGS if READINGS in release else VITALS
+    return conformed(release.read(name), SCHEMAS[READINGS]) if name in release else None

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardflow.settings import DEFAULTS, Settings
+from wardflow.storage import files
 from wardflow.storage.store import Store
 from wardflow.streaming import run_alerts, saturation, vitals
 from wardflow.streaming.inbox import replay, watch
@@ -17,31 +18,44 @@ from wardflow.streaming.sinks import drain
 class Stream:
     """The input ``table`` whose rows arrive, and what to keep up to date from them. Each needs a store of its own."""
 
+    name: str
     table: str
     maintain: Callable[[DataFrame, Store, Settings], DataStreamWriter]
 
     def follow(self, inbox: str, store: Store, seconds: int, settings: Settings = DEFAULTS) -> StreamingQuery:
         """Look for new files in ``inbox`` every so many seconds, until the query is stopped."""
-        writer = self.maintain(watch(store.spark, inbox, self.table), store, settings)
+        writer = self._writer(watch(store.spark, inbox, self.table), store, settings)
         return writer.trigger(processingTime=f"{seconds} seconds").start()
 
     def catch_up(self, inbox: str, store: Store, settings: Settings = DEFAULTS) -> Store:
         """Process the files that have arrived in ``inbox`` since the last run, then stop."""
-        drain(self.maintain(watch(store.spark, inbox, self.table), store, settings))
+        drain(self._writer(watch(store.spark, inbox, self.table), store, settings))
         return store
 
     def backfill(self, data_dir: str, store: Store, settings: Settings = DEFAULTS) -> Store:
         """Replay the archived table in several batches, resuming if an earlier replay into the store broke off."""
-        drain(self.maintain(replay(store.spark, data_dir, self.table, store.root), store, settings))
+        drain(self._writer(replay(store.spark, data_dir, self.table, store.root), store, settings))
         return store
 
+    def _writer(self, rows: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
+        """In another stream's store, this one would take the other's progress for its own and skip rows."""
+        marker = f"{store.root}/stream.json"
+        if not files.exists(store.spark, marker):
+            files.write_document(store.spark, marker, self.name)
+        elif (owner := files.read_document(store.spark, marker)) != self.name:
+            raise FileExistsError(f"{store.root} belongs to the stream {owner}")
+        return self.maintain(rows, store, settings)
+
 
 STREAMS = {
-    "feed_ingest": Stream("monitor_feed", vitals.ingest),
-    "hourly_vitals": Stream("monitor_feed", vitals.hourly_vitals),
-    "patient_risk": Stream("monitor_feed", vitals.patient_risk),
-    "feed_quality": Stream("monitor_feed", vitals.feed_quality),
-    "spo2_variability": Stream("monitor_feed", saturation.variability),
-    "hypoxemia_episodes": Stream("monitor_feed", saturation.hypoxemia_alerts),
-    "failed_run_alerts": Stream("run_steps", lambda entries, store, _: run_alerts.failed_gates(entries, store)),
+    stream.name: stream
+    for stream in (
+        Stream("feed_ingest", "monitor_feed", vitals.ingest),
+        Stream("hourly_vitals", "monitor_feed", vitals.hourly_vitals),
+        Stream("patient_risk", "monitor_feed", vitals.patient_risk),
+        Stream("feed_quality", "monitor_feed", vitals.feed_quality),
+        Stream("spo2_variability", "monitor_feed", saturation.variability),
+        Stream("hypoxemia_episodes", "monitor_feed", saturation.hypoxemia_alerts),
+        Stream("failed_run_alerts", "run_steps", lambda entries, store, _: run_alerts.failed_gates(entries, store)),
+    )
 }
