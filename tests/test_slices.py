@@ -77,6 +77,14 @@ def test_cuts_tell_timestamps_apart_by_their_microseconds(spark, as_if_huge):
     assert [n for _, n in tuples(counted, "at", "n")] == [min(n, 10) for n in range(1, 901)]
 
 
+def test_neighbouring_hot_groups_stay_apart(spark, as_if_huge):
+    rows = spark.range(12 * 700).selectExpr("id % 12 AS bed", "id div 12 AS minute")
+    slices = Slices(rows, ["bed"], ["minute"], per_group=spark.range(12).selectExpr("id AS bed", "id AS tag"))
+    assert len(hot_groups(rows, ["bed"], ["minute"])) == 12
+    assert slices.numbered("n").where("n = minute AND tag = bed").count() == 12 * 700
+    assert slices.trailing("n", F.count("*"), 10).where("n = least(minute + 1, 10) AND tag = bed").count() == 12 * 700
+
+
 def test_a_timestamp_can_be_the_hot_key(spark, as_if_huge):
     hour = datetime(2034, 3, 7, 1, 0, 0, 7, tzinfo=UTC)
     rows = table_of(spark, [(hour, n) for n in range(900)], "key timestamp, id int")

@@ -24,7 +24,7 @@ def test_every_stored_value_survives_the_round_trip(spark, tmp_path, signal_form
     values = [every_value[n % len(every_value)] for n in range(3 * (6 * FRAMES_PER_BLOCK + 5))]
     frames = [values[n : n + 3] for n in range(0, len(values), 3)]
     tree = awkward.encoded_record("p1/p100/an", ["HR", "HR", "TIDAL VOL"], frames, signal_format, scale="-2.5(7)")
-    source = RecordFiles.read_folder(spark, write_tree(tmp_path, tree))
+    source = RecordFiles.read(spark, write_tree(tmp_path, tree))
 
     decoded = source.frames(readable(source.numerics()), "subject_id").toArrow().sort_by("sample_no").to_pydict()
     assert decoded["sample_no"] == list(range(len(frames)))
@@ -83,7 +83,10 @@ def test_csv_is_typed_by_column_name(spark, tmp_path):
     assert tuples(rows) == [('p,"1', None, 1, None), ("p2", 97.5, None, None)]
 
 
-@pytest.mark.parametrize(("read", "named"), [(read_readings, "vital_readings"), (csv_lines.read_lines, "CSV files")])
+@pytest.mark.parametrize(
+    ("read", "named"),
+    [(read_readings, "vital_readings"), (csv_lines.read_lines, "CSV files"), (RecordFiles.read, "record headers")],
+)
 def test_a_missing_input_is_named(spark, tmp_path, read, named):
     with pytest.raises(FileNotFoundError, match=named):
         read(spark, str(tmp_path))

@@ -74,7 +74,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
     """Run the gated refresh of a store."""
     spark, source = _session(), None
     if arguments.record_folder:
-        source = partial(RecordFiles.read_folder, spark, arguments.record_folder)
+        source = partial(RecordFiles.read, spark, arguments.record_folder)
     elif arguments.record_tables:
         source = partial(DecodedRecords.read, spark, arguments.record_tables)
     readings = read_readings(spark, arguments.readings) if arguments.readings else None

@@ -7,9 +7,9 @@ rows are still shuffled only once. Where no group is hot, the plan is the plain
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from wardflow.functions.literals import literal
 from wardflow.operators.skew import hot_groups
 from wardflow.session import shuffle_tasks
 
-SLICE, BORROWED, COPIES, COPY_NO = "_slice", "_borrowed", "_copies", "_copy_no"
+KEY, SLICE, BORROWED, COPIES, COPY_NO = "_key", "_slice", "_borrowed", "_copies", "_copy_no"
 COPIES_PER_BLOCK = 10_000
 
 
@@ -83,7 +83,6 @@ class _Cuts:
         self._hot = hot_groups(self._rows if slices.probe is None else slices.probe, self._group, self._order, lead_in)
         self._cuts = [cut for hot in self._hot for cut in hot.cuts]
         self._lead_ins = [row for hot in self._hot for row in hot.lead_ins] if lead_in else []
-        self._keys_type = ArrayType(self._rows.select(*self._group, *self._order).schema)
         self._partition = [*self._group, SLICE] if self._cuts else self._group
         self.window = Window.partitionBy(*self._partition).orderBy(*self._order)
         self.has_hot_rows = any(hot.has_hot_rows for hot in self._hot)
@@ -92,20 +91,13 @@ class _Cuts:
         """Add each row's slice. A row just before a cut is also ``BORROWED`` by the slice after it."""
         if not self._cuts:
             return rows
-        key, passed = F.col("_key"), F.col(SLICE)
-        hot_key = F.when(self._may_be_hot(), F.struct(*self._group, *self._order))
-        rows = rows.withColumns({"_key": hot_key, SLICE: F.lit(0)})
-        # A binary search, with one projection per step so that it stays in generated code. The step with a given
-        # stride only ever looks at the odd multiples of that stride.
-        for level in reversed(range(len(self._cuts).bit_length())):
-            stride = 2**level
-            cuts = literal(self._cuts[stride - 1 :: 2 * stride], self._keys_type)
-            rows = rows.withColumn(SLICE, 2 * passed + F.when(key >= F.get(cuts, passed), 1).otherwise(0))
+        keyed, keys_type = self._with_hot_key(rows, [*self._group, *self._order])
+        keyed = self._count_cuts(keyed, keys_type, SLICE, operator.le)
         if self._lead_ins:
-            is_lead_in = key >= F.get(literal(self._lead_ins, self._keys_type), passed)
-            rows = rows.withColumn(BORROWED, F.explode(F.when(is_lead_in, F.lit([0, 1])).otherwise(F.lit([0]))))
-            rows = rows.withColumn(SLICE, passed + F.col(BORROWED))
-        return rows.drop("_key")
+            is_lead_in = F.get(literal(self._lead_ins, keys_type), SLICE) <= F.col(KEY)
+            keyed = keyed.withColumn(BORROWED, F.explode(F.when(is_lead_in, F.lit([0, 1])).otherwise(F.lit([0]))))
+            keyed = keyed.withColumn(SLICE, F.col(SLICE) + F.col(BORROWED))
+        return keyed.drop(KEY)
 
     def without_lead_ins(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(BORROWED) == 0).drop(BORROWED) if self._lead_ins else rows
@@ -136,7 +128,7 @@ class _Cuts:
         """Turn positions within a slice into positions within the group. The broadcast holds one row per cut."""
         if not self._cuts:
             return rows
-        sizes = self.labelled(self._rows.where(self._may_be_hot())).groupBy(*self._partition).count()
+        sizes = self.labelled(self._rows.where(self._may_be_hot)).groupBy(*self._partition).count()
         earlier = Window.partitionBy(*self._group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = sizes.select(*self._partition, F.sum("count").over(earlier).alias("_offset")).where("_offset > 0")
         rows = rows.join(F.broadcast(offsets), self._partition, "left")
@@ -148,14 +140,13 @@ class _Cuts:
         if table is None:
             return rows
         if self._cuts:
-            key = F.struct(*self._group)
-            cut_keys = F.transform(literal(self._cuts, self._keys_type), lambda cut: cut.dropFields(*self._order))
-            first = F.size(F.filter(cut_keys, lambda cut_key: cut_key < key))
-            last = F.size(F.filter(cut_keys, lambda cut_key: cut_key <= key))
-            slices = F.when(self._may_be_hot(), F.sequence(first, last)).otherwise(F.lit([0]))
-            table = table.withColumn(SLICE, F.explode(slices))
+            table, keys_type = self._with_hot_key(table, self._group)
+            table = self._count_cuts(table, keys_type, "_first", operator.lt)
+            table = self._count_cuts(table, keys_type, "_last", operator.le)
+            table = table.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop(KEY, "_first", "_last")
         return rows.join(table, self._partition, "left")
 
+    @cached_property
     def _may_be_hot(self) -> Column:
         """True for every hot group, and simple enough for a Parquet scan to skip the other groups."""
         return _all(
@@ -163,6 +154,26 @@ class _Cuts:
             for n, field in enumerate(self._rows.select(*self._group).schema)
         )
 
+    def _with_hot_key(self, rows: DataFrame, columns: list[str]) -> tuple[DataFrame, ArrayType]:
+        """Add the ``KEY`` to compare with the cuts, null outside hot groups, and give the type to read the cuts as."""
+        keyed = rows.withColumn(KEY, F.when(self._may_be_hot, F.struct(*columns)))
+        return keyed, ArrayType(rows.select(*columns).schema)
+
+    def _count_cuts(
+        self, rows: DataFrame, keys_type: ArrayType, name: str, precedes: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Add how many cuts precede each row's key.
+
+        This is a binary search with one projection per step, which keeps it in generated code. The step
+        with a given stride only ever looks at the odd multiples of that stride, so it carries only those.
+        """
+        rows, count = rows.withColumn(name, F.lit(0)), F.col(name)
+        for level in reversed(range(len(self._cuts).bit_length())):
+            stride = 2**level
+            cut = F.get(literal(self._cuts[stride - 1 :: 2 * stride], keys_type), count)
+            rows = rows.withColumn(name, 2 * count + F.when(precedes(cut, F.col(KEY)), 1).otherwise(0))
+        return rows
+
 
 def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)

@@ -27,24 +27,14 @@ KNOWN_COLUMNS = (*REQUIRED_COLUMNS, "quality_flag")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's ``vitals_csv_lines`` table, or else the numbered lines of all ``*.csv`` files under it.
-
-    A large file is still read by many tasks.
-    """
-    has_table = files.exists(spark, table_path(folder, "vitals_csv_lines"))
-    if has_table or not files.exists(spark, folder):
+    """A folder's ``vitals_csv_lines`` table, or else the numbered lines of all ``*.csv`` files under it."""
+    if files.exists(spark, table_path(folder, "vitals_csv_lines")):
         return read_table(spark, folder, "vitals_csv_lines")
-    text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    if text.isEmpty():
-        raise FileNotFoundError(f"{folder} holds neither CSV files nor a vitals_csv_lines table")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = Slices(staged(lines), ["file_name"], ["block", "serial"]).numbered("line_no", start=1)
-    return numbered.select("file_name", "line_no", "line_text")
+    if files.exists(spark, folder):
+        text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        if not text.isEmpty():
+            return _numbered_lines(text)
+    raise FileNotFoundError(f"{folder} holds neither CSV files nor a vitals_csv_lines table")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -88,6 +78,18 @@ def parse_lines(lines: DataFrame, settings: Settings, headers: DataFrame | None
     )
 
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """A large file is read by many tasks; a line's place follows from its block and its place in that block."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = Slices(staged(lines), ["file_name"], ["block", "serial"]).numbered("line_no", start=1)
+    return numbered.select("file_name", "line_no", "line_text")
+
+
 def _position(name: str) -> Column:
     return F.get("positions", KNOWN_COLUMNS.index(name))
 

@@ -19,7 +19,7 @@ from wardflow.functions.projection import evaluated_once
 from wardflow.operators.skew import lookup
 from wardflow.session import shuffle_tasks
 from wardflow.sources.records import HEADER_SUFFIX, NUMERICS_SUFFIX, path_columns
-from wardflow.sources.tables import read_table
+from wardflow.sources.tables import read_table, table_path
 from wardflow.storage import files
 
 INTEGER = r"[+-]?[0-9]++"
@@ -47,16 +47,15 @@ class RecordFiles:
     tree: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """A tree that was packed into the ``record_files`` table."""
-        return cls(read_table(spark, data_dir, "record_files").withColumn("length", F.length("content")))
-
-    @classmethod
-    def read_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """A tree of real files, with one folder per subject at any depth."""
-        if not files.exists(spark, folder):
-            raise FileNotFoundError(f"Record folder is missing: expected it at {folder}")
-        return cls(spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length", "content"))
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """A folder's ``record_files`` table, or else the real files under it, with subject folders at any depth."""
+        if files.exists(spark, table_path(folder, "record_files")):
+            return cls(read_table(spark, folder, "record_files").withColumn("length", F.length("content")))
+        if files.exists(spark, folder):
+            tree = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
+            if not tree.where(F.col("path").endswith(HEADER_SUFFIX)).isEmpty():
+                return cls(tree)
+        raise FileNotFoundError(f"{folder} holds neither record headers nor a record_files table")
 
     def subjects(self) -> DataFrame:
         headers = self.tree.where(F.col("path").endswith(HEADER_SUFFIX))

@@ -4,11 +4,13 @@ Lateness is judged by a message's own two clocks and not by a watermark, so one
 cannot push out the messages of others, and the result is the same however the batches fall.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_hour, utc_hour
+from wardflow.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_hour, utc_hour
 from wardflow.functions.numeric import floor_div
 from wardflow.operators.channels import TICK_KEY, harmonise_messages
 from wardflow.operators.episodes import merge_intervals
@@ -62,7 +64,7 @@ def hypoxemia_alerts(messages: DataFrame, store: Store, settings: Settings) -> D
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         hours = log.append(batch, draft.batch_id)
         ticks = _low_ticks(log.accepted(hours), draft.batch_id, gap)
-        nearby = _episodes_near(current_alerts(draft), batch, gap) if ALERTS in draft else ticks.limit(0)
+        nearby = _episodes_near(current_alerts(draft), batch, hours, gap) if ALERTS in draft else ticks.limit(0)
         merged = merge_intervals(ticks.unionByName(nearby), RECORD_KEY, gap, {"low_ticks": F.sum, "spo2_min": F.min})
         draft.upsert(ALERTS, _alert_changes(merged, nearby), ALERT_KEY)
 
@@ -118,9 +120,10 @@ def _low_ticks(messages: DataFrame, batch_id: int, gap: int) -> DataFrame:
     ).select(*INTERVAL_COLUMNS)
 
 
-def _episodes_near(alerts: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
+def _episodes_near(alerts: DataFrame, batch: DataFrame, hours: Collection[int], gap: int) -> DataFrame:
     """The stored episodes, as intervals, that reach to within a gap of a record's earliest tick in the batch."""
-    episodes = alerts.withColumns({"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at")})
+    recent = alerts.where(F.col("ended_at") >= F.timestamp_micros(F.lit(min(hours, default=0) * MICROS_PER_HOUR - gap)))
+    episodes = recent.withColumns({"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at")})
     near = episodes.join(_earliest_ticks(batch), list(RECORD_KEY)).where(F.col("end") + gap >= F.unix_micros("since"))
     return checkpointed(near.select(*INTERVAL_COLUMNS))
 

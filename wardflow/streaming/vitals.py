@@ -122,7 +122,7 @@ def _timed(messages: DataFrame) -> DataFrame:
 def _ticks_by_touched_hour(
     batch: DataFrame, draft: Draft, log: MessageLog, key: Sequence[str], settings: Settings
 ) -> GroupedData:
-    """Log the batch, and group all ticks of the hours that it touches."""
+    """Log the batch, and group all ticks of the hours that it touches. A group it leaves alone comes out unchanged."""
     hours = log.append(batch, draft.batch_id)
     known = pruned(log.accepted(hours), with_hour(batch).select(*key).distinct())
     vitals = [settings.vital(name) for name in (*KEY_VITALS, *VENTILATOR_VITALS)]
