@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, area_under_roc, assert_same_rows, reading, readings_frame, run_sql, tuples, write_tables
+from tests.support import NAN, area_under_roc, assert_same_rows, reading, readings_frame, tuples, write_tables
 from wardflow.models import early_warning, mortality
 from wardflow.models.logistic import LogisticModel
 from wardflow.models.profiles import respiratory_profiles
@@ -16,7 +16,6 @@ from wardflow.operators.summaries import MEAN_COLUMNS
 from wardflow.plans.learning import jobs
 from wardflow.settings import DEFAULTS, KEY_VITALS
 from wardflow.sources.tables import READING_KEY, read_readings, read_table, table_path
-from wardflow.statements import statement
 from wardflow.storage.store import Store
 
 
@@ -100,17 +99,15 @@ def test_the_warning_beats_current_saturation_on_unseen_patients(spark, small_da
 
 
 def test_warning_labels_look_exactly_fifteen_minutes_ahead_across_blocks(spark, awkward_data):
-    expected = f"""
-        WITH readings AS ({statement("clean_readings")})
-        SELECT DISTINCT subject_id, record_name, minutes, EXISTS (
-            FROM readings later
-            WHERE later.subject_id = now.subject_id AND later.record_name = now.record_name
-              AND later.minutes - now.minutes BETWEEN 1 AND 15 AND later.spo2 > 0 AND later.spo2 < 90
-        )::INT AS hypoxemia_ahead
-        FROM readings now WHERE spo2 >= 90"""
     readings = read_readings(spark, awkward_data)
+    spo2 = {tuple(key): value or 0 for *key, value in tuples(readings, *READING_KEY, "spo2")}
+    expected = [
+        (*record, minute, any(0 < spo2.get((*record, minute + ahead), 0) < 90 for ahead in range(1, 16)))
+        for (*record, minute), value in spo2.items()
+        if value >= 90
+    ]
     in_small_blocks = early_warning.minutes_at_risk(readings, DEFAULTS, minutes_per_block=7)
-    assert_same_rows(in_small_blocks.select(*READING_KEY, "hypoxemia_ahead"), run_sql(expected, awkward_data))
+    assert tuples(in_small_blocks, *READING_KEY, "hypoxemia_ahead") == expected
     assert_same_rows(in_small_blocks, early_warning.minutes_at_risk(readings, DEFAULTS))
 
 

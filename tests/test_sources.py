@@ -1,4 +1,4 @@
-"""Reading real files: record trees, wide channel tables and CSV."""
+"""Reading record trees, wide channel tables and CSV from disk. The files and their faults are made up here."""
 
 import random
 

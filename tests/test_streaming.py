@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import arrow_table, assert_matches_statement, side_by_side, tuples
+from tests.support import arrow_table, assert_matches_statement, session_settings, side_by_side, tuples
+from wardflow.session import SHUFFLE_PARTITIONS, shuffle_tasks
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_configured_vitals
 from wardflow.storage.store import Store
 from wardflow.streaming import jobs, run_alerts, saturation, vitals
 from wardflow.streaming.message_log import MessageLog
-from wardflow.streaming.streams import STREAMS
+from wardflow.streaming.streams import MIN_STATE_STORES, STREAMS
 
 RESULTS = {
     "feed_ingest": vitals.landed_messages,
@@ -92,6 +93,14 @@ def test_a_backfill_takes_several_batches_and_repeating_it_adds_nothing(spark, t
         jobs.stream_hourly_vitals(spark, tiny_data, str(tmp_path))
 
 
+def test_state_is_not_spread_over_partitions_meant_for_batch_jobs(spark, tiny_data, tmp_path):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        jobs.stream_feed_quality(spark, tiny_data, str(tmp_path))
+        assert shuffle_tasks(spark) == 5000
+    stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(stores) == max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES)
+
+
 def test_a_late_reading_joins_two_alerts_unless_it_is_too_late(spark, tmp_path):
     stream, store = STREAMS["hypoxemia_episodes"], Store(spark)
     query = stream.follow(deliver(tmp_path, stream.table, [message(1, 0, 88.0), message(2, 180, 87.0)]), store, 1)

@@ -44,7 +44,10 @@ class Slices:
         Such rows compress better on disk, and later aggregates shrink them before they shuffle.
         """
         cuts = _Cuts(self)
-        return cuts.with_group_columns(cuts.each_row_once()).drop(SLICE, COPIES)
+        rows = cuts.each_row_once()
+        if cuts.has_hot_rows:
+            rows = rows.repartition(*cuts.partition).sortWithinPartitions(*cuts.partition, *self.order)
+        return cuts.with_group_columns(rows).drop(SLICE, COPIES)
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
         """Every row with its position in its group. Copies take consecutive numbers."""
@@ -83,8 +86,8 @@ class _Cuts:
         self._hot = hot_groups(self._rows if slices.probe is None else slices.probe, self._group, self._order, lead_in)
         self._cuts = [cut for hot in self._hot for cut in hot.cuts]
         self._lead_ins = [row for hot in self._hot for row in hot.lead_ins] if lead_in else []
-        self._partition = [*self._group, SLICE] if self._cuts else self._group
-        self.window = Window.partitionBy(*self._partition).orderBy(*self._order)
+        self.partition = [*self._group, SLICE] if self._cuts else self._group
+        self.window = Window.partitionBy(*self.partition).orderBy(*self._order)
         self.has_hot_rows = any(hot.has_hot_rows for hot in self._hot)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ class _Cuts:
         first, end = F.lit(0), F.col(COPIES)
         if self.has_hot_rows:
             rows = rows.withColumn("_block", F.explode(F.sequence(first, end - 1, F.lit(COPIES_PER_BLOCK))))
-            rows = rows.repartition(shuffle_tasks(rows.sparkSession), *self._partition, "_block")
+            rows = rows.repartition(shuffle_tasks(rows.sparkSession), *self.partition, "_block")
             first, end = F.col("_block"), F.least(end, F.col("_block") + COPIES_PER_BLOCK)
         return rows.withColumn(COPY_NO, F.explode(F.sequence(first, end - 1))).drop("_block")
 
@@ -128,10 +131,10 @@ class _Cuts:
         """Turn positions within a slice into positions within the group. The broadcast holds one row per cut."""
         if not self._cuts:
             return rows
-        sizes = self.labelled(self._rows.where(self._may_be_hot)).groupBy(*self._partition).count()
+        sizes = self.labelled(self._rows.where(self._may_be_hot)).groupBy(*self.partition).count()
         earlier = Window.partitionBy(*self._group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(*self._partition, F.sum("count").over(earlier).alias("_offset")).where("_offset > 0")
-        rows = rows.join(F.broadcast(offsets), self._partition, "left")
+        offsets = sizes.select(*self.partition, F.sum("count").over(earlier).alias("_offset")).where("_offset > 0")
+        rows = rows.join(F.broadcast(offsets), self.partition, "left")
         return rows.withColumn(position, F.col(position) + F.coalesce("_offset", F.lit(0))).drop("_offset")
 
     def with_group_columns(self, rows: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ class _Cuts:
             table = self._count_cuts(table, keys_type, "_first", operator.lt)
             table = self._count_cuts(table, keys_type, "_last", operator.le)
             table = table.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop(KEY, "_first", "_last")
-        return rows.join(table, self._partition, "left")
+        return rows.join(table, self.partition, "left")
 
     @cached_property
     def _may_be_hot(self) -> Column:

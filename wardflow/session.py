@@ -1,13 +1,17 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_shuffle_setting_lock = threading.Lock()
 
 # These only affect speed: no result depends on a session setting, not even on the time zone.
 RECOMMENDED_CONF = {
@@ -39,7 +43,19 @@ def start_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks share the rows of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def at_most_shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the length of a short block."""
+    with _shuffle_setting_lock:
+        usual = shuffle_tasks(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, tasks))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

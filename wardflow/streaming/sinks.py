@@ -33,12 +33,3 @@ def into_store(
 def upsert_into(aggregate: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that keeps one table equal to a streaming aggregate, by writing the rows that each batch changed."""
     return into_store(aggregate, store, lambda rows, draft: draft.upsert(name, rows, keys), "update")
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardflow.session import at_most_shuffle_tasks
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.storage import files
 from wardflow.storage.store import Store
 from wardflow.streaming import run_alerts, saturation, vitals
 from wardflow.streaming.inbox import replay, watch
-from wardflow.streaming.sinks import drain
+
+MIN_STATE_STORES = 8
 
 
 @dataclass(frozen=True)
@@ -21,30 +23,48 @@ class Stream:
     name: str
     table: str
     maintain: Callable[[DataFrame, Store, Settings], DataStreamWriter]
+    keeps_state: bool = False
 
     def follow(self, inbox: str, store: Store, seconds: int, settings: Settings = DEFAULTS) -> StreamingQuery:
         """Look for new files in ``inbox`` every so many seconds, until the query is stopped."""
-        writer = self._writer(watch(store.spark, inbox, self.table), store, settings)
-        return writer.trigger(processingTime=f"{seconds} seconds").start()
+        return self._start(watch(store.spark, inbox, self.table), store, settings, processingTime=f"{seconds} seconds")
 
     def catch_up(self, inbox: str, store: Store, settings: Settings = DEFAULTS) -> Store:
         """Process the files that have arrived in ``inbox`` since the last run, then stop."""
-        drain(self._writer(watch(store.spark, inbox, self.table), store, settings))
-        return store
+        return self._drain(watch(store.spark, inbox, self.table), store, settings)
 
     def backfill(self, data_dir: str, store: Store, settings: Settings = DEFAULTS) -> Store:
         """Replay the archived table in several batches, resuming if an earlier replay into the store broke off."""
-        drain(self._writer(replay(store.spark, data_dir, self.table, store.root), store, settings))
+        return self._drain(replay(store.spark, data_dir, self.table, store.root), store, settings)
+
+    def _drain(self, rows: DataFrame, store: Store, settings: Settings) -> Store:
+        query = self._start(rows, store, settings, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return store
 
-    def _writer(self, rows: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
+    def _start(self, rows: DataFrame, store: Store, settings: Settings, **trigger: str | bool) -> StreamingQuery:
+        self._claim(store)
+        writer = self.maintain(rows, store, settings).trigger(**trigger)
+        if not self.keeps_state:
+            return writer.start()
+        # Every shuffle partition gets a state store that commits files in each batch, so one per core is plenty.
+        with at_most_shuffle_tasks(store.spark, max(store.spark.sparkContext.defaultParallelism, MIN_STATE_STORES)):
+            return writer.start()
+
+    def _claim(self, store: Store) -> None:
         """In another stream's store, this one would take the other's progress for its own and skip rows."""
         marker = f"{store.root}/stream.json"
         if not files.exists(store.spark, marker):
             files.write_document(store.spark, marker, self.name)
         elif (owner := files.read_document(store.spark, marker)) != self.name:
             raise FileExistsError(f"{store.root} belongs to the stream {owner}")
-        return self.maintain(rows, store, settings)
+
+
+def _failed_gates(entries: DataFrame, store: Store, _: Settings) -> DataStreamWriter:
+    return run_alerts.failed_gates(entries, store)
 
 
 STREAMS = {
@@ -53,9 +73,9 @@ STREAMS = {
         Stream("feed_ingest", "monitor_feed", vitals.ingest),
         Stream("hourly_vitals", "monitor_feed", vitals.hourly_vitals),
         Stream("patient_risk", "monitor_feed", vitals.patient_risk),
-        Stream("feed_quality", "monitor_feed", vitals.feed_quality),
+        Stream("feed_quality", "monitor_feed", vitals.feed_quality, keeps_state=True),
         Stream("spo2_variability", "monitor_feed", saturation.variability),
         Stream("hypoxemia_episodes", "monitor_feed", saturation.hypoxemia_alerts),
-        Stream("failed_run_alerts", "run_steps", lambda entries, store, _: run_alerts.failed_gates(entries, store)),
+        Stream("failed_run_alerts", "run_steps", _failed_gates, keeps_state=True),
     )
 }
