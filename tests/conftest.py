@@ -14,8 +14,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never run long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs spend their time on planning and compiling.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Not a whole number of hours from UTC, which exposes any result that depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -74,7 +74,7 @@ def dashboard_vitals_load(
     """Load vitals CSV files with differing columns into one typed table, setting malformed lines aside."""
     parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, data_dir), settings)
     malformed = parsed.where("is_malformed").select("file_name", "line_no", "line_text")
-    Store(spark, out_dir).publish("malformed_lines", malformed)
+    Store(spark, out_dir).publish("malformed_lines", malformed.hint("rebalance"))
     return parsed.where("NOT is_malformed").select("file_name", "line_no", *csv_lines.KNOWN_COLUMNS)
 
 

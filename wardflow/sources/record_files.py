@@ -21,6 +21,7 @@ from wardflow.session import shuffle_tasks
 from wardflow.sources.records import HEADER_SUFFIX, NUMERICS_SUFFIX, path_columns
 from wardflow.sources.tables import read_table, table_path
 from wardflow.storage import files
+from wardflow.storage.scratch import checkpointed
 
 INTEGER = r"[+-]?[0-9]++"
 # Groups: n_signals, frequency, n_samples.
@@ -67,8 +68,11 @@ class RecordFiles:
 
     def catalog(self, suffix: str = HEADER_SUFFIX) -> DataFrame:
         """One row per header: what it announces, and the ``reason`` why its record is unreadable, if it is."""
-        headers = _parse_headers(self.tree.where(F.col("path").endswith(suffix)))
-        sizes = self.tree.select(F.col("path").alias("signal_path"), "length")
+        # One pass over the tree yields both the headers' text and the size of every signal file.
+        is_header = F.col("path").endswith(suffix)
+        listing = checkpointed(self.tree.withColumn("content", F.when(is_header, F.col("content"))).hint("rebalance"))
+        headers = _parse_headers(listing.where(is_header))
+        sizes = listing.select(F.col("path").alias("signal_path"), "length")
         reason = (
             F.when(F.col("n_signals").isNull(), "bad_header")
             .when(F.col("value_bytes").isNull(), "unknown_format")

@@ -12,6 +12,7 @@ from wardflow.operators.skew import lookup
 from wardflow.operators.slices import Slices
 from wardflow.sources.tables import SCHEMAS, read_table, table_path
 from wardflow.storage import files
+from wardflow.storage.scratch import checkpointed_with_totals, staged
 
 HEADER_SUFFIX = ".hea"
 # Minute-level records, as opposed to high-rate waveforms.
@@ -70,9 +71,11 @@ class DecodedRecords:
         return self.headers.select("subject_id").distinct()
 
     def of_subjects(self, subjects: DataFrame) -> Self:
+        """Their frames are picked out once, skipping the files whose record ids lie outside theirs."""
         headers = self.headers.join(subjects, "subject_id", "left_semi")
-        frames = lookup(self.stored_frames, headers.select("record_id"), ["record_id"], "left_semi")
-        return DecodedRecords(headers, frames)
+        headers, ids = checkpointed_with_totals(headers, first=F.min("record_id"), last=F.max("record_id"))
+        frames = self.stored_frames.where(F.col("record_id").between(ids["first"], ids["last"]))
+        return DecodedRecords(headers, staged(lookup(frames, headers.select("record_id"), ["record_id"], "left_semi")))
 
     def numerics(self) -> DataFrame:
         """Frames that no header claims count as a record too, since nothing shows that they are not numerics."""

@@ -1,5 +1,6 @@
 """Exactly-once output: each micro-batch becomes one release of a store."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.storage.store import Draft, Store
 
+log = logging.getLogger(__name__)
+
 
 def into_store(
     stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, Draft], None], output_mode: str = "append"
@@ -25,6 +28,7 @@ def into_store(
         with store.release() as draft:
             draft.batch_id = batch_id
             apply_batch(batch, draft)
+        log.info("Batch %d is release %d of %s", batch_id, draft.number, store.root)
 
     checkpoint = f"{store.root}/checkpoint"
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
