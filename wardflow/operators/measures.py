@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from wardflow.functions import clinical, clock
 from wardflow.functions.numeric import percent
 from wardflow.operators.skew import lookup
-from wardflow.operators.star import Star
+from wardflow.operators.star import RELATIONSHIPS, Star
 from wardflow.settings import Settings
+from wardflow.storage.scratch import checkpointed
 
 PATIENT_SLICERS = ("risk_category", "ventilation_type", "invasive")
 # How a slicer shows patients without a risk category.
@@ -92,9 +93,13 @@ def measures_of_readings(
 
 def measures_of_star(star: Star, slicings: Slicings, settings: Settings) -> DataFrame:
     """The measures of a built or published star, sliced by the attributes of its dimensions."""
-    facts = lookup(lookup(star.fact_vitals, star.dim_time, ["hour_key"]), star.dim_quality, ["quality_key"])
+    keys = list(RELATIONSHIPS.values())
     totals = _cell_totals(F.col("hypoxemia") == 1, F.col("tachypnea") == 1, settings)
-    cells = facts.groupBy("patient_key", *_fact_slicers(slicings)).agg(*totals)
+    by_keys = checkpointed(star.fact_vitals.groupBy(keys).agg(*totals))
+    # The quality dimension always has three rows.
+    described = lookup(by_keys, star.dim_time, ["hour_key"]).join(F.broadcast(star.dim_quality), "quality_key")
+    sums = (F.sum(name).alias(name) for name in by_keys.columns if name not in keys)
+    cells = described.groupBy("patient_key", *_fact_slicers(slicings)).agg(*sums)
     patients = star.dim_patient.withColumn("invasive", F.col("ventilation_type") == clinical.INVASIVE)
     return _evaluate(cells.join(patients, "patient_key"), slicings, None)
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.measures import measure_catalogue
@@ -50,25 +50,11 @@ def read_star(release: Release) -> Star:
 
 
 def write_facts(star: Star, draft: Draft, file_format: str = "parquet") -> DataFrame:
-    """Write the facts, and raise if a key of one has no dimension row.
-
-    The write notes the extremes of each key. If the dimension holds every key between them, as surrogate keys
-    normally do, there can be no orphan and the facts need not be read again.
-    """
-    keys = {name: F.coalesce(key, F.lit(NO_KEY)) for name, key in RELATIONSHIPS.items()}
-    facts, extremes = observed(star.fact_vitals, **{name: F.array(F.min(k), F.max(k)) for name, k in keys.items()})
-    dimensions = {name: star.tables()[name].select(key) for name, key in RELATIONSHIPS.items()}
-    write = partial(draft.write, "fact_vitals", facts, file_format)
-    written, *unbroken = concurrently(draft.spark, [write, *(partial(_unbroken_keys, d) for d in dimensions.values())])
-
-    in_doubt = {
-        name: dimensions[name]
-        for name, known in zip(dimensions, unbroken, strict=True)
-        if any(key is not None and key not in known for key in extremes.get[name])
-    }
-    orphans = sorted(orphan_report(written, in_doubt).where("orphan_rows > 0").collect()) if in_doubt else []
-    if orphans:
-        raise InconsistentStar("; ".join(f"{row.orphan_rows} facts have no row in {row.dimension}" for row in orphans))
+    """Write the facts, and raise if a key of one has no dimension row."""
+    facts, extremes = observed(star.fact_vitals, **{name: _extremes(key) for name, key in RELATIONSHIPS.items()})
+    written = draft.write("fact_vitals", facts, file_format)
+    checks = [partial(_check_keys, written, name, star.tables()[name], *extremes.get[name]) for name in RELATIONSHIPS]
+    concurrently(draft.spark, checks)
     return written
 
 
@@ -88,8 +74,19 @@ def model_document(star: Star, row_counts: Mapping[str, int]) -> dict[str, Any]:
     return {"model_name": "Ward vitals", "tables": tables}
 
 
-def _unbroken_keys(dimension: DataFrame) -> range:
-    """The dimension's keys if they have no gap; else nothing."""
-    key = dimension.columns[0]
-    first, last, count = dimension.agg(F.min(key), F.max(key), F.count(key)).first()
-    return range(first, last + 1) if count and count == last - first + 1 else range(0)
+def _extremes(key: str) -> Column:
+    value = F.coalesce(key, F.lit(NO_KEY))
+    return F.array(F.min(value), F.max(value))
+
+
+def _check_keys(facts: DataFrame, name: str, dimension: DataFrame, first: int | None, last: int | None) -> None:
+    """Raise if the facts, whose keys run from ``first`` to ``last``, point at rows that the dimension lacks.
+
+    Surrogate keys normally have no gaps. Then there can be no orphan, and the facts need not be read again.
+    """
+    key = RELATIONSHIPS[name]
+    if first is None or dimension.where(F.col(key).between(first, last)).count() == last - first + 1:
+        return
+    orphans = orphan_report(facts, {name: dimension.select(key)}).first().orphan_rows
+    if orphans:
+        raise InconsistentStar(f"{orphans} facts have no row in {name}")
