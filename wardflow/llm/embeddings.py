@@ -101,7 +101,8 @@ def _cells(codes: np.ndarray, threshold: float, axes: int) -> pa.Array:
     visited = (cells >= home) & (distance <= _block_budget(threshold, codes.shape[1]))
     row, block, cell = np.nonzero(visited)
     columns = [block.astype(np.int32), cell.astype(np.int32), cell == home[row, block, 0]]
-    return list_array(pa.StructArray.from_arrays(columns, ["block", "cell", "is_home"]), offsets_of(visited.sum((1, 2))))
+    places = pa.StructArray.from_arrays(columns, ["block", "cell", "is_home"])
+    return list_array(places, offsets_of(visited.sum(axis=(1, 2))))
 
 
 def _within_budget(points: np.ndarray, chosen: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -60,12 +60,14 @@ def components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
     while True:
         edges = staged(downward.where(node != root).distinct())
-        both_ways = edges.union(edges.select(root, node))
-        neighbours = both_ways.groupBy(node).agg(F.least(F.min(root), node).alias("least"), F.count("*").alias("degree"))
-        neighbours, totals = checkpointed_with_totals(neighbours, inner=F.count_if((least < node) & (F.col("degree") > 1)))
+        by_node = edges.union(edges.select(root, node)).groupBy(node)
+        neighbours = by_node.agg(F.least(F.min(root), node).alias("least"), F.count("*").alias("degree"))
+        is_inner = (least < node) & (F.col("degree") > 1)
+        neighbours, totals = checkpointed_with_totals(neighbours, inner=F.count_if(is_inner))
         if not totals["inner"]:
             return edges
-        lowered = checkpointed(edges.join(neighbours.select(node.alias("root"), least), "root").select(node, least.alias("root")))
+        lowered = edges.join(neighbours.select(node.alias("root"), least), "root")
+        lowered = checkpointed(lowered.select(node, least.alias("root")))
         lowest = checkpointed(lowered.groupBy(node).agg(F.min(root).alias("least")))
         downward = lowered.join(lowest, "node").select(
             F.when(root == least, node).otherwise(root).alias("node"), least.alias("root")

@@ -60,7 +60,7 @@ def jaccard_classes(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words > 0):
         raise ValueError("The threshold and the recall must lie between 0 and 1, and a shingle needs a word")
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), _digest().alias("digest"), utf8("text").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), _digest(), utf8("text")).toDF("id", "digest", "text")
     schema = "id long, digest binary, n_shingles long, tokens array<int>, sketch array<long>"
     embedded = staged(texts.mapInArrow(partial(_embedded, width=shingle_words), schema))
     copies = collapse_copies(embedded)
@@ -81,7 +81,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_w
     kept, place = unused_name(documents, "kept"), unused_name(documents, "place")
     classes = jaccard_classes(documents, threshold, shingle_words).where("kept").select(F.col("doc_id").alias(kept))
     chosen = documents.join(classes, F.col("doc_id") == F.col(kept), "left_semi")
-    placed = chosen.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest().asc_nulls_last())))
+    same_id = Window.partitionBy("doc_id").orderBy(_digest().asc_nulls_last())
+    placed = chosen.withColumn(place, F.row_number().over(same_id))
     return placed.where(F.col(place) == 1).drop(place).union(documents.where(F.col("doc_id").isNull()))
 
 

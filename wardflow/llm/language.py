@@ -47,7 +47,8 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
     if totals.count() > MAX_LANGUAGES * dimensions:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
     table = totals.toArrow().sort_by([("lang", "ascending"), ("axis", "ascending")])
-    return LanguageProfiles(tuple(table["lang"].unique().to_pylist()), table["total"].to_numpy().reshape(-1, dimensions))
+    languages = tuple(table["lang"].unique().to_pylist())
+    return LanguageProfiles(languages, table["total"].to_numpy().reshape(-1, dimensions))
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:

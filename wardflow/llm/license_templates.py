@@ -53,7 +53,7 @@ NOTICES = tuple(
         ),
         "isc": (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+            "is hereby granted, provided that the above copyright notice and this permission notice appear"
         ),
         "mpl": (
             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "

@@ -105,9 +105,8 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     level, capped_before = 0.0, -1
     while True:
         is_capped = cap <= weight * level
-        total, capped, capped_tokens, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_capped), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
-        ).first()
+        sums = map(F.sum, (F.col("source_size"), F.when(is_capped, cap), F.when(~is_capped, weight)))
+        capped, total, capped_tokens, open_weight = sources.agg(F.count_if(is_capped), *sums).first()
         if capped <= capped_before or not open_weight:
             return sources.withColumn("target", F.least(cap, weight * level))
         level, capped_before = (budget * total - (capped_tokens or 0)) / open_weight, capped

@@ -22,6 +22,10 @@ class RuleProfile(NamedTuple):
     rejected_share: float
     nanoseconds_per_row: float
 
+    @property
+    def rejections_per_cost(self) -> float:
+        return self.rejected_share / self.nanoseconds_per_row
+
 
 def text_signals(text: Column | str = "text", split: Column | None = None) -> dict[str, Column]:
     """Counts over a whole text, all 0 for null. ``split`` names its words where a column already holds them.
@@ -91,7 +95,7 @@ def profile_rules(
     means = trials.groupBy("rule").agg(F.avg("trial.rejected"), F.avg("trial.cost"))
     measured = {rule: (rejected, max(cost, 1.0)) for rule, rejected, cost in means.collect()}
     profiles = [RuleProfile(name, *measured.get(number, (0.0, 1.0))) for number, name in enumerate(rules)]
-    return sorted(profiles, key=lambda rule: (-rule.rejected_share / rule.nanoseconds_per_row, rule.nanoseconds_per_row))
+    return sorted(profiles, key=lambda rule: (-rule.rejections_per_cost, rule.nanoseconds_per_row))
 
 
 def apply_rules(documents: DataFrame, rules: Mapping[str, Column] | None = None, sample_rows: int = 2000) -> DataFrame:
@@ -115,7 +119,8 @@ def _repeated_words(windows: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
+            return (before == window["hash"]) | (after == window["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -32,7 +32,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, anchor_w
     return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col(kept).cast("string"))).drop(kept)
 
 
-def _extended_matches(fragments: pa.Array, doc_ids: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+def _extended_matches(fragments: pa.Array, doc_ids: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The fragment and offset of each window on which a seed agrees with a seed of an earlier document."""
     words = word_symbols(fragments)
     lengths = words.ends - words.starts
     word_ids, vocabulary = numbered(binary_array(words.data[ranges(words.starts, lengths)], lengths))
