@@ -2,6 +2,7 @@
 
 Every stage is a function of a session, the documents and the folder of input tables. All but the last return the
 columns of ``documents``. The operators in ``wardflow.llm`` say what becomes of null, empty and repeated rows.
+Where an operator adds columns, a stage packs the row into a struct first, so that no column of the input is lost.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     packed = docs.select("text", F.struct("*").alias("row"))
     judged = language.identify_languages(packed, language.learn_profiles(docs))
-    known = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
+    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has and recount ``n_chars``. A text that loses every word goes."""
-    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    cut = substrings.remove_repeated_passages(packed)
     is_whole = F.size("removed_spans") == 0
     n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
