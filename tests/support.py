@@ -118,6 +118,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not wrong, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
+def measured_in_plan(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute the rows, and total one of Spark's metrics over the operators whose name starts in the given way."""
+
+    def total(node: Any) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return total(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply(metric).value() if name.startswith(operator) else 0
+        return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     """The chance that a case outscores a non-case, ties counting half."""
     cases, others = labels.sum(), (1 - labels).sum()

@@ -138,3 +138,9 @@ def test_three_distinct_points_fill_three_clusters(spark):
     found = respiratory_profiles(readings_frame(spark, rows)).toPandas()
     assert sorted(found.cluster_no.value_counts()) == [1, 1, 20]
     assert found.distance.max() < 1e-9
+
+
+def test_profiles_that_do_not_settle_raise(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("wardflow.models.profiles.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        jobs.patient_clusters(spark, awkward_data)

@@ -38,6 +38,9 @@ def respiratory_profiles(readings: DataFrame, profiles: int = PROFILES) -> DataF
         if moves <= SETTLED_SHARE * count and len(seeds) == len(centres):
             break
         cluster, centres = nearest, next_centres
+    else:
+        if centres:
+            raise RuntimeError(f"The respiratory profiles did not settle in {MAX_PASSES} passes")
 
     numbers = {key: number for number, key in enumerate(sorted(centres, key=centres.get), start=1)}
     by_cluster = [{"no": numbers.get(key), "centre": centres.get(key)} for key in range(profiles)]

@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import EXACT_JSON, literal_rows
+from wardflow.operators.sieves import bloom_sieve
 from wardflow.session import shuffle_tasks
 from wardflow.storage.scratch import checkpointed_with_totals
 
-# Session settings: the size below which no group counts as hot, and up to which a lookup table is broadcast.
+# Session settings: the sizes below which no group is hot and above which all are, and the limit of a broadcast.
 MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS = "spark.wardflow.minHotRows", 100_000
+MAX_GROUP_ROWS, DEFAULT_MAX_GROUP_ROWS = "spark.wardflow.maxGroupRows", 50_000_000
 MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES = "spark.wardflow.maxBroadcastBytes", 64 * 2**20
 
 # A group is hot from half a task's fair share of the rows, and is cut into slices an eighth of that size.
-# The probe therefore holds about 1,024 keys per task and yields at most 16 cuts per task, whatever the data's size.
+# The probe therefore holds about 1,024 keys per task and yields at most 16 cuts per task. Only where that share
+# would exceed the largest group size are there more: one cut for every eighth of that size in a hot group.
 PROBES_PER_SLICE = 64
 PROBES_PER_HOT_GROUP = 8 * PROBES_PER_SLICE
 MAX_PLANNED_TASKS = 4096
@@ -42,15 +45,18 @@ class HotGroup:
     has_hot_rows: bool
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str] = (), lead_in: int = 0) -> list[HotGroup]:
-    """The groups that would hold up a shuffle, in key order.
+def hot_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str] = (), lead_in: int = 0, total: int | None = None
+) -> list[HotGroup]:
+    """The groups that would hold up a shuffle, in key order. ``total`` is the number of rows, if it is known.
 
     Probed rows are real rows, so from the probe ``lead_in`` places before a cut there are certain to be at
     least that many distinct rows up to the cut.
     """
-    spark, total = rows.sparkSession, rows.count()
+    spark, total = rows.sparkSession, rows.count() if total is None else total
     fair_share = total / min(shuffle_tasks(spark), MAX_PLANNED_TASKS)
     hot_rows = max(int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))), fair_share / 2)
+    hot_rows = min(hot_rows, int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))))
     if total <= hot_rows:
         return []
 
@@ -79,22 +85,26 @@ def hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str] = (),
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a much smaller table; ``how`` is ``left``, ``left_semi`` or ``inner``.
+    """Join many rows to a much smaller table; ``how`` is ``left``, ``left_semi``, ``left_anti`` or ``inner``.
 
     The table is computed once and measured. While it is small it is broadcast and the rows stay where they
-    are. Beyond that both sides are shuffled, with hot keys salted.
+    are. Beyond that both sides are shuffled, with hot keys salted, and without most rows that would be dropped.
     """
     table, is_small = _measured(table)
-    return rows.join(F.broadcast(table), list(keys), how) if is_small else _salted_join(rows, table, list(keys), how)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    needs_match = how in ("left_semi", "inner")
+    return _salted_join(rows.where(bloom_sieve(table, keys)) if needs_match else rows, table, list(keys), how)
 
 
 def pruned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a coming shuffle the rows whose key is not among the distinct keys ``wanted``, if those are few.
+    """The rows whose key is among the distinct keys ``wanted``."""
+    return lookup(rows, wanted, wanted.columns, "left_semi").select(rows.columns)
 
-    If they are too many to broadcast, all rows are returned, so a result must not depend on the pruning.
-    """
-    wanted, is_small = _measured(wanted)
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small else rows
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not among the distinct keys ``unwanted``."""
+    return lookup(rows, unwanted, unwanted.columns, "left_anti").select(rows.columns)
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -29,7 +29,8 @@ class Slices:
 
     Group and order columns must not be null, and rows equal in all of them must be copies. ``per_group`` is
     a table with one row per group whose columns the results should carry; it rides on the window's shuffle.
-    ``probe`` may name a table with the same keys that is cheaper to scan than ``rows``.
+    ``probe`` may name a table with the same keys that is cheaper to scan than ``rows``, and ``row_count`` may
+    give its size where that is already known.
     """
 
     rows: DataFrame
@@ -37,6 +38,7 @@ class Slices:
     order: Sequence[str]
     per_group: DataFrame | None = None
     probe: DataFrame | None = None
+    row_count: int | None = None
 
     def distinct(self) -> DataFrame:
         """Each row once. Unlike ``dropDuplicates`` this keeps a group's rows together and in order.
@@ -83,7 +85,8 @@ class _Cuts:
     def __init__(self, slices: Slices, lead_in: int = 0):
         self._rows, self._per_group = slices.rows, slices.per_group
         self._group, self._order = list(slices.group), list(slices.order)
-        self._hot = hot_groups(self._rows if slices.probe is None else slices.probe, self._group, self._order, lead_in)
+        probe = self._rows if slices.probe is None else slices.probe
+        self._hot = hot_groups(probe, self._group, self._order, lead_in, slices.row_count)
         self._cuts = [cut for hot in self._hot for cut in hot.cuts]
         self._lead_ins = [row for hot in self._hot for row in hot.lead_ins] if lead_in else []
         self.partition = [*self._group, SLICE] if self._cuts else self._group
