@@ -19,11 +19,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    file_system, target = _resolve(spark, pattern)
-    matches = file_system.globStatus(target)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a folder another path, at which nothing may lie yet."""
+    file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
+        raise FileExistsError(f"{source} could not be moved to {destination}")
 
 
 def read_document(spark: SparkSession, path: str) -> Any:

@@ -10,21 +10,25 @@ that says where every table now lives::
 Readers follow the latest manifest. So a release replaces all its tables at once, a job that dies
 changes nothing, and going back is a matter of repeating an earlier manifest. No file is ever
 overwritten or deleted. A store takes one writer at a time.
+
+Reporting tools know no manifests. For them the current release's export is lent to the folder ``export``,
+and goes back into its release when the next one takes its place.
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wardflow.functions.literals import EXACT_JSON
+from wardflow.functions.literals import EXACT_JSON, literal_rows
 from wardflow.storage import files
+from wardflow.storage.layout import PART, Layout, parts_near, with_part
 from wardflow.storage.scratch import new_folder
 
 FORMAT_OPTIONS = {
@@ -42,17 +46,30 @@ FORMAT_OPTIONS = {
 
 # Folders of changed rows that a table may gather before they are written out as one.
 MAX_CHANGE_FOLDERS = 8
+# In files sorted by key, short pages let a reader of a few keys skip nearly everything else.
+SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+# The fixed place of the current export, and the file in an export that names the folder where it belongs.
+EXPORT, EXPORT_ORIGIN = "export", "_origin.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table lives, relative to the store. Rows in later ``changes`` replace those with equal ``keys``."""
+    """Where a table lives, relative to the store: at ``path``, or if it has a ``layout``, in its ``parts``.
+
+    Rows in later ``changes`` replace those with equal ``keys``.
+    """
 
     path: str
     format: str
     schema: dict[str, Any] | None = None
     keys: Sequence[str] = ()
     changes: Sequence[str] = ()
+    layout: Layout = field(default_factory=dict)
+    parts: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def paths(self) -> list[str]:
+        return list(self.parts.values()) if self.layout else [self.path, *self.changes]
 
 
 @dataclass
@@ -65,16 +82,22 @@ class Release:
     tables: dict[str, Table] = field(default_factory=dict)
     # The last micro-batch that the tables include, where a stream maintains them.
     batch_id: int = -1
+    # The folder of the tables that are meant for reporting tools.
+    export: str | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def location(self, name: str) -> str:
         """The folder or file to hand to a tool that reads an export by itself."""
-        return f"{self.root}/{self._table(name).path}"
+        return self._resolve(self._table(name).path)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table. Of one in parts, ``near`` leaves out the parts that cannot hold any key of those rows."""
         table = self._table(name)
+        if table.layout:
+            parts = table.parts if near is None else parts_near(near, table.layout, table.parts)
+            return self._scan(table, [table.parts[part] for part in parts])
         rows = self._scan(table, [table.path])
         if not table.changes:
             return rows
@@ -94,15 +117,22 @@ class Release:
             raise FileNotFoundError(f"No table {name} is published in {self.root}")
         return self.tables[name]
 
+    def _resolve(self, path: str) -> str:
+        folder, _, name = path.rpartition("/")
+        is_lent = folder.endswith(f"/{EXPORT}") and folder == _lent_export(self.spark, self.root)
+        return f"{self.root}/{EXPORT}/{name}" if is_lent else f"{self.root}/{path}"
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
+        if not paths:
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format])
         if table.format == "csv":
             # Only text can hold a line break, and allowing for one means that a file cannot be split.
             has_text = any(isinstance(column.dataType, StringType) for column in schema)
             # Under the default null marker, a quoted empty text would be read as null too.
             reader = reader.options(multiLine=has_text, nullValue="\0")
-        return reader.load([f"{self.root}/{path}" for path in paths], table.format)
+        return reader.load([self._resolve(path) for path in paths], table.format)
 
     def _changed_rows(self, table: Table) -> DataFrame:
         if len(table.changes) == 1:
@@ -116,11 +146,13 @@ class Release:
 class Draft(Release):
     """A release being written. It reads its own writes; nobody else does until it is published."""
 
-    suffix: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
+    folder: str = ""
 
-    @property
-    def folder(self) -> str:
-        return f"release-{self.number:08d}-{self.suffix}"
+    def new_export(self) -> Self:
+        """This draft, writing into an export that will replace the earlier one at the store's fixed path."""
+        self.export = f"{self.folder}/{EXPORT}"
+        files.write_document(self.spark, f"{self.root}/{self.export}/{EXPORT_ORIGIN}", self.export)
+        return replace(self, folder=self.export)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> DataFrame:
         """Replace a table, and return it as written. ``options`` go to Spark's writer."""
@@ -131,16 +163,32 @@ class Draft(Release):
         self.tables[name] = Table(f"{self.folder}/{name}.json", "document")
         files.write_document(self.spark, self.location(name), document)
 
+    def write_parts(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
+        """Replace a table by one in parts, sorted by its unique ``keys``, and return it as written."""
+        self.tables[name] = Table(f"{self.folder}/{name}", "parquet", rows.schema.jsonValue(), keys, layout=layout)
+        self.rewrite_parts(name, rows)
+        return self.read(name)
+
+    def rewrite_parts(self, name: str, rows: DataFrame) -> None:
+        """Replace, each as a whole, the parts that the rows fall into. The other parts stay where they are."""
+        table = self.tables[name]
+        in_order = with_part(rows, table.layout).hint("rebalance", PART).sortWithinPartitions(PART, *table.keys)
+        path = self._save(name, in_order, partitionBy=PART)
+        folders = (folder for folder in files.names(self.spark, f"{self.root}/{path}") if folder.startswith(PART))
+        written = {folder.partition("=")[2]: f"{path}/{folder}" for folder in folders}
+        self.tables[name] = replace(table, path=path, parts={**table.parts, **written})
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing those with equal keys. Keys must be unique and not null.
 
-        Only the given rows are written, so the cost follows the size of the change and not of the table.
+        Only the given rows are written, and readers do the merging. That suits the many small changes of a stream.
         """
+        rows = rows.sortWithinPartitions(*keys)
         if name not in self:
-            self.write(name, rows)
+            self.write(name, rows, **SHORT_PAGES)
             return
-        table = self.tables[name]
-        self.tables[name] = replace(table, keys=keys, changes=[*table.changes, self._save(f"{name}.changes", rows)])
+        table, changed = self.tables[name], self._save(f"{name}.changes", rows, **SHORT_PAGES)
+        self.tables[name] = replace(table, keys=keys, changes=[*table.changes, changed])
         if len(table.changes) >= MAX_CHANGE_FOLDERS:
             self._compact(name)
 
@@ -148,9 +196,10 @@ class Draft(Release):
         """Keep reads cheap: merge the changes, and rewrite the table once they amount to a quarter of it."""
         table = self.tables[name]
         if 4 * self._scan(table, table.changes).count() >= self._scan(table, [table.path]).count():
-            self.write(name, self.read(name))
+            self.write(name, self.read(name).sortWithinPartitions(*table.keys), **SHORT_PAGES)
         else:
-            self.tables[name] = replace(table, changes=[self._save(f"{name}.merged", self._changed_rows(table))])
+            merged = self._changed_rows(table).sortWithinPartitions(*table.keys)
+            self.tables[name] = replace(table, changes=[self._save(f"{name}.merged", merged, **SHORT_PAGES)])
 
     def _save(self, name: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> str:
         path = f"{self.folder}/{name}"
@@ -164,11 +213,17 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "output")
+        self._last_seen = 0
+
+    @property
+    def export_folder(self) -> str:
+        """Where a reporting tool finds the current export, whichever release that is."""
+        return f"{self.root}/{EXPORT}"
 
     def current(self) -> Release:
         """The latest release. Hold on to it to read several tables as of one moment."""
-        manifest = files.last_match(self.spark, f"{self.root}/manifests/*.json")
-        return self._load(manifest) if manifest else Release(self.spark, self.root)
+        number = self._latest_number()
+        return self._load(self._manifest(number)) if number else Release(self.spark, self.root)
 
     def as_of(self, number: int) -> Release:
         """An earlier release."""
@@ -183,7 +238,9 @@ class Store:
     def release(self) -> Iterator[Draft]:
         """Write a new release. It is published when the block ends, unless the block raises."""
         current = self.current()
-        draft = Draft(self.spark, self.root, current.number + 1, dict(current.tables), current.batch_id)
+        number = current.number + 1
+        folder = f"release-{number:08d}-{uuid.uuid4().hex[:8]}"
+        draft = Draft(self.spark, self.root, number, dict(current.tables), current.batch_id, current.export, folder)
         yield draft
         self._publish(draft)
 
@@ -202,21 +259,46 @@ class Store:
             raise ValueError("At least the current release must be kept")
         latest = self.current().number
         kept = (self.as_of(number) for number in range(max(1, latest - keep + 1), latest + 1))
-        paths = (path for release in kept for table in release.tables.values() for path in (table.path, *table.changes))
+        paths = (path for release in kept for table in release.tables.values() for path in table.paths)
         in_use = {path.partition("/")[0] for path in paths}
         # A folder numbered beyond the latest release may be one that is being written.
         names = [name for name in files.names(self.spark, self.root) if "release-" < name < f"release-{latest + 1:08d}"]
         return [f"{self.root}/{name}" for name in names if name not in in_use]
 
+    def _latest_number(self) -> int:
+        """Releases are numbered without gaps, so steps that double and then halve find the last without a listing."""
+        number, step, is_growing = self._last_seen, 1, True
+        while step:
+            is_there = files.exists(self.spark, self._manifest(number + step))
+            number, is_growing = number + step * is_there, is_growing and is_there
+            step = 2 * step if is_growing else step // 2
+        self._last_seen = number
+        return number
+
     def _manifest(self, number: int) -> str:
         return f"{self.root}/manifests/{number:08d}.json"
 
     def _load(self, manifest: str) -> Release:
         document = files.read_document(self.spark, manifest)
         tables = {name: Table(**table) for name, table in document["tables"].items()}
-        return Release(self.spark, self.root, document["number"], tables, document["batch_id"])
+        return Release(self.spark, self.root, document["number"], tables, document["batch_id"], document.get("export"))
 
     def _publish(self, release: Release) -> None:
         tables = {name: asdict(table) for name, table in sorted(release.tables.items())}
-        document = {"number": release.number, "batch_id": release.batch_id, "tables": tables}
+        document = {"number": release.number, "batch_id": release.batch_id, "export": release.export, "tables": tables}
         files.write_document(self.spark, self._manifest(release.number), document)
+        self._lend(release.export)
+
+    def _lend(self, export: str | None) -> None:
+        """Whole folders change places, so a tool never sees a mix. If this breaks off, the next release ends it."""
+        lent = _lent_export(self.spark, self.root)
+        if lent not in (None, export):
+            files.move(self.spark, self.export_folder, f"{self.root}/{lent}")
+        if export not in (None, lent):
+            files.move(self.spark, f"{self.root}/{export}", self.export_folder)
+
+
+def _lent_export(spark: SparkSession, root: str) -> str | None:
+    """The folder to which the export at the fixed path belongs."""
+    origin = f"{root}/{EXPORT}/{EXPORT_ORIGIN}"
+    return files.read_document(spark, origin) if files.exists(spark, origin) else None
