@@ -27,6 +27,7 @@ def all_tables() -> dict[str, Rows]:
         "record_headers": headers,
         "record_frames": frames,
         "record_files": record_files(rng),
+        "waveform_files": [{"path": "p30/p301/lost.hea", "content": b"<html>Try again later</html>\n"}],
         "monitor_feed": monitor_feed(rng),
         "vitals_csv_lines": csv_lines(rng),
         "run_steps": run_steps(rng),

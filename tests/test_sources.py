@@ -1,15 +1,15 @@
-"""Reading record trees, wide channel tables and CSV from disk. The files and their faults are made up here."""
+"""Reading record trees and CSV from disk. The files and their faults are made up here."""
 
 import random
 
 import pytest
 
 from tests import awkward
-from tests.support import NAN, assert_same_rows, frame, session_settings, table_of, tuples, write_tree
-from wardflow.operators.channels import harmonise_columns
+from tests.support import assert_same_rows, frame, measured_in_plan, session_settings, tuples, write_tables, write_tree
 from wardflow.operators.file_checks import time_order
 from wardflow.plans.dashboard.jobs import dashboard_vitals_load
-from wardflow.plans.extraction.jobs import harmonise_channels
+from wardflow.plans.extraction.jobs import etl_from_record_files, harmonise_channels
+from wardflow.plans.extraction.publish import QUARANTINE
 from wardflow.settings import DEFAULTS
 from wardflow.sources import csv_lines
 from wardflow.sources.record_files import FRAMES_PER_BLOCK, RecordFiles
@@ -42,13 +42,29 @@ def test_each_kind_of_damage_gets_its_reason(spark, awkward_data):
     assert reasons["shortn"] == "short_signal_file"
 
 
-def test_wide_columns_merge_by_priority_and_keep_look_alikes_apart(spark):
-    rows = [(0, 80.0, None, 1.0, 97.0, 5.0), (1, 85.0, 70.0, 1.0, None, 5.0), (2, NAN, 92.0, 1.0, 0.0, 5.0)]
-    wide = table_of(spark, rows, "a int, b double, c double, d double, e double, f double")
-    wide = wide.toDF("minutes", "HR", "PULSE", "HR", "SpO2", "spo2")
-    merged = harmonise_columns(wide, [DEFAULTS.vital(name) for name in ("heart_rate", "spo2", "peep")])
-    assert merged.columns == ["minutes", "spo2_", "heart_rate", "spo2", "peep"]
-    assert tuples(merged) == [(0, 5.0, 80.0, 97.0, None), (1, 5.0, 85.0, None, None), (2, 5.0, 92.0, 0.0, None)]
+def test_oversized_files_are_never_opened(spark, tmp_path):
+    tree = awkward.encoded_record("p1/a+é%20n", ["HR"], [[800]]) | awkward.encoded_record("p2/bign", ["HR"], [[700]])
+    folder = write_tree(tmp_path / "raw tree", tree)
+    # Sparse files, which take no room.
+    for name in ("p1/stray.tar", "p1/hugen.hea", "p2/bign.dat"):
+        with open(f"{folder}/{name}", "ab") as file:
+            file.truncate(2**31 + 1)
+    assert tuples(etl_from_record_files(spark, folder, str(tmp_path / "out")), "heart_rate_mean") == [(80,)]
+    skipped = Store(spark, str(tmp_path / "out")).read(QUARANTINE)
+    assert tuples(skipped, "reason") == [("bad_header",), ("oversized_signal_file",)]
+
+
+@pytest.mark.parametrize("as_table", [True, False])
+def test_waveform_bytes_stay_out_of_the_shuffles_of_numerics(spark, tmp_path, as_if_huge, as_table):
+    tree = awkward.encoded_record("p10/p101/an", ["HR"], [[800]] * 10)
+    for number in range(5):
+        tree |= awkward.encoded_record(f"p10/p101/wave{number}", ["RESP"], [[1]] * 50_000, frequency="125")
+    rows = [{"path": path, "content": content} for path, content in tree.items()]
+    folder = write_tables(tmp_path, record_files=rows) if as_table else write_tree(tmp_path, tree)
+    source = RecordFiles.read(spark, folder)
+    frames = source.frames(readable(source.numerics()), "subject_id")
+    assert 0 < measured_in_plan(frames, "Exchange", "dataSize") < 2000
+    assert as_table or measured_in_plan(frames, "Scan binaryFile", "numFiles") == 1
 
 
 def test_unmapped_channels_stay_available_under_their_own_names(spark, awkward_data, tmp_path):

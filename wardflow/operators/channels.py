@@ -65,22 +65,6 @@ def harmonise_records(
     )
 
 
-def harmonise_columns(wide: DataFrame, vitals: Sequence[Vital]) -> DataFrame:
-    """Harmonise a table that has one column per raw channel. Columns that feed no vital are kept.
-
-    Columns are addressed by position, because Spark would confuse ``SpO2`` with ``spo2``. A kept column
-    that would be confused with an earlier one gets underscores appended.
-    """
-    positional = wide.toDF(*(f"_{index}" for index in range(len(wide.columns))))
-    columns = {name: F.col(f"_{wide.columns.index(name)}") for name in wide.columns}
-    values = {name: nan_as_null(columns[name].try_cast("double")) for name in channel_names(vitals) if name in columns}
-    kept = [name for name in columns if name not in values]
-    labels = distinct_labels(kept, taken=[vital.name for vital in vitals])
-    return positional.select(
-        *(columns[name].alias(label) for name, label in zip(kept, labels, strict=True)), *_vital_columns(vitals, values)
-    )
-
-
 def harmonise_messages(messages: DataFrame, vitals: Sequence[Vital]) -> DataFrame:
     """Pivot per-channel monitor messages into one row per tick, in a single shuffle.
 

@@ -8,7 +8,9 @@ The signal file lies in the same folder and holds frame after frame of stored in
 decoding are built-in expressions, so no file passes through Python.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.numeric import DECIMAL
 from wardflow.functions.projection import evaluated_once
-from wardflow.operators.skew import lookup
+from wardflow.operators.sieves import bloom_sieve
+from wardflow.operators.skew import lookup, pruned
 from wardflow.session import shuffle_tasks
 from wardflow.sources.records import HEADER_SUFFIX, NUMERICS_SUFFIX, path_columns
 from wardflow.sources.tables import read_table, table_path
@@ -43,34 +46,43 @@ FRAMES_PER_BLOCK = 4096
 
 @dataclass(frozen=True)
 class RecordFiles:
-    """A record tree as rows of ``path``, ``length`` and ``content``."""
+    """A record tree as rows of ``path``, ``file_name``, ``length`` and ``content``.
+
+    Of real files, Spark opens only those that pass the filters on ``file_name`` and ``length``, and none at all
+    while ``content`` is not asked for. ``max_bytes`` is the most that it can read of one; a table has no such limit.
+    """
 
     tree: DataFrame
+    max_bytes: int | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Self:
-        """A folder's ``record_files`` table, or else the real files under it, with subject folders at any depth."""
-        if files.exists(spark, table_path(folder, "record_files")):
-            return cls(read_table(spark, folder, "record_files").withColumn("length", F.length("content")))
+    def read(cls, spark: SparkSession, folder: str, tables: Sequence[str] = ("record_files",)) -> Self:
+        """Those of the tables that a folder has, or else the real files under it, with subject folders at any depth."""
+        found = [read_table(spark, folder, name) for name in tables if files.exists(spark, table_path(folder, name))]
+        if found:
+            described = {"file_name": _file_name("path"), "length": F.length("content")}
+            return cls(reduce(DataFrame.union, found).withColumns(described))
         if files.exists(spark, folder):
-            tree = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
-            if not tree.where(F.col("path").endswith(HEADER_SUFFIX)).isEmpty():
-                return cls(tree)
-        raise FileNotFoundError(f"{folder} holds neither record headers nor a record_files table")
+            # Spark gives the name as it stands in a URL, where a plus is a plus.
+            name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+            tree = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+            tree = tree.select("path", name, "length", "content")
+            if not tree.where(F.col("file_name").endswith(HEADER_SUFFIX)).isEmpty():
+                return cls(tree, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+        raise FileNotFoundError(f"{folder} holds neither record headers nor a {' or '.join(tables)} table")
 
     def subjects(self) -> DataFrame:
-        headers = self.tree.where(F.col("path").endswith(HEADER_SUFFIX))
+        headers = self.tree.where(F.col("file_name").endswith(HEADER_SUFFIX))
         return headers.withColumns(path_columns()).select("subject_id").distinct()
 
     def of_subjects(self, subjects: DataFrame) -> Self:
-        tree = self.tree.withColumns(path_columns()).join(subjects, "subject_id", "left_semi")
-        return RecordFiles(tree.select(self.tree.columns))
+        tree = pruned(self.tree.withColumns(path_columns()), subjects.select("subject_id"))
+        return replace(self, tree=tree.select(self.tree.columns))
 
     def catalog(self, suffix: str = HEADER_SUFFIX) -> DataFrame:
         """One row per header: what it announces, and the ``reason`` why its record is unreadable, if it is."""
-        # One pass over the tree yields both the headers' text and the size of every signal file.
-        is_header = F.col("path").endswith(suffix)
-        listing = checkpointed(self.tree.withColumn("content", F.when(is_header, F.col("content"))).hint("rebalance"))
+        is_header = F.col("file_name").endswith(suffix)
+        listing = checkpointed(self._listing(is_header).hint("rebalance"))
         headers = _parse_headers(listing.where(is_header))
         sizes = listing.select(F.col("path").alias("signal_path"), "length")
         reason = (
@@ -78,6 +90,7 @@ class RecordFiles:
             .when(F.col("value_bytes").isNull(), "unknown_format")
             .when(F.col("length").isNull(), "no_signal_file")
             .when(F.col("length") / _frame_bytes() < F.col("n_samples"), "short_signal_file")
+            .when(~self._fits(), "oversized_signal_file")
         )
         return headers.join(sizes, "signal_path", "left").withColumns({**path_columns(), "reason": reason})
 
@@ -93,7 +106,9 @@ class RecordFiles:
         wanted = records.select(*layout, F.struct(*columns).alias("record"))
         if last_sample is not None:
             wanted = wanted.withColumn("n_samples", F.least("n_samples", F.lit(last_sample + 1)))
-        signals = self.tree.select(F.col("path").alias("signal_path"), "content")
+        wanted = checkpointed(wanted)
+        may_be_wanted = bloom_sieve(wanted.select(_file_name("signal_path").alias("file_name")), ["file_name"])
+        signals = self.tree.where(may_be_wanted & self._fits()).select(F.col("path").alias("signal_path"), "content")
         blocks = _cut_into_blocks(lookup(signals, wanted, ["signal_path"], "inner"))
 
         frame_pattern = F.format_string(".{%d}", 2 * _frame_bytes())
@@ -102,6 +117,24 @@ class RecordFiles:
             "record.*", (F.col("first_sample") + F.col("offset")).alias("sample_no"), _decode_frame().alias("samples")
         )
 
+    def frames_after(self, records: DataFrame, last_sample: int) -> int:
+        return records.agg(F.sum(F.greatest(F.col("n_samples") - last_sample - 1, F.lit(0)))).first()[0] or 0
+
+    def _listing(self, is_header: Column) -> DataFrame:
+        """Every file with its size, and the headers with their content. A table tells sizes only by being read."""
+        if self.max_bytes is None:
+            return self.tree.withColumn("content", F.when(is_header, F.col("content")))
+        is_read = is_header & self._fits()
+        unread = self.tree.where(~is_read).drop("content")
+        return self.tree.where(is_read).unionByName(unread, allowMissingColumns=True)
+
+    def _fits(self) -> Column:
+        return F.lit(True) if self.max_bytes is None else F.col("length") <= self.max_bytes
+
+
+def _file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
+
 
 def _frame_bytes() -> Column:
     return F.col("n_signals") * F.col("value_bytes")

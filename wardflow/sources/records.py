@@ -47,6 +47,9 @@ class RecordSource(Protocol):
     def frames(self, records: DataFrame, *columns: Column | str, last_sample: int | None = None) -> DataFrame:
         """Each frame of the given readable records once: ``sample_no``, ``samples`` and the record's ``columns``."""
 
+    def frames_after(self, records: DataFrame, last_sample: int) -> int:
+        """How many frames the given readable records have beyond a sample."""
+
 
 def readable(numerics: DataFrame) -> DataFrame:
     return numerics.where(F.col("reason").isNull())
@@ -108,6 +111,12 @@ class DecodedRecords:
         frames = Slices(frames, ["record_id"], ["sample_no"], per_group=wanted).distinct()
         return frames.where("is_wanted").drop("record_id", "is_wanted")
 
+    def frames_after(self, records: DataFrame, last_sample: int) -> int:
+        late = self.stored_frames.where(F.col("sample_no") > last_sample).groupBy("record_id", bitmap_word("sample_no"))
+        by_word = late.agg(distinct_in_word(F.col("sample_no")).alias("n"))
+        counts = by_word.groupBy("record_id").agg(F.sum("n").alias("n"))
+        return counts.join(records, "record_id", "left_semi").agg(F.sum("n")).first()[0] or 0
+
     def filled_frames(self) -> DataFrame:
         """Per record and channel ``position``, the distinct frames that are ``filled`` with a value."""
         values = self.stored_frames.select("record_id", "sample_no", F.posexplode("samples").alias("position", "value"))

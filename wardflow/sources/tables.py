@@ -32,6 +32,7 @@ SCHEMAS = {
     "record_headers": "record_id bigint, path string, sig_names array<string>, remarks string",
     "record_frames": "record_id bigint, sample_no bigint, samples array<double>",
     "record_files": "path string, content binary",
+    "waveform_files": "path string, content binary",
     "monitor_feed": (
         "message_id bigint, subject_id string, record_name string, measured_at timestamp, "
         "received_at timestamp, channel string, reading double"
@@ -125,6 +126,12 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _published_readings(spark: SparkSession, root: str) -> DataFrame | None:
+    """Extracted vitals keep their ventilation type, which may be all that is left of the signals, and added vitals."""
     release = Store(spark, root).current()
-    name = READINGS if READINGS in release else VITALS
-    return conformed(release.read(name), SCHEMAS[READINGS]) if name in release else None
+    if READINGS in release:
+        return conformed(release.read(READINGS), SCHEMAS[READINGS])
+    if VITALS not in release:
+        return None
+    vitals = release.read(VITALS)
+    added = (f"`{name}` double" for name in vitals.columns if name not in (*VITALS_COLUMNS, *READING_VITALS))
+    return conformed(vitals, ", ".join((SCHEMAS[READINGS], "ventilation_type string", *added)))
