@@ -34,6 +34,12 @@ def analysis(spark, tmp_path_factory):
         "apneic": recorded(np.concatenate([breathing(*[4] * 20), np.full(16 * FREQUENCY, -1), breathing(*[4] * 20)])),
         "no_breaths": np.full(1000, 7),
         "interrupted": interrupted,
+        "closing_pause": recorded(np.concatenate([breathing(*[4] * 22), np.full(90 * FREQUENCY, -1)])),
+        "opening_pause": recorded(np.concatenate([np.full(90 * FREQUENCY, -1), breathing(*[4] * 22)])),
+        "noise": np.random.default_rng(2).integers(-300, 300, 180 * FREQUENCY),
+        "drifting_noise": recorded(np.zeros(180 * FREQUENCY)),
+        "heartbeat": recorded(breathing(*[0.8] * 200)),
+        "lost": np.full(3000, LOST),
     }
     tree = encoded_record("p10/p101/minutesn", ["RESP"], [[18], [19]])
     tree |= encoded_record("p10/p101/heart", ["II"], [[1], [2]], frequency=str(FREQUENCY))
@@ -41,10 +47,12 @@ def analysis(spark, tmp_path_factory):
         frames = [[0, value] for value in signal.tolist()]
         tree |= encoded_record(f"p10/p101/{name}", ["II", "RESP"], frames, scale="1000", frequency=str(FREQUENCY))
 
+    tree |= encoded_record("p10/p101/slow", ["RESP"], [[1], [2]], frequency="1")
+    tree |= {"p10/p101/page.hea": b"<html>Try again later</html>"}
     files = [{"path": path, "content": content} for path, content in tree.items()]
-    data, store = write_tables(tmp_path_factory.mktemp("waveforms"), record_files=files), Store(spark)
+    data, store = write_tables(tmp_path_factory.mktemp("waveforms"), waveform_files=files), Store(spark)
     patterns = {row.record_name: row for row in respiratory_waveform_analysis(spark, data, store.root).collect()}
-    assert set(patterns) == set(signals)
+    assert set(patterns) == {*signals, "slow", "page"}
     return patterns, store.read("breaths")
 
 
@@ -66,6 +74,25 @@ def test_variation_is_that_of_the_times_between_onsets(analysis):
     assert analysis[0]["irregular"].cycle_variation == pytest.approx(np.std([2, 3, 6, 5]) / 4, rel=0.05)
 
 
+@pytest.mark.parametrize("name", ["opening_pause", "closing_pause"])
+def test_a_pause_at_either_end_is_an_apnea(analysis, name):
+    found = analysis[0][name]
+    assert (found.pattern, found.apneas) == ("apneic", 1)
+    assert found.longest_cycle_seconds == pytest.approx(92, abs=2)
+
+
+@pytest.mark.parametrize("name", ["noise", "drifting_noise", "heartbeat", "lost"])
+def test_a_lead_without_breathing_gives_no_breaths(analysis, name):
+    found = analysis[0][name]
+    assert (found.pattern, found.breaths, found.breaths_per_minute) == ("no_signal", 0, None)
+    assert analysis[1].where(analysis[1].record_name == name).isEmpty()
+
+
+def test_records_that_cannot_be_analysed_are_listed_with_their_reason(analysis):
+    skipped = {name: row.reason for name, row in analysis[0].items() if row.pattern == "not_analysed"}
+    assert skipped == {"slow": "sampled_too_slowly", "page": "bad_header"}
+
+
 def test_lost_signal_is_not_taken_for_an_apnea(analysis):
     assert (analysis[0]["interrupted"].apneas, analysis[0]["apneic"].apneas) == (0, 1)
 

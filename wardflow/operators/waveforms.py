@@ -12,128 +12,171 @@ from wardflow.settings import Settings
 from wardflow.sources.record_files import RecordFiles
 from wardflow.sources.records import readable
 from wardflow.sources.tables import RECORD_KEY
-from wardflow.storage.scratch import checkpointed
+from wardflow.storage.scratch import checkpointed, staged
 
-RESPIRATION_CHANNEL = "RESP"
+WAVEFORM_TABLES = ("record_files", "waveform_files")
+# The names of the respiration lead, best first.
+RESPIRATION_CHANNELS = ("RESP", "Resp")
 # Sampled more slowly than this, in hertz, fast breathing cannot be seen.
 MIN_FREQUENCY = 2
 TICKS_PER_SECOND = 10
-# With more ticks lost than this, a cycle could hide a breath.
-MAX_LOST_TICKS = 5
+# With more signal lost than this, a cycle could hide a breath.
+MAX_LOST_SECONDS = 0.5
 # The baseline is the mean over an epoch of about this length, which follows drift but not single breaths.
 EPOCH_SECONDS = 30
 # Half the width of the band, in deviations of the record's signal from its baseline.
 BAND_DEVIATIONS = 0.3
+# Shorter cycles, above 50 a minute, are heartbeat or noise. A lead with more than this share of them shows no chest.
+SHORTEST_CYCLE_SECONDS, MAX_NOISE_SHARE = 1.2, 0.25
 # A breath followed by the ten-second pause that defines an apnea.
 APNEA_CYCLE_SECONDS = 14
 # Breathing is irregular when cycle lengths deviate by more than this share of their mean.
 IRREGULAR_VARIATION = 0.25
 
+EPOCH_KEY = (*RECORD_KEY, "epoch")
+
 
 def respiration_records(source: RecordFiles) -> DataFrame:
-    """The readable waveform records that carry a respiration channel."""
-    is_waveform = ~F.col("is_numerics") & (F.col("frequency") >= MIN_FREQUENCY)
-    has_channel = F.array_contains("sig_names", RESPIRATION_CHANNEL)
-    return checkpointed(readable(source.catalog()).where(is_waveform & has_channel))
+    """The waveform records that have or may have a respiration lead, with the ``reason`` why one cannot be analysed."""
+    places = (F.nullifzero(F.array_position("sig_names", channel)) for channel in RESPIRATION_CHANNELS)
+    added = {
+        "position": (F.coalesce(*places) - 1).cast("int"),
+        "duration_seconds": F.try_divide("n_samples", "frequency"),
+        "reason": F.coalesce("reason", F.when(F.col("frequency") < MIN_FREQUENCY, "sampled_too_slowly")),
+    }
+    waveforms = source.catalog().where(~F.col("is_numerics")).withColumns(added)
+    return checkpointed(waveforms.where(F.col("position").isNotNull() | F.col("sig_names").isNull()))
 
 
 def respiration_signal(source: RecordFiles, records: DataFrame) -> DataFrame:
-    """One row per sample: ``second`` and ``value``, with the record's ``duration_seconds``."""
-    position = (F.array_position("sig_names", RESPIRATION_CHANNEL) - 1).cast("int").alias("position")
-    duration = (F.col("n_samples") / F.col("frequency")).alias("duration_seconds")
-    return source.frames(records, *RECORD_KEY, "frequency", position, duration).select(
-        *RECORD_KEY,
-        "duration_seconds",
-        (F.col("sample_no") / F.col("frequency")).alias("second"),
-        F.get("samples", "position").alias("value"),
-    )
+    """One row per sample of the readable records: ``second`` and ``value``, with the record's frequency and length."""
+    columns = *RECORD_KEY, "frequency", "duration_seconds"
+    second, value = F.col("sample_no") / F.col("frequency"), F.get("samples", "position")
+    frames = source.frames(readable(records), *columns, "position")
+    return frames.select(*columns, second.alias("second"), value.alias("value"))
 
 
-def detect_breaths(signal: DataFrame) -> DataFrame:
-    """One row per complete breath, from its onset to the next.
+def breathing_cycles(signal: DataFrame) -> DataFrame:
+    """Each record cut at its onsets. The stretches before the first and after the last are not ``is_complete``.
 
-    Samples are only ever windowed within an epoch. What follows a whole record is two rows per breath.
-    ``has_signal_gap`` marks cycles with lost signal, whose length says nothing about the patient.
+    ``lost_seconds`` of a cycle have no signal. Ticks and swings are only ever windowed within an epoch; what
+    follows a whole record is one row per epoch.
     """
-    in_order = Window.partitionBy(*RECORD_KEY).orderBy("start")
-    earlier_side = F.last("side", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cycles = (
-        _swings(signal)
-        .withColumn("is_onset", F.col("side") > earlier_side)
-        .withColumn("breath_no", F.count_if("is_onset").over(in_order))
-        .where("breath_no > 0")
+    swings = checkpointed(_swings(signal))
+    in_epoch = Window.partitionBy(*EPOCH_KEY).orderBy("start")
+    is_onset = F.col("side") > F.coalesce(F.lag("side").over(in_epoch), "side_before")
+    return (
+        swings.join(_epoch_edges(swings), list(EPOCH_KEY))
+        .withColumn("is_onset", is_onset)
+        .withColumn("breath_no", F.col("onsets_before") + F.count_if("is_onset").over(in_epoch))
         .groupBy(*RECORD_KEY, "breath_no")
         .agg(
-            F.min("start").alias("start"),
+            (F.min("start") / TICKS_PER_SECOND).alias("onset_second"),
+            (F.sum("samples") / F.max("frequency")).alias("cycle_seconds"),
+            (F.sum("lost_samples") / F.max("frequency")).alias("lost_seconds"),
             (F.max("high") - F.min("low")).alias("amplitude"),
-            (F.sum("lost_ticks") > MAX_LOST_TICKS).alias("has_signal_gap"),
+            F.col("breath_no").between(1, F.max("onsets_in_record") - 1).alias("is_complete"),
         )
-        .withColumn("length", F.lead("start").over(in_order) - F.col("start"))
-    )
-    return cycles.where(F.col("length").isNotNull()).select(
-        *RECORD_KEY,
-        "breath_no",
-        (F.col("start") / TICKS_PER_SECOND).alias("onset_second"),
-        (F.col("length") / TICKS_PER_SECOND).alias("cycle_seconds"),
-        "amplitude",
-        "has_signal_gap",
     )
 
 
-def breathing_patterns(records: DataFrame, breaths: DataFrame, settings: Settings) -> DataFrame:
-    """One row per record with its rate, depth and regularity, and the pattern that these amount to."""
-    cycle = F.col("cycle_seconds")
-    figures = (
-        breaths.where(~F.col("has_signal_gap"))
-        .groupBy(*RECORD_KEY)
-        .agg(
-            F.count("*").alias("breaths"),
-            (60 / F.avg(cycle)).alias("breaths_per_minute"),
-            (F.stddev_samp(cycle) / F.avg(cycle)).alias("cycle_variation"),
-            F.max(cycle).alias("longest_cycle_seconds"),
-            F.avg("amplitude").alias("mean_amplitude"),
-            F.count_if(cycle >= APNEA_CYCLE_SECONDS).alias("apneas"),
-        )
+def breaths(cycles: DataFrame) -> DataFrame:
+    """The complete cycles that are long enough for a breath. With ``has_signal_gap``, the length says nothing."""
+    found = cycles.where(F.col("is_complete") & (F.col("cycle_seconds") >= SHORTEST_CYCLE_SECONDS))
+    return found.withColumn("has_signal_gap", F.col("lost_seconds") > MAX_LOST_SECONDS).drop("is_complete")
+
+
+def breathing_patterns(records: DataFrame, cycles: DataFrame, settings: Settings) -> DataFrame:
+    """One row per record with its rate, depth and regularity, and the pattern that these amount to.
+
+    A pause is an apnea at the start or the end of a record too. A lead that is lost throughout or holds only noise
+    is ``no_signal``, a flat one ``no_breaths``, and a record with a ``reason`` is ``not_analysed``.
+    """
+    seconds, lost = F.col("cycle_seconds"), F.col("lost_seconds")
+    is_seen = lost <= MAX_LOST_SECONDS
+    is_timed = F.col("is_complete") & is_seen
+    is_breath = is_timed & (seconds >= SHORTEST_CYCLE_SECONDS)
+    # Lost signal may hide an onset, so on either side of it there is room for one ordinary cycle.
+    is_apnea = seconds - lost >= F.when(is_seen, 1).otherwise(2) * APNEA_CYCLE_SECONDS
+    length = F.when(is_breath, seconds)
+    is_noise = F.count_if(is_timed & ~is_breath) > MAX_NOISE_SHARE * F.count_if(is_timed)
+    has_signal = (F.count("amplitude") > 0) & ~is_noise
+    # Drift alone crosses the band about once an epoch, which is no breathing.
+    breathes = has_signal & (F.min(length) < APNEA_CYCLE_SECONDS)
+    figures = {
+        "breaths": F.count(length),
+        "breaths_per_minute": 60 / F.avg(length),
+        "cycle_variation": F.stddev_samp(length) / F.avg(length),
+        "longest_cycle_seconds": F.max(F.when(is_seen, seconds)),
+        "mean_amplitude": F.avg(F.when(is_breath, F.col("amplitude"))),
+        "apneas": F.count_if(is_apnea),
+    }
+    by_record = cycles.groupBy(*RECORD_KEY).agg(
+        has_signal.alias("has_signal"), *(F.when(breathes, figure).alias(name) for name, figure in figures.items())
     )
     rate = F.col("breaths_per_minute")
     pattern = (
-        F.when(rate.isNull(), "no_breaths")
+        F.when(F.col("reason").isNotNull(), "not_analysed")
+        .when(~F.col("has_signal"), "no_signal")
+        .when(rate.isNull(), "no_breaths")
         .when(F.col("apneas") > 0, "apneic")
         .when(rate > settings.tachypnea_above, "tachypneic")
         .when(rate < settings.bradypnea_below, "bradypneic")
         .when(F.col("cycle_variation") > IRREGULAR_VARIATION, "irregular")
         .otherwise("regular")
     )
-    recordings = records.select(*RECORD_KEY, (F.col("n_samples") / F.col("frequency")).alias("duration_seconds"))
-    described = recordings.join(figures, list(RECORD_KEY), "left").fillna({"breaths": 0, "apneas": 0})
-    return described.withColumn("pattern", pattern)
+    described = records.join(by_record, list(RECORD_KEY), "left").fillna({"breaths": 0, "apneas": 0})
+    return described.select(*RECORD_KEY, "duration_seconds", *figures, pattern.alias("pattern"), "reason")
 
 
 def _swings(signal: DataFrame) -> DataFrame:
     """The stretches of each epoch in which the signal last left the band upwards (``side`` 1) or downwards (-1)."""
-    epoch_key, duration = [*RECORD_KEY, "epoch"], F.col("duration_seconds")
+    duration, value = F.col("duration_seconds"), F.col("value")
     # A record's epochs are equally long, since a short last one would have a lopsided baseline.
     epoch_ticks = TICKS_PER_SECOND * duration / F.greatest(F.floor(duration / EPOCH_SECONDS), F.lit(1))
-    ticks = checkpointed(
+    ticks = staged(
         signal.withColumn("tick", F.floor(F.col("second") * TICKS_PER_SECOND))
-        .groupBy(*RECORD_KEY, F.floor(F.col("tick") / epoch_ticks).alias("epoch"), "tick")
-        .agg(F.avg("value").alias("value"))
+        .groupBy(*RECORD_KEY, F.floor(F.col("tick") / epoch_ticks).alias("epoch"), "tick", "frequency")
+        .agg(F.avg(value).alias("value"), F.count("*").alias("samples"), F.count_if(value.isNull()).alias("lost"))
     )
-    deviation = F.sqrt(F.avg(F.var_pop("value")).over(Window.partitionBy(*RECORD_KEY)))
-    bands = ticks.groupBy(*epoch_key).agg(F.avg("value").alias("baseline"), (BAND_DEVIATIONS * deviation).alias("band"))
+    # Weighted by itself, the variance is that of the epochs with breathing, however long the pauses are.
+    variance, in_record = F.var_pop(value), Window.partitionBy(*RECORD_KEY)
+    deviation = F.sqrt(F.try_divide(F.sum(variance**2).over(in_record), F.sum(variance).over(in_record)))
+    bands = ticks.groupBy(*EPOCH_KEY).agg(F.avg(value).alias("baseline"), (BAND_DEVIATIONS * deviation).alias("band"))
 
-    level, in_order = F.col("value") - F.col("baseline"), Window.partitionBy(*epoch_key).orderBy("tick")
+    level, in_order = value - F.col("baseline"), Window.partitionBy(*EPOCH_KEY).orderBy("tick")
     outside = F.when(level > F.col("band"), 1).when(level < -F.col("band"), -1)
     return (
-        ticks.join(bands, epoch_key)
+        ticks.join(bands, list(EPOCH_KEY))
         .withColumn("side", F.last(outside, ignorenulls=True).over(in_order))
         .withColumn("is_turn", ~F.col("side").eqNullSafe(F.lag("side").over(in_order)))
         .withColumn("swing_no", F.count_if("is_turn").over(in_order))
-        .groupBy(*epoch_key, "swing_no", "side")
+        .groupBy(*EPOCH_KEY, "swing_no", "side", "frequency")
         .agg(
             F.min("tick").alias("start"),
-            F.count_if(F.col("value").isNull()).alias("lost_ticks"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
+            F.sum("samples").alias("samples"),
+            F.sum("lost").alias("lost_samples"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
     )
+
+
+def _epoch_edges(swings: DataFrame) -> DataFrame:
+    """What each epoch needs to know of the others: the side on which the signal enters it, and the count of onsets."""
+    side, is_first = F.col("side"), F.col("swing_no") == 1
+    epochs = swings.groupBy(*EPOCH_KEY).agg(
+        F.max(F.when(is_first, side)).alias("first_side"),
+        F.max_by(side, "swing_no").alias("last_side"),
+        F.count_if((side == 1) & ~is_first).alias("onsets"),
+    )
+    in_record = Window.partitionBy(*RECORD_KEY)
+    earlier = in_record.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    epochs = epochs.withColumn("side_before", F.last("last_side", ignorenulls=True).over(earlier))
+    onsets = F.col("onsets") + F.when(F.col("first_side") > F.col("side_before"), 1).otherwise(0)
+    return epochs.select(
+        *EPOCH_KEY,
+        "side_before",
+        F.coalesce(F.sum(onsets).over(earlier), F.lit(0)).alias("onsets_before"),
+        F.sum(onsets).over(in_record).alias("onsets_in_record"),
+    )

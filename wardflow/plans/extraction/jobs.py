@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import channels, extraction, quality, waveforms
 from wardflow.operators.ordering import with_position
+from wardflow.operators.skew import pruned
 from wardflow.operators.slices import Slices
 from wardflow.operators.summaries import MEAN_COLUMNS, patient_figures
 from wardflow.plans.extraction.publish import QUARANTINE, publish_extraction, report_skipped
@@ -132,10 +133,13 @@ def respiratory_waveform_analysis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the breaths found in respiration waveforms, and return each recording's breathing pattern."""
-    source = RecordFiles.read(spark, data_dir)
+    source = RecordFiles.read(spark, data_dir, waveforms.WAVEFORM_TABLES)
     records = waveforms.respiration_records(source)
-    breaths = waveforms.detect_breaths(waveforms.respiration_signal(source, records))
-    return waveforms.breathing_patterns(records, Store(spark, out_dir).publish("breaths", breaths), settings)
+    cycles = checkpointed(waveforms.breathing_cycles(waveforms.respiration_signal(source, records)))
+    patterns = checkpointed(waveforms.breathing_patterns(records, cycles, settings))
+    breathing = patterns.where("breaths > 0").select(*RECORD_KEY)
+    Store(spark, out_dir).publish("breaths", pruned(waveforms.breaths(cycles), breathing))
+    return patterns
 
 
 def feed_to_wide(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
