@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,18 +53,35 @@ def test_gaps_span_lost_empty_and_zero_readings(spark):
     spo2 = {0: None, 20: 97.0, 35: 97.0, 40: 0.0, 45: NAN, 51: 97.0, 100_000: 97.0, 100_100: None}
     rows = readings_frame(spark, [reading(minute, spo2=value) for minute, value in spo2.items()])
     gaps = signal_faults.monitoring_gaps(rows, DEFAULTS)
-    assert tuples(gaps, "start_minute", "end_minute") == [(36, 50), (52, 99_999)]
-    assert signal_faults.monitoring_gaps(rows, replace(DEFAULTS, reported_gap_minutes=14)).count() == 3
+    assert tuples(gaps, "start_minute", "end_minute", "kind") == [
+        (0, 19, "opening"),
+        (36, 50, "inner"),
+        (52, 99_999, "inner"),
+        (100_001, 100_100, "closing"),
+    ]
+    assert signal_faults.monitoring_gaps(rows, replace(DEFAULTS, reported_gap_minutes=14)).count() == 5
 
 
-def test_stuck_hours_join_while_the_value_stays_the_same(spark):
-    rows = [
-        reading(n, spo2=97.0 if n < 180 else 96.0, heart_rate=80.0 + (n == 100), respiratory_rate=0.0)
-        for n in range(31, 210)
-    ]
-    found = signal_faults.stuck_sensor_periods(readings_frame(spark, rows * 2), DEFAULTS)
-    assert tuples(found, "vital", "value", "first_hour", "last_hour", "measured_minutes") == [
-        ("heart_rate", 80.0, 2, 3, 90),
-        ("spo2", 96.0, 3, 3, 30),
-        ("spo2", 97.0, 1, 2, 120),
+def test_a_record_without_any_saturation_is_one_gap_if_it_is_long_enough(spark):
+    rows = [reading(minute, record_name=name) for name, last in (("long", 19), ("short", 18)) for minute in (5, last)]
+    gaps = signal_faults.monitoring_gaps(readings_frame(spark, rows), DEFAULTS)
+    assert tuples(gaps) == [("p1", "long", 5, 19, 15, "whole_record")]
+
+
+@pytest.mark.parametrize("minutes_per_block", [4096, 7])
+def test_a_stuck_sensor_is_found_wherever_the_hours_and_blocks_fall(spark, minutes_per_block):
+    def vitals(minute: int) -> dict[str, float | None]:
+        return {
+            "heart_rate": 80.0 if 1 <= minute <= 118 else 60.0 + minute % 7,
+            # One other value ends a run, a few missing ones do not, and a gap of 15 minutes does.
+            "spo2": None if minute in range(60, 74) or minute in range(130, 145) else 97.0 - (minute == 29),
+            "respiratory_rate": 0.0,
+        }
+
+    rows = readings_frame(spark, [reading(minute, **vitals(minute)) for minute in range(175)] * 2)
+    found = signal_faults.stuck_sensor_periods(rows, DEFAULTS, minutes_per_block)
+    assert tuples(found, "vital", "value", "start_minute", "end_minute", "measured_minutes") == [
+        ("heart_rate", 80.0, 1, 118, 118),
+        ("spo2", 97.0, 30, 129, 86),
+        ("spo2", 97.0, 145, 174, 30),
     ]

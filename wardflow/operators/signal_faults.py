@@ -1,53 +1,86 @@
 """Faults of the monitoring itself, which checks on single rows cannot see: silent and stuck sensors."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.clinical import measured
-from wardflow.functions.numeric import distinct_in_word, floor_div
+from wardflow.functions.numeric import floor_div
 from wardflow.operators.episodes import merge_intervals
 from wardflow.operators.slices import Slices
 from wardflow.settings import KEY_VITALS, Settings
-from wardflow.sources.tables import RECORD_KEY
+from wardflow.sources.tables import READING_KEY, RECORD_KEY
 from wardflow.storage.scratch import checkpointed
 
+MINUTES_PER_BLOCK = 4096
+
 
 def monitoring_gaps(readings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per long stretch between two measurements of SpO2, whether its rows are lost, empty or zero.
+    """One row per long stretch of a record without a measured SpO2, whether its rows are lost, empty or zero.
 
-    No such gap fits inside a block of the shortest reported length, so only the ends of each block are shuffled.
+    A record lasts from its first row to its last. Its ``kind`` says whether a gap is ``opening``, ``inner``,
+    ``closing`` or the ``whole_record``. No gap fits inside a block of the shortest reported length, so only the
+    ends of each block are shuffled.
     """
-    shortest = settings.reported_gap_minutes
-    blocks = (
-        readings.where("spo2 > 0")
-        .groupBy(*RECORD_KEY, floor_div(F.col("minutes"), shortest))
-        .agg(F.min("minutes").alias("start"), F.max("minutes").alias("end"))
+    shortest, minute = settings.reported_gap_minutes, F.col("minutes")
+    measured = F.when(F.col("spo2") > 0, minute)
+    blocks = readings.groupBy(*RECORD_KEY, floor_div(minute, shortest).alias("block")).agg(
+        F.min(measured).alias("start"),
+        F.max(measured).alias("end"),
+        F.min(minute).alias("first"),
+        F.max(minute).alias("last"),
     )
-    covered = checkpointed(merge_intervals(blocks, RECORD_KEY, shortest, {}))
-    covered = Slices(covered, RECORD_KEY, ["start"]).trailing("earlier_end", F.min("end"), size=2)
-    resumed, paused = F.col("start"), F.col("earlier_end")
+    blocks = checkpointed(blocks)
+    # The minutes just outside a record count as measured, which gives its first and last gap an edge.
+    outside = blocks.groupBy(*RECORD_KEY).agg(F.array(F.min("first") - 1, F.max("last") + 1).alias("edges"))
+    outside = outside.select(*RECORD_KEY, F.explode("edges").alias("start")).withColumn("end", F.col("start"))
+    inside = blocks.dropna(subset="start").withColumns({"first": F.col("start"), "last": F.col("end")})
+    stretches = inside.unionByName(outside, allowMissingColumns=True)
+    covered = checkpointed(merge_intervals(stretches, RECORD_KEY, shortest, {"first": F.min, "last": F.max}))
+    covered = Slices(covered, RECORD_KEY, ["start"]).trailing("earlier", F.min(F.struct("end", "last")), size=2)
+
+    resumed, paused = F.col("start"), F.col("earlier.end")
+    opens, closes = F.col("earlier.last").isNull(), F.col("first").isNull()
+    kind = F.when(opens & closes, "whole_record").when(opens, "opening").when(closes, "closing").otherwise("inner")
     return covered.where(paused < resumed).select(
         *RECORD_KEY,
         (paused + 1).alias("start_minute"),
         (resumed - 1).alias("end_minute"),
         (resumed - paused - 1).alias("duration_minutes"),
+        kind.alias("kind"),
     )
 
 
-def stuck_sensor_periods(readings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per run of a record's hours in which a key vital was measured throughout and never changed."""
+def stuck_sensor_periods(
+    readings: DataFrame, settings: Settings, minutes_per_block: int = MINUTES_PER_BLOCK
+) -> DataFrame:
+    """One row per run of at least ``stuck_minutes`` measurements in which a key vital never changed.
 
-    def tally(vital: str) -> Column:
-        value = measured(vital)
-        minutes = distinct_in_word(F.when(value.isNotNull(), F.col("minutes") % 60))
-        only_value = F.when(F.min(value) == F.max(value), F.min(value))
-        return F.struct(F.lit(vital).alias("vital"), only_value.alias("value"), minutes.alias("measured_minutes"))
+    Another value ends a run, and so does a gap long enough to be reported; a few missing or zero readings do not.
+    Runs are found block by block, and of a long record only each block's first and last meet in one task.
+    """
+    minute, sensor = F.col("minutes"), [*RECORD_KEY, "vital"]
+    minutes = readings.select(*READING_KEY, *KEY_VITALS).distinct()
+    blocks = minutes.withColumn("block", floor_div(minute, minutes_per_block)).repartition(*RECORD_KEY, "block")
+    values = F.explode(F.create_map(*(part for vital in KEY_VITALS for part in (F.lit(vital), F.col(vital)))))
+    points = blocks.select(*READING_KEY, "block", values.alias("vital", "value")).where("value > 0")
+    points = points.withColumns({"start_minute": minute, "end_minute": minute, "measured_minutes": F.lit(1)})
 
-    hours = (
-        readings.groupBy(*RECORD_KEY, floor_div(F.col("minutes"), 60).alias("start"))
-        .agg(F.array(*map(tally, KEY_VITALS)).alias("tallies"))
-        .select(*RECORD_KEY, "start", F.col("start").alias("end"), F.inline("tallies"))
-    )
-    stuck = hours.where(F.col("value").isNotNull() & (F.col("measured_minutes") >= settings.stuck_minutes_per_hour))
-    periods = merge_intervals(stuck, [*RECORD_KEY, "vital", "value"], 1, {"measured_minutes": F.sum})
-    return periods.withColumnsRenamed({"start": "first_hour", "end": "last_hour"})
+    in_block = Window.partitionBy(*sensor, "block").orderBy("start_minute")
+    is_first, is_last = F.lag("value").over(in_block).isNull(), F.lead("value").over(in_block).isNull()
+    is_long = F.col("measured_minutes") >= settings.stuck_minutes
+    runs = _equal_runs(points.withColumn("may_continue", F.lit(True)), [*sensor, "block"], settings)
+    runs = runs.withColumns({"may_continue": is_first, "apart": F.when(~is_first & ~is_last, F.col("start_minute"))})
+    runs = runs.where(is_long | F.col("apart").isNull())
+    return _equal_runs(runs, [*sensor, "apart"], settings).where(is_long).drop("apart")
+
+
+def _equal_runs(stretches: DataFrame, partition: Sequence[str], settings: Settings) -> DataFrame:
+    in_order = Window.partitionBy(*partition).orderBy("start_minute")
+    pause = F.col("start_minute") - F.lag("end_minute").over(in_order) - 1
+    is_break = (F.col("value") != F.lag("value").over(in_order)) | (pause >= settings.reported_gap_minutes)
+    marked = stretches.withColumn("is_break", is_break | ~F.col("may_continue"))
+    numbered = marked.withColumn("run", F.count_if("is_break").over(in_order))
+    extent = {"start_minute": F.min, "end_minute": F.max, "measured_minutes": F.sum}
+    runs = numbered.groupBy(*partition, "run", "value")
+    return runs.agg(*(combine(name).alias(name) for name, combine in extent.items())).drop("run")

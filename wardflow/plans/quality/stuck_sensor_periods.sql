@@ -1,19 +1,19 @@
--- Runs of hours in each of which a vital was measured for 30 minutes or more, always with the same value.
+-- Runs of 30 or more equal measurements of a vital, with no pause of 15 minutes between them.
 -- uses: clean_readings
-WITH stuck_hours AS (
-    SELECT subject_id, record_name, vital, minutes // 60 AS record_hour, min(reading) AS value,
-           count(DISTINCT minutes) AS measured_minutes
+WITH measured AS (
+    SELECT DISTINCT subject_id, record_name, vital, minutes, reading AS value
     FROM clean_readings UNPIVOT (reading FOR vital IN (spo2, respiratory_rate, heart_rate))
     WHERE reading > 0
-    GROUP BY subject_id, record_name, vital, record_hour
-    HAVING min(reading) = max(reading) AND measured_minutes >= 30
+), marked AS (
+    SELECT *, value <> lag(value) OVER in_order OR minutes - lag(minutes) OVER in_order > 15 AS is_break
+    FROM measured
+    WINDOW in_order AS (PARTITION BY subject_id, record_name, vital ORDER BY minutes)
 ), runs AS (
-    SELECT *,
-           record_hour - row_number() OVER (PARTITION BY subject_id, record_name, vital, value ORDER BY record_hour)
-               AS run
-    FROM stuck_hours
+    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY subject_id, record_name, vital ORDER BY minutes) AS run
+    FROM marked
 )
-SELECT subject_id, record_name, vital, value, min(record_hour) AS first_hour, max(record_hour) AS last_hour,
-       sum(measured_minutes)::BIGINT AS measured_minutes
+SELECT subject_id, record_name, vital, value, min(minutes) AS start_minute, max(minutes) AS end_minute,
+       count(*) AS measured_minutes
 FROM runs
 GROUP BY subject_id, record_name, vital, value, run
+HAVING measured_minutes >= 30

@@ -68,9 +68,9 @@ class Settings:
     out_of_range_limit: float = 5
     outlier_deviations: float = 3
     significance_level: float = 0.05
-    # The shortest gap in monitoring worth reporting, and how many equal readings make an hour count as stuck.
+    # The shortest gap in monitoring worth reporting, and how many equal readings in a row make a sensor stuck.
     reported_gap_minutes: int = 15
-    stuck_minutes_per_hour: int = 30
+    stuck_minutes: int = 30
 
     # Live alerts ignore messages later than this, and join low readings this close into one episode.
     lateness_minutes: int = 60
