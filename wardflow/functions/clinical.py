@@ -1,6 +1,6 @@
 """Clinical rules over rows with the standard vital names. A predicate is null where its reading is."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.settings import VENTILATOR_VITALS, Settings, Vital
@@ -76,10 +76,17 @@ def risk_category(rate: Column, settings: Settings) -> Column:
     return F.when(rate <= low, LOW_RISK).when(rate <= moderate, MODERATE_RISK).when(rate <= high, HIGH_RISK)
 
 
-def ventilation_type(invasive: Column) -> Column:
+def is_invasive(readings: DataFrame) -> Column:
+    """Whether the row holds a ventilator signal or, where readings state their ventilation type, says so."""
+    is_stated = "ventilation_type" in readings.columns
+    return is_ventilated() | F.col("ventilation_type").eqNullSafe(INVASIVE) if is_stated else is_ventilated()
+
+
+def ventilation_type(invasive: Column, stated: Column) -> Column:
     """The kind of respiratory support.
 
-    Monitor signals cannot tell a mask (NIV) from a high-flow cannula (HFNC). That split is a placeholder
-    for building reports: it follows a hash of the subject id, so it is stable but has no clinical meaning.
+    Monitor signals cannot tell a mask (NIV) from a high-flow cannula (HFNC). Unless one is ``stated``, that split
+    is a placeholder for building reports: it follows a hash of the subject id and has no clinical meaning.
     """
-    return F.when(invasive, INVASIVE).when(F.md5("subject_id") >= "8", "NIV").otherwise("HFNC")
+    placeholder = F.when(F.md5("subject_id") >= "8", "NIV").otherwise("HFNC")
+    return F.when(invasive, INVASIVE).otherwise(F.coalesce(stated, placeholder))

@@ -1,6 +1,6 @@
 """Time of stay, which counts from the start of a record, and UTC wall-clock time for the live feed."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.numeric import floor_div
@@ -26,6 +26,11 @@ def hour_of_stay() -> Column:
     return nearest_hour(F.col("minutes") / 60)
 
 
+def stored_hour(readings: DataFrame) -> Column:
+    """The hour of stay by the ``hours`` that the readings were stored with, or by ``minutes`` if they have none."""
+    return nearest_hour(F.col("hours")) if "hours" in readings.columns else hour_of_stay()
+
+
 def shift(hour: Column) -> Column:
     return F.when((hour % 24).between(*DAY_SHIFT), "Day").otherwise("Night")
 

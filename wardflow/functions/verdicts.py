@@ -8,7 +8,7 @@ from wardflow.settings import Settings
 
 PASS, WARN, SKIP, FAIL = "PASS", "WARN", "SKIP", "FAIL"
 GOOD_STATUSES = (PASS, WARN, SKIP)
-SUCCESS, FAILED = "SUCCESS", "FAILED"
+SUCCESS, FAILED, INCOMPLETE = "SUCCESS", "FAILED", "INCOMPLETE"
 
 # The gates of a refresh, in order, as the gate log names them.
 SOURCE_GATE, ETL_GATE, QUALITY_GATE, EXPORT_GATE = "source_validation", "etl", "quality", "powerbi_export"

@@ -7,7 +7,7 @@ The facts are first reduced to *cells*: additive totals per patient and slice. T
 everything after it, exact patient counts included, works on a few rows per patient.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from wardflow.functions import clinical, clock
 from wardflow.functions.numeric import percent
 from wardflow.operators.skew import lookup
 from wardflow.operators.star import RELATIONSHIPS, Star
+from wardflow.operators.summaries import stated_support
 from wardflow.settings import Settings
 from wardflow.storage.scratch import checkpointed
 
@@ -56,6 +57,11 @@ def measure_catalogue(settings: Settings) -> dict[str, str]:
     }
 
 
+def mean_measures(table: str, vitals: Iterable[str]) -> dict[str, str]:
+    """One more measure for each of some vital columns."""
+    return {f"Mean {vital}": f"AVERAGE({table}[{vital}])" for vital in vitals}
+
+
 def every_combination(slicers: Sequence[str]) -> Slicings:
     return [chosen for size in range(len(slicers) + 1) for chosen in combinations(slicers, size)]
 
@@ -76,7 +82,8 @@ def measures_of_readings(
         .agg(
             *_cell_totals(clinical.is_hypoxemic(settings), clinical.is_tachypneic(settings), settings),
             F.max("minutes").alias("last_minute"),
-            F.bool_or(clinical.is_ventilated()).alias("invasive"),
+            F.bool_or(clinical.is_invasive(readings)).alias("invasive"),
+            stated_support(readings).alias("stated"),
         )
     )
     patient = Window.partitionBy("subject_id")
@@ -85,7 +92,7 @@ def measures_of_readings(
     cells = cells.withColumns({"monitoring_hours": last_minute / 60, "invasive": invasive, "rate": rate}).withColumns(
         {
             "risk_category": clinical.risk_category(F.col("rate"), settings),
-            "ventilation_type": clinical.ventilation_type(F.col("invasive")),
+            "ventilation_type": clinical.ventilation_type(F.col("invasive"), F.min("stated").over(patient)),
         }
     )
     return _evaluate(cells, slicings, members)

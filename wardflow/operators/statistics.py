@@ -93,7 +93,7 @@ def time_to_hypoxemia(readings: DataFrame, settings: Settings) -> DataFrame:
     """
     minute = F.when(F.col("spo2") > 0, F.col("minutes"))
     patients = readings.groupBy("subject_id").agg(
-        F.bool_or(clinical.is_ventilated()).alias("invasive"),
+        F.bool_or(clinical.is_invasive(readings)).alias("invasive"),
         F.min(F.when(clinical.is_hypoxemic(settings), minute)).alias("onset"),
         F.max(minute).alias("last_seen"),
     )

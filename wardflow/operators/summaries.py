@@ -1,11 +1,11 @@
 """Summaries per patient and per patient hour. All aggregates combine map-side, so a hot subject costs nothing extra."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import clinical
-from wardflow.functions.clock import hour_of_stay
-from wardflow.functions.numeric import sample_std
+from wardflow.functions.clock import stored_hour
+from wardflow.functions.numeric import population_std, sample_std
 from wardflow.settings import KEY_VITALS, Settings
 
 MEAN_COLUMNS = tuple(f"{vital}_mean" for vital in KEY_VITALS)
@@ -28,21 +28,44 @@ def patient_figures(readings: DataFrame, settings: Settings) -> DataFrame:
         F.count_if(clinical.is_tachypneic(settings)).alias("tachypnea_sum"),
         F.count_if(clinical.is_below_target(settings)).alias("below_target_minutes"),
         F.count_if(clinical.is_ventilated()).alias("ventilator_rows"),
+        F.bool_or(clinical.is_invasive(readings)).alias("invasive"),
+        stated_support(readings).alias("ventilation_type"),
     )
-    hours, invasive = F.col("last_minute") / 60, F.col("ventilator_rows") > 0
+    hours = F.col("last_minute") / 60
     return totals.withColumns(
         {
             "hours_max": hours,
             "monitoring_hours": hours,
             "hypoxemia_rate": clinical.hypoxemia_rate(F.col("hypoxemia_sum"), F.col("last_minute")),
-            "invasive": invasive,
-            "ventilation_type": clinical.ventilation_type(invasive),
+            "ventilation_type": clinical.ventilation_type(F.col("invasive"), F.col("ventilation_type")),
             "has_spo2": F.col("spo2_count") > 0,
             "has_respiratory_rate": F.col("respiratory_rate_count") > 0,
         }
     )
 
 
+def stated_support(readings: DataFrame) -> Column:
+    """Aggregate: the first of the ventilation types that the rows were stored with, if they have that column."""
+    return F.min("ventilation_type") if "ventilation_type" in readings.columns else F.lit(None).cast("string")
+
+
+def cohort_totals(readings: DataFrame, settings: Settings) -> DataFrame:
+    """One row with every figure over all readings. Spark computes and reads only those a caller selects."""
+    measured = readings.withColumns({f"measured_{vital}": clinical.measured(vital) for vital in KEY_VITALS})
+    flag = clinical.quality_flag(settings)
+    return measured.agg(
+        F.count("*").alias("total"),
+        F.count_if(clinical.is_hypoxemic(settings)).alias("hypoxemic"),
+        *(F.count(vital).alias(vital) for vital in KEY_VITALS),
+        *(F.avg(vital).alias(f"{vital}_mean") for vital in KEY_VITALS),
+        *(F.count_if(flag == mark).alias(mark) for mark in clinical.QUALITY_FLAGS),
+        *(F.array(F.min(f"measured_{v}"), F.max(f"measured_{v}")).alias(f"{v}_range") for v in KEY_VITALS),
+        F.count("measured_spo2").alias("measured_spo2"),
+        F.avg("measured_spo2").alias("measured_spo2_mean"),
+        population_std("measured_spo2").alias("measured_spo2_std"),
+    )
+
+
 def measured_means(readings: DataFrame) -> DataFrame:
     """Each subject's mean key vitals without the zeros of loose probes: the inputs of patient-level models."""
     means = (F.avg(clinical.measured(vital)).alias(name) for vital, name in zip(KEY_VITALS, MEAN_COLUMNS, strict=True))
@@ -51,7 +74,7 @@ def measured_means(readings: DataFrame) -> DataFrame:
 
 def hourly_vitals(readings: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject and hour of stay, the subject's records pooled."""
-    return readings.groupBy("subject_id", hour_of_stay().alias("hour")).agg(
+    return readings.groupBy("subject_id", stored_hour(readings).alias("hour")).agg(
         F.avg("spo2").alias("spo2_mean"),
         sample_std("spo2").alias("spo2_std"),
         F.min("spo2").alias("spo2_min"),

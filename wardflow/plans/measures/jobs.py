@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.measures import MEASURE_COLUMNS, every_combination, measures_of_readings, measures_of_star
-from wardflow.operators.star import quality_dimension, star_of_readings, time_dimension_of
+from wardflow.operators.star import quality_dimension, time_dimension_of
 from wardflow.plans.star.export import read_star
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_readings
@@ -51,10 +51,11 @@ def measures_slicer_combinations(spark: SparkSession, data_dir: str, settings: S
 
 
 def measures_by_ventilation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare the kinds of respiratory support over the stay, joining the star as a reporting tool would.
+    """Compare invasive ventilation with non-invasive support over the periods of the stay.
 
-    Given the store of a refresh it reads the exported star; given input tables it builds one.
+    Given the store of a refresh it joins the exported star, as a reporting tool would.
     """
-    release = Store(spark, data_dir).current()
-    star = read_star(release) if "data_model" in release else star_of_readings(read_readings(spark, data_dir), settings)
-    return measures_of_star(star, [("ventilation_type", "period")], settings)
+    release, slicings = Store(spark, data_dir).current(), [("invasive", "period")]
+    if "data_model" in release:
+        return measures_of_star(read_star(release), slicings, settings)
+    return measures_of_readings(read_readings(spark, data_dir), slicings, settings)
