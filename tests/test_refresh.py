@@ -17,13 +17,16 @@ from tests.support import (
     run_sql,
     tuples,
     write_tables,
+    write_tree,
 )
 from wardflow.operators.measures import every_combination, measures_of_readings, measures_of_star
 from wardflow.operators.star import star_of_readings
 from wardflow.plans.extraction.jobs import etl_patient_summary, etl_vitals
 from wardflow.plans.extraction.publish import QUARANTINE, import_extraction
+from wardflow.plans.measures.jobs import measures_by_patient_group, measures_by_ventilation
 from wardflow.plans.refresh import jobs
 from wardflow.plans.refresh.gates import Mode, Refresh, RefreshFailed
+from wardflow.plans.respiratory.jobs import patient_summary, ventilation_classes
 from wardflow.plans.star.export import InconsistentStar, export_star, read_star
 from wardflow.plans.star.jobs import star_export
 from wardflow.settings import DEFAULTS
@@ -42,6 +45,10 @@ def one_record(folder: Path, channels: list[str], frames: dict[int, list], **oth
     )
 
 
+def reports_in(root: Path, pattern: str = "*.json") -> list[dict]:
+    return [json.loads(path.read_text()) for path in sorted((root / "run_reports").glob(pattern))]
+
+
 def assert_same_star(first: Store, second: Store) -> None:
     for name, table in read_star(first.current()).tables().items():
         assert_same_rows(table, second.read(name))
@@ -67,6 +74,8 @@ def test_the_reports_of_a_store_feed_the_run_status(spark, refreshed):
 def test_a_restarted_run_exports_what_an_unbroken_one_does(spark, awkward_data, refreshed, tmp_path):
     jobs.gated_run_restart(spark, awkward_data, str(tmp_path))
     assert_same_star(Store(spark, str(tmp_path)), refreshed)
+    runs = {(report["mode"], report["overall"], len(report["steps"])) for report in reports_in(tmp_path)}
+    assert runs == {("full", "INCOMPLETE", 2), ("skip-etl", "SUCCESS", 3)}
 
 
 def test_exported_csv_can_be_adopted_by_another_store(spark, awkward_data, refreshed, tmp_path):
@@ -75,6 +84,9 @@ def test_exported_csv_can_be_adopted_by_another_store(spark, awkward_data, refre
     import_extraction(adopting, exported.location("vitals_csv"), exported.location("patient_summary_csv"))
     Refresh(adopting).run(Mode.SKIP_ETL)
     assert_same_star(adopting, refreshed)
+    for job in (patient_summary, measures_by_patient_group, measures_by_ventilation):
+        assert_same_rows(job(spark, adopting.root), job(spark, refreshed.root))
+    assert ventilation_classes(spark, adopting.root).where("invasive").count() == 1
 
 
 def test_the_export_holds_the_star_and_describes_it(spark, awkward_data, tmp_path):
@@ -133,7 +145,7 @@ def test_an_extraction_that_breaks_off_is_reported_and_never_taken_for_finished(
         patch.setattr(Draft, "write", write_vitals_only)
         refresh.run()
 
-    report = json.loads(Path(failure.value.report.path(refresh.store.root)).read_text())
+    report = json.loads(Path(failure.value.report.path).read_text())
     assert report["overall"] == "FAILED"
     statuses = {gate: step["status"] for gate, step in report["steps"].items()}
     assert statuses == {"source_validation": "PASS", "etl": "FAIL"}
@@ -168,6 +180,8 @@ def test_a_configured_vital_is_checked_and_reaches_the_facts(spark, tmp_path):
     ]
     facts = Store(spark, str(tmp_path / "out")).read("fact_vitals")
     assert tuples(facts, "end_tidal_CO2", "spo2", "hours_") == [(None, 97, None), (5, 97, None), (40, 97, None)]
+    assert "Mean end_tidal_CO2" in json.loads((tmp_path / "out/export/dax_measures.json").read_text())
+    assert tuples(read_readings(spark, str(tmp_path / "out")), "end_tidal_CO2") == [(None,), (5,), (40,)]
 
 
 def test_a_run_from_files_carries_every_decoded_measurement_to_the_facts(spark, awkward_data):
@@ -178,3 +192,61 @@ def test_a_run_from_files_carries_every_decoded_measurement_to_the_facts(spark,
         ("quality", measurements, "SUCCESS"),
         ("source_validation", 3, "SUCCESS"),
     ]
+
+
+def test_each_gate_is_recorded_as_it_ends_with_what_extraction_left_out(spark, tmp_path):
+    headers = [{"record_id": n, "path": f"p10/p101/{n}n.hea", "sig_names": ["HR"]} for n in (1, 2)]
+    frames = [{"record_id": 1, "sample_no": n, "samples": [80.0]} for n in (4320, 4321, 4321, 9000)]
+    frames += [{"record_id": 2, "sample_no": 5000, "samples": []}]
+    data = write_tables(tmp_path / "in", record_headers=headers, record_frames=frames)
+    run = Refresh(Store(spark, str(tmp_path)), partial(DecodedRecords.read, spark, data)).gate_by_gate()
+    next(run), next(run)
+
+    assert reports_in(tmp_path) == []
+    so_far = reports_in(tmp_path, "progress/*.json")[-1]
+    left_out = {"study_window_hours": 72, "frames_beyond_window": 2, "quarantined_records": 1}
+    assert (so_far["overall"], so_far["steps"]["etl"]["figures"]) == ("INCOMPLETE", left_out)
+    with pytest.raises(KeyboardInterrupt):
+        run.throw(KeyboardInterrupt)
+    assert reports_in(tmp_path) == [so_far]
+
+
+def test_each_export_appears_at_one_path_and_a_failed_one_leaves_the_last(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+
+    def export(subject: str):
+        return Refresh(store, readings=readings_frame(spark, [reading(0, subject)])).attempt(Mode.EXPORT_ONLY)
+
+    def exported_subjects() -> list[str]:
+        files = (tmp_path / "export/dim_patient").glob("*.csv")
+        return [line["subject_id"] for file in files for line in csv.DictReader(file.read_text().splitlines())]
+
+    def break_off(*_):
+        raise OSError("disk full")
+
+    for subject in ("first", "second"):
+        assert export(subject).overall == "SUCCESS" and exported_subjects() == [subject]
+    assert tuples(store.as_of(1).read("dim_patient"), "subject_id") == [("first",)]
+
+    monkeypatch.setattr(Draft, "write_document", break_off)
+    step = json.loads(Path(export("third").path).read_text())["steps"]["powerbi_export"]
+    assert (step["status"], step["details"], exported_subjects()) == ("FAIL", "disk full", ["second"])
+    store.roll_back(1)
+    assert exported_subjects() == ["first"]
+
+
+def test_stored_csv_files_reach_the_star_with_their_own_hours_marks_and_ventilation(spark, tmp_path):
+    # The files and their faulty lines are made up for the test.
+    tree = {
+        "a.csv": b"subject_id,record_name,hours,minutes,spo2,ventilation_type\n"
+        b"p1,a,0,0,60,INVASIVE_VENT\np1,a,2.5,0,97,\np1,a,0\n,a,0,0,97,\np1,a,-1,0,97,\np1,a,0,0.5,97,\n",
+        "b.csv": b"subject_id,record_name,hours,minutes,spo2,quality_flag\np2,a,0,0,60,Valid\np2,a,0,1,97,Suspicious\n",
+    }
+    result = jobs.gated_run_from_csv(spark, write_tree(tmp_path / "in", tree), str(tmp_path / "out"))
+    assert tuples(result, "subject_id", "fact_rows", "quarantined_rows") == [("p1", 2, 3), ("p2", 2, 3)]
+    star = read_star(Store(spark, str(tmp_path / "out")).current())
+    facts = [(1, 0, 2, 60), (1, 2, 1, 97), (2, 0, 1, 60), (2, 0, 3, 97)]
+    assert tuples(star.fact_vitals, "patient_key", "hour_key", "quality_key", "spo2") == facts
+    assert star.dim_patient.where("subject_id = 'p1'").first().ventilation_type == "INVASIVE_VENT"
+    set_aside = tuples(Store(spark, str(tmp_path / "out/set_aside")).read("lines"), "line_no", "reason")
+    assert set_aside == [(4, "malformed"), (5, "no_subject_id"), (6, "bad_hours"), (7, "bad_minutes")]

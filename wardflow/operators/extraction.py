@@ -31,13 +31,18 @@ RESERVED_COLUMNS = (
 
 @dataclass(frozen=True)
 class Extraction:
-    """What a source yields. ``patients`` holds all patient figures and each subject's number of ``records``."""
+    """What a source yields. ``patients`` holds all patient figures and each subject's number of ``records``.
+
+    ``records`` are the readable ones, and ``quarantine`` the others.
+    """
 
     vitals: DataFrame
     patients: DataFrame
+    records: DataFrame
     quarantine: DataFrame
     measurement_count: int
     patient_count: int
+    quarantined_count: int
 
     @property
     def summary(self) -> DataFrame:
@@ -50,7 +55,7 @@ def extract(source: RecordSource, settings: Settings) -> Extraction:
     Vitals that the settings add to the standard ones become further columns of the vitals table.
     The ventilator signals are kept as its last columns, so that it can serve as readings for any analysis.
     """
-    numerics = checkpointed(source.numerics())
+    numerics, skipped = checkpointed_with_totals(source.numerics(), records=F.count("reason"))
     readings = staged(study_readings(source, readable(numerics), settings))
     coverage = _channel_coverage(readable(numerics), settings)
     patients = patient_figures(readings, settings).drop(*PRESENCE_COLUMNS).join(coverage, "subject_id")
@@ -60,7 +65,8 @@ def extract(source: RecordSource, settings: Settings) -> Extraction:
     vitals = with_event_flags(with_variability(patient_timelines(readings, per_subject), settings), settings)
     columns = *VITALS_COLUMNS, *settings.added_vitals, *VENTILATOR_VITALS
     vitals = vitals.withColumn("hours", F.col("minutes") / 60).select(*columns)
-    return Extraction(vitals, patients, source.quarantine(numerics), totals["measurements"] or 0, totals["patients"])
+    counts = totals["measurements"] or 0, totals["patients"], skipped["records"]
+    return Extraction(vitals, patients, readable(numerics), source.quarantine(numerics), *counts)
 
 
 def study_readings(source: RecordSource, records: DataFrame, settings: Settings) -> DataFrame:

@@ -1,5 +1,7 @@
 """Respiratory indicators of each monitored minute."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return Slices(readings, RECORD_KEY, ["minutes"]).distinct()
 
 
-def patient_timelines(readings: DataFrame, per_subject: DataFrame | None = None) -> Slices:
-    """Each subject's readings, record after record."""
-    return Slices(readings, ["subject_id"], ["record_name", "minutes"], per_group=per_subject)
+def patient_timelines(
+    readings: DataFrame, per_subject: DataFrame | None = None, tie_breakers: Sequence[str] = ()
+) -> Slices:
+    """Each subject's readings, record after record. ``tie_breakers`` order rows of one minute that are no copies."""
+    return Slices(readings, ["subject_id"], ["record_name", "minutes", *tie_breakers], per_group=per_subject)
 
 
 def with_variability(timelines: Slices, settings: Settings, keep_copies: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """The star schema: minute-level facts with patient, time and quality dimensions, and an hourly pre-aggregate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +15,7 @@ from wardflow.operators.skew import lookup
 from wardflow.operators.summaries import hourly_vitals, patient_figures
 from wardflow.settings import KEY_VITALS, Settings
 from wardflow.sources.tables import READING_KEY
+from wardflow.storage.scratch import checkpointed_with_totals
 
 # Each dimension, and the key by which facts point at it.
 RELATIONSHIPS = {"dim_patient": "patient_key", "dim_time": "hour_key", "dim_quality": "quality_key"}
@@ -36,16 +37,31 @@ class Star:
         return dict(vars(self))
 
 
-def star_of_readings(readings: DataFrame, settings: Settings) -> Star:
-    """The star of plain readings. Indicators and patient keys reach the facts in one shuffle."""
+def star_of_readings(readings: DataFrame, settings: Settings, tie_breakers: Sequence[str] = ()) -> Star:
+    """The star of plain readings, in which rows equal in key and ``tie_breakers`` are copies."""
     patients = patient_dimension(patient_figures(readings, settings), settings, *PRESENCE_COLUMNS)
-    optional = (name for name in ("quality_flag", *settings.added_vitals) if name in readings.columns)
+    keyed = with_indicators(readings, patients, settings, tie_breakers)
+    return _star(readings, keyed, patients.drop(*PRESENCE_COLUMNS), settings)
+
+
+def with_indicators(
+    readings: DataFrame, patients: DataFrame, settings: Settings, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
+    """What facts need of the readings. Indicators and patient keys reach them in one shuffle."""
+    optional = (name for name in ("hours", "quality_flag", *settings.added_vitals) if name in readings.columns)
     timelines = patient_timelines(
-        readings.select(*READING_KEY, *KEY_VITALS, *optional),
+        readings.select(*READING_KEY, *tie_breakers, *KEY_VITALS, *optional),
         patients.select("subject_id", "patient_key", *PRESENCE_COLUMNS),
+        tie_breakers,
     )
-    keyed = with_event_flags(with_variability(timelines, settings, keep_copies=True), settings)
-    return _star(readings, keyed, patients.drop(*PRESENCE_COLUMNS), settings)
+    return with_event_flags(with_variability(timelines, settings, keep_copies=True), settings)
+
+
+def facts(keyed: DataFrame, settings: Settings, *extra: str) -> DataFrame:
+    """The fact columns of readings that have their indicators and patient keys. A mark that they carry counts."""
+    flag = F.col("quality_flag") if "quality_flag" in keyed.columns else clinical.range_flag(settings)
+    keys = "patient_key", clock.stored_hour(keyed).alias("hour_key"), clinical.quality_key(flag).alias("quality_key")
+    return keyed.select(*extra, *keys, *FACT_VALUES, *(name for name in settings.added_vitals if name in keyed.columns))
 
 
 def star_of_extraction(vitals: DataFrame, summary: DataFrame, settings: Settings) -> Star:
@@ -124,13 +140,5 @@ def shift_trend(hourly: DataFrame) -> DataFrame:
 
 def _star(vitals: DataFrame, keyed: DataFrame, patients: DataFrame, settings: Settings) -> Star:
     spark = vitals.sparkSession
-    flag = F.col("quality_flag") if "quality_flag" in keyed.columns else clinical.range_flag(settings)
-    keys = "patient_key", clock.hour_of_stay().alias("hour_key"), clinical.quality_key(flag).alias("quality_key")
-    added = (name for name in settings.added_vitals if name in keyed.columns)
-    return Star(
-        fact_vitals=keyed.select(*keys, *FACT_VALUES, *added),
-        dim_patient=patients,
-        dim_time=time_dimension(spark, patients.agg(F.max("monitoring_hours")).first()[0]),
-        dim_quality=quality_dimension(spark),
-        agg_hourly_vitals=hourly_vitals(vitals, settings),
-    )
+    hourly, last = checkpointed_with_totals(hourly_vitals(vitals, settings), hour=F.max("hour"))
+    return Star(facts(keyed, settings), patients, time_dimension(spark, last["hour"]), quality_dimension(spark), hourly)

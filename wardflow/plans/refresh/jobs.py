@@ -4,14 +4,16 @@ The jobs that meet a missing source or a restart are drills: they show operators
 on real data. A scheduler should call ``Refresh.run`` or the ``refresh`` command, which signal failure.
 """
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.literals import literal_rows
-from wardflow.functions.verdicts import EXPORT_GATE
+from wardflow.functions.verdicts import ETL_GATE, EXPORT_GATE
 from wardflow.operators import run_log
 from wardflow.operators.extraction import with_configured_vitals
+from wardflow.plans.refresh import stored_csv
 from wardflow.plans.refresh.gates import Mode, Refresh
 from wardflow.plans.refresh.report import STEP_COLUMNS, gate_log, read_run_steps
 from wardflow.settings import DEFAULTS, Settings
@@ -33,7 +35,10 @@ def gated_run_full(
 def gated_run_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Refresh through all four gates, starting from a downloaded tree of header and signal files."""
+    """Refresh through all four gates, starting from a downloaded tree of header and signal files.
+
+    Like every extraction it keeps the study window, by default a record's first 72 hours. The report counts the rest.
+    """
     refresh = Refresh(Store(spark, out_dir), partial(RecordFiles.read, spark, data_dir), settings=settings)
     return gate_log(spark, [refresh.attempt(Mode.FULL)]).select(*STEP_COLUMNS, "row_count")
 
@@ -41,7 +46,10 @@ def gated_run_from_files(
 def gated_run_configured(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Refresh with the vitals of ``channel_config``, so that a new one is extracted, checked and exported."""
+    """Refresh with the vitals of ``channel_config``, so that a new one is extracted, checked and exported.
+
+    Like every extraction it keeps the study window, by default a record's first 72 hours. The report counts the rest.
+    """
     configured = with_configured_vitals(settings, read_configured_vitals(spark, data_dir))
     return gated_run_full(spark, data_dir, out_dir, configured)
 
@@ -54,6 +62,13 @@ def gated_run_skip_etl(
     return gate_log(spark, [refresh.attempt(Mode.SKIP_ETL)]).select(*STEP_COLUMNS)
 
 
+def gated_run_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take stored vitals CSV files through the quality gate to the star, and show what each subject has in it."""
+    return stored_csv.exported_subjects(stored_csv.refresh_from_csv(Store(spark, out_dir), data_dir, settings))
+
+
 def gated_run_export_only(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -82,9 +97,11 @@ def gated_run_source_fallback(
 def gated_run_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Drill a restart: stop after extraction, then finish in a new run that has only the stored output."""
+    """Drill a restart: stop a full run after extraction, then finish in a new one that has only the stored output."""
     store = Store(spark, out_dir)
-    stopped = Refresh(store, partial(DecodedRecords.read, spark, data_dir), settings=settings).attempt(Mode.ETL_ONLY)
+    full_run = Refresh(store, partial(DecodedRecords.read, spark, data_dir), settings=settings)
+    with closing(full_run.gate_by_gate(Mode.FULL)) as progress:
+        stopped = next(report for report in progress if ETL_GATE in report.steps)
     resumed = Refresh(Store(spark, store.root), settings=settings).attempt(Mode.SKIP_ETL)
     return gate_log(spark, [stopped, resumed]).select("attempt", "step", "status", "row_count")
 

@@ -1,13 +1,14 @@
 """Publishing the star for a reporting tool."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.measures import measure_catalogue
+from wardflow.operators.measures import mean_measures, measure_catalogue
 from wardflow.operators.star import RELATIONSHIPS, Star, orphan_report
 from wardflow.session import concurrently
 from wardflow.settings import Settings
@@ -33,14 +34,17 @@ class InconsistentStar(ValueError):
 def export_star(star: Star, store: Store, settings: Settings, file_format: str = "csv") -> dict[str, int]:
     """Publish the five tables, the measure catalogue and the model document together; return the row counts.
 
-    The counts come from the written files. Nothing is published if a fact has no row in a dimension.
+    They appear in the store's ``export_folder``, and the counts come from the written files. Nothing is published
+    if a fact has no row in a dimension.
     """
-    with store.release() as draft:
+    added = mean_measures("fact_vitals", (name for name in settings.added_vitals if name in star.fact_vitals.columns))
+    with store.release() as release:
+        draft = release.new_export()
         writes = {name: partial(draft.write, name, rows, file_format) for name, rows in star.tables().items()}
         writes["fact_vitals"] = partial(write_facts, star, draft, file_format)
         concurrently(store.spark, writes.values())
         row_counts = draft.row_counts(writes)
-        draft.write_document("dax_measures", measure_catalogue(settings))
+        draft.write_document("dax_measures", measure_catalogue(settings) | added)
         draft.write_document("data_model", model_document(star, row_counts))
     return row_counts
 
@@ -51,11 +55,17 @@ def read_star(release: Release) -> Star:
 
 def write_facts(star: Star, draft: Draft, file_format: str = "parquet") -> DataFrame:
     """Write the facts, and raise if a key of one has no dimension row."""
-    facts, extremes = observed(star.fact_vitals, **{name: _extremes(key) for name, key in RELATIONSHIPS.items()})
-    written = draft.write("fact_vitals", facts, file_format)
-    checks = [partial(_check_keys, written, name, star.tables()[name], *extremes.get[name]) for name in RELATIONSHIPS]
-    concurrently(draft.spark, checks)
-    return written
+    with checked_facts(star.fact_vitals, star.tables()) as facts:
+        return draft.write("fact_vitals", facts, file_format)
+
+
+@contextmanager
+def checked_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """The facts, for the block to write once. Then raises if a key that went by has no dimension row."""
+    watched, extremes = observed(facts, **{name: _extremes(key) for name, key in RELATIONSHIPS.items()})
+    yield watched
+    checks = [partial(_check_keys, facts, name, dimensions[name], *extremes.get[name]) for name in RELATIONSHIPS]
+    concurrently(facts.sparkSession, checks)
 
 
 def model_document(star: Star, row_counts: Mapping[str, int]) -> dict[str, Any]:

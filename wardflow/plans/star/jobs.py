@@ -60,11 +60,15 @@ def star_export(
 
 
 def shift_trend_from_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Serve trends by day and shift from the hourly pre-aggregate, checked against the minute rows."""
-    readings = read_readings(spark, data_dir)
-    trend = star.shift_trend(hourly_vitals(readings, settings))
-    trend, totals = checkpointed_with_totals(trend, minutes=F.sum("hypoxemia_minutes"))
-    by_hour, by_minute = totals["minutes"] or 0, readings.where(clinical.is_hypoxemic(settings)).count()
+    """Serve trends by day and shift from the hourly pre-aggregate, checked against the minute rows.
+
+    Given a store that has the pre-aggregate, it reads that; given input tables it builds one.
+    """
+    release, name = Store(spark, data_dir).current(), "agg_hourly_vitals"
+    hourly = release.read(name) if name in release else hourly_vitals(read_readings(spark, data_dir), settings)
+    trend, totals = checkpointed_with_totals(star.shift_trend(hourly), minutes=F.sum("hypoxemia_minutes"))
+    by_hour = totals["minutes"] or 0
+    by_minute = read_readings(spark, data_dir, prefilter=clinical.is_hypoxemic(settings)).count()
     if by_hour != by_minute:
         raise export.InconsistentStar(f"{by_hour} hypoxemic minutes by the hour, but {by_minute} by the minute")
     return trend

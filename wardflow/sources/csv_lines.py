@@ -23,7 +23,8 @@ from wardflow.storage.scratch import staged
 
 NUMBER_COLUMNS = ("hours", "minutes", "heart_rate", "respiratory_rate", "spo2")
 REQUIRED_COLUMNS = (*RECORD_KEY, *NUMBER_COLUMNS)
-KNOWN_COLUMNS = (*REQUIRED_COLUMNS, "quality_flag")
+LOADED_COLUMNS = (*REQUIRED_COLUMNS, "quality_flag")
+KNOWN_COLUMNS = (*LOADED_COLUMNS, "ventilation_type")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +74,8 @@ def parse_lines(lines: DataFrame, settings: Settings, headers: DataFrame | None
         *(_text(name).alias(name) for name in RECORD_KEY),
         *NUMBER_COLUMNS,
         F.when(has_own_flags, _text("quality_flag")).otherwise(clinical.quality_flag(settings)).alias("quality_flag"),
+        has_own_flags.alias("has_own_flags"),
+        _text("ventilation_type").alias("ventilation_type"),
         F.col("fields").isNull().alias("is_malformed"),
         reduce(operator.or_, bad_numbers).alias("is_unparsable"),
     )
