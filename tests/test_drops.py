@@ -1,17 +1,30 @@
 """Drops give the same tables in any order, when repeated, and after a stop."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, assert_same_rows, reading, run_sql, tuples, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    measured_in_plan,
+    reading,
+    run_sql,
+    session_settings,
+    tuples,
+    write_tables,
+)
 from wardflow.plans.drops import jobs
-from wardflow.plans.drops.warehouse import HOURLY, PATIENTS, Warehouse
+from wardflow.plans.drops.warehouse import FACTS, HOURLY, PATIENTS, Warehouse
+from wardflow.plans.refresh.gates import RefreshFailed
+from wardflow.plans.star import export
 from wardflow.plans.star.jobs import star_orphan_check
 from wardflow.sources.tables import READINGS, read_readings, read_table
 from wardflow.statements import statement
-from wardflow.storage.store import Store
+from wardflow.storage.layout import BUCKET_ROWS
+from wardflow.storage.store import Release, Store
 
 
 def test_nights_out_of_order_repeated_and_interrupted(spark, awkward_data, monkeypatch):
@@ -56,3 +69,98 @@ def test_dropped_rows_become_facts_only_if_no_check_fails(spark, tmp_path, subje
     statuses = dict(tuples(star_orphan_check(spark, data, str(tmp_path / "out")), "dimension", "status"))
     assert statuses == {"dim_patient": "PASS" if is_published else "FAIL", "dim_time": "PASS", "dim_quality": "WARN"}
     assert ("drop_facts" in Store(spark, str(tmp_path / "out")).current()) == is_published
+
+
+def change(night: int, minutes: int, subject: str = "p1", record: str = "a", **values) -> dict:
+    return reading(minutes, subject, record, change_id=1000 * night + minutes, drop_date=date(2033, 1, night), **values)
+
+
+def test_a_store_refuses_other_initial_readings(spark, tmp_path):
+    first, second = (write_tables(tmp_path / name, vital_readings=[reading(0)], vital_drops=[]) for name in "ab")
+    jobs.vitals_drop_upsert(spark, first, str(tmp_path / "out"))
+    with pytest.raises(FileExistsError, match="loaded from other readings"):
+        jobs.vitals_drop_upsert(spark, second, str(tmp_path / "out"))
+
+
+def test_a_drop_of_one_record_reads_and_rewrites_only_its_own_part(spark, tmp_path, as_if_huge, monkeypatch):
+    rows = [reading(n, f"p{subject}", record) for subject in range(40) for record in "abc" for n in range(5)]
+    data = write_tables(tmp_path, vital_readings=rows, vital_drops=[change(1, 2, spo2=80.0), change(1, 9)])
+    warehouse, opened, read = Warehouse(Store(spark)), set(), Release.read
+    with session_settings(spark, {BUCKET_ROWS: "100"}):
+        warehouse.load(read_readings(spark, data), derived=[])
+    before = warehouse.store.current().tables[READINGS].parts
+
+    def watched_read(*arguments, **options):
+        table = read(*arguments, **options)
+        opened.update(file.split("/")[-2] for file in table.inputFiles())
+        return table
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "read", watched_read)
+        assert warehouse.apply(read_table(spark, data, "vital_drops")) == (1, 1)
+    after = warehouse.store.current().tables[READINGS].parts
+    assert len(before) > 10 and opened == {f"part={part}" for part in after if after[part] != before[part]}
+    assert len(opened) == 1
+    merged = warehouse.store.read(READINGS)
+    assert (merged.count(), measured_in_plan(merged, "Exchange", "dataSize")) == (601, 0)
+
+
+def test_facts_in_many_parts_equal_a_rebuild(spark, awkward_data):
+    store = Store(spark)
+    with session_settings(spark, {BUCKET_ROWS: "60"}):
+        assert_matches_statement(jobs.star_refresh(spark, awkward_data, store.root), "star_refresh", awkward_data)
+    assert_matches_statement(store.read(HOURLY), "hourly_aggregate_refresh", awkward_data)
+    releases = {path.partition("/")[0] for path in store.current().tables[FACTS].paths}
+    assert len(releases) == 2
+
+
+def test_a_night_whose_export_fails_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    drops = [change(1, 0, spo2=80.0), change(1, 180, "a newcomer", spo2=90.0)]
+    data = write_tables(tmp_path / "in", vital_readings=[reading(0, spo2=97.0)], vital_drops=drops)
+    store, describe = Store(spark, str(tmp_path / "out")), export.model_document
+
+    def fail_after_the_first(star, row_counts):
+        if row_counts["fact_vitals"] > 1:
+            raise OSError("disk full")
+        return describe(star, row_counts)
+
+    with monkeypatch.context() as patch, pytest.raises(RefreshFailed, match="powerbi_export: disk full"):
+        patch.setattr(export, "model_document", fail_after_the_first)
+        jobs.nightly_drop_runs(spark, data, store.root)
+    assert tuples(store.read("fact_vitals"), "spo2") == [(97,)]
+
+    figures = "inserted", "updated", "new_patients", "fact_rows", "time_rows", "average_spo2"
+    assert tuples(jobs.nightly_drop_runs(spark, data, store.root), *figures) == [(1, 1, 1, 2, 4, 85)]
+    assert tuples(store.read("dim_patient"), "patient_key", "subject_id") == [(1, "p1"), (2, "a newcomer")]
+    finished = store.current()
+    jobs.nightly_drop_runs(spark, data, store.root)
+    assert store.current() == finished
+    reports = [json.loads(path.read_text()) for path in (tmp_path / "out/run_reports").glob("*.json")]
+    assert sorted((report["drop_date"], report["overall"]) for report in reports) == [
+        ("2033-01-01", "FAILED"),
+        ("2033-01-01", "SUCCESS"),
+    ]
+
+
+def test_risk_history_worked_by_hand_and_unchanged_by_a_repeated_drop(spark, tmp_path):
+    """In 600 minutes one low reading is a rate of 10, two are 20 and three are 30."""
+    readings = [reading(0, spo2=80.0), reading(600, spo2=97.0)]
+    drops = [change(1, 1, spo2=80.0), change(2, 2, spo2=80.0), change(3, 1, spo2=97.0), change(3, 2, spo2=97.0)]
+    first, third = date(2033, 1, 1), date(2033, 1, 3)
+    for repeats in (1, 2):
+        data = write_tables(tmp_path / str(repeats), vital_readings=readings, vital_drops=drops * repeats)
+        assert tuples(jobs.patient_risk_history(spark, data, str(tmp_path / "out"))) == [
+            ("p1", 1, "Low", None, first, False),
+            ("p1", 2, "Moderate", first, third, False),
+            ("p1", 3, "Low", third, None, True),
+        ]
+
+
+def test_a_rollback_worked_by_hand(spark, tmp_path):
+    normal = {"heart_rate": 70.0, "respiratory_rate": 15.0}
+    readings, drops = [reading(0, spo2=96.0, **normal)] * 2, [change(1, 0, "p2", spo2=80.0, **normal)]
+    assert tuples(jobs.vitals_rollback(spark, write_tables(tmp_path, vital_readings=readings, vital_drops=drops))) == [
+        ("before", 2, 1, 0, 96, "WARN"),
+        ("refreshed", 2, 2, 1, 88, "PASS"),
+        ("rolled_back", 2, 1, 0, 96, "WARN"),
+    ]
