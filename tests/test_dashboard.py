@@ -20,11 +20,28 @@ def test_every_published_dataset_holds_the_rows_of_its_own_job(spark, awkward_da
 def test_the_download_is_one_file_in_order_with_a_preview(spark, small_data, tmp_path, as_if_huge):
     jobs.vitals_extract(spark, small_data, str(tmp_path))
     release = Store(spark, str(tmp_path)).current()
-    (download,) = Path(release.location("vitals_download")).glob("*.csv")
+    (download,) = Path(release.location("vitals_extract")).glob("*.csv")
     lines = csv.DictReader(download.read_text(encoding="utf-8").splitlines())
     assert [int(line["row_no"]) for line in lines] == list(range(1, 10_001))
     total = read_readings(spark, small_data).count()
-    assert tuples(release.read("vitals_preview"), "row_no", "total_rows") == [(n, total) for n in range(1, 101)]
+    preview = release.read("vitals_extract_preview")
+    assert tuples(preview, "row_no", "total_rows") == [(n, total) for n in range(1, 101)]
+
+
+def test_the_preview_of_the_full_download_carries_the_event_flags(spark, awkward_data, tmp_path):
+    download = jobs.vitals_download(spark, awkward_data, str(tmp_path))
+    preview = Store(spark, str(tmp_path)).read("vitals_preview")
+    assert {"hypoxemia", "tachypnea"} < set(preview.columns)
+    assert_same_rows(preview.drop("total_rows"), download.where("row_no <= 100"))
+    assert set(tuples(preview, "total_rows")) == {(download.count(),)}
+
+
+def test_every_configured_vital_is_stored_and_has_a_measure(spark, awkward_data, tmp_path):
+    report = jobs.configured_vital_report(spark, awkward_data, str(tmp_path))
+    release = Store(spark, str(tmp_path)).current()
+    columns = release.read("configured_vitals").columns[3:]
+    assert len(columns) == report.select("standard_name").distinct().count()
+    assert {f"Mean {column}" for column in columns} < set(release.read_document("dax_measures"))
 
 
 def test_the_patient_list_is_rounded_for_display_but_not_for_download(spark, awkward_data, tmp_path):

@@ -7,14 +7,16 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import session_settings
+from tests.support import measured_in_plan, session_settings
 from wardflow.catalog import jobs
+from wardflow.operators.charts import first_readings
 from wardflow.operators.extraction import study_readings
 from wardflow.operators.skew import MAX_BROADCAST_BYTES, lookup
 from wardflow.operators.star import star_of_readings
 from wardflow.settings import DEFAULTS
 from wardflow.sources.records import DecodedRecords, readable
 from wardflow.sources.tables import read_readings
+from wardflow.storage.store import Store
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -54,6 +56,9 @@ def test_sliced_facts_take_one_scan_and_their_patients_ride_on_its_shuffle(spark
 def test_filters_reach_the_files(spark, tiny_data):
     assert "LessThan(spo2,90.0)" in plan_of(jobs()["hypoxemia_episodes"](spark, tiny_data))
     assert "EqualTo(subject_id,p1)" in plan_of(jobs()["patient_drilldown"](spark, tiny_data, "p1"))
+    assert "GreaterThan(respiratory_rate,24.0)" in plan_of(jobs()["breathing_rate_episodes"](spark, tiny_data))
+    first = plan_of(first_readings(read_readings(spark, tiny_data), 100, DEFAULTS))
+    assert "LessThanOrEqual(subject_id," in first and "Coalesce" not in first
     source = DecodedRecords.read(spark, tiny_data)
     assert "LessThanOrEqual(sample_no,4320)" in plan_of(study_readings(source, readable(source.numerics()), DEFAULTS))
 
@@ -62,3 +67,26 @@ def test_filters_reach_the_files(spark, tiny_data):
 def test_a_lookup_broadcasts_only_what_it_measured_as_small(spark, limit, is_broadcast):
     with session_settings(spark, {MAX_BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert ("BroadcastHashJoin" in plan_of(lookup(spark.range(5000), spark.range(1000), ["id"]))) == is_broadcast
+
+
+def test_the_risk_history_scans_only_the_low_readings_by_minute(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(Store, "publish", lambda store, name, rows: rows)
+    assert "LessThan(spo2,90.0)" in plan_of(jobs()["patient_risk_history"](spark, tiny_data))
+
+
+def test_measures_by_ventilation_shuffle_no_minute_rows(spark, small_data, as_if_huge):
+    shuffled = measured_in_plan(jobs()["measures_by_ventilation"](spark, small_data), "Exchange", "recordsRead")
+    assert shuffled < read_readings(spark, small_data).count() / 50
+
+
+def test_the_dashboard_reads_the_readings_at_most_six_times(spark, tiny_data, as_if_huge, monkeypatch):
+    readings, passes = read_readings(spark, tiny_data), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    watched = readings.coalesce(1).mapInArrow(counted, readings.schema)
+    monkeypatch.setattr("wardflow.plans.dashboard.jobs.read_readings", lambda *_: watched)
+    jobs()["dashboard_refresh"](spark, tiny_data)
+    assert 0 < passes.value <= 6

@@ -1,14 +1,14 @@
 """Headline figures and rankings of the monitored cohort. ``patients`` is always one row per subject."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import clinical
 from wardflow.functions.clock import hour_of_stay
 from wardflow.functions.numeric import percent, sample_std
 from wardflow.operators.ordering import exact_quantiles, with_descending_rank, with_position
-from wardflow.operators.summaries import patient_figures
-from wardflow.settings import KEY_VITALS, SHORT_NAMES, Settings
+from wardflow.operators.summaries import MEAN_COLUMNS, patient_figures
+from wardflow.settings import SHORT_NAMES, Settings
 from wardflow.storage.scratch import checkpointed
 
 # Mean hypoxemia rates above which the burden gauge turns orange and dark red.
@@ -51,23 +51,29 @@ def characteristics(patients: DataFrame) -> DataFrame:
     )
 
 
-def respiratory_figures(readings: DataFrame, settings: Settings) -> DataFrame:
-    spo2_mean = F.avg("spo2")
-    return readings.agg(
-        *(F.avg(vital).alias(f"{vital}_mean") for vital in KEY_VITALS),
+def respiratory_figures(totals: DataFrame, settings: Settings) -> DataFrame:
+    """The headline of the respiratory module, from the cohort's totals."""
+    spo2_mean = F.col("spo2_mean")
+    return totals.select(
+        *MEAN_COLUMNS,
         (spo2_mean - settings.spo2_target).alias("spo2_vs_target"),
         (spo2_mean >= settings.spo2_target).alias("target_met"),
-        percent(F.count_if(clinical.is_hypoxemic(settings)), F.count("*")).alias("hypoxemia_pct"),
+        percent(F.col("hypoxemic"), F.col("total")).alias("hypoxemia_pct"),
     )
 
 
+def trend_figures() -> dict[str, Column]:
+    """Aggregates: mean and deviation of each key vital."""
+    return {
+        f"{short}_{name}": aggregate(vital)
+        for vital, short in SHORT_NAMES.items()
+        for name, aggregate in (("mean", F.avg), ("std", sample_std))
+    }
+
+
 def hourly_trend(readings: DataFrame) -> DataFrame:
     """Mean and deviation of the key vitals at each hour of stay; every reading weighs the same."""
-    figures = (
-        figure
-        for vital, short in SHORT_NAMES.items()
-        for figure in (F.avg(vital).alias(f"{short}_mean"), sample_std(vital).alias(f"{short}_std"))
-    )
+    figures = (figure.alias(name) for name, figure in trend_figures().items())
     return readings.groupBy(hour_of_stay().alias("hour")).agg(*figures)
 
 

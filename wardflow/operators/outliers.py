@@ -3,9 +3,10 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardflow.functions.clinical import measured
 from wardflow.functions.literals import literal, literal_rows
 from wardflow.functions.numeric import percent, population_std
 from wardflow.operators.slices import Slices
@@ -23,20 +24,29 @@ LIMIT_SLACK = 1 + 1e-12
 
 def outlier_points(readings: DataFrame, settings: Settings) -> DataFrame:
     """Every measured SpO2 with its place in its record, its z-score and whether it is an outlier."""
-    measured = _measured_spo2(readings)
-    points = Slices(measured, RECORD_KEY, ["minutes"], probe=readings).numbered("point_no")
-    return _scored(points, measured, settings).select(
-        *RECORD_KEY, "point_no", "minutes", "spo2", "z_score", "is_outlier"
-    )
+    values = readings.select(*READING_KEY, "spo2").where("spo2 > 0")
+    moments = values.agg(F.struct(F.avg("spo2").alias("mean"), population_std("spo2").alias("std"))).scalar()
+    z_score = F.try_divide(F.abs(F.col("spo2") - F.col("cohort.mean")), "cohort.std")
+    is_far = F.coalesce(z_score > settings.outlier_deviations, F.lit(False))
+    points = Slices(values, RECORD_KEY, ["minutes"], probe=readings).numbered("point_no").withColumn("cohort", moments)
+    scores = z_score.alias("z_score"), is_far.alias("is_outlier")
+    return points.select(*RECORD_KEY, "point_no", "minutes", "spo2", *scores)
+
 
+def is_outlier(totals: Row, settings: Settings) -> Column:
+    """Whether a measured SpO2 lies too far from the mean, by the cohort's totals."""
+    mean, deviation = (F.lit(totals[f"measured_spo2_{name}"]).cast("double") for name in ("mean", "std"))
+    return F.try_divide(F.abs(measured("spo2") - mean), deviation) > settings.outlier_deviations
 
-def outlier_summary(readings: DataFrame, settings: Settings) -> DataFrame:
-    measured = _measured_spo2(readings)
-    count, outliers = F.count("*"), F.count_if("is_outlier")
-    return _scored(measured, measured, settings).agg(
+
+def outlier_summary(flagged: DataFrame, totals: Row) -> DataFrame:
+    """One row on the measured SpO2, from rows that say of a ``count`` of readings whether each ``is_outlier``."""
+    count = F.lit(totals.measured_spo2).cast("bigint")
+    outliers = F.coalesce(F.sum(F.when(F.col("is_outlier"), F.col("count"))), F.lit(0))
+    return flagged.agg(
         count.alias("readings"),
-        F.max("cohort.mean").alias("spo2_mean"),
-        F.max("cohort.std").alias("spo2_std"),
+        F.lit(totals.measured_spo2_mean).cast("double").alias("spo2_mean"),
+        F.lit(totals.measured_spo2_std).cast("double").alias("spo2_std"),
         outliers.alias("outliers"),
         percent(outliers, count).alias("outlier_pct"),
     )
@@ -97,14 +107,3 @@ def _describe(counts: DataFrame, ranges: dict[str, _Range]) -> list[Row]:
         )
         .collect()
     )
-
-
-def _measured_spo2(readings: DataFrame) -> DataFrame:
-    return readings.select(*READING_KEY, "spo2").where("spo2 > 0")
-
-
-def _scored(rows: DataFrame, cohort: DataFrame, settings: Settings) -> DataFrame:
-    moments = cohort.agg(F.struct(F.avg("spo2").alias("mean"), population_std("spo2").alias("std"))).scalar()
-    z_score = F.try_divide(F.abs(F.col("spo2") - F.col("cohort.mean")), "cohort.std")
-    is_outlier = F.coalesce(z_score > settings.outlier_deviations, F.lit(False))
-    return rows.withColumn("cohort", moments).withColumns({"z_score": z_score, "is_outlier": is_outlier})

@@ -64,9 +64,9 @@ def duplicate_minutes(readings: DataFrame) -> DataFrame:
     )
 
 
-def completeness(readings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per key vital with its share of filled rows and a traffic-light band."""
-    counts = readings.agg(F.count("*").alias("total_records"), *(F.count(vital).alias(vital) for vital in KEY_VITALS))
+def completeness(totals: DataFrame, settings: Settings) -> DataFrame:
+    """From the cohort's totals, one row per key vital with its share of filled rows and a traffic-light band."""
+    counts = totals.select(F.col("total").alias("total_records"), *KEY_VITALS)
     total, complete = F.col("total_records"), F.col("complete")
     share = percent(complete, total)
     band = F.when(share >= settings.completeness_target, "green").when(share >= COMPLETENESS_FLOOR, "orange")
@@ -80,12 +80,9 @@ def completeness(readings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def flag_counts(readings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per quality mark, including marks that no reading has."""
-    counts = readings.select(clinical.quality_flag(settings).alias("flag")).agg(
-        F.count("*").alias("total"), *(F.count_if(F.col("flag") == flag).alias(flag) for flag in clinical.QUALITY_FLAGS)
-    )
-    return counts.unpivot("total", list(clinical.QUALITY_FLAGS), "quality_flag", "records").select(
+def flag_counts(totals: DataFrame) -> DataFrame:
+    """From the cohort's totals, one row per quality mark, including marks that no reading has."""
+    return totals.unpivot("total", list(clinical.QUALITY_FLAGS), "quality_flag", "records").select(
         "quality_flag",
         "records",
         percent(F.col("records"), F.col("total")).alias("pct"),

@@ -2,16 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.clock import hour_of_stay
 from wardflow.functions.literals import literal_rows
 from wardflow.operators import charts, cohort, outliers, quality, statistics
-from wardflow.operators.summaries import patient_figures
+from wardflow.operators.channels import harmonise_records
+from wardflow.operators.extraction import with_configured_vitals
+from wardflow.operators.measures import mean_measures, measure_catalogue
+from wardflow.operators.summaries import cohort_totals, patient_figures
+from wardflow.operators.vital_report import vital_report
 from wardflow.session import concurrently
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources import csv_lines
-from wardflow.sources.tables import read_readings, read_table
+from wardflow.sources.records import DecodedRecords, readable
+from wardflow.sources.tables import read_configured_vitals, read_readings, read_table
 from wardflow.storage.scratch import checkpointed
 from wardflow.storage.store import Store
 
@@ -24,19 +30,24 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the datasets of all five modules as one release, and list them with their row counts.
 
-    The input files are listed once and the patients summarised once, so all datasets describe the same data.
+    The input files are listed once, so all datasets describe the same data. Apart from the patients' detail
+    views, they all come from three aggregates: by patient, over the cohort, and by hour and bin.
     """
     readings, register = read_readings(spark, data_dir), read_table(spark, data_dir, "patients")
-    patients = checkpointed(cohort.monitored_patients(readings, register, settings))
+    summaries = cohort.monitored_patients(readings, register, settings), cohort_totals(readings, settings)
+    patients, overall = concurrently(spark, [partial(checkpointed, summary) for summary in summaries])
+    totals = overall.first()
+    spread = checkpointed(_by_hour_and_by_bin(readings, totals, settings))
+    by_hour, by_bin = spread.where("is_hourly"), spread.where("NOT is_hourly")
     correlations = statistics.correlations(patients)
     modules = {
         "temporal": {
-            "patient_drilldown": partial(charts.patient_series, readings, patients, settings),
-            "cohort_hourly_trend": partial(cohort.hourly_trend, readings),
+            "patient_drilldown": partial(charts.patient_series, readings, patients, settings, totals.total),
+            "cohort_hourly_trend": partial(by_hour.select, "hour", *cohort.trend_figures()),
         },
         "respiratory": {
-            "respiratory_kpis": partial(cohort.respiratory_figures, readings, settings),
-            "vital_histograms": partial(charts.vital_histograms, readings),
+            "respiratory_kpis": partial(cohort.respiratory_figures, overall, settings),
+            "vital_histograms": partial(charts.vital_histograms, by_bin, totals),
             "patient_rankings": partial(cohort.rankings, patients),
         },
         "overview": {
@@ -47,9 +58,9 @@ def dashboard_refresh(
             "cohort_characteristics": partial(cohort.characteristics, patients),
         },
         "quality": {
-            "completeness_report": partial(quality.completeness, readings, settings),
-            "quality_flag_counts": partial(quality.flag_counts, readings, settings),
-            "spo2_outlier_summary": partial(outliers.outlier_summary, readings, settings),
+            "completeness_report": partial(quality.completeness, overall, settings),
+            "quality_flag_counts": partial(quality.flag_counts, overall),
+            "spo2_outlier_summary": partial(outliers.outlier_summary, by_bin, totals),
         },
         "statistics": {
             "outcome_ttest": partial(statistics.saturation_by_outcome, patients, settings),
@@ -75,7 +86,7 @@ def dashboard_vitals_load(
     parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, data_dir), settings)
     malformed = parsed.where("is_malformed").select("file_name", "line_no", "line_text")
     Store(spark, out_dir).publish("malformed_lines", malformed.hint("rebalance"))
-    return parsed.where("NOT is_malformed").select("file_name", "line_no", *csv_lines.KNOWN_COLUMNS)
+    return parsed.where("NOT is_malformed").select("file_name", "line_no", *csv_lines.LOADED_COLUMNS)
 
 
 def dashboard_patients_load(
@@ -101,7 +112,7 @@ def cohort_characteristics(spark: SparkSession, data_dir: str, settings: Setting
 
 def respiratory_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the cohort's mean vitals, its distance from the SpO2 target and its share of hypoxemic readings."""
-    return cohort.respiratory_figures(read_readings(spark, data_dir), settings)
+    return cohort.respiratory_figures(cohort_totals(read_readings(spark, data_dir), settings), settings)
 
 
 def cohort_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +125,11 @@ def monitoring_hours_histogram(spark: SparkSession, data_dir: str, settings: Set
     return charts.duration_histogram(patient_figures(read_readings(spark, data_dir), settings))
 
 
-def vital_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def vital_histograms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the distributions of minute-level SpO2 and respiratory rate."""
-    return charts.vital_histograms(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir)
+    ranges = cohort_totals(readings, settings).select(*(f"{vital}_range" for vital in charts.VITAL_BINS)).first()
+    return charts.vital_histograms(readings.groupBy(charts.vital_bin_numbers(ranges)).count(), ranges)
 
 
 def patient_box_summaries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,10 +167,51 @@ def vitals_extract(
     total = readings.agg(F.count("*")).scalar()
     preview = extract.where(F.col("row_no") <= PREVIEW_ROWS).withColumn("total_rows", total)
     with Store(spark, out_dir).release() as draft:
-        draft.write("vitals_download", extract, "csv")
-        draft.write("vitals_preview", preview)
+        draft.write("vitals_extract", extract, "csv")
+        draft.write("vitals_extract_preview", preview)
     return extract
 
 
+def vitals_download(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish all readings as CSV with event flags, variability, ventilation type and quality mark, and a preview."""
+    annotated = charts.annotated_readings(read_readings(spark, data_dir), settings)
+    total = F.lit(annotated.count()).cast("bigint")
+    preview = annotated.where(F.col("row_no") <= PREVIEW_ROWS).withColumn("total_rows", total)
+    with Store(spark, out_dir).release() as draft:
+        draft.write("vitals_preview", preview)
+        return draft.write("vitals_download", annotated, "csv")
+
+
+def configured_vital_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store every vital of ``channel_config``, give each a mean measure, and report it by patient and time of stay.
+
+    Like every extraction it keeps the study window, by default a record's first 72 hours.
+    """
+    source, configured = DecodedRecords.read(spark, data_dir), read_configured_vitals(spark, data_dir)
+    labelled = with_configured_vitals(settings, configured).vitals
+    columns = [vital.name for vital in labelled]
+    frames = harmonise_records(source, readable(source.numerics()), labelled, settings.last_minute)
+    with Store(spark, out_dir).release() as draft:
+        stored = draft.write("configured_vitals", frames.drop("other_channels"))
+        draft.write_document("dax_measures", measure_catalogue(settings) | mean_measures("configured_vitals", columns))
+        return draft.write("configured_vital_report", vital_report(stored, configured, columns))
+
+
+def _by_hour_and_by_bin(readings: DataFrame, totals: Row, settings: Settings) -> DataFrame:
+    """In one pass, the trend per hour, and the ``count`` per histogram bins and outlier mark."""
+    marks = *charts.vital_bin_numbers(totals), outliers.is_outlier(totals, settings).alias("is_outlier")
+    bins = readings.select(*marks).columns
+    marked = readings.select("*", hour_of_stay().alias("hour"), *marks)
+    return marked.groupingSets([["hour"], bins], "hour", *bins).agg(
+        (F.grouping("hour") == 0).alias("is_hourly"),
+        F.count("*").alias("count"),
+        *(figure.alias(name) for name, figure in cohort.trend_figures().items()),
+    )
+
+
 def _patients(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return cohort.monitored_patients(read_readings(spark, data_dir), read_table(spark, data_dir, "patients"), settings)

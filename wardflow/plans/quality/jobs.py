@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import drift, file_checks, outliers, quality, signal_faults
+from wardflow.operators.summaries import cohort_totals
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources import csv_lines
 from wardflow.sources.tables import read_readings, read_table
@@ -27,12 +28,12 @@ def drop_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report how complete each key vital is, with its traffic-light band."""
-    return quality.completeness(read_readings(spark, data_dir), settings)
+    return quality.completeness(cohort_totals(read_readings(spark, data_dir), settings), settings)
 
 
 def quality_flag_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the valid, out-of-range and suspicious readings."""
-    return quality.flag_counts(read_readings(spark, data_dir), settings)
+    return quality.flag_counts(cohort_totals(read_readings(spark, data_dir), settings))
 
 
 def duplicate_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +47,17 @@ def monitoring_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def stuck_sensor_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the hours in which a sensor repeated one value, which passes for complete and plausible data."""
+    """List the periods in which a sensor repeated one value, which passes for complete and plausible data."""
     return signal_faults.stuck_sensor_periods(read_readings(spark, data_dir), settings)
 
 
 def spo2_outlier_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the SpO2 readings that lie far from the cohort mean."""
-    return outliers.outlier_summary(read_readings(spark, data_dir), settings)
+    readings = read_readings(spark, data_dir)
+    moments = "measured_spo2", "measured_spo2_mean", "measured_spo2_std"
+    totals = cohort_totals(readings, settings).select(*moments).first()
+    flagged = readings.groupBy(outliers.is_outlier(totals, settings).alias("is_outlier")).count()
+    return outliers.outlier_summary(flagged, totals)
 
 
 def spo2_outlier_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,7 +83,8 @@ def stored_vitals_validation(
 def validation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the six validation checks over all vitals CSV files together."""
     parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, data_dir), settings)
-    return file_checks.validation_summary(staged(parsed.drop("line_text", "quality_flag")), settings)
+    unchecked = "line_text", "quality_flag", "has_own_flags", "ventilation_type"
+    return file_checks.validation_summary(staged(parsed.drop(*unchecked)), settings)
 
 
 def time_order_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

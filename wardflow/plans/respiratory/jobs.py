@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.functions.clinical import is_hypoxemic
+from wardflow.functions.clinical import is_bradypneic, is_hypoxemic, is_tachypneic
 from wardflow.operators import cohort, episodes, indicators
 from wardflow.operators.summaries import patient_figures
 from wardflow.settings import DEFAULTS, Settings
@@ -31,7 +31,8 @@ def hypoxemia_episodes(spark: SparkSession, data_dir: str, settings: Settings =
 
 def breathing_rate_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find sustained episodes of fast and of slow breathing, with their length and rates."""
-    return episodes.breathing_rate_episodes(read_readings(spark, data_dir), settings)
+    abnormal = read_readings(spark, data_dir, prefilter=is_tachypneic(settings) | is_bradypneic(settings))
+    return episodes.breathing_rate_episodes(abnormal, settings)
 
 
 def ventilation_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
