@@ -10,7 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import arrow_table, assert_matches_statement, session_settings, side_by_side, tuples
+from tests.support import (
+    arrow_table,
+    assert_matches_statement,
+    measured_in_plan,
+    session_settings,
+    side_by_side,
+    tuples,
+)
 from wardflow.session import SHUFFLE_PARTITIONS, shuffle_tasks
 from wardflow.settings import DEFAULTS, Settings
 from wardflow.sources.tables import read_configured_vitals
@@ -116,3 +123,26 @@ def test_a_late_reading_joins_two_alerts_unless_it_is_too_late(spark, tmp_path):
     assert alerts_after(message(3, 90, 70.0, delay=3601), message(4, 90, 70.0, measured_at=None)) == [(1, 87), (1, 88)]
     assert alerts_after(message(5, 90, 85.0, delay=3600), message(1, 0, 88.0)) == [(3, 85)]
     assert tuples(MessageLog(store).set_aside(), "message_id", "disposition") == [(3, "too_late"), (4, "no_time")]
+
+
+def test_a_batch_reads_no_more_when_other_patients_have_ten_times_the_history(spark, tmp_path, monkeypatch):
+    stream = STREAMS["patient_risk"]
+
+    def rows_read(patients: int) -> int:
+        inbox, store, reads = tmp_path / str(patients), Store(spark), []
+        inbox.mkdir()
+        history = [message(n, 1200 * (n % 5), 97.0, subject_id=f"p{n // 5}") for n in range(5 * patients)]
+        stream.catch_up(deliver(inbox, stream.table, history), store)
+
+        def watched(read):
+            return lambda *arguments: reads.append(read(*arguments)) or reads[-1]
+
+        with monkeypatch.context() as patch:
+            patch.setattr(MessageLog, "read", watched(MessageLog.read))
+            patch.setattr(vitals, "near_subjects", watched(vitals.near_subjects))
+            stream.catch_up(deliver(inbox, stream.table, [message(10**9, 60, 80.0, delay=90_000)]), store)
+        assert tuples(store.read(vitals.PATIENT_RISK).where("hypoxemia_sum > 0"), "subject_id", "ticks") == [("p1", 6)]
+        assert len(reads) == 2
+        return sum(measured_in_plan(rows, "Scan parquet", "numOutputRows") for rows in reads)
+
+    assert 0 < rows_read(15_000) <= 1.5 * rows_read(1500)

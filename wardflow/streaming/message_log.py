@@ -1,30 +1,31 @@
 """The messages that a stream has received so far.
 
 Repeats and corrections can arrive after any delay, so no watermark may ever forget a message. Rather than
-grow a state store without end, the streams keep messages in Parquet, in folders by day and sorted by hour,
-and read back only the hours that a micro-batch touches.
+grow a state store without end, the streams keep messages in Parquet, in folders by day. There they are sorted
+by *cell*, which is an hour and a bucket of subjects, and a micro-batch reads back only the pages of its own cells.
 """
 
 import random
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_hour, utc_date, utc_hour
 from wardflow.functions.literals import literal_rows
+from wardflow.operators.sieves import covering_ranges, range_sieve
 from wardflow.sources.tables import SCHEMAS
 from wardflow.storage import files
-from wardflow.storage.scratch import observed
-from wardflow.storage.store import Store
+from wardflow.storage.store import SHORT_PAGES, Store
 
 ACCEPTED, NO_TIME, NO_CHANNEL, TOO_LATE = "accepted", "no_time", "no_channel", "too_late"
-FILING_COLUMNS = ("batch_id", "hour_no", "day")
+FILING_COLUMNS = ("batch_id", "cell", "day")
 LOG_SCHEMA = (
-    f"{SCHEMAS['monitor_feed']}, standard_name string, batch_id bigint, hour_no bigint, day date, disposition string"
+    f"{SCHEMAS['monitor_feed']}, standard_name string, batch_id bigint, cell bigint, day date, disposition string"
 )
+SUBJECT_BUCKETS = 4096
+CELLS_PER_DAY = 24 * SUBJECT_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -37,33 +38,32 @@ class MessageLog:
     def folder(self) -> str:
         return f"{self.store.root}/messages"
 
-    def append(self, messages: DataFrame, batch_id: int) -> list[int]:
-        """Add messages that carry a ``disposition``, and return the filing hours of the accepted ones.
+    def append(self, messages: DataFrame, batch_id: int) -> None:
+        """Add messages that carry a ``disposition``, in as few files as their size allows.
 
         A repeated batch adds its messages again, so readers allow for repeats.
         """
-        filing = F.lit(batch_id).cast("bigint"), filing_hour(), utc_date(_filing_time())
+        filing = F.lit(batch_id).cast("bigint"), _cell(filing_time()), utc_date(filing_time())
         rows = messages.withColumns(dict(zip(FILING_COLUMNS, filing, strict=True)))
-        rows, touched = observed(rows, hours=F.collect_set(F.when(is_accepted(), F.col("hour_no"))))
-        writer = rows.sortWithinPartitions("day", "disposition", "hour_no").write.partitionBy("day", "disposition")
+        in_order = rows.hint("rebalance", "day", "disposition").sortWithinPartitions("day", "disposition", "cell")
+        writer = in_order.write.partitionBy("day", "disposition").options(**SHORT_PAGES)
         # Under an attempt id of its own, this write cannot commit files that a crashed one left pending.
         writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31)).parquet(self.folder, "append")
-        return touched.get["hours"]
-
-    def read(self, hours: Collection[int] | None = None) -> DataFrame:
-        """All messages, or those of some filing hours; then only the folders of their days are listed."""
-        spark, wanted = self.store.spark, [self.folder]
-        if hours is not None:
-            wanted = sorted({f"{self.folder}/day={date(1970, 1, 1) + timedelta(days=hour // 24)}" for hour in hours})
-        folders = [folder for folder in wanted if files.exists(spark, folder)]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All messages, or little more than those filed under a ``subject_id`` and ``hour_start`` of ``near``."""
+        spark = self.store.spark
+        days = [name for name in files.names(spark, self.folder) if name.startswith("day=")]
+        cells = None if near is None else covering_ranges(near, _cell(F.col("hour_start")))
+        folders = [f"{self.folder}/{day}" for day in days if cells is None or _may_hold(day, cells)]
         if not folders:
             return literal_rows(spark, [], LOG_SCHEMA)
         messages = spark.read.schema(LOG_SCHEMA).option("basePath", self.folder).parquet(*folders)
-        return messages if hours is None else messages.where(f"hour_no IN ({', '.join(map(str, hours))})")
+        return messages if cells is None else messages.where(range_sieve("cell", cells))
 
-    def accepted(self, hours: Collection[int] | None = None) -> DataFrame:
+    def accepted(self, near: DataFrame | None = None) -> DataFrame:
         """Like ``read``, for the accepted messages, each with the ``hour_start`` of its measurement."""
-        return with_hour(self.read(hours).where(is_accepted()))
+        return with_hour(self.read(near).where(is_accepted()))
 
     def set_aside(self) -> DataFrame:
         """Each message that was not accepted, once."""
@@ -74,14 +74,37 @@ def is_accepted() -> Column:
     return F.col("disposition") == ACCEPTED
 
 
-def filing_hour() -> Column:
-    """The hour under which a message is filed; the same for all its repeats."""
-    return epoch_hour(_filing_time())
+def filing_time() -> Column:
+    """The time under which a message is filed; the same for all its repeats."""
+    return F.coalesce("measured_at", "received_at")
 
 
 def with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour_start", utc_hour("measured_at"))
 
 
-def _filing_time() -> Column:
-    return F.coalesce("measured_at", "received_at")
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the subject's ``bucket``. A table with that as its first key can be read ``near_subjects``."""
+    return rows.withColumn("bucket", _bucket())
+
+
+def near_subjects(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Little more of a table than its rows for the subjects of ``rows``."""
+    return table.where(range_sieve("bucket", covering_ranges(rows, _bucket())))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("subject_id"), SUBJECT_BUCKETS)
+
+
+def _cell(time: Column) -> Column:
+    return epoch_hour(time) * SUBJECT_BUCKETS + _bucket()
+
+
+def _may_hold(day_folder: str, cells: list[tuple[int, int]]) -> bool:
+    day = day_folder.removeprefix("day=")
+    # A clock set beyond the years 1 to 9999 gives a folder whose date Python cannot read.
+    if not "0001" < day < "9999-13":
+        return True
+    first = (date.fromisoformat(day) - date(1970, 1, 1)).days * CELLS_PER_DAY
+    return any(low < first + CELLS_PER_DAY and first <= high for low, high in cells)

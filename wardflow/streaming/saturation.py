@@ -4,13 +4,11 @@ Lateness is judged by a message's own two clocks and not by a watermark, so one
 cannot push out the messages of others, and the result is the same however the batches fall.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_hour, utc_hour
+from wardflow.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_hour
 from wardflow.functions.numeric import floor_div
 from wardflow.operators.channels import TICK_KEY, harmonise_messages
 from wardflow.operators.episodes import merge_intervals
@@ -19,9 +17,18 @@ from wardflow.operators.skew import pruned
 from wardflow.operators.slices import Slices
 from wardflow.settings import Settings
 from wardflow.sources.tables import RECORD_KEY
-from wardflow.storage.scratch import checkpointed, checkpointed_with_totals
+from wardflow.storage.scratch import checkpointed
 from wardflow.storage.store import Draft, Release, Store
-from wardflow.streaming.message_log import ACCEPTED, NO_TIME, TOO_LATE, MessageLog, is_accepted, with_hour
+from wardflow.streaming.message_log import (
+    ACCEPTED,
+    NO_TIME,
+    TOO_LATE,
+    MessageLog,
+    is_accepted,
+    near_subjects,
+    with_bucket,
+    with_hour,
+)
 from wardflow.streaming.sinks import into_store
 
 VARIABILITY, ALERTS = "spo2_variability", "hypoxemia_alerts"
@@ -42,9 +49,9 @@ def variability(messages: DataFrame, store: Store, settings: Settings) -> DataSt
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         log.append(batch, draft.batch_id)
-        draft.upsert(ACTIVE_HOURS, _touched_hours(batch), HOUR_KEY)
+        draft.upsert(ACTIVE_HOURS, with_bucket(_touched_hours(batch)), ["bucket", *HOUR_KEY])
         changes = _earliest_ticks(batch)
-        known = _reread(log, draft.read(ACTIVE_HOURS), changes, settings)
+        known = _reread(log, near_subjects(draft.read(ACTIVE_HOURS), batch), changes, settings)
         ticks = harmonise_messages(known, [settings.vital("spo2")])
         timelines = Slices(ticks, RECORD_KEY, ["measured_at"], per_group=changes, probe=known)
         changed = with_variability(timelines, settings).where(F.col("measured_at") >= F.col("since"))
@@ -62,18 +69,18 @@ def hypoxemia_alerts(messages: DataFrame, store: Store, settings: Settings) -> D
     log, gap = MessageLog(store), settings.episode_gap_seconds * MICROS_PER_SECOND
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        hours = log.append(batch, draft.batch_id)
-        ticks = _low_ticks(log.accepted(hours), draft.batch_id, gap)
-        nearby = _episodes_near(current_alerts(draft), batch, hours, gap) if ALERTS in draft else ticks.limit(0)
+        log.append(batch, draft.batch_id)
+        ticks = _low_ticks(log.accepted(_touched_hours(batch)), draft.batch_id, gap)
+        nearby = _episodes_near(draft.read(ALERTS), batch, gap) if ALERTS in draft else ticks.limit(0)
         merged = merge_intervals(ticks.unionByName(nearby), RECORD_KEY, gap, {"low_ticks": F.sum, "spo2_min": F.min})
-        draft.upsert(ALERTS, _alert_changes(merged, nearby), ALERT_KEY)
+        draft.upsert(ALERTS, with_bucket(_alert_changes(merged, nearby)), ["bucket", *ALERT_KEY])
 
     is_relevant = (F.col("reading") < settings.hypoxemia_below) | (F.col("disposition") != ACCEPTED)
     return into_store(_saturation_messages(messages, settings).where(is_relevant), store, apply_batch)
 
 
 def current_alerts(release: Release) -> DataFrame:
-    return release.read(ALERTS).where("NOT is_absorbed").drop("is_absorbed")
+    return release.read(ALERTS).where("NOT is_absorbed").drop("is_absorbed", "bucket")
 
 
 def _saturation_messages(messages: DataFrame, settings: Settings) -> DataFrame:
@@ -97,9 +104,8 @@ def _reread(log: MessageLog, active_hours: DataFrame, changes: DataFrame, settin
     backwards = Window.partitionBy(*RECORD_KEY).orderBy(F.desc("hour_start"))
     hours_back = F.count_if(F.col("hour_start") < utc_hour("since")).over(backwards)
     hours = active_hours.join(changes, list(RECORD_KEY)).withColumn("hours_back", hours_back)
-    needed = hours.where(F.col("hours_back") < settings.variability_window).select(*HOUR_KEY)
-    needed, totals = checkpointed_with_totals(needed, hours=F.collect_set(epoch_hour("hour_start")))
-    return pruned(log.accepted(totals["hours"]), needed)
+    needed = checkpointed(hours.where(F.col("hours_back") < settings.variability_window).select(*HOUR_KEY))
+    return pruned(log.accepted(needed), needed)
 
 
 def _low_ticks(messages: DataFrame, batch_id: int, gap: int) -> DataFrame:
@@ -120,10 +126,10 @@ def _low_ticks(messages: DataFrame, batch_id: int, gap: int) -> DataFrame:
     ).select(*INTERVAL_COLUMNS)
 
 
-def _episodes_near(alerts: DataFrame, batch: DataFrame, hours: Collection[int], gap: int) -> DataFrame:
+def _episodes_near(alerts: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
     """The stored episodes, as intervals, that reach to within a gap of a record's earliest tick in the batch."""
-    recent = alerts.where(F.col("ended_at") >= F.timestamp_micros(F.lit(min(hours, default=0) * MICROS_PER_HOUR - gap)))
-    episodes = recent.withColumns({"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at")})
+    current = near_subjects(alerts, batch).where("NOT is_absorbed")
+    episodes = current.withColumns({"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at")})
     near = episodes.join(_earliest_ticks(batch), list(RECORD_KEY)).where(F.col("end") + gap >= F.unix_micros("since"))
     return checkpointed(near.select(*INTERVAL_COLUMNS))
 

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.functions import clinical, verdicts
+from wardflow.functions.clock import utc_hour
 from wardflow.functions.numeric import percent
 from wardflow.operators.channels import harmonise_messages, standard_name
 from wardflow.operators.skew import pruned
 from wardflow.settings import KEY_VITALS, VENTILATOR_VITALS, Settings
 from wardflow.sources.tables import RECORD_KEY
 from wardflow.storage.store import Draft, Store
-from wardflow.streaming.message_log import ACCEPTED, NO_CHANNEL, NO_TIME, MessageLog, filing_hour, with_hour
+from wardflow.streaming.message_log import (
+    ACCEPTED,
+    NO_CHANNEL,
+    NO_TIME,
+    MessageLog,
+    filing_time,
+    near_subjects,
+    with_bucket,
+    with_hour,
+)
 from wardflow.streaming.sinks import into_store, upsert_into
 
 HOURLY_VITALS, PATIENT_RISK, FEED_QUALITY = "hourly_vitals", "patient_risk", "feed_quality"
@@ -27,13 +37,13 @@ def ingest(messages: DataFrame, store: Store, settings: Settings) -> DataStreamW
     """Land each message in the log exactly once, under its standard name; see ``landed_messages``.
 
     Only ids that the log lacks are appended, which also makes a repeated batch harmless. A repeat is filed
-    under the same hour as its original, so that check reads just the ids of the batch's hours.
+    in the same cell as its original, so that check reads just the ids of the batch's cells.
     """
     log = MessageLog(store)
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        hours, first_id = batch.agg(F.collect_set(filing_hour()), F.min("message_id")).first()
-        landed = log.read(hours).where(F.col("message_id") >= first_id)
+        near = log.read(batch.withColumn("hour_start", utc_hour(filing_time())))
+        landed = near.where(F.col("message_id") >= batch.agg(F.min("message_id")).first()[0])
         log.append(batch.distinct().join(landed, "message_id", "left_anti"), draft.batch_id)
 
     fault = F.when(F.col("measured_at").isNull(), NO_TIME).when(F.col("channel").isNull(), NO_CHANNEL)
@@ -82,8 +92,10 @@ def patient_risk(messages: DataFrame, store: Store, settings: Settings) -> DataS
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         ticks = _ticks_by_touched_hour(batch, draft, MessageLog(store), key, settings)
-        draft.upsert(RECORD_HOURS, ticks.agg(*(total.alias(name) for name, total in totals.items())), key)
-        hours = draft.read(RECORD_HOURS).join(batch.select("subject_id").distinct(), "subject_id", "left_semi")
+        changed = ticks.agg(*(total.alias(name) for name, total in totals.items()))
+        draft.upsert(RECORD_HOURS, with_bucket(changed), ["bucket", *key])
+        subjects = batch.select("subject_id").distinct()
+        hours = near_subjects(draft.read(RECORD_HOURS), batch).join(subjects, "subject_id", "left_semi")
         records = hours.groupBy(*RECORD_KEY).agg(*(F.sum(name).alias(name) for name in totals))
         draft.upsert(PATIENT_RISK, _summarise_records(records, settings), ["subject_id"])
 
@@ -122,9 +134,10 @@ def _timed(messages: DataFrame) -> DataFrame:
 def _ticks_by_touched_hour(
     batch: DataFrame, draft: Draft, log: MessageLog, key: Sequence[str], settings: Settings
 ) -> GroupedData:
-    """Log the batch, and group all ticks of the hours that it touches. A group it leaves alone comes out unchanged."""
-    hours = log.append(batch, draft.batch_id)
-    known = pruned(log.accepted(hours), with_hour(batch).select(*key).distinct())
+    """Log the batch, and group all ticks of the subjects' hours that it touches."""
+    log.append(batch, draft.batch_id)
+    touched = with_hour(batch).select(*key)
+    known = pruned(log.accepted(touched), touched.distinct())
     vitals = [settings.vital(name) for name in (*KEY_VITALS, *VENTILATOR_VITALS)]
     return with_hour(harmonise_messages(known, vitals)).groupBy(*key)
 
