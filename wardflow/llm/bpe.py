@@ -8,7 +8,6 @@ the long tail is folded where it stands. No text is shuffled.
 import base64
 import heapq
 import os
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
@@ -17,21 +16,22 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import literal
 from wardflow.llm.batches import list_array, offsets_of, slices
-from wardflow.llm.columns import let, rolling, unused_name, utf8
-from wardflow.session import shuffle_tasks
+from wardflow.llm.columns import let, unused_name, utf8
+from wardflow.llm.word_split import split_words
 from wardflow.storage.scratch import staged
 
-# Contractions, words, numbers, punctuation and white space, each with the space before it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A fold costs the square of a word's length, so longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 512
-_SLICE_BYTES = 4 * 2**20
+# The state of a fold packs a rank and a place in the word into one integer, so ranks must stay below this one.
+NO_RANK, _PLACE_BITS = 2**21 - 1, 10
+# Stands on both sides of a word. It is no byte, so no token holds it.
+_EDGE = "\u0100"
+_WORDS_PER_TASK, _SLICE_BYTES, _PIECE_BYTES = 60_000, 8 * 2**20, 2**18
 
 Ranks = Mapping[bytes, int]
 
@@ -42,37 +42,34 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-def encode(
-    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, max_shared_words: int = 750_000
-) -> DataFrame:
-    """Add ``token_ids``: the whole ``text``, each match of ``pattern`` encoded on its own, without special tokens.
+def encode(documents: DataFrame, ranks: Ranks, max_shared_words: int = 750_000) -> DataFrame:
+    """Add ``token_ids``: the whole ``text``, each of its words encoded on its own, without special tokens.
 
     ``max_shared_words`` bounds the broadcast and does not affect the result. Null and empty texts have no tokens.
     Each row is encoded on its own, so ids may be null or repeated. An input column ``token_ids`` is replaced, and
     no rows give no rows.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    frequent = _frequent_words(documents, pattern, max_shared_words)
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= NO_RANK:
+        raise ValueError(f"A vocabulary needs a token for each of the 256 bytes, and ranks below {NO_RANK}")
+    frequent = _frequent_words(documents, max_shared_words)
     folded = frequent.select("word", _with_rank_map(ranks, partial(_fold, F.col("word"))).alias("ids"))
     shared = documents.sparkSession.sparkContext.broadcast((folded.toArrow().combine_chunks(), dict(ranks)))
 
     @F.arrow_udf("array<struct<ids: array<int>, word: binary>>")
     def look_up_words(texts: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch({"text": texts}), _SLICE_BYTES)
-        return pa.concat_arrays([_stretches(part["text"], pattern, *shared.value) for part in parts])
+        return pa.concat_arrays([_stretches(part["text"], *shared.value) for part in parts])
 
     name = unused_name(documents, "stretches")
 
-    def token_ids(rank_of: Callable[[Column], Column]) -> Column:
-        def finished(stretch: Column) -> Column:
-            ids, word = stretch["ids"], stretch["word"]
-            return F.when(word.isNull(), ids).otherwise(F.concat(ids, _fold(word, rank_of)))
+    def finished(rank_of: Callable[[Column], Column]) -> Column:
+        def ids(stretch: Column) -> Column:
+            return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(_fold(stretch["word"], rank_of))
 
-        return F.flatten(F.transform(name, finished))
+        return F.transform(name, ids)
 
     looked_up = documents.withColumn(name, look_up_words(utf8("text")))
-    return looked_up.withColumn("token_ids", _with_rank_map(ranks, token_ids)).drop(name)
+    return looked_up.withColumn("token_ids", F.flatten(_with_rank_map(ranks, finished))).drop(name)
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -84,7 +81,7 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     table = literal(pieces, "array<binary>").cast("array<string>")
     unknown = F.raise_error("A token id is not in the vocabulary")
     found = F.transform(token_ids, lambda token_id: F.coalesce(F.get(table, token_id), unknown))
-    return F.array_join(found, "").cast("binary")
+    return F.when(F.isnotnull(token_ids), F.concat_ws("", found)).cast("binary")
 
 
 def _with_rank_map(ranks: Ranks, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
@@ -98,7 +95,7 @@ def _with_rank_map(ranks: Ranks, body: Callable[[Callable[[Column], Column]], Co
         maps[crc32(piece.encode()) % len(maps)][piece] = rank
 
     def rank_of(table: Column, piece: Column) -> Column:
-        return table[(F.crc32(piece.cast("binary")) % len(maps)).cast("int")][piece]
+        return let(piece, lambda key: table[F.crc32(key.cast("binary")) % len(maps)][key])
 
     return let(literal(maps, "array<map<string, int>>"), lambda table: body(partial(rank_of, table)))
 
@@ -106,87 +103,86 @@ def _with_rank_map(ranks: Ranks, body: Callable[[Callable[[Column], Column]], Co
 def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     """The ids of one word: itself if it is a token, else its bytes after merging the lowest-ranked pair while any is.
 
-    The state holds the pieces between two nulls and the rank of each neighbouring pair. A merge changes two ranks.
+    The state has an integer for each piece: the rank of joining it to the next, and where it starts. The least
+    of them is the next merge, which drops one entry and changes two.
     """
 
-    def ranked(pieces: Column) -> Column:
-        return F.transform(pieces, lambda piece: rank_of(piece))
+    def start_of(entry: Column) -> Column:
+        return entry.bitwiseAND(2**_PLACE_BITS - 1)
 
-    def state(pieces: Column, pair_ranks: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), pair_ranks.alias("ranks"))
+    def from_bytes(padded: Column) -> Column:
+        def rank_between(start: Column, end: Column) -> Column:
+            return rank_of(padded.substr(start, end - start))
 
-    def merged_at(pieces: Column, pair_ranks: Column, at: Column) -> Column:
-        def spliced(items: Column, kept: Column, middle: Column) -> Column:
-            return F.concat(F.slice(items, 1, kept), middle, F.slice(items, at + 2, MAX_FOLDED_BYTES))
+        def entry(start: Column, end: Column) -> Column:
+            return F.shiftleft(F.coalesce(rank_between(start, end), F.lit(NO_RANK)), _PLACE_BITS).bitwiseOR(start)
 
-        left, right = pieces[at - 1], pieces[at]
-        new_pairs = F.array(F.concat(pieces[at - 2], left, right), F.concat(left, right, pieces[at + 1]))
-        merged = F.array(F.concat(left, right))
-        return state(spliced(pieces, at - 1, merged), spliced(pair_ranks, at - 2, ranked(new_pairs)))
+        def merged_at(state: Column, at: Column) -> Column:
+            before, own, after, beyond = (start_of(state[at + step]) for step in (-2, -1, 1, 2))
+            changed = F.array(entry(before, after), entry(own, beyond))
+            return F.concat(F.slice(state, 1, at - 2), changed, F.slice(state, at + 2, MAX_FOLDED_BYTES))
 
-    def merge(before: Column, _: Column) -> Column:
-        best = F.array_position(before["ranks"], F.array_min(before["ranks"])).cast("int")
-        return let(best, lambda at: F.when(at > 0, merged_at(before["pieces"], before["ranks"], at)).otherwise(before))
+        def merge(state: Column, _: Column) -> Column:
+            def with_least(least: Column) -> Column:
+                merged = let(F.array_position(state, least).cast("int"), lambda at: merged_at(state, at))
+                return F.when(least < NO_RANK << _PLACE_BITS, merged).otherwise(state)
 
-    def from_bytes(single: Column) -> Column:
-        edge = F.array(F.lit(None).cast("string"))
-        start = let(F.concat(edge, single, edge), lambda pieces: state(pieces, ranked(rolling(pieces, 2, F.concat))))
-        return F.aggregate(single, start, merge, lambda end: ranked(F.slice(end["pieces"], 2, F.size(end["ranks"]) - 1)))
+            return let(F.array_min(state), with_least)
+
+        def piece_ids(state: Column) -> Column:
+            pieces = F.slice(state, 2, F.size(state) - 3)
+            return F.transform(pieces, lambda piece, at: rank_between(start_of(piece), start_of(state[at + 2])))
+
+        single_bytes = F.transform(F.array_repeat(F.lit(0), F.length(padded) + 1), lambda _, at: entry(at + 1, at + 3))
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(padded) - 3), single_bytes, merge, piece_ids)
 
     def ids(whole: Column) -> Column:
-        return F.when(rank_of(whole).isNull(), let(F.split(whole, ""), from_bytes)).otherwise(F.array(rank_of(whole)))
+        by_merging = let(F.concat(F.lit(_EDGE), whole, F.lit(_EDGE)), from_bytes)
+        return let(rank_of(whole), lambda rank: F.when(rank.isNull(), by_merging).otherwise(F.array(rank)))
 
     return let(F.decode(word, "ISO-8859-1"), ids)
 
 
-def _frequent_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
+def _frequent_words(documents: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct words, the most frequent of all texts."""
-    texts = documents.select(utf8("text").alias("text"))
-    counted = texts.mapInArrow(partial(_word_counts, pattern=pattern), "word binary, count long")
+    counted = documents.select(utf8("text").alias("text")).mapInArrow(_word_counts, "word binary, count long")
     totals = counted.where(F.length("word") <= MAX_FOLDED_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
     # Four levels per doubling of the count, so never more than 256.
     levelled = staged(totals.where(F.col("count") > 1).select("word", F.floor(4 * F.log2("count")).alias("level")))
-    lowest = 0
+    lowest, taken = 256, 0
     for level, count in sorted(levelled.groupBy("level").count().collect(), reverse=True):
-        limit -= count
-        if limit < 0:
-            lowest = level + 1
+        if taken + count > limit:
             break
-    return levelled.where(F.col("level") >= lowest).repartition(min(shuffle_tasks(documents.sparkSession), 24))
+        lowest, taken = level, taken + count
+    return levelled.where(F.col("level") >= lowest).repartition(1 + taken // _WORDS_PER_TASK, "word")
 
 
-def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
-    find_words = regex.compile(pattern).findall
-    return (find_words(text.as_py().decode(errors="replace"), concurrent=False) for text in texts)
+def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """Like ``split_words``, in pieces that suit a processor's cache."""
+    pieces = [split_words(piece["text"]) for piece in slices(pa.record_batch({"text": texts}), _PIECE_BYTES)]
+    counts = np.concatenate([np.diff(bounds) for _, bounds in pieces])
+    return pa.chunked_array([words for words, _ in pieces]), offsets_of(counts)
 
 
-def _word_counts(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, 8 * _SLICE_BYTES):
-            counts: Counter[str] = Counter()
-            for found in _split(part["text"], pattern):
-                counts.update(found)
-            yield pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "count": pa.array(counts.values(), "int64")})
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in slices(batch, 5 * _SLICE_BYTES)):
+        yield pa.record_batch(pc.value_counts(_words(part["text"])[0]).flatten(), ["word", "count"])
 
 
-def _stretches(texts: pa.Array, pattern: str, shared: pa.Table, ranks: Ranks) -> pa.Array:
-    """Each text as stretches of known ids. All but its last are followed by a word that is still to be folded."""
-    by_text = [pa.array(found, pa.binary()) for found in _split(texts, pattern)]
-    words, bounds = pa.concat_arrays(by_text), offsets_of(np.array([len(found) for found in by_text]))
+def _stretches(texts: pa.Array, shared: pa.Table, ranks: Ranks) -> pa.Array:
+    """Each text as stretches, of which each holds either known ``ids`` or a ``word`` that is still to be folded."""
+    words, bounds = _words(texts)
     rows = pc.index_in(words, shared["word"].cast(pa.binary())).fill_null(len(shared)).to_numpy().copy()
     overlong = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
     rows[overlong] = len(shared) + 1 + np.arange(len(overlong))
     further = pa.array([[], *(_merge_by_heap(words[at].as_py(), ranks) for at in overlong)], shared["ids"].type)
     ids = pa.concat_arrays([*shared["ids"].chunks, further]).take(rows)
 
-    # A stretch ends with a text or before an unknown word; where both fall together, the text ends first.
     unknown = np.flatnonzero(rows == len(shared))
-    ends = np.concatenate((bounds[1:], unknown))
-    order = np.argsort(ends, kind="stable")
-    ends, ends_text = ends[order], order < len(texts)
-    known = list_array(ids.values, ids.offsets.to_numpy()[np.append(0, ends)])
-    stretches = pa.StructArray.from_arrays([known, words.take(pa.array(ends, mask=ends_text))], ["ids", "word"])
-    return list_array(stretches, np.append(0, np.flatnonzero(ends_text) + 1))
+    edges = np.unique(np.concatenate((bounds, unknown, unknown + 1)))
+    known = list_array(ids.values, ids.offsets.to_numpy()[edges])
+    to_fold = words.combine_chunks().take(pa.array(edges[:-1], mask=rows[edges[:-1]] != len(shared)))
+    return list_array(pa.StructArray.from_arrays([known, to_fold], ["ids", "word"]), np.searchsorted(edges, bounds))
 
 
 def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:

@@ -35,7 +35,7 @@ def rolling(items: Column, width: int, combine: Callable[..., Column]) -> Column
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for use in ``body``. Named inside a lambda, it would be evaluated for each element."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def uniform(*keys: Column) -> Column:
