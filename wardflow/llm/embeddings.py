@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import binary_array, list_array, offsets_of
-from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, with_tiles
-from wardflow.session import shuffle_tasks
-from wardflow.storage.scratch import staged
+from wardflow.llm.columns import uniform
+from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, tiles
+from wardflow.storage.scratch import checkpointed, staged
 
 BLOCK_WIDTH = 8
 # Rotated unit vectors are scaled by this and rounded. Their squared distances are then exact in single precision.
 SCALE = 1024
+# Crowds are looked for in a sample of about so many vectors, where they must have so many members.
+CROWD_SAMPLE, MIN_CROWD_SAMPLE = 2000, 10
 # How many distances, and how many components of candidate pairs, a task holds at a time.
 _DISTANCES, _COMPONENTS = 2**21, 2**21
 
@@ -46,22 +48,57 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, cell_rows:
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("id"), digest.alias("digest"), vector)
     copies = collapse_copies(vectors)
 
-    axes = min(BLOCK_WIDTH, (copies.originals().count() // cell_rows).bit_length())
-    nodes = vectors.join(copies.originals(), ["id", "digest"]).dropDuplicates(["id", "digest"])
-    nodes = nodes.select(F.col("id").alias("node"), "copies", vector)
-    schema = f"{nodes.schema.toDDL()}, codes binary, cells array<struct<block: int, cell: int, is_home: boolean>>"
-    placed = staged(nodes.mapInArrow(partial(_placed, threshold=threshold, axes=axes), schema))
-
-    key = ["length", "block", "cell"]
-    members = placed.select("node", "copies", vector, "codes", F.size(vector).alias("length"), F.inline("cells"))
-    crowded = members.groupBy(*key).agg(F.ceil(F.count("*") / (8 * cell_rows)).alias("n_slices")).where("n_slices > 1")
-    tiles = with_tiles(members.join(staged(crowded), key, "left"), F.coalesce("n_slices", F.lit(1)))
-    tiles = tiles.repartition(shuffle_tasks(tiles.sparkSession), *key, "low", "high").groupBy(*key, "low", "high")
-    classes = copies.classes(tiles.applyInArrow(lambda tile: _tile_links(tile, threshold), TALLY_SCHEMA))
+    nodes = copies.nodes.drop("digest")
+    n_nodes = nodes.count()
+    axes = min(BLOCK_WIDTH, (n_nodes // cell_rows).bit_length())
+    centres = _crowd_centres(nodes.where(uniform(F.col("node")) < CROWD_SAMPLE / n_nodes), threshold) if axes else []
+    place = partial(_placed, threshold=threshold, axes=axes, centres=centres)
+    added = "core int, codes binary, cells array<struct<block: int, cell: int, is_home: boolean>>"
+    placed = staged(nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, {added}"))
+
+    tallies = _cell_tallies(placed, threshold, slice_rows=8 * cell_rows)
+    classes = copies.classes(tallies.union(_core_tallies(placed)) if centres else tallies)
     classes = classes.toDF("vec_id", "n_links", "component_id")
     return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def _cell_tallies(placed: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    key, is_core = ["length", "block", "cell"], F.col("is_core")
+    members = placed.withColumns({"length": F.size("embedding"), "is_core": F.col("core") >= 0})
+    members = members.select("*", F.inline("cells")).drop("cells")
+    outer, inner = (F.ceil(F.count_if(is_counted) / slice_rows) for is_counted in (~is_core, is_core))
+    split = members.groupBy(*key).agg(outer.alias("outer"), inner.alias("inner"))
+    split = split.where((F.col("outer") > 1) | (F.col("inner") > 0))
+    members = members.join(checkpointed(split), key, "left").fillna({"outer": 1, "inner": 0})
+    return tiles(members, key).applyInArrow(lambda tile: _tile_links(tile, threshold), TALLY_SCHEMA)
+
+
+def _core_tallies(placed: DataFrame) -> DataFrame:
+    members = placed.where("core >= 0").select("core", "node", "copies")
+    cores = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    # There are fewer cores than sampled vectors, which bounds this broadcast.
+    return members.join(F.broadcast(cores), "core").select("node", F.col("total") - F.col("copies"), "root")
+
+
+def _crowd_centres(sample: DataFrame, threshold: float) -> list[np.ndarray]:
+    """Directions around which near copies crowd. They only spare work, and no result depends on the sample.
+
+    The *core* of a crowd are the vectors within half the allowed angle of its centre. They are all linked with one
+    another, and with none of another core, because centres lie more than twice that angle apart.
+    """
+    centres: list[np.ndarray] = []
+    apart = math.cos(2 * math.acos(threshold))
+    for batch in sample.select("embedding").toArrow().combine_chunks().to_batches():
+        for _, alike in _by_length(batch):
+            unit = _unit(_matrix(alike["embedding"]))
+            is_near = unit @ unit.T >= threshold
+            for neighbours in is_near[is_near.sum(axis=1) >= MIN_CROWD_SAMPLE]:
+                (centre,) = _unit(unit[neighbours].sum(axis=0, keepdims=True))
+                if all(len(other) != len(centre) or other @ centre < apart for other in centres):
+                    centres.append(centre)
+    return centres
+
+
 def _block_budget(threshold: float, blocks: int) -> int:
     """Rounding moves each of two vectors by at most half a unit per coordinate."""
     return math.ceil((SCALE * math.sqrt(2 - 2 * threshold) + math.sqrt(blocks * BLOCK_WIDTH)) ** 2 / blocks)
@@ -73,23 +110,36 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
 
 
-def _placed(batches: Iterable[pa.RecordBatch], threshold: float, axes: int) -> Iterator[pa.RecordBatch]:
-    """Add each vector's rounded rotated ``codes``, and the ``cells`` in which it may meet a partner."""
+def _unit(values: np.ndarray) -> np.ndarray:
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+    return ((length, batch.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
+def _placed(
+    batches: Iterable[pa.RecordBatch], threshold: float, axes: int, centres: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``core`` or -1, its rounded rotated ``codes``, and the ``cells`` where it may meet another."""
     rotations: dict[int, np.ndarray] = {}
-    for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for length in np.unique(lengths).tolist():
-            width = BLOCK_WIDTH * math.ceil(length / BLOCK_WIDTH)
-            if length not in rotations:
-                rotations[length] = np.linalg.qr(np.random.RandomState(0).standard_normal((width, width)))[0][:length]
-            alike, step = batch.filter(lengths == length), max(1, (_DISTANCES >> axes) // width)
-            for part in (alike.slice(start, step) for start in range(0, len(alike), step)):
-                values = _matrix(part["embedding"])
-                unit = values / np.linalg.norm(values, axis=1, keepdims=True)
-                codes = np.rint(SCALE * unit @ rotations[length]).astype(np.int16)
-                packed = binary_array(codes.view(np.uint8).ravel(), np.full(len(part), 2 * width)).cast(pa.binary())
-                cells = _cells(codes.reshape(len(part), -1, BLOCK_WIDTH), threshold, axes)
-                yield part.append_column("codes", packed).append_column("cells", cells)
+    # The cosine of half the allowed angle, with a margin for rounding.
+    in_core = math.sqrt((1 + threshold) / 2) + 1e-9
+    for length, alike in (found for batch in batches for found in _by_length(batch)):
+        width = BLOCK_WIDTH * math.ceil(length / BLOCK_WIDTH)
+        if length not in rotations:
+            rotations[length] = np.linalg.qr(np.random.RandomState(0).standard_normal((width, width)))[0][:length]
+        step = max(1, (_DISTANCES >> axes) // width)
+        for part in (alike.slice(start, step) for start in range(0, len(alike), step)):
+            unit, core = _unit(_matrix(part["embedding"])), np.full(len(part), -1, np.int32)
+            for number, centre in enumerate(centres):
+                if len(centre) == length:
+                    core[unit @ centre >= in_core] = number
+            codes = np.rint(SCALE * unit @ rotations[length]).astype(np.int16)
+            packed = binary_array(codes.view(np.uint8).ravel(), np.full(len(part), 2 * width)).cast(pa.binary())
+            cells = _cells(codes.reshape(len(part), -1, BLOCK_WIDTH), threshold, axes)
+            yield pa.record_batch([*part.columns, core, packed, cells], [*part.column_names, "core", "codes", "cells"])
 
 
 def _cells(codes: np.ndarray, threshold: float, axes: int) -> pa.Array:
@@ -105,14 +155,16 @@ def _cells(codes: np.ndarray, threshold: float, axes: int) -> pa.Array:
     return list_array(places, offsets_of(visited.sum(axis=(1, 2))))
 
 
-def _within_budget(points: np.ndarray, chosen: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The range join of the chosen points with all, as pairs of positions."""
+def _within_budget(
+    points: np.ndarray, homes: np.ndarray, partners: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The range join of the points at two lists of positions."""
     squares, ones = (points**2).sum(axis=1, keepdims=True), np.ones((len(points), 1), np.float32)
-    left, right = np.hstack((-2 * points, squares, ones)), np.hstack((points, ones, squares)).T.copy()
+    left, right = np.hstack((-2 * points, squares, ones)), np.hstack((points, ones, squares))[partners].T.copy()
     step = max(1, _DISTANCES // len(points))
-    for rows in (chosen[start : start + step] for start in range(0, len(chosen), step)):
-        row, column = np.divmod(np.flatnonzero(left[rows] @ right <= budget), len(points))
-        yield rows[row], column
+    for rows in (homes[start : start + step] for start in range(0, len(homes), step)):
+        row, column = np.divmod(np.flatnonzero(left[rows] @ right <= budget), len(partners))
+        yield rows[row], partners[column]
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
@@ -121,12 +173,17 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     norms = np.linalg.norm(values, axis=1)
     codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int16).reshape(len(tile), -1, BLOCK_WIDTH)
     is_home, slice_of = tile["is_home"].to_numpy(), tile["slice"].to_numpy()
-    block, is_diagonal = tile["block"][0].as_py(), tile["low"][0] == tile["high"][0]
+    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
     budget, step = _block_budget(threshold, codes.shape[1]), max(1, _COMPONENTS // values.shape[1])
 
+    def candidates() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for own, other in {(low, high), (high, low)}:
+            sides = np.flatnonzero(is_home & (slice_of == own)), np.flatnonzero(slice_of == other)
+            yield from _within_budget(codes[:, block].astype(np.float32), *sides, budget)
+
     tally = Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    for homes, partners in _within_budget(codes[:, block].astype(np.float32), np.flatnonzero(is_home), budget):
-        meets_here = (~is_home[partners] | (homes < partners)) & (is_diagonal | (slice_of[homes] != slice_of[partners]))
+    for homes, partners in candidates():
+        meets_here = ~is_home[partners] | (homes < partners)
         homes, partners = homes[meets_here], partners[meets_here]
         for start in range(0, len(homes), step):
             left, right = homes[start : start + step], partners[start : start + step]

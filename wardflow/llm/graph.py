@@ -4,50 +4,55 @@ Equal rows collapse into one weighted node. A group of nodes is compared in tile
 reports per node only how many links it found and one node that it is connected to.
 """
 
+from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wardflow.session import shuffle_tasks
 from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged
 
 TALLY_SCHEMA = "node long, links long, root long"
 
 
 class Copies(NamedTuple):
-    """``members`` gives each ``id`` its ``node``, the least id of equal rows, and their number as ``copies``."""
+    """``members`` has each ``id`` once, with its ``digest``. ``nodes`` has one row for each digest.
 
-    members: DataFrame
+    There, ``node`` is the least id of the equal rows, and ``copies`` their number.
+    """
 
-    def originals(self) -> DataFrame:
-        """``id``, ``digest`` and ``copies`` of the rows that stand for their copies."""
-        return self.members.where((F.col("id") == F.col("node")) & F.col("digest").isNotNull()).drop("node")
+    members: DataFrame
+    nodes: DataFrame
 
     def classes(self, tallies: DataFrame) -> DataFrame:
         """Per ``id``: ``n_links``, copies included, and ``class_id``, the least id that links lead to."""
-        tallies = staged(tallies)
+        tallies = checkpointed(tallies)
         counts = tallies.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = checkpointed(counts.join(components(tallies.select("node", "root")), "node", "left"))
-        return self.members.join(linked, "node", "left").select(
-            "id",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("root", "node").alias("class_id"),
+        linked = self.nodes.join(counts, "node", "left").join(components(tallies), "node", "left")
+        n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        by_digest = linked.select("digest", n_links, F.coalesce("root", "node").alias("root")).where("n_links > 0")
+        return self.members.join(by_digest, "digest", "left").select(
+            "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "id").alias("class_id")
         )
 
 
 def collapse_copies(rows: DataFrame) -> Copies:
-    """Group rows of ``id`` and ``digest`` by digest. A null digest equals nothing, and a null id is left out.
+    """Group rows by their ``digest``, which decides all their other columns but ``id``.
 
-    An id that occurs twice is one member, with the least of its digests.
+    A null digest equals nothing, and a null id is left out. An id that occurs twice has the least of its digests.
     """
-    chosen = staged(rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("digest").alias("digest")))
-    groups = chosen.groupBy("digest").agg(F.min("id").alias("node"), F.count("digest").alias("copies"))
-    # Spark can split the hot keys of a join only if it shuffles both sides itself, hence the checkpoint.
-    members = chosen.join(checkpointed(groups.where(F.col("copies") > 1)), "digest", "left")
-    alone = {"node": F.coalesce("node", "id"), "copies": F.coalesce("copies", F.lit(1))}
-    return Copies(staged(members.withColumns(alone)))
+    named = rows.where(F.col("id").isNotNull())
+    content = F.struct("digest", *(name for name in rows.columns if name not in ("id", "digest")))
+    chosen = named.where(F.col("digest").isNotNull()).groupBy("id").agg(F.min(content).alias("content"))
+    nodes = chosen.groupBy("content.digest").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("content").alias("content")
+    )
+    members = named.groupBy("id").agg(F.min("digest").alias("digest"))
+    return Copies(members, staged(nodes.select("node", "copies", "content.*")))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -55,11 +60,13 @@ def components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps (Kiveris and others, 2014) take turns until every component is a star. Both
     are a minimum and a join, so no node's neighbours are gathered. Edges are pairs of ``node`` and ``root``.
+    Aggregates are checkpointed before they are joined, as Spark splits hot keys only if it shuffles both sides.
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     downward = edges.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
-    while True:
-        edges = staged(downward.where(node != root).distinct())
+    for round_no in count(1):
+        # Spark's size estimates multiply from one checkpoint to the next, and only written files reset them.
+        edges = (checkpointed if round_no % 4 else staged)(downward.where(node != root).distinct())
         by_node = edges.union(edges.select(root, node)).groupBy(node)
         neighbours = by_node.agg(F.least(F.min(root), node).alias("least"), F.count("*").alias("degree"))
         is_inner = (least < node) & (F.col("degree") > 1)
@@ -74,14 +81,25 @@ def components(edges: DataFrame) -> DataFrame:
         )
 
 
-def with_tiles(rows: DataFrame, n_slices: Column) -> DataFrame:
-    """Put each ``node`` into a ``slice`` of its group, and repeat it for every tile (``low``, ``high``) of that slice.
+def slice_of_node(n_slices: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_slices)
+
+
+def tiles(rows: DataFrame, group: Sequence[str]) -> GroupedData:
+    """Group rows into tiles, each of which pairs a ``low`` and a ``high`` ``slice`` of a group.
 
-    Any two nodes of a group meet in exactly one tile whose slices are theirs.
+    A group has ``inner`` slices for the rows that say ``is_core``, and ``outer`` slices for the others. Two core rows
+    need no comparison. Any other two rows of a group meet in exactly one tile whose slices are theirs.
     """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
-    paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}).drop("other")
+    is_core, outer = F.col("is_core"), F.col("outer")
+    own_slice = F.when(is_core, outer + slice_of_node("inner")).otherwise(slice_of_node(outer))
+    n_partners = F.when(is_core, outer).otherwise(outer + F.col("inner"))
+    sliced = rows.where(n_partners > 0).withColumn("slice", own_slice)
+    paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    placed = paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    key = *group, "low", "high"
+    # A tile takes far longer than its bytes suggest, so Spark must not merge these partitions.
+    return placed.drop("other").repartition(shuffle_tasks(rows.sparkSession), *key).groupBy(*key)
 
 
 class Tally:

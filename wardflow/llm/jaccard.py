@@ -30,8 +30,7 @@ from wardflow.llm.batches import (
     word_symbols,
 )
 from wardflow.llm.columns import WORD, uniform, unused_name, utf8
-from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, components, with_tiles
-from wardflow.session import shuffle_tasks
+from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, components, slice_of_node, tiles
 from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged
 
 TOKENS = 128
@@ -41,6 +40,8 @@ SKETCH_BITS, SKETCH_MARGIN = 4 * TOKENS, 0.15
 MAX_DEPTH = 6
 # A slice of a candidate group holds about so many documents or shingles, whichever is reached first.
 SLICE_DOCUMENTS, SLICE_SHINGLES = 1000, 1_000_000
+# About so many members of a large group decide, by majority, which shingles make up its consensus.
+WITNESSES = 25
 _SLICE_BYTES, _SHINGLE_BLOCK = 2**18, 4096
 
 
@@ -61,18 +62,15 @@ def jaccard_classes(
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words > 0):
         raise ValueError("The threshold and the recall must lie between 0 and 1, and a shingle needs a word")
     texts = documents.select(F.col("doc_id").cast("long"), _digest(), utf8("text")).toDF("id", "digest", "text")
-    schema = "id long, digest binary, n_shingles long, tokens array<int>, sketch array<long>"
-    embedded = staged(texts.mapInArrow(partial(_embedded, width=shingle_words), schema))
-    copies = collapse_copies(embedded)
-
-    sets = _of_nodes(embedded, copies.originals().select("id", "digest")).select("node", "tokens", "sketch")
-    edges = _candidate_edges(sets, threshold, runs_for_recall(threshold, recall), small_bucket)
-    stars = components(edges)
-    groups = stars.union(stars.select("root", "root").distinct()).toDF("id", "group")
-
-    candidates = _of_nodes(texts, copies.originals().join(groups, "id")).drop("digest")
-    tallies = _exact_links(candidates, threshold, shingle_words)
-    classes = copies.classes(tallies).withColumnRenamed("id", "doc_id")
+    embed = partial(_embedded, width=shingle_words, first_tokens=_first_tokens(threshold, recall))
+    schema = "id long, digest binary, n_shingles long, paths array<long>, sketch array<long>"
+    copies = collapse_copies(staged(texts.mapInArrow(embed, schema)))
+
+    stars = components(_candidate_edges(copies.nodes, threshold, small_bucket))
+    groups = stars.union(stars.select("root", "root").distinct()).toDF("node", "group")
+    candidates = checkpointed(copies.nodes.drop("paths", "sketch").join(groups, "node"))
+    classes = copies.classes(_exact_links(candidates, texts, threshold, shingle_words))
+    classes = classes.withColumnRenamed("id", "doc_id")
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
@@ -100,32 +98,32 @@ def _digest() -> Column:
     return F.when(F.col("text").rlike(WORD), F.unhex(F.sha2("text", 256)))
 
 
-def _of_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One of the rows for each node, with the node's columns."""
-    place = F.row_number().over(Window.partitionBy("id", "digest").orderBy("id"))
-    placed = rows.join(nodes, ["id", "digest"]).withColumn("place", place)
-    return placed.where("place = 1").drop("place").withColumnRenamed("id", "node")
+def _first_tokens(threshold: float, recall: float) -> int:
+    """How many tokens all runs together sample for their first split. Tokens are independent, so any will do."""
+    return min(TOKENS, math.ceil(runs_for_recall(threshold, recall) / threshold))
 
 
-def _candidate_edges(sets: DataFrame, threshold: float, runs: int, small_bucket: int) -> DataFrame:
-    """Edges that connect the pairs whose sketches are close. All runs go down their trees side by side."""
+def _candidate_edges(sets: DataFrame, threshold: float, small_bucket: int) -> DataFrame:
+    """Edges that connect the pairs whose sketches are close. All runs go down their trees side by side.
+
+    No token splits a crowd of near copies, so those near a large bucket's pivot leave the recursion. By the
+    triangle inequality, whatever is within reach of one of them is close enough to the pivot to be connected to it.
+    """
     near, reach = 1 - threshold, 1 - threshold + SKETCH_MARGIN
-    sets = staged(sets).withColumn("paths", F.sequence(F.lit(1), F.lit(runs)).cast("array<long>"))
-    is_large, small, edges = F.col("count") > small_bucket, [], []
+    distance, is_large = F.col("distance"), F.count("*") > small_bucket
+    pivot = F.when(is_large, F.min(F.struct(F.xxhash64("path", "node"), "node", "sketch"))).alias("pivot")
+    members, small, edges = sets.select("node", "sketch", F.explode("paths").alias("path")), [], []
     for depth in range(1, MAX_DEPTH + 1):
-        members = sets.select("node", F.explode(_longer_paths(threshold)).alias("path"))
-        shared = members.groupBy("path").count().where("count > 1")
-        shared, buckets = checkpointed_with_totals(shared, large=F.count_if(is_large))
-        members = staged(members.join(shared, "path").join(sets.select("node", "sketch"), "node"))
-        small.append(members.where(~is_large))
-        if not buckets["large"]:
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot).where("size > 1")
+        buckets, totals = checkpointed_with_totals(buckets, large=F.count("pivot"))
+        measured = "path", "node", "sketch", F.col("pivot.node").alias("root"), _pivot_distance().alias("distance")
+        members = checkpointed(members.join(buckets, "path").select(*measured))
+        small.append(members.where(distance.isNull()))
+        if not totals["large"]:
             break
-        # No token splits a crowd of near copies, so those near a pivot leave the recursion. By the triangle
-        # inequality, whatever is within reach of one of them is connected to the pivot as well.
-        measured = checkpointed(_with_pivot_distance(members.where(is_large)))
-        edges.append(measured.where((F.col("distance") <= near + reach) | F.lit(depth == MAX_DEPTH)))
-        remaining = measured.where(F.col("distance") > near).groupBy("node").agg(F.collect_list("path").alias("paths"))
-        sets = staged(sets.drop("paths").join(remaining, "node"))
+        edges.append(members.where(distance <= (near + reach if depth < MAX_DEPTH else math.inf)))
+        members = members.where(distance > near).withColumn("path", F.explode(_longer_paths(threshold)))
+        members = members.select("node", "sketch", "path")
 
     contents = F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members")
     small_buckets = reduce(DataFrame.union, small).groupBy("path").agg(contents).select("members")
@@ -134,36 +132,79 @@ def _candidate_edges(sets: DataFrame, threshold: float, runs: int, small_bucket:
 
 
 def _longer_paths(threshold: float) -> Column:
-    """Extend each path by ``1 / threshold`` sampled tokens on average, so a pair at the threshold shares one."""
+    """Extend the path by ``1 / threshold`` sampled tokens on average, so that a pair at the threshold shares one.
 
-    def children(path: Column) -> Column:
-        def child(draw: Column) -> Column:
-            return F.xxhash64(path, draw, F.col("tokens")[F.pmod(F.xxhash64(path, draw), TOKENS).cast("int")])
+    Within a bucket a token's bits in the sketch stand for it. Equal tokens have equal bits, so no pair is lost by that.
+    """
 
-        return F.transform(F.sequence(F.lit(1), F.floor(uniform(path) + 1 / threshold)), child)
+    def child(draw: Column) -> Column:
+        place = F.pmod(F.xxhash64("path", draw), TOKENS).cast("int")
+        bits = F.call_function("shiftright", F.col("sketch")[F.shiftright(place, 4)], 4 * (place % 16))
+        return F.xxhash64("path", draw, bits.bitwiseAND(15))
 
-    return F.flatten(F.transform("paths", children))
+    return F.transform(F.sequence(F.lit(1), F.floor(uniform(F.col("path")) + 1 / threshold)), child)
 
 
-def _with_pivot_distance(members: DataFrame) -> DataFrame:
-    """Each member's estimated Jaccard distance from a random one of its bucket, the ``root``."""
-    pivot = F.min(F.struct(F.xxhash64("path", "node"), "node", "sketch")).alias("pivot")
+def _pivot_distance() -> Column:
+    """The Jaccard distance as the sketches estimate it. Unequal tokens differ in half their bits."""
     differing = F.zip_with("sketch", "pivot.sketch", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
-    distance = 2 * F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) / SKETCH_BITS
-    paired = members.join(checkpointed(members.groupBy("path").agg(pivot)), "path")
-    return paired.select("path", "node", F.col("pivot.node").alias("root"), distance.alias("distance"))
+    return 2 * F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) / SKETCH_BITS
 
 
-def _exact_links(candidates: DataFrame, threshold: float, width: int) -> DataFrame:
-    schema = "node long, copies long, group long, shingles array<long>"
-    texts = candidates.select("node", "copies", "group", "text")
-    sets = texts.mapInArrow(partial(_shingle_sets, width=width), schema).withColumn("size", F.size("shingles"))
-    sets = staged(sets)
-    n_slices = F.ceil(F.greatest(F.count("*") / SLICE_DOCUMENTS, F.sum("size") / SLICE_SHINGLES))
-    sliced = sets.groupBy("group").agg(F.least(n_slices, F.count("*")).alias("n_slices")).where("n_slices > 1")
-    tiles = with_tiles(sets.join(staged(sliced), "group", "left"), F.coalesce("n_slices", F.lit(1)))
-    tiles = tiles.repartition(shuffle_tasks(sets.sparkSession), "group", "low", "high")
-    return tiles.groupBy("group", "low", "high").applyInArrow(lambda tile: _tile_links(tile, threshold), TALLY_SCHEMA)
+def _exact_links(candidates: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Tallies of all links within the candidate groups.
+
+    The *core* of a large group are the members within half the allowed distance of its consensus. Jaccard distance
+    is a metric, so they are all linked and need only be counted. Tiles then hold just the pairs outside the core.
+    """
+    is_core, n_slices = F.col("is_core"), F.col("n_slices")
+    sizes = candidates.groupBy("group").agg(F.count("*").alias("size"), _slices_for(F.lit(True)).alias("n_slices"))
+    large, totals = checkpointed_with_totals(sizes.where(n_slices > 1), groups=F.count("*"))
+    members = candidates.join(large, "group", "left").join(texts.withColumnRenamed("id", "node"), ["node", "digest"])
+    members = members.dropDuplicates(["node", "digest"]).drop("digest")
+    columns = "group", "node", "copies", "text", "is_core", "outer", "inner"
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return tiles(rows, ["group"]).applyInArrow(lambda tile: _tile_links(tile, threshold, width), TALLY_SCHEMA)
+
+    def in_one_slice(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"is_core": F.lit(False), "outer": F.lit(1), "inner": F.lit(0)}).select(*columns)
+
+    if not totals["groups"]:
+        return compared(in_one_slice(members))
+    members = checkpointed(members)
+    crowds = checkpointed(_with_cores(members.where(n_slices > 1), (1 - threshold) / 2, width))
+    shapes = crowds.groupBy("group").agg(
+        _slices_for(~is_core).alias("outer"),
+        _slices_for(is_core).alias("inner"),
+        F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(is_core, F.col("node"))).alias("root"),
+    )
+    crowds = crowds.join(checkpointed(shapes), "group")
+    in_cores = crowds.where(is_core).select("node", F.col("core_copies") - F.col("copies"), "root")
+    return compared(in_one_slice(members.where(n_slices.isNull())).union(crowds.select(*columns))).union(in_cores)
+
+
+def _slices_for(is_counted: Column) -> Column:
+    """Aggregate: how many slices the counted members of a group fill."""
+    documents, shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_shingles")))
+    return F.least(F.ceil(F.greatest(documents / SLICE_DOCUMENTS, shingles / SLICE_SHINGLES)), documents)
+
+
+def _with_cores(crowds: DataFrame, radius: float, width: int) -> DataFrame:
+    """Add ``is_core``. Every slice of a group is lent the same few witnesses, and so finds the same consensus."""
+    n_slices, own_slice = F.col("n_slices"), slice_of_node("n_slices")
+    is_witness = uniform(F.col("group"), F.col("node")) < F.least(WITNESSES / F.col("size"), 1 / n_slices)
+    visited = F.when(is_witness, F.sequence(F.lit(0), n_slices - 1)).otherwise(F.array(own_slice))
+    columns = ["group", "node", "copies", "n_shingles", "text"]
+    lent = crowds.select("*", is_witness.alias("is_witness"), F.explode(visited).alias("slice"))
+
+    def marked(members: pa.Table) -> pa.Table:
+        is_core = _distances_from_consensus(members, width) <= radius
+        return members.select(columns).append_column("is_core", pa.array(is_core)).filter(members["is_own"])
+
+    by_slice = lent.withColumn("is_own", F.col("slice") == own_slice).groupBy("group", "slice")
+    return by_slice.applyInArrow(marked, f"{crowds.select(columns).schema.toDDL()}, is_core boolean")
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,24 +218,24 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(gram_hashes(padded, width)[ranges(starts[:-1], counts)]), counts
 
 
-def _embedded(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _embedded(batches: Iterable[pa.RecordBatch], width: int, first_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Each text's sketch, and the tokens that are its ``paths`` after the first split."""
     permutations = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
+    for batch in filter(len, batches):
         sizes, minima = [], []
         for part in slices(batch, _SLICE_BYTES):
             shingles, counts = _shingles(part["text"], width)
             starts = offsets_of(counts)[:-1]
             sizes.append(counts)
             minima.append(np.stack([np.minimum.reduceat(shingles * factor, starts) for factor in permutations], axis=1))
-        if minima:
-            tokens, rows = mixed(np.concatenate(minima).ravel()), np.arange(batch.num_rows + 1)
-            nibbles = (tokens >> np.uint64(60)).astype(np.uint8)
-            columns = {
-                "n_shingles": np.concatenate(sizes),
-                "tokens": list_array(tokens.astype(np.int32), rows * TOKENS),
-                "sketch": list_array((nibbles[::2] << 4 | nibbles[1::2]).view(np.int64), rows * (SKETCH_BITS // 64)),
-            }
-            yield pa.record_batch({"id": batch["id"], "digest": batch["digest"]} | columns)
+        tokens, rows = mixed(np.concatenate(minima)), np.arange(len(batch) + 1)
+        nibbles = (tokens.ravel() >> np.uint64(60)).astype(np.uint8)
+        columns = {
+            "n_shingles": np.concatenate(sizes),
+            "paths": list_array(tokens[:, :first_tokens].ravel().view(np.int64), rows * first_tokens),
+            "sketch": list_array((nibbles[::2] << 4 | nibbles[1::2]).view(np.int64), rows * (SKETCH_BITS // 64)),
+        }
+        yield pa.record_batch({"id": batch["id"], "digest": batch["digest"]} | columns)
 
 
 def _brute_force(batches: Iterable[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
@@ -212,28 +253,31 @@ def _brute_force(batches: Iterable[pa.RecordBatch], reach: float) -> Iterator[pa
         yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
-def _shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, 4 * _SLICE_BYTES):
-            shingles, counts = _shingles(part["text"], width)
-            text_of = owners(counts)
-            shingles = shingles[np.lexsort((shingles, text_of))]
-            distinct = opens_run(text_of, shingles)
-            sets = list_array(shingles[distinct].view(np.int64), offsets_of(np.bincount(text_of[distinct])))
-            yield part.drop_columns("text").append_column("shingles", sets)
+def _incidences(members: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingle, by its number among those of the members, stands in which row; each pair once."""
+    parts = (_shingles(part["text"], width) for batch in members.to_batches() for part in slices(batch, _SLICE_BYTES))
+    hashes, counts = map(np.concatenate, zip(*parts, strict=True))
+    pairs = np.sort(numbered(hashes)[0] * len(members) + owners(counts))
+    return np.divmod(pairs[opens_run(pairs)], len(members))
+
+
+def _distances_from_consensus(members: pa.Table, width: int) -> np.ndarray:
+    shingles, rows = _incidences(members, width)
+    is_witness = members["is_witness"].to_numpy()
+    in_consensus = 2 * np.bincount(shingles, is_witness[rows]) > is_witness.sum()
+    common = np.bincount(rows, in_consensus[shingles])
+    return 1 - common / (np.bincount(rows) + in_consensus.sum() - common)
 
 
-def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
+def _tile_links(tile: pa.Table, threshold: float, width: int) -> pa.Table:
     """Exact similarities between the tile's two slices. Intersections are a product of incidence matrices."""
     tile = tile.sort_by("node")
-    sets, slice_of = tile["shingles"].combine_chunks(), tile["slice"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    slice_of, low, high = tile["slice"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(slice_of == low), np.flatnonzero(slice_of == high)
-    sizes = tile["size"].to_numpy()
 
-    shingles, _ = numbered(sets.flatten())
-    is_shared = np.bincount(shingles) > 1
-    rows, columns = owners(sizes)[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
+    shingles, rows = _incidences(tile, width)
+    sizes, is_shared = np.bincount(rows), np.bincount(shingles) > 1
+    rows, columns = rows[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
     common, n_shared = np.zeros((len(left), len(right))), int(is_shared.sum())
     for start in range(0, n_shared, _SHINGLE_BLOCK):
         incidence = np.zeros((len(tile), min(_SHINGLE_BLOCK, n_shared - start)), np.float32)
