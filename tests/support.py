@@ -97,10 +97,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
