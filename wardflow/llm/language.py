@@ -40,7 +40,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
     """
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("The dimensions must be a positive multiple of 64")
-    texts = labelled.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
+    texts = labelled.select(F.col("lang").cast("string"), utf8("text").alias("text")).dropna(subset="lang")
     partial_sums = texts.mapInArrow(partial(_language_sums, dimensions=dimensions), "lang string, sums array<long>")
     components = partial_sums.select("lang", F.posexplode("sums").alias("axis", "part"))
     totals = checkpointed(components.groupBy("lang", "axis").agg(F.sum("part").alias("total")))

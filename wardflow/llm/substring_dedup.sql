@@ -4,8 +4,9 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ') OVER ahead AS run
     FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), judged AS (
     SELECT *, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows
 ), covered AS (
