@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import literal
-from wardflow.llm.batches import list_array, offsets_of, slices
+from wardflow.llm.batches import list_array, numbered, offsets_of, slices
 from wardflow.llm.columns import let, unused_name, utf8
 from wardflow.llm.word_split import split_words
 from wardflow.storage.scratch import staged
@@ -31,7 +31,7 @@ MAX_FOLDED_BYTES = 512
 NO_RANK, _PLACE_BITS = 2**21 - 1, 10
 # Stands on both sides of a word. It is no byte, so no token holds it.
 _EDGE = "\u0100"
-_WORDS_PER_TASK, _SLICE_BYTES, _PIECE_BYTES = 60_000, 8 * 2**20, 2**18
+_WORDS_PER_TASK, _SLICE_BYTES, _PIECE_BYTES = 60_000, 4 * 2**20, 2**18
 
 Ranks = Mapping[bytes, int]
 
@@ -53,12 +53,14 @@ def encode(documents: DataFrame, ranks: Ranks, max_shared_words: int = 750_000)
         raise ValueError(f"A vocabulary needs a token for each of the 256 bytes, and ranks below {NO_RANK}")
     frequent = _frequent_words(documents, max_shared_words)
     folded = frequent.select("word", _with_rank_map(ranks, partial(_fold, F.col("word"))).alias("ids"))
-    shared = documents.sparkSession.sparkContext.broadcast((folded.toArrow().combine_chunks(), dict(ranks)))
+    shared = documents.sparkSession.sparkContext.broadcast((folded.toArrow(), dict(ranks)))
+    pa.default_memory_pool().release_unused()
 
     @F.arrow_udf("array<struct<ids: array<int>, word: binary>>")
-    def look_up_words(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.record_batch({"text": texts}), _SLICE_BYTES)
-        return pa.concat_arrays([_stretches(part["text"], *shared.value) for part in parts])
+    def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(pa.record_batch({"text": texts}), _SLICE_BYTES):
+                yield _stretches(part["text"], *shared.value)
 
     name = unused_name(documents, "stretches")
 
@@ -165,14 +167,23 @@ def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in slices(batch, 5 * _SLICE_BYTES)):
+    for part in (part for batch in batches for part in slices(batch, 10 * _SLICE_BYTES)):
         yield pa.record_batch(pc.value_counts(_words(part["text"])[0]).flatten(), ["word", "count"])
 
 
+def _rows_in(shared: pa.ChunkedArray, words: pa.Array) -> np.ndarray:
+    """Each word's row among the shared ones, or the row after the last. Only the smaller side is hashed."""
+    numbers, distinct = numbered(words)
+    rows = np.full(len(distinct) + 1, len(shared), np.int32)
+    rows[pc.index_in(shared.cast(pa.binary()), distinct).fill_null(len(distinct)).to_numpy()] = np.arange(len(shared))
+    return rows[numbers]
+
+
 def _stretches(texts: pa.Array, shared: pa.Table, ranks: Ranks) -> pa.Array:
     """Each text as stretches, of which each holds either known ``ids`` or a ``word`` that is still to be folded."""
     words, bounds = _words(texts)
-    rows = pc.index_in(words, shared["word"].cast(pa.binary())).fill_null(len(shared)).to_numpy().copy()
+    words = words.combine_chunks()
+    rows = _rows_in(shared["word"], words)
     overlong = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
     rows[overlong] = len(shared) + 1 + np.arange(len(overlong))
     further = pa.array([[], *(_merge_by_heap(words[at].as_py(), ranks) for at in overlong)], shared["ids"].type)
@@ -181,7 +192,7 @@ def _stretches(texts: pa.Array, shared: pa.Table, ranks: Ranks) -> pa.Array:
     unknown = np.flatnonzero(rows == len(shared))
     edges = np.unique(np.concatenate((bounds, unknown, unknown + 1)))
     known = list_array(ids.values, ids.offsets.to_numpy()[edges])
-    to_fold = words.combine_chunks().take(pa.array(edges[:-1], mask=rows[edges[:-1]] != len(shared)))
+    to_fold = words.take(pa.array(edges[:-1], mask=rows[edges[:-1]] != len(shared)))
     return list_array(pa.StructArray.from_arrays([known, to_fold], ["ids", "word"]), np.searchsorted(edges, bounds))
 
 
