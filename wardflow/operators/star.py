@@ -15,7 +15,6 @@ from wardflow.operators.skew import lookup
 from wardflow.operators.summaries import hourly_vitals, patient_figures
 from wardflow.settings import KEY_VITALS, Settings
 from wardflow.sources.tables import READING_KEY
-from wardflow.storage.scratch import checkpointed_with_totals
 
 # Each dimension, and the key by which facts point at it.
 RELATIONSHIPS = {"dim_patient": "patient_key", "dim_time": "hour_key", "dim_quality": "quality_key"}
@@ -140,5 +139,11 @@ def shift_trend(hourly: DataFrame) -> DataFrame:
 
 def _star(vitals: DataFrame, keyed: DataFrame, patients: DataFrame, settings: Settings) -> Star:
     spark = vitals.sparkSession
-    hourly, last = checkpointed_with_totals(hourly_vitals(vitals, settings), hour=F.max("hour"))
-    return Star(facts(keyed, settings), patients, time_dimension(spark, last["hour"]), quality_dimension(spark), hourly)
+    longest = vitals.agg(F.max("hours")) if "hours" in vitals.columns else patients.agg(F.max("monitoring_hours"))
+    return Star(
+        fact_vitals=facts(keyed, settings),
+        dim_patient=patients,
+        dim_time=time_dimension(spark, longest.first()[0]),
+        dim_quality=quality_dimension(spark),
+        agg_hourly_vitals=hourly_vitals(vitals, settings),
+    )

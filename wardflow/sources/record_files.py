@@ -106,9 +106,7 @@ class RecordFiles:
         wanted = records.select(*layout, F.struct(*columns).alias("record"))
         if last_sample is not None:
             wanted = wanted.withColumn("n_samples", F.least("n_samples", F.lit(last_sample + 1)))
-        wanted = checkpointed(wanted)
-        may_be_wanted = bloom_sieve(wanted.select(_file_name("signal_path").alias("file_name")), ["file_name"])
-        signals = self.tree.where(may_be_wanted & self._fits()).select(F.col("path").alias("signal_path"), "content")
+        signals = self._files_to_open(records).select(F.col("path").alias("signal_path"), "content")
         blocks = _cut_into_blocks(lookup(signals, wanted, ["signal_path"], "inner"))
 
         frame_pattern = F.format_string(".{%d}", 2 * _frame_bytes())
@@ -128,6 +126,13 @@ class RecordFiles:
         unread = self.tree.where(~is_read).drop("content")
         return self.tree.where(is_read).unionByName(unread, allowMissingColumns=True)
 
+    def _files_to_open(self, records: DataFrame) -> DataFrame:
+        """Of real files, little more than the records' signal files. A table is left to the join that follows."""
+        if self.max_bytes is None:
+            return self.tree
+        names = checkpointed(records.select(_file_name("signal_path").alias("file_name")))
+        return self.tree.where(bloom_sieve(names, ["file_name"]) & self._fits())
+
     def _fits(self) -> Column:
         return F.lit(True) if self.max_bytes is None else F.col("length") <= self.max_bytes
 
