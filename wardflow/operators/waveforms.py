@@ -142,10 +142,13 @@ def _swings(signal: DataFrame) -> DataFrame:
     # Weighted by itself, the variance is that of the epochs with breathing, however long the pauses are.
     variance, in_record = F.var_pop(value), Window.partitionBy(*RECORD_KEY)
     deviation = F.sqrt(F.try_divide(F.sum(variance**2).over(in_record), F.sum(variance).over(in_record)))
-    bands = ticks.groupBy(*EPOCH_KEY).agg(F.avg(value).alias("baseline"), (BAND_DEVIATIONS * deviation).alias("band"))
+    bands = ticks.groupBy(*EPOCH_KEY).agg(
+        F.avg(value).alias("baseline"), F.sqrt(variance).alias("spread"), (BAND_DEVIATIONS * deviation).alias("band")
+    )
 
     level, in_order = value - F.col("baseline"), Window.partitionBy(*EPOCH_KEY).orderBy("tick")
-    outside = F.when(level > F.col("band"), 1).when(level < -F.col("band"), -1)
+    # In an epoch that hardly moves the chest is at rest, whatever drift and noise add up to.
+    outside = F.when((F.col("spread") < F.col("band")) | (level < -F.col("band")), -1).when(level > F.col("band"), 1)
     return (
         ticks.join(bands, list(EPOCH_KEY))
         .withColumn("side", F.last(outside, ignorenulls=True).over(in_order))
