@@ -1,7 +1,7 @@
 """Bringing together the stretches of text that may repeat one another, by winnowing (Schleimer and others, 2003).
 
 The anchor of a window is the least hash among the short grams inside it, so equal windows have equal anchors. A
-seed is a run of neighbouring windows with one anchor, and its fragment is the text they cover. Two shuffles follow:
+seed is a run of neighbouring windows with one anchor, and its fragment is the text they cover. Two joins follow:
 
 1. Anchors alone are joined, a few bytes for each seed. A seed whose anchor occurs nowhere else holds no repeat.
 2. The fragments of the other seeds meet in shards, by anchor, where a matcher compares the text itself.
@@ -49,7 +49,8 @@ MAX_HOT_ANCHORS = 100_000
 # A bucket takes the anchors of so many bytes of text, and a shard so many fragments.
 BUCKET_BYTES, SHARD_SEEDS = 8 * 2**20, 200_000
 # Batches are pre-aggregated in slices, and hashed and matched in pieces that suit a processor's cache.
-_SLICE_BYTES, _PIECE_BYTES = 8 * 2**20, 2**17
+_SLICE_BYTES, _PIECE_BYTES = 4 * 2**20, 2**17
+_PACKS = "bucket int, records binary"
 
 # A seed is named by its document and its number there. ``documents`` is what it adds to its anchor's count.
 _SEED = np.dtype([("key", "u4"), ("doc_id", "i8"), ("number", "i4"), ("documents", "i4"), ("is_shared", "?")])
@@ -57,6 +58,7 @@ _SEED = np.dtype([("key", "u4"), ("doc_id", "i8"), ("number", "i4"), ("documents
 _FRAGMENT = np.dtype(
     [("key", "u4"), ("doc_id", "i8"), ("checksum", "u4"), ("start", "i4"), ("length", "i4"), ("n_bytes", "i4")]
 )
+_SPAN = np.dtype([("doc_id", "i8"), ("checksum", "u4"), ("start", "i4"), ("length", "i4")])
 
 
 class Repeats(NamedTuple):
@@ -76,64 +78,57 @@ def cut_repeats(documents: DataFrame, repeats: Repeats, kept: str) -> DataFrame:
     """Add the bytes that remain of each text as the column ``kept``, and the maximal ``removed_spans`` of symbols."""
     if not 0 < repeats.anchor <= repeats.window:
         raise ValueError("An anchor must be at least 1 long and no longer than the window")
-    doc_id, found, outcome = (unused_name(documents, stem) for stem in ("doc_id", "found", "outcome"))
+    doc_id, found = unused_name(documents, "doc_id"), unused_name(documents, "found")
     spans = _repeated_spans(documents, repeats).groupBy(F.col("doc_id").alias(doc_id))
     spans = spans.agg(F.collect_list(F.struct("checksum", "spans")).alias(found))
-    own = F.flatten(F.filter(found, lambda part: part["checksum"] == F.col(outcome))["spans"])
 
-    @F.arrow_udf("kept binary, spans array<struct<start: int, end: int>>")
+    @F.arrow_udf("binary")
     def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch({"text": texts, "spans": spans}), 8 * _PIECE_BYTES)
         return pa.concat_arrays([_cut(repeats.symbols(part["text"]), part["spans"]) for part in parts])
 
-    is_touched = F.col(found).isNotNull()
+    own = F.flatten(F.filter(found, lambda part: part["checksum"] == F.crc32(utf8("text")))["spans"])
     joined = documents.join(spans, F.col("doc_id") == F.col(doc_id), "left")
-    joined = joined.select("*", F.explode(F.array(F.when(is_touched, _checksum()))).alias(outcome))
-    cut = joined.withColumn(outcome, without_spans.asNondeterministic()(F.when(is_touched, utf8("text")), own))
-    added = {
-        kept: F.when(is_touched, F.col(outcome)["kept"]).otherwise(utf8("text")),
-        "removed_spans": F.col(outcome)["spans"],
-    }
-    return cut.withColumns(added).drop(doc_id, found, outcome)
+    joined = joined.withColumn("removed_spans", F.coalesce(own, F.array())).drop(doc_id, found)
+    is_touched = F.size("removed_spans") > 0
+    cut = without_spans.asNondeterministic()(F.when(is_touched, utf8("text")), "removed_spans")
+    return joined.withColumn(kept, F.when(is_touched, cut).otherwise(utf8("text")))
 
 
 def total_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def _checksum() -> Column:
-    return F.crc32(utf8("text"))
-
-
 def _repeated_spans(documents: DataFrame, repeats: Repeats) -> DataFrame:
-    """Rows of ``doc_id``, ``checksum`` and ``spans``, in which starts and ends alternate. Spans may overlap."""
+    """One row of ``doc_id``, ``checksum`` and maximal ``spans`` for each text that has any."""
     spark = documents.sparkSession
     tasks, min_hot = shuffle_tasks(spark), int(spark.conf.get(MIN_HOT_DOCUMENTS, str(DEFAULT_MIN_HOT_DOCUMENTS)))
 
-    def by_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return rows.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(lambda bucket: work(bucket), schema)
+    def by_bucket(packs: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str = _PACKS) -> DataFrame:
+        gathered = packs.repartitionById(tasks, "bucket").groupBy("bucket")
+        return gathered.applyInArrow(lambda bucket: pa.table(work(bucket)), schema)
 
-    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna(subset="doc_id")
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    deal = partial(_dealt_seeds, repeats=repeats, buckets=tasks * (1 + n_bytes // (tasks * BUCKET_BYTES)))
-    schema = "doc_id long, numbers array<int>, key long, count long"
-    join = partial(_shared_seeds, min_hot=min_hot)
-    shared = staged(by_bucket(texts.mapInArrow(deal, "bucket int, records binary"), join, schema))
+    buckets = tasks * (1 + n_bytes // (tasks * BUCKET_BYTES))
+    seeds = texts.mapInArrow(partial(_dealt_seeds, repeats=repeats, buckets=buckets), _PACKS)
+    shared = by_bucket(seeds, partial(_shared_seeds, min_hot=min_hot, buckets=buckets))
+    shared = staged(by_bucket(shared, _seeds_by_document, "id long, numbers array<int>, key long, documents int"))
 
-    seeds = shared.where(F.col("doc_id").isNotNull())
-    n_seeds = seeds.agg(F.sum("count")).first()[0] or 0
+    numbers = shared.where(F.col("documents") == 0).select("id", "numbers")
+    n_seeds = numbers.agg(F.sum(F.size("numbers"))).first()[0] or 0
     shards = tasks * (1 + n_seeds // (tasks * SHARD_SEEDS))
-    hot = shared.where(F.col("doc_id").isNull() & (F.col("count") >= n_seeds / shards / 4))
-    hot = hot.orderBy(F.desc("count"), "key").limit(MAX_HOT_ANCHORS).select("key").toArrow()["key"].to_numpy()
+    hot = shared.where(F.col("documents") > n_seeds / shards / 4).orderBy(F.desc("documents"), "key")
+    hot = hot.limit(MAX_HOT_ANCHORS).select("key").toArrow()["key"].to_numpy().astype(np.uint32)
 
     # The same join as in ``cut_repeats``, so that Spark can shuffle the texts once for both.
-    numbers = seeds.groupBy(F.col("doc_id").alias("id")).agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
     seeded = documents.select("doc_id", "text").join(numbers, F.col("doc_id") == F.col("id"), "left")
     text = F.when(F.col("id").isNotNull(), utf8("text"))
     seeded = seeded.select("id", F.crc32(text).alias("checksum"), text.alias("text"), "numbers")
-    deal = partial(_dealt_fragments, repeats=repeats, shards=shards, hot=hot.astype(np.uint32))
-    fragments = seeded.mapInArrow(deal, "bucket int, records binary, texts binary")
-    return by_bucket(fragments, partial(_matched, repeats=repeats), "doc_id long, checksum long, spans array<int>")
+    deal = partial(_dealt_fragments, repeats=repeats, shards=shards, hot=hot)
+    fragments = seeded.mapInArrow(deal, f"{_PACKS}, texts binary")
+    spans = by_bucket(fragments, partial(_matched, repeats=repeats, buckets=buckets))
+    return by_bucket(spans, _spans_by_text, "doc_id long, checksum long, spans array<struct<start: int, end: int>>")
 
 
 def _winnow(symbols: Symbols, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -173,24 +168,30 @@ def _dealt_seeds(batches: Iterable[pa.RecordBatch], repeats: Repeats, buckets: i
         documents[firsts] = np.maximum(np.bincount(anchor[in_new_document], minlength=len(firsts)), 1)
         # Only an anchor's first seed goes to the anchor's bucket. The others have their answer, and go by document.
         records = np.rec.fromarrays([keys * (documents > 0), doc_ids, numbers, documents, is_shared], _SEED)
-        yield _dealt(records, np.where(documents > 0, keys, mixed(doc_ids.view(np.uint64))), buckets)
+        yield _dealt(records, np.where(documents > 0, keys, _by_document(records)), buckets)
 
 
-def _shared_seeds(bucket: pa.Table, min_hot: int) -> pa.Table:
-    """Per document the numbers and the count of its shared seeds, then per frequent anchor its key and count."""
+def _shared_seeds(bucket: pa.Table, min_hot: int, buckets: int) -> pa.RecordBatch:
+    """Deal the shared seeds by document, with 0 ``documents``. Each frequent anchor adds a record of its count."""
     seeds = _unpacked(bucket["records"], _SEED)
-    anchor, keys = numbered(np.ascontiguousarray(seeds["key"]))
-    documents = np.bincount(anchor, seeds["documents"]).astype(np.int64)
-    frequent = pa.table({"key": keys.cast(pa.int64()), "count": documents}).filter(documents >= min_hot)
-    seeds = seeds[seeds["is_shared"] | (documents[anchor] > 1)]
-    starts = np.append(np.flatnonzero(opens_run(seeds["doc_id"])), len(seeds))
-    by_document = {
-        "doc_id": seeds["doc_id"][starts[:-1]],
-        "numbers": list_array(np.ascontiguousarray(seeds["number"]), starts),
-        "key": pa.nulls(len(starts) - 1, pa.int64()),
-        "count": np.diff(starts),
-    }
-    return pa.concat_tables([pa.table(by_document), frequent], promote_options="default")
+    anchor, _ = numbered(np.ascontiguousarray(seeds["key"]))
+    documents = np.bincount(anchor, seeds["documents"])
+    shared = seeds[seeds["is_shared"] | (documents[anchor] > 1)]
+    shared["key"] = shared["documents"] = shared["is_shared"] = 0
+    frequent = seeds[least_by(anchor, np.arange(len(seeds)))[documents >= min_hot]]
+    frequent["documents"] = np.minimum(documents[documents >= min_hot], np.iinfo(np.int32).max)
+    records = np.concatenate((shared, frequent))
+    return _dealt(records, _by_document(records), buckets)
+
+
+def _seeds_by_document(bucket: pa.Table) -> pa.RecordBatch:
+    """One row with the ``numbers`` of each document's seeds, and one for each frequent anchor."""
+    seeds = _unpacked(bucket["records"], _SEED)
+    seeds = seeds.take(np.lexsort((seeds["doc_id"], seeds["documents"])))
+    starts = np.flatnonzero(opens_run(seeds["doc_id"]) | (seeds["documents"] > 0))
+    numbers = list_array(np.ascontiguousarray(seeds["number"]), np.append(starts, len(seeds)))
+    columns = [seeds["doc_id"][starts], numbers, seeds["key"][starts].astype(np.int64), seeds["documents"][starts]]
+    return pa.record_batch(columns, ["id", "numbers", "key", "documents"])
 
 
 def _dealt_fragments(
@@ -216,7 +217,7 @@ def _dealt_fragments(
         copy_of, _ = numbered(texts)
         is_later = records["doc_id"] > least_by(copy_of, records["doc_id"])[copy_of]
         records["key"][is_later] = records["n_bytes"][is_later] = 0
-        routes = np.where(is_later, mixed(records["doc_id"].astype(np.uint64)), keys)
+        routes = np.where(is_later, _by_document(records), keys)
         yield _dealt(records, routes, shards, pc.if_else(is_later, None, texts))
 
 
@@ -229,7 +230,7 @@ def _listed(seeds: tuple[np.ndarray, ...], numbers: pa.Array) -> tuple[np.ndarra
     return tuple(column[is_listed] for column in seeds)
 
 
-def _matched(shard: pa.Table, repeats: Repeats) -> pa.Table:
+def _matched(shard: pa.Table, repeats: Repeats, buckets: int) -> pa.RecordBatch:
     """The repeated span of each fragment. Its windows overlap, so the first and the last that repeat mark it."""
     records = _unpacked(shard["records"], _FRAGMENT)
     data = np.frombuffer(b"".join(map(zstandard.decompress, shard["texts"].to_pylist())), np.uint8)
@@ -245,10 +246,8 @@ def _matched(shard: pa.Table, repeats: Repeats) -> pa.Table:
     is_copy = (records["n_bytes"] == 0) | (records["doc_id"] > earliest[copy_of])
     starts = records["start"] + np.where(is_copy, 0, first[copy_of])
     ends = records["start"] + np.where(is_copy, records["length"], last[copy_of] + repeats.window)
-    records, spans = records[starts < ends], np.column_stack((starts, ends))[starts < ends].astype(np.int32)
-    rows = np.flatnonzero(opens_run(records["doc_id"], records["checksum"]))
-    origin = {name: records[name][rows].astype(np.int64) for name in ("doc_id", "checksum")}
-    return pa.table(origin | {"spans": list_array(spans.ravel(), 2 * np.append(rows, len(records)))})
+    spans = np.rec.fromarrays([records["doc_id"], records["checksum"], starts, ends - starts], _SPAN)[starts < ends]
+    return _dealt(spans, _by_document(spans), buckets)
 
 
 def _comparable(keys: np.ndarray, n_bytes: np.ndarray) -> list[np.ndarray]:
@@ -260,23 +259,34 @@ def _comparable(keys: np.ndarray, n_bytes: np.ndarray) -> list[np.ndarray]:
     return np.split(order, starts[opens_run(offsets_of(n_bytes[order])[starts] // _PIECE_BYTES)])[1:]
 
 
-def _cut(symbols: Symbols, spans: pa.Array) -> pa.Array:
-    """Merge each text's spans where they touch, and remove them with what lies between them and the next symbol."""
-    text_of = pc.list_parent_indices(spans).to_numpy()[::2]
-    starts, ends = spans.flatten().to_numpy().reshape(-1, 2).T + symbols.bounds[text_of]
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    opens = opens_run(text_of)
-    opens[1:] |= starts[1:] > ends[:-1]
-    text_of, starts, ends = text_of[opens], starts[opens], ends[np.roll(opens, -1)]
+def _spans_by_text(bucket: pa.Table) -> pa.RecordBatch:
+    """Merge each text's spans where they overlap or touch."""
+    spans = _unpacked(bucket["records"], _SPAN)
+    spans = spans.take(np.lexsort((spans["start"], spans["checksum"], spans["doc_id"])))
+    opens_text = opens_run(spans["doc_id"], spans["checksum"])
+    # With the texts far apart on one axis, a single running maximum serves them all.
+    origins = np.cumsum(opens_text) << 32
+    reach = np.maximum.accumulate(origins + spans["start"] + spans["length"])
+    opens = np.append(True, (origins + spans["start"])[1:] > reach[:-1])
+    ends = (reach - origins)[np.roll(opens, -1)].astype(np.int32)
+    merged = pa.StructArray.from_arrays([spans["start"][opens], ends], ["start", "end"])
+    by_text = list_array(merged, np.append(np.flatnonzero(opens_text[opens]), len(merged)))
+    texts = {name: spans[name][opens_text].astype(np.int64) for name in ("doc_id", "checksum")}
+    return pa.record_batch(texts | {"spans": by_text})
+
 
+def _cut(symbols: Symbols, spans: pa.Array) -> pa.Array:
+    """Remove each span together with what lies between it and the next symbol."""
+    text_of = pc.list_parent_indices(spans).to_numpy()
+    starts, ends = (spans.flatten().field(name).to_numpy() + symbols.bounds[text_of] for name in ("start", "end"))
     first_bytes = symbols.starts[starts]
     n_bytes = np.minimum(np.append(symbols.starts, len(symbols.data))[ends], symbols.offsets[text_of + 1]) - first_bytes
     lengths = np.diff(symbols.offsets) - np.bincount(text_of, n_bytes, len(spans)).astype(np.int64)
-    kept = binary_array(np.delete(symbols.data, ranges(first_bytes, n_bytes)), lengths).cast(pa.binary())
-    in_text = [(places - symbols.bounds[text_of]).astype(np.int32) for places in (starts, ends)]
-    merged = list_array(pa.StructArray.from_arrays(in_text, ["start", "end"]), np.searchsorted(text_of, np.arange(len(spans) + 1)))
-    return pa.StructArray.from_arrays([kept, merged], ["kept", "spans"])
+    return binary_array(np.delete(symbols.data, ranges(first_bytes, n_bytes)), lengths).cast(pa.binary())
+
+
+def _by_document(records: np.ndarray) -> np.ndarray:
+    return mixed(records["doc_id"].astype(np.uint64))
 
 
 def _dealt(records: np.ndarray, routes: np.ndarray, buckets: int, texts: pa.Array | None = None) -> pa.RecordBatch:
@@ -296,5 +306,6 @@ def _dealt(records: np.ndarray, routes: np.ndarray, buckets: int, texts: pa.Arra
 
 
 def _unpacked(packs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(zstandard.decompress(pack), np.uint8).reshape(layout.itemsize, -1) for pack in packs.to_pylist()]
+    unpacked = map(zstandard.decompress, packs.to_pylist())
+    planes = [np.frombuffer(pack, np.uint8).reshape(layout.itemsize, -1) for pack in unpacked]
     return np.frombuffer(np.hstack(planes).T.tobytes(), layout)
