@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import bpe, jaccard, language, mixing, substrings
-from wardflow.llm.columns import WORD
+from wardflow.llm.columns import WORD, utf8
 from wardflow.llm.jobs import SOURCE_WEIGHTS, VOCABULARY, read_documents
 from wardflow.storage.scratch import staged
 
@@ -49,9 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, copies included. Null and empty texts have no tokens."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.read_ranks(VOCABULARY))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Encode every row, copies included, and say whether its ids decode to its text. Null and empty texts have none."""
+    ranks = bpe.read_ranks(VOCABULARY)
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks)
+    is_lossless = bpe.decode("token_ids", ranks) == utf8("text")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "is_lossless": is_lossless}).drop("text")
 
 
 STAGES = [
