@@ -21,7 +21,7 @@ from tests.llm.corpora import (
 )
 from tests.support import AS_IF_HUGE, session_settings
 from wardflow.llm.anchors import MIN_HOT_DOCUMENTS
-from wardflow.llm.batches import word_symbols
+from wardflow.llm.batches import Symbols, word_symbols
 from wardflow.llm.substrings import remove_repeated_passages
 from wardflow.llm.suffixes import remove_repeated_bytes, suffix_index
 
@@ -110,6 +110,18 @@ def test_repeated_bytes_match_brute_force(spark):
         assert row.kept == bytes(byte for byte, gone in zip((row.text or "").encode(), marks, strict=True) if not gone)
 
 
+def test_anchors_that_all_hash_alike_change_nothing(spark):
+    def blind(texts: pa.Array) -> Symbols:
+        symbols = word_symbols(texts)
+        return symbols._replace(hashes=symbols.hashes * 0)
+
+    rows = [(1, "a b c d"), (2, "a b c d"), (3, "x b c d"), (4, "p q r s")]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("wardflow.llm.substrings.word_symbols", blind)
+        result = remove_repeated_passages(texts_frame(spark, rows).coalesce(1), min_words=3, anchor_words=2)
+    assert dict(result.select("doc_id", "text").collect()) == {1: "a b c d", 2: "", 3: "x ", 4: "p q r s"}
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, "a b c"), (2, "first\n\na  b c\tlast line\n")]
     result = remove_repeated_passages(texts_frame(spark, rows), min_words=3, anchor_words=2)

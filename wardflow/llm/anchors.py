@@ -75,7 +75,10 @@ class Repeats(NamedTuple):
 
 
 def cut_repeats(documents: DataFrame, repeats: Repeats, kept: str) -> DataFrame:
-    """Add the bytes that remain of each text as the column ``kept``, and the maximal ``removed_spans`` of symbols."""
+    """Add the bytes that remain of each text as the column ``kept``, and the maximal ``removed_spans`` of symbols.
+
+    The documents are read several times and must come in the same order each time, as a stored table does.
+    """
     if not 0 < repeats.anchor <= repeats.window:
         raise ValueError("An anchor must be at least 1 long and no longer than the window")
     doc_id, found = unused_name(documents, "doc_id"), unused_name(documents, "found")
@@ -123,7 +126,8 @@ def _repeated_spans(documents: DataFrame, repeats: Repeats) -> DataFrame:
 
     # The same join as in ``cut_repeats``, so that Spark can shuffle the texts once for both.
     seeded = documents.select("doc_id", "text").join(numbers, F.col("doc_id") == F.col("id"), "left")
-    text = F.when(F.col("id").isNotNull(), utf8("text"))
+    # Where a record goes depends on the other rows of its batch, so a retried task must see them in the same order.
+    seeded, text = seeded.sortWithinPartitions("doc_id"), F.when(F.col("id").isNotNull(), utf8("text"))
     seeded = seeded.select("id", F.crc32(text).alias("checksum"), text.alias("text"), "numbers")
     deal = partial(_dealt_fragments, repeats=repeats, shards=shards, hot=hot)
     fragments = seeded.mapInArrow(deal, f"{_PACKS}, texts binary")
@@ -253,6 +257,7 @@ def _matched(shard: pa.Table, repeats: Repeats, buckets: int) -> pa.RecordBatch:
 def _comparable(keys: np.ndarray, n_bytes: np.ndarray) -> list[np.ndarray]:
     """The fragments that share their key with a different one, in pieces that divide no key."""
     order = np.argsort(keys)
+    order = order[n_bytes[order] > 0]
     opens = opens_run(keys[order])
     order = order[~(opens & np.append(opens[1:], True))]
     starts = np.flatnonzero(opens_run(keys[order]))
