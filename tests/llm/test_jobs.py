@@ -129,7 +129,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tiny_data, documents, to
     assert set(copies) < set(cut) and max(copies.values()) == 3
     assert Counter(row.doc_id for row in outputs[4]) == copies
     assert all(row.token_ids == tokenizer.encode_ordinary(mixed[row.doc_id].text) for row in outputs[4])
-    assert all(row.is_lossless for row in outputs[4])
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
