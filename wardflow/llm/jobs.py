@@ -116,10 +116,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the cascade of prose rules, and report the counts behind the verdict."""
-    split = evaluated_once(read_documents(spark, data_dir).select("doc_id", "text"), words=words("text"))
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     counts = quality.text_signals("text", F.col("words"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return evaluated_once(rows, words=words("text")).withColumns(counts)
+
     # The counts are reported for every document, so the rules read them instead of counting again.
     signals = {name: F.col(name) for name in counts}
-    judged = quality.apply_rules(split.withColumns(counts), quality.prose_rules("text", signals))
+    rules, sample = quality.prose_rules("text", signals), counted(quality.sample_of(documents))
+    judged = quality.apply_rules(counted(documents), rules, sample)
     base_failed = F.greatest(*quality.base_rules(signals).values())
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")

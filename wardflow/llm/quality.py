@@ -75,14 +75,16 @@ def prose_rules(text: Column | str = "text", signals: Mapping[str, Column] | Non
     }
 
 
-def profile_rules(
-    documents: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000, seed: int = 0
-) -> list[RuleProfile]:
-    """Time every rule on about ``sample_rows`` rows; most rejections per cost first, then the cheapest.
+def sample_of(documents: DataFrame, rows: int = 2000, seed: int = 0) -> DataFrame:
+    """About so many rows, from all over the table."""
+    return documents.sample(fraction=min(1.0, rows / max(documents.count(), 1)), seed=seed)
+
+
+def profile_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[RuleProfile]:
+    """Time every rule on every row of a sample; most rejections per cost first, then the cheapest.
 
     The executors read their clock between one rule and the next, so one job measures them all.
     """
-    sample = documents.sample(fraction=min(1.0, sample_rows / max(documents.count(), 1)), seed=seed)
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
@@ -98,18 +100,22 @@ def profile_rules(
     return sorted(profiles, key=lambda rule: (-rule.rejections_per_cost, rule.nanoseconds_per_row))
 
 
-def apply_rules(documents: DataFrame, rules: Mapping[str, Column] | None = None, sample_rows: int = 2000) -> DataFrame:
+def apply_rules(
+    documents: DataFrame, rules: Mapping[str, Column] | None = None, sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``kept``, and as ``rejected_by`` the first rule of the cascade that a document fails.
 
     ``kept`` is the same on every run. For a document that fails several rules, ``rejected_by`` follows the
     measured order. A rule that gives null rejects nothing. The default ``prose_rules`` read whole texts and reject
     null and empty ones as too short. Each row is judged on its own, whatever its id. Input columns with the added
     names are replaced, and no rows give no rows.
+
+    Where the rules read computed columns, pass a ``sample`` that was drawn before they were computed.
     """
     rules = prose_rules() if rules is None else rules
     if not rules:
         raise ValueError("A cascade needs at least one rule")
-    order = [profile.name for profile in profile_rules(documents, rules, sample_rows)]
+    order = [profile.name for profile in profile_rules(sample_of(documents) if sample is None else sample, rules)]
     first_failure = F.coalesce(*(F.when(rules[name], name) for name in order))
     return documents.withColumn("rejected_by", first_failure).withColumn("kept", F.col("rejected_by").isNull())
 
