@@ -106,24 +106,26 @@ def _first_tokens(threshold: float, recall: float) -> int:
 def _candidate_edges(sets: DataFrame, threshold: float, small_bucket: int) -> DataFrame:
     """Edges that connect the pairs whose sketches are close. All runs go down their trees side by side.
 
-    No token splits a crowd of near copies, so those near a large bucket's pivot leave the recursion. By the
-    triangle inequality, whatever is within reach of one of them is close enough to the pivot to be connected to it.
+    No token splits a crowd of near copies, so those near a large bucket's centre leave the recursion. By the
+    triangle inequality, whatever is within reach of one of them is close enough to the centre to be connected too.
     """
-    near, reach = 1 - threshold, 1 - threshold + SKETCH_MARGIN
-    distance, is_large = F.col("distance"), F.count("*") > small_bucket
-    pivot = F.when(is_large, F.min(F.struct(F.xxhash64("path", "node"), "node", "sketch"))).alias("pivot")
+    near, reach, distance = 1 - threshold, 1 - threshold + SKETCH_MARGIN, F.col("distance")
+    drawn = (F.min(F.struct(F.xxhash64("path", "node", F.lit(seed)), "node", "sketch")) for seed in range(3))
+    pivots = F.when(F.count("*") > small_bucket, F.array(*drawn)).alias("pivots")
+    measured = F.col("pivots")[0]["node"].alias("root"), _distance_from_centre().alias("distance")
+    children = F.explode_outer(F.when(distance > near, _longer_paths(threshold)))
+
     members, small, edges = sets.select("node", "sketch", F.explode("paths").alias("path")), [], []
     for depth in range(1, MAX_DEPTH + 1):
-        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot).where("size > 1")
-        buckets, totals = checkpointed_with_totals(buckets, large=F.count("pivot"))
-        measured = "path", "node", "sketch", F.col("pivot.node").alias("root"), _pivot_distance().alias("distance")
-        members = checkpointed(members.join(buckets, "path").select(*measured))
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivots).where("size > 1")
+        buckets, totals = checkpointed_with_totals(buckets, large=F.count("pivots"))
+        members = members.join(buckets, "path").select("path", "node", "sketch", *measured)
+        members = checkpointed(members.withColumn("child", children))
         small.append(members.where(distance.isNull()))
         if not totals["large"]:
             break
         edges.append(members.where(distance <= (near + reach if depth < MAX_DEPTH else math.inf)))
-        members = members.where(distance > near).withColumn("path", F.explode(_longer_paths(threshold)))
-        members = members.select("node", "sketch", "path")
+        members = members.select("node", "sketch", F.col("child").alias("path")).dropna(subset="path")
 
     contents = F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members")
     small_buckets = reduce(DataFrame.union, small).groupBy("path").agg(contents).select("members")
@@ -145,10 +147,15 @@ def _longer_paths(threshold: float) -> Column:
     return F.transform(F.sequence(F.lit(1), F.floor(uniform(F.col("path")) + 1 / threshold)), child)
 
 
-def _pivot_distance() -> Column:
-    """The Jaccard distance as the sketches estimate it. Unequal tokens differ in half their bits."""
-    differing = F.zip_with("sketch", "pivot.sketch", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
-    return 2 * F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) / SKETCH_BITS
+def _distance_from_centre() -> Column:
+    """The Jaccard distance from the majority of the three pivots, given that unequal tokens share half their bits."""
+
+    def differing(own: Column, word: Column) -> Column:
+        first, second, third = (F.col("pivots")[number]["sketch"][word] for number in range(3))
+        majority = first.bitwiseAND(second).bitwiseOR(third.bitwiseAND(first.bitwiseOR(second)))
+        return F.bit_count(own.bitwiseXOR(majority))
+
+    return 2 * F.aggregate(F.transform("sketch", differing), F.lit(0), lambda total, bits: total + bits) / SKETCH_BITS
 
 
 def _exact_links(candidates: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
