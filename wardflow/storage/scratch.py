@@ -52,3 +52,9 @@ def staged(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``staged``, and also the values of some aggregates over the rows."""
+    rows, observation = observed(rows, **totals)
+    return staged(rows), observation.get
