@@ -18,9 +18,9 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import table_of, tuples
+from tests.support import session_settings, table_of, tuples
+from wardflow.llm.connectivity import components
 from wardflow.llm.embeddings import embedding_classes
-from wardflow.llm.graph import components
 from wardflow.llm.jaccard import drop_near_duplicates, jaccard_classes, runs_for_recall
 
 
@@ -123,3 +123,16 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     edges = [*pairwise(chain), *((150, leaf) for leaf in range(100, 120)), (7, 7), (200, 200)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 120), 150)]
     assert tuples(components(table_of(spark, edges, "node long, root long"))) == expected
+
+
+def test_components_reach_across_many_parts(spark, monkeypatch):
+    monkeypatch.setattr("wardflow.llm.connectivity.PART_EDGES", 10)
+    draw = random.Random(0)
+    edges = [(draw.randrange(-300, 300), draw.randrange(-300, 300)) for _ in range(400)]
+    edges += [*pairwise(range(1000, 1100)), *((5000, leaf) for leaf in range(2000, 2300))]
+    draw.shuffle(edges)
+    classes = classes_of({node for edge in edges for node in edge}, edges)
+    # With two edges to a batch, hardly any are united before the first shuffle.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = components(table_of(spark, [*edges, *edges[:50], (None, 1)], "node long, root long"))
+    assert tuples(found) == [(node, least) for node, _, least, is_least in classes if not is_least]

@@ -5,7 +5,6 @@ reports per node only how many links it found and one node that it is connected
 """
 
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wardflow.llm.connectivity import components, united
 from wardflow.session import shuffle_tasks
-from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged
+from wardflow.storage.scratch import staged
 
 TALLY_SCHEMA = "node long, links long, root long"
 
@@ -30,7 +30,7 @@ class Copies(NamedTuple):
 
     def classes(self, tallies: DataFrame) -> DataFrame:
         """Per ``id``: ``n_links``, copies included, and ``class_id``, the least id that links lead to."""
-        tallies = checkpointed(tallies)
+        tallies = staged(tallies)
         counts = tallies.groupBy("node").agg(F.sum("links").alias("links"))
         linked = self.nodes.join(counts, "node", "left").join(components(tallies), "node", "left")
         n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
@@ -55,32 +55,6 @@ def collapse_copies(rows: DataFrame) -> Copies:
     return Copies(members, staged(nodes.select("node", "copies", "content.*")))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that is not the least of its connected component, that least one as ``root``.
-
-    Large-star and small-star steps (Kiveris and others, 2014) take turns until every component is a star. Both
-    are a minimum and a join, so no node's neighbours are gathered. Edges are pairs of ``node`` and ``root``.
-    Aggregates are checkpointed before they are joined, as Spark splits hot keys only if it shuffles both sides.
-    """
-    node, root, least = F.col("node"), F.col("root"), F.col("least")
-    downward = edges.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
-    for round_no in count(1):
-        # Spark's size estimates multiply from one checkpoint to the next, and only written files reset them.
-        edges = (checkpointed if round_no % 4 else staged)(downward.where(node != root).distinct())
-        by_node = edges.union(edges.select(root, node)).groupBy(node)
-        neighbours = by_node.agg(F.least(F.min(root), node).alias("least"), F.count("*").alias("degree"))
-        is_inner = (least < node) & (F.col("degree") > 1)
-        neighbours, totals = checkpointed_with_totals(neighbours, inner=F.count_if(is_inner))
-        if not totals["inner"]:
-            return edges
-        lowered = edges.join(neighbours.select(node.alias("root"), least), "root")
-        lowered = checkpointed(lowered.select(node, least.alias("root")))
-        lowest = checkpointed(lowered.groupBy(node).agg(F.min(root).alias("least")))
-        downward = lowered.join(lowest, "node").select(
-            F.when(root == least, node).otherwise(root).alias("node"), least.alias("root")
-        )
-
-
 def slice_of_node(n_slices: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), n_slices)
 
@@ -114,11 +88,7 @@ class Tally:
         """Record pairs of positions. No pair may be given twice, in either direction."""
         np.add.at(self.links, left, self.copies[right])
         np.add.at(self.links, right, self.copies[left])
-        while (apart := self.roots[left] != self.roots[right]).any():
-            left, right = self.roots[left[apart]], self.roots[right[apart]]
-            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(above := self.roots[self.roots], self.roots):
-                self.roots = above
+        self.roots = united(self.roots, left, right)
 
     def columns(self) -> dict[str, np.ndarray]:
         linked = self.links > 0

@@ -30,8 +30,9 @@ from wardflow.llm.batches import (
     word_symbols,
 )
 from wardflow.llm.columns import WORD, uniform, unused_name, utf8
-from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, components, slice_of_node, tiles
-from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged
+from wardflow.llm.connectivity import components
+from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, slice_of_node, tiles
+from wardflow.storage.scratch import staged, staged_with_totals
 
 TOKENS = 128
 # A sketch keeps four bits of every token. Its estimate of a similarity has a standard deviation of about 0.04.
@@ -68,7 +69,7 @@ def jaccard_classes(
 
     stars = components(_candidate_edges(copies.nodes, threshold, small_bucket))
     groups = stars.union(stars.select("root", "root").distinct()).toDF("node", "group")
-    candidates = checkpointed(copies.nodes.drop("paths", "sketch").join(groups, "node"))
+    candidates = staged(copies.nodes.drop("paths", "sketch").join(groups, "node"))
     classes = copies.classes(_exact_links(candidates, texts, threshold, shingle_words))
     classes = classes.withColumnRenamed("id", "doc_id")
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -118,9 +119,9 @@ def _candidate_edges(sets: DataFrame, threshold: float, small_bucket: int) -> Da
     members, small, edges = sets.select("node", "sketch", F.explode("paths").alias("path")), [], []
     for depth in range(1, MAX_DEPTH + 1):
         buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivots).where("size > 1")
-        buckets, totals = checkpointed_with_totals(buckets, large=F.count("pivots"))
+        buckets, totals = staged_with_totals(buckets, large=F.count("pivots"))
         members = members.join(buckets, "path").select("path", "node", "sketch", *measured)
-        members = checkpointed(members.withColumn("child", children))
+        members = staged(members.withColumn("child", children))
         small.append(members.where(distance.isNull()))
         if not totals["large"]:
             break
@@ -166,7 +167,7 @@ def _exact_links(candidates: DataFrame, texts: DataFrame, threshold: float, widt
     """
     is_core, n_slices = F.col("is_core"), F.col("n_slices")
     sizes = candidates.groupBy("group").agg(F.count("*").alias("size"), _slices_for(F.lit(True)).alias("n_slices"))
-    large, totals = checkpointed_with_totals(sizes.where(n_slices > 1), groups=F.count("*"))
+    large, totals = staged_with_totals(sizes.where(n_slices > 1), groups=F.count("*"))
     members = candidates.join(large, "group", "left").join(texts.withColumnRenamed("id", "node"), ["node", "digest"])
     members = members.dropDuplicates(["node", "digest"]).drop("digest")
     columns = "group", "node", "copies", "text", "is_core", "outer", "inner"
@@ -179,15 +180,15 @@ def _exact_links(candidates: DataFrame, texts: DataFrame, threshold: float, widt
 
     if not totals["groups"]:
         return compared(in_one_slice(members))
-    members = checkpointed(members)
-    crowds = checkpointed(_with_cores(members.where(n_slices > 1), (1 - threshold) / 2, width))
+    members = staged(members)
+    crowds = staged(_with_cores(members.where(n_slices > 1), (1 - threshold) / 2, width))
     shapes = crowds.groupBy("group").agg(
         _slices_for(~is_core).alias("outer"),
         _slices_for(is_core).alias("inner"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(is_core, F.col("node"))).alias("root"),
     )
-    crowds = crowds.join(checkpointed(shapes), "group")
+    crowds = crowds.join(staged(shapes), "group")
     in_cores = crowds.where(is_core).select("node", F.col("core_copies") - F.col("copies"), "root")
     return compared(in_one_slice(members.where(n_slices.isNull())).union(crowds.select(*columns))).union(in_cores)
 
