@@ -18,7 +18,7 @@ from wardflow.llm.prefix_sums import with_total_before
 from wardflow.operators.ordering import with_position
 from wardflow.operators.skew import lookup
 from wardflow.session import shuffle_tasks
-from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged
+from wardflow.storage.scratch import checkpointed, checkpointed_with_totals, staged, staged_with_totals
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -26,6 +26,8 @@ MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-6
 # A tilt at which even a document of one token has a rate of exactly 0.
 _EXCLUDING_TILT = -1000.0
+# Tables with a row per source get as many tasks as their rows need, not as many as the corpus does.
+SOURCES_PER_TASK = 100_000
 
 
 def with_copies(
@@ -56,9 +58,11 @@ def with_copies(
 
     sized = staged(documents.select("doc_id", source.alias("source"), size.alias("size")))
     histogram = staged(sized.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
-    sources = _with_targets(_with_weights(_source_sizes(histogram), weights), budget, max_copies)
-    sources = _with_tilts(sources, histogram, max_copies)
-    sources = _with_cutoffs(sources, sized, max_copies, seed)
+    sources, totals = staged_with_totals(_source_sizes(histogram), sources=F.count("*"))
+    tasks = 1 + totals["sources"] // SOURCES_PER_TASK
+    sources = _with_targets(_with_weights(sources, weights).coalesce(tasks), budget, max_copies)
+    sources = _with_tilts(sources, histogram, max_copies, tasks)
+    sources = _with_cutoffs(sources, sized, max_copies, seed, tasks)
 
     key, own = unused_name(documents, "source"), unused_name(documents, "mix")
     keyed = documents.withColumns({key: source, "size": size})
@@ -112,7 +116,7 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
         level, capped_before = (budget * total - (capped_tokens or 0)) / open_weight, capped
 
 
-def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int) -> DataFrame:
+def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int, tasks: int) -> DataFrame:
     """Newton steps for all sources at once; each is one aggregate over the sizes, as the Hessian is diagonal.
 
     The cap puts kinks into the gradient, so a step that would leave the known bracket halves it instead.
@@ -139,7 +143,7 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int) -> Da
     for _ in range(MAX_NEWTON_STEPS):
         moments = lookup(histogram, state, ["source"]).groupBy(*state.columns)
         moments = moments.agg(F.sum(rate * F.col("tokens")).alias("taken"), F.sum(curvature).alias("curvature"))
-        moments, totals = checkpointed_with_totals(moments, unsettled=F.count_if(~is_settled))
+        moments, totals = checkpointed_with_totals(moments.coalesce(tasks), unsettled=F.count_if(~is_settled))
         if not totals["unsettled"]:
             # Single precision hides the order in which the doubles were summed from the rates.
             return moments.select("source", "source_size", "target", tilt.cast("float").cast("double").alias("tilt"))
@@ -154,7 +158,7 @@ def _rounding_order(rate: Column, seed: int) -> Column:
     return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
 
 
-def _with_cutoffs(sources: DataFrame, sized: DataFrame, max_copies: int, seed: int) -> DataFrame:
+def _with_cutoffs(sources: DataFrame, sized: DataFrame, max_copies: int, seed: int, tasks: int) -> DataFrame:
     """Add the place in the rounding order up to which rounding up brings the source nearest to its target."""
     rate, size, order = _rate(F.col("tilt"), max_copies), F.col("size"), F.col("order")
     rated = lookup(sized, sources, ["source"])
@@ -162,5 +166,7 @@ def _with_cutoffs(sources: DataFrame, sized: DataFrame, max_copies: int, seed: i
     ties = rated.where(rate > F.floor(rate)).groupBy("source", _rounding_order(rate, seed).alias("order"))
     band = F.floor(order * shuffle_tasks(sized.sparkSession))
     queue = with_total_before(ties.agg(F.sum(size).alias("size")), "before", size, F.col("source"), band, [order])
-    rounded_up = lookup(queue, missing, ["source"]).where(F.col("before") + size / 2 <= F.col("missing"))
-    return sources.join(rounded_up.groupBy("source").agg(F.max(order).alias("cutoff")), "source", "left")
+    queue = lookup(queue, missing.coalesce(tasks), ["source"])
+    rounded_up = queue.where(F.col("before") + size / 2 <= F.col("missing"))
+    cutoffs = rounded_up.groupBy("source").agg(F.max(order).alias("cutoff"))
+    return sources.join(cutoffs, "source", "left").coalesce(tasks)
