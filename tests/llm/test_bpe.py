@@ -65,6 +65,12 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
         evaluate(spark, decoded, "ids array<int>", [97, 999])
 
 
+def test_the_description_of_a_plan_leaves_out_most_of_the_vocabulary(spark, capsys):
+    ranks = read_ranks(VOCABULARY)
+    encode(texts_frame(spark, [(1, "one")]), ranks).explain()
+    assert len(capsys.readouterr().out) < sum(map(len, ranks)) / 2
+
+
 def test_a_vocabulary_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         encode(texts_frame(spark, []), {b"a": 0})

@@ -7,6 +7,7 @@ the long tail is folded where it stands. No text is shuffled.
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
@@ -19,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.literals import literal
 from wardflow.llm.batches import list_array, numbered, offsets_of, slices
 from wardflow.llm.columns import let, unused_name, utf8
 from wardflow.llm.word_split import split_words
@@ -32,6 +32,8 @@ NO_RANK, _PLACE_BITS = 2**21 - 1, 10
 # Stands on both sides of a word. It is no byte, so no token holds it.
 _EDGE = "\u0100"
 _WORDS_PER_TASK, _SLICE_BYTES, _PIECE_BYTES = 60_000, 4 * 2**20, 2**18
+_PAGE_BITS = 8
+_PAGES = 2**_PAGE_BITS
 
 Ranks = Mapping[bytes, int]
 
@@ -80,12 +82,32 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     for token, rank in ranks.items():
         pieces[rank] = base64.b64encode(token).decode()
     # Spark joins only strings in one pass. The casts leave the bytes as they are, whole characters or not.
-    table = literal(pieces, "array<binary>").cast("array<string>")
+    pages = [page.cast("array<string>") for page in _pages(pieces, "binary")]
     unknown = F.raise_error("A token id is not in the vocabulary")
-    found = F.transform(token_ids, lambda token_id: F.coalesce(F.get(table, token_id), unknown))
+    found = _with_table(pages, lambda piece: F.transform(token_ids, lambda token: F.coalesce(piece(token), unknown)))
     return F.when(F.isnotnull(token_ids), F.concat_ws("", found)).cast("binary")
 
 
+def _pages(entries: list, entry_type: str) -> list[Column]:
+    """The entries dealt in turn over literal arrays."""
+    page_type = F.lit(f"array<{entry_type}>")
+    return [F.from_json(F.lit(json.dumps(entries[page::_PAGES])), page_type) for page in range(_PAGES)]
+
+
+def _with_table(pages: list[Column], body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """Give ``body`` a function from a position to the entry of ``_pages`` there, or null.
+
+    Spark prints a literal in full in every description of a plan, and the session keeps those: megabytes for each
+    query with a vocabulary. Of a list of pages it prints the first few. The last, which is no constant, keeps the
+    optimizer from folding them into one literal again.
+    """
+
+    def entry(table: Column, position: Column) -> Column:
+        return let(position, lambda at: F.get(table[at.bitwiseAND(_PAGES - 1)], F.shiftright(at, _PAGE_BITS)))
+
+    return let(F.array(*pages, let(F.lit(None), lambda nothing: nothing)), lambda table: body(partial(entry, table)))
+
+
 def _with_rank_map(ranks: Ranks, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
     """Give ``body`` a function from a piece, with one Latin-1 character per byte, to its rank or null.
 
@@ -96,10 +118,10 @@ def _with_rank_map(ranks: Ranks, body: Callable[[Callable[[Column], Column]], Co
         piece = token.decode("latin-1")
         maps[crc32(piece.encode()) % len(maps)][piece] = rank
 
-    def rank_of(table: Column, piece: Column) -> Column:
-        return let(piece, lambda key: table[F.crc32(key.cast("binary")) % len(maps)][key])
+    def rank_of(map_at: Callable[[Column], Column], piece: Column) -> Column:
+        return let(piece, lambda key: map_at((F.crc32(key.cast("binary")) % len(maps)).cast("int"))[key])
 
-    return let(literal(maps, "array<map<string, int>>"), lambda table: body(partial(rank_of, table)))
+    return _with_table(_pages(maps, "map<string, int>"), lambda map_at: body(partial(rank_of, map_at)))
 
 
 def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
