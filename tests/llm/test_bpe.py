@@ -74,3 +74,15 @@ def test_the_description_of_a_plan_leaves_out_most_of_the_vocabulary(spark, caps
 def test_a_vocabulary_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         encode(texts_frame(spark, []), {b"a": 0})
+
+
+@pytest.mark.parametrize("max_shared_words", [0, 750_000])
+def test_rare_words_get_the_ids_of_shared_ones_without_a_fold_per_occurrence(spark, capsys, max_shared_words):
+    draw, ranks = random.Random(1), read_ranks(VOCABULARY)
+    # Words made up for the test, of which hardly any is a token.
+    text = " ".join("".join(draw.choices("aaeinstdé日", k=draw.randint(1, 40))) for _ in range(500))
+    encoded = encode(texts_frame(spark, [(1, text), (2, text)]), ranks, max_shared_words)
+    encoded.explain()
+    assert "aggregate(" not in capsys.readouterr().out
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert [row.token_ids for row in encoded.collect()] == [library.encode_ordinary(text)] * 2

@@ -2,7 +2,7 @@
 
 Texts are split into words, and Spark's higher-order functions fold the ranked merges over each word's bytes. The
 distinct words of the corpus are counted first. As many of the most frequent as may be broadcast are folded once;
-the long tail is folded where it stands. No text is shuffled.
+the long tail gets the same merges where it stands, for all distinct words of a batch at once. No text is shuffled.
 """
 
 import base64
@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple, Self
 from zlib import crc32
 
 import numpy as np
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import list_array, numbered, offsets_of, slices
-from wardflow.llm.columns import let, unused_name, utf8
+from wardflow.llm.batches import bytes_of, list_array, numbered, offsets_of, slices
+from wardflow.llm.columns import let, utf8
 from wardflow.llm.word_split import split_words
 from wardflow.storage.scratch import staged
 
@@ -38,6 +39,27 @@ _PAGES = 2**_PAGE_BITS
 Ranks = Mapping[bytes, int]
 
 
+class _Merges(NamedTuple):
+    """A vocabulary as arrays: the id of each byte, the ``pairs`` of ids that make a token, and those tokens' ranks."""
+
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: Ranks) -> Self:
+        halves = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
+        found = sorted((ranks[a] * NO_RANK + ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks)
+        byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+        # The last entry lies beyond every pair, so that no search runs off the end.
+        return cls(byte_ids, *np.array([*found, (NO_RANK**2, NO_RANK)], np.int64).T.copy())
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left * NO_RANK + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], NO_RANK)
+
+
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     """A ``.tiktoken`` file of base64 tokens and their ranks, in ``folder`` or else in ``$TOKENIZER_DIR``."""
     lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
@@ -55,25 +77,18 @@ def encode(documents: DataFrame, ranks: Ranks, max_shared_words: int = 750_000)
         raise ValueError(f"A vocabulary needs a token for each of the 256 bytes, and ranks below {NO_RANK}")
     frequent = _frequent_words(documents, max_shared_words)
     folded = frequent.select("word", _with_rank_map(ranks, partial(_fold, F.col("word"))).alias("ids"))
-    shared = documents.sparkSession.sparkContext.broadcast((folded.toArrow(), dict(ranks)))
+    known = _with_tokens(folded.toArrow(), ranks)
+    shared = documents.sparkSession.sparkContext.broadcast((known, _Merges.of(ranks), dict(ranks)))
+    del known
     pa.default_memory_pool().release_unused()
 
-    @F.arrow_udf("array<struct<ids: array<int>, word: binary>>")
+    @F.arrow_udf("array<int>")
     def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(pa.record_batch({"text": texts}), _SLICE_BYTES):
-                yield _stretches(part["text"], *shared.value)
-
-    name = unused_name(documents, "stretches")
-
-    def finished(rank_of: Callable[[Column], Column]) -> Column:
-        def ids(stretch: Column) -> Column:
-            return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(_fold(stretch["word"], rank_of))
-
-        return F.transform(name, ids)
+                yield _token_ids(part["text"], *shared.value)
 
-    looked_up = documents.withColumn(name, look_up_words(utf8("text")))
-    return looked_up.withColumn("token_ids", F.flatten(_with_rank_map(ranks, finished))).drop(name)
+    return documents.withColumn("token_ids", look_up_words(utf8("text")))
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -193,29 +208,57 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(_words(part["text"])[0]).flatten(), ["word", "count"])
 
 
-def _rows_in(shared: pa.ChunkedArray, words: pa.Array) -> np.ndarray:
-    """Each word's row among the shared ones, or the row after the last. Only the smaller side is hashed."""
-    numbers, distinct = numbered(words)
-    rows = np.full(len(distinct) + 1, len(shared), np.int32)
-    rows[pc.index_in(shared.cast(pa.binary()), distinct).fill_null(len(distinct)).to_numpy()] = np.arange(len(shared))
-    return rows[numbers]
+def _with_tokens(folded: pa.Table, ranks: Ranks) -> pa.Table:
+    """Add the words that are tokens themselves, and so need no merging."""
+    ids = list_array(np.fromiter(ranks.values(), np.int32), np.arange(len(ranks) + 1))
+    tokens = pa.table({"word": pa.array(list(ranks), pa.binary()), "ids": ids})
+    return pa.concat_tables([folded.cast(tokens.schema), tokens]).combine_chunks()
 
 
-def _stretches(texts: pa.Array, shared: pa.Table, ranks: Ranks) -> pa.Array:
-    """Each text as stretches, of which each holds either known ``ids`` or a ``word`` that is still to be folded."""
+def _token_ids(texts: pa.Array, known: pa.Table, merges: _Merges, ranks: Ranks) -> pa.Array:
+    """The ids of each text. Each distinct word is looked up or merged once, and only these words are hashed."""
     words, bounds = _words(texts)
-    words = words.combine_chunks()
-    rows = _rows_in(shared["word"], words)
-    overlong = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
-    rows[overlong] = len(shared) + 1 + np.arange(len(overlong))
-    further = pa.array([[], *(_merge_by_heap(words[at].as_py(), ranks) for at in overlong)], shared["ids"].type)
-    ids = pa.concat_arrays([*shared["ids"].chunks, further]).take(rows)
-
-    unknown = np.flatnonzero(rows == len(shared))
-    edges = np.unique(np.concatenate((bounds, unknown, unknown + 1)))
-    known = list_array(ids.values, ids.offsets.to_numpy()[edges])
-    to_fold = words.take(pa.array(edges[:-1], mask=rows[edges[:-1]] != len(shared)))
-    return list_array(pa.StructArray.from_arrays([known, to_fold], ["ids", "word"]), np.searchsorted(edges, bounds))
+    numbers, distinct = numbered(words.combine_chunks())
+    places = pc.index_in(known["word"], distinct)
+    found, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+    is_new[found] = False
+    is_short = pc.binary_length(distinct).to_numpy() <= MAX_FOLDED_BYTES
+    short, overlong = np.flatnonzero(is_new & is_short), np.flatnonzero(is_new & ~is_short)
+    encoded = [
+        *known["ids"].filter(places.is_valid()).chunks,
+        _merge_side_by_side(distinct.take(short), merges),
+        pa.array([_merge_by_heap(distinct[at].as_py(), ranks) for at in overlong], known["ids"].type),
+    ]
+    in_order, rows = np.concatenate((found, short, overlong)), np.empty(len(distinct), np.int32)
+    rows[in_order] = np.arange(len(in_order))
+    ids = pa.concat_arrays(encoded).take(rows[numbers])
+    return list_array(ids.values, ids.offsets.to_numpy()[bounds])
+
+
+def _merge_side_by_side(words: pa.Array, merges: _Merges) -> pa.Array:
+    """The steps of ``_fold`` for many words: in each pass every word makes its next merge, or is finished."""
+    data, offsets = bytes_of(words)
+    ids, numbers = merges.byte_ids[data], np.arange(len(words))
+    # The rank of joining each piece to the next of its word.
+    joined = merges.rank_of(ids, np.roll(ids, -1))
+    joined[offsets[1:] - 1] = NO_RANK
+    finished, owners = [ids[:0]], [numbers[:0]]
+    while len(numbers):
+        lengths = np.diff(offsets)
+        rank, at = np.divmod(np.minimum.reduceat(joined * len(ids) + np.arange(len(ids)), offsets[:-1]), len(ids))
+        goes_on = rank < NO_RANK
+        stays, at = np.repeat(goes_on, lengths), at[goes_on]
+        finished.append(ids[~stays])
+        owners.append(np.repeat(numbers[~goes_on], lengths[~goes_on]))
+
+        ids[at], joined[at], stays[at + 1] = rank[goes_on], NO_RANK, False
+        preceded, followed = at[at > offsets[:-1][goes_on]], at[at + 2 < offsets[1:][goes_on]]
+        joined[preceded - 1] = merges.rank_of(ids[preceded - 1], ids[preceded])
+        joined[followed] = merges.rank_of(ids[followed], ids[followed + 2])
+        ids, joined, numbers, offsets = ids[stays], joined[stays], numbers[goes_on], offsets_of(lengths[goes_on] - 1)
+    owner = np.concatenate(owners)
+    by_word = np.concatenate(finished)[np.argsort(owner, kind="stable")].astype(np.int32)
+    return list_array(by_word, offsets_of(np.bincount(owner, minlength=len(words))))
 
 
 def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
