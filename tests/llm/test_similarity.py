@@ -18,7 +18,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import session_settings, table_of, tuples
+from tests.support import session_settings, spark_work, table_of, tuples
 from wardflow.llm.connectivity import components
 from wardflow.llm.embeddings import embedding_classes
 from wardflow.llm.jaccard import drop_near_duplicates, jaccard_classes, runs_for_recall
@@ -113,6 +113,18 @@ def test_embedding_classes_match_brute_force(spark, cell_rows):
     assert tuples(result) == classes_of([*usable, *unusable], links)
 
 
+def test_spread_vectors_are_joined_exactly_and_not_shuffled_once_per_cell(spark):
+    draw = np.random.default_rng(1)
+    vectors = np.float32(np.tile(draw.standard_normal((1500, 64)), (2, 1)) + draw.normal(0, 0.33, (3000, 64)))
+    unit = np.float64(vectors) / np.linalg.norm(np.float64(vectors), axis=1, keepdims=True)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.9, 1)).tolist()
+    table = table_of(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    with spark_work(spark) as work:
+        assert tuples(embedding_classes(table, cell_rows=256)) == classes_of(range(3000), links)
+    assert len(links) > 500
+    assert work.shuffled_bytes < 4 * vectors.nbytes
+
+
 def test_no_rows_give_no_classes(spark):
     assert jaccard_classes(texts_frame(spark, [])).collect() == []
     assert embedding_classes(table_of(spark, [], "vec_id long, embedding array<float>")).collect() == []

@@ -1,8 +1,10 @@
 """Building input tables and comparing results."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
@@ -131,6 +133,31 @@ def measured_in_plan(rows: DataFrame, operator: str, metric: str) -> int:
     return total(rows._jdf.queryExecution().executedPlan())
 
 
+@dataclass
+class Work:
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+
+
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[Work]:
+    """What the jobs of a block shuffled. The figures are filled in when the block ends."""
+    work, group, context = Work(), uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first.
+    for stage in filter(tracker.getStageInfo, stages):
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        work.shuffled_rows += figures.shuffleWriteRecords()
+        work.shuffled_bytes += figures.shuffleWriteBytes()
+
+
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     """The chance that a case outscores a non-case, ties counting half."""
     cases, others = labels.sum(), (1 - labels).sum()

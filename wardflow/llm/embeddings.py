@@ -4,32 +4,35 @@ Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t
 spreads the variance evenly. If the rotated coordinates are split into m blocks, then in at least one block the
 pair is within an m-th of that budget. So each block is range-joined on a grid, and the candidates are verified.
 
-A pair counts in the first block that is within budget, and there in the higher of its two cells. Coordinates are
-rounded to whole numbers first, so that all tasks agree on which that is, and the budget allows for the rounding.
+A vector is near a large share of a grid's cells, so the grids exist only inside tasks. The vectors are stored once,
+in slices of bounded size, and a task reads the two slices that it joins. A pair counts in the first block that is
+within budget. Coordinates are rounded to whole numbers to make that exact, and the budget allows for the rounding.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import binary_array, list_array, offsets_of
 from wardflow.llm.columns import uniform
-from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, tiles
-from wardflow.storage.scratch import checkpointed, staged
+from wardflow.llm.graph import TALLY_SCHEMA, Tally, collapse_copies, slice_of_node
+from wardflow.operators.skew import lookup
+from wardflow.storage.scratch import checkpointed_with_totals, staged
 
 BLOCK_WIDTH = 8
 # Rotated unit vectors are scaled by this and rounded. Their squared distances are then exact in single precision.
 SCALE = 1024
 # Crowds are looked for in a sample of about so many vectors, where they must have so many members.
 CROWD_SAMPLE, MIN_CROWD_SAMPLE = 2000, 10
-# How many distances, and how many components of candidate pairs, a task holds at a time.
-_DISTANCES, _COMPONENTS = 2**21, 2**21
+# How many distances, and how many components of a slice or of candidate pairs, a task holds at a time.
+_DISTANCES, _COMPONENTS = 2**18, 2**21
+# A grid gets one more axis while its cells are home to so many vectors of a slice.
+_HOME_ROWS = 128
 
 
 def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, cell_rows: int = 8192) -> DataFrame:
@@ -46,31 +49,61 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, cell_rows:
     is_usable = F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
     digest = F.when(is_usable, F.struct(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("id"), digest.alias("digest"), vector)
-    copies = collapse_copies(vectors)
-
-    nodes = copies.nodes.drop("digest")
-    n_nodes = nodes.count()
-    axes = min(BLOCK_WIDTH, (n_nodes // cell_rows).bit_length())
-    centres = _crowd_centres(nodes.where(uniform(F.col("node")) < CROWD_SAMPLE / n_nodes), threshold) if axes else []
-    place = partial(_placed, threshold=threshold, axes=axes, centres=centres)
-    added = "core int, codes binary, cells array<struct<block: int, cell: int, is_home: boolean>>"
-    placed = staged(nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, {added}"))
-
-    tallies = _cell_tallies(placed, threshold, slice_rows=8 * cell_rows)
-    classes = copies.classes(tallies.union(_core_tallies(placed)) if centres else tallies)
+    usable = vectors.dropna(subset=["id", "digest"])
+    (n_distinct,) = usable.agg(F.approx_count_distinct(F.xxhash64("digest"))).first()
+    sample = usable.where(uniform(F.col("digest")) * n_distinct < CROWD_SAMPLE).dropDuplicates(["digest"])
+    centres = _crowd_centres(sample, threshold) if n_distinct >= cell_rows else []
+
+    described = vectors.withColumns({"length": F.size(vector), "core": _core(vector, digest, centres, threshold)})
+    copies = collapse_copies(described.drop("embedding"))
+    tallies = _tile_tallies(_slices(copies.nodes, usable, slice_rows=4 * cell_rows), threshold)
+    classes = copies.classes(tallies.union(_core_tallies(copies.nodes)) if centres else tallies)
     classes = classes.toDF("vec_id", "n_links", "component_id")
     return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _cell_tallies(placed: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
-    key, is_core = ["length", "block", "cell"], F.col("is_core")
-    members = placed.withColumns({"length": F.size("embedding"), "is_core": F.col("core") >= 0})
-    members = members.select("*", F.inline("cells")).drop("cells")
-    outer, inner = (F.ceil(F.count_if(is_counted) / slice_rows) for is_counted in (~is_core, is_core))
-    split = members.groupBy(*key).agg(outer.alias("outer"), inner.alias("inner"))
-    split = split.where((F.col("outer") > 1) | (F.col("inner") > 0))
-    members = members.join(checkpointed(split), key, "left").fillna({"outer": 1, "inner": 0})
-    return tiles(members, key).applyInArrow(lambda tile: _tile_links(tile, threshold), TALLY_SCHEMA)
+def _slices(nodes: DataFrame, vectors: DataFrame, slice_rows: int) -> DataFrame:
+    """One stored row per slice, with its ``members``. They have one length, and all or none of them are in a core."""
+    kind, key = ["length", "is_core"], ["length", "is_core", "slice"]
+    nodes = nodes.withColumn("is_core", F.col("core") >= 0)
+    most_rows = F.least(F.lit(slice_rows), F.ceil(_COMPONENTS / F.col("length")))
+    counts = nodes.groupBy(*kind).agg(F.ceil(F.count("*") / most_rows).alias("n_slices"))
+    counts, totals = checkpointed_with_totals(counts, slices=F.sum("n_slices"))
+    placed = lookup(nodes, counts, kind).withColumn("slice", slice_of_node("n_slices"))
+    each_once = vectors.withColumnRenamed("id", "node").dropDuplicates(["node", "digest"])
+    members = each_once.join(placed, ["node", "digest"]).repartition(2 * (totals["slices"] or 1), *key)
+    return staged(members.groupBy(*key).agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("members")))
+
+
+def _tile_tallies(slices: DataFrame, threshold: float) -> DataFrame:
+    """Join every two slices of one length, unless both are of cores. The product reads its sides and shuffles none."""
+    low, high = (F.struct(f"{side}.is_core", f"{side}.slice") for side in ("low", "high"))
+    is_settled = F.least("low.is_core", "high.is_core")
+    is_tile = (F.col("low.length") == F.col("high.length")) & (low <= high) & ~is_settled
+    tiles = slices.alias("low").join(slices.hint("shuffle_replicate_nl").alias("high"), is_tile)
+    sides = tiles.select(F.col("low.members").alias("own"), F.when(low < high, F.col("high.members")).alias("other"))
+    return sides.mapInArrow(partial(_tally_tiles, threshold=threshold), TALLY_SCHEMA)
+
+
+def _core(vector: Column, digest: Column, centres: list[np.ndarray], threshold: float) -> Column:
+    """The number of the centre in whose core a vector lies, or -1."""
+    if not centres:
+        return F.lit(-1)
+    # The cosine of half the allowed angle, with a margin for rounding.
+    in_core = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("int")
+    def core_of(vectors: pa.Array) -> pa.Array:
+        lengths, cores = pc.list_value_length(vectors).fill_null(0).to_numpy(), np.full(len(vectors), -1, np.int32)
+        for length in np.intersect1d(lengths, [len(centre) for centre in centres]):
+            rows = np.flatnonzero(lengths == length)
+            unit = _unit(_matrix(vectors.take(rows)))
+            for number, centre in enumerate(centres):
+                if len(centre) == length:
+                    cores[rows[unit @ centre >= in_core]] = number
+        return pa.array(cores)
+
+    return core_of(F.when(digest.isNotNull(), vector))
 
 
 def _core_tallies(placed: DataFrame) -> DataFrame:
@@ -119,77 +152,60 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     return ((length, batch.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
-def _placed(
-    batches: Iterable[pa.RecordBatch], threshold: float, axes: int, centres: list[np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``core`` or -1, its rounded rotated ``codes``, and the ``cells`` where it may meet another."""
-    rotations: dict[int, np.ndarray] = {}
-    # The cosine of half the allowed angle, with a margin for rounding.
-    in_core = math.sqrt((1 + threshold) / 2) + 1e-9
-    for length, alike in (found for batch in batches for found in _by_length(batch)):
-        width = BLOCK_WIDTH * math.ceil(length / BLOCK_WIDTH)
-        if length not in rotations:
-            rotations[length] = np.linalg.qr(np.random.RandomState(0).standard_normal((width, width)))[0][:length]
-        step = max(1, (_DISTANCES >> axes) // width)
-        for part in (alike.slice(start, step) for start in range(0, len(alike), step)):
-            unit, core = _unit(_matrix(part["embedding"])), np.full(len(part), -1, np.int32)
-            for number, centre in enumerate(centres):
-                if len(centre) == length:
-                    core[unit @ centre >= in_core] = number
-            codes = np.rint(SCALE * unit @ rotations[length]).astype(np.int16)
-            packed = binary_array(codes.view(np.uint8).ravel(), np.full(len(part), 2 * width)).cast(pa.binary())
-            cells = _cells(codes.reshape(len(part), -1, BLOCK_WIDTH), threshold, axes)
-            yield pa.record_batch([*part.columns, core, packed, cells], [*part.column_names, "core", "codes", "cells"])
-
-
-def _cells(codes: np.ndarray, threshold: float, axes: int) -> pa.Array:
-    """The signs of a block's first axes name its home cell. It also visits the higher cells within its budget."""
-    cut, bits, cells = codes[:, :, :axes].astype(np.int64), 1 << np.arange(axes), np.arange(1 << axes)
-    home = ((cut >= 0) @ bits)[:, :, None]
-    crosses = ((home ^ cells)[..., None] & bits) > 0
-    distance = (crosses * cut[:, :, None, :] ** 2).sum(axis=3)
-    visited = (cells >= home) & (distance <= _block_budget(threshold, codes.shape[1]))
-    row, block, cell = np.nonzero(visited)
-    columns = [block.astype(np.int32), cell.astype(np.int32), cell == home[row, block, 0]]
-    places = pa.StructArray.from_arrays(columns, ["block", "cell", "is_home"])
-    return list_array(places, offsets_of(visited.sum(axis=(1, 2))))
-
-
-def _within_budget(
-    points: np.ndarray, homes: np.ndarray, partners: np.ndarray, budget: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The range join of the points at two lists of positions."""
-    squares, ones = (points**2).sum(axis=1, keepdims=True), np.ones((len(points), 1), np.float32)
-    left, right = np.hstack((-2 * points, squares, ones)), np.hstack((points, ones, squares))[partners].T.copy()
-    step = max(1, _DISTANCES // len(points))
-    for rows in (homes[start : start + step] for start in range(0, len(homes), step)):
-        row, column = np.divmod(np.flatnonzero(left[rows] @ right <= budget), len(partners))
-        yield rows[row], partners[column]
+@lru_cache(maxsize=1)
+def _rotation(length: int) -> np.ndarray:
+    width = BLOCK_WIDTH * math.ceil(length / BLOCK_WIDTH)
+    return np.linalg.qr(np.random.RandomState(0).standard_normal((width, width)))[0][:length]
 
 
-def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    tile = tile.sort_by("node")
-    values = _matrix(tile["embedding"].combine_chunks())
+def _within_budget(points: np.ndarray, n_own: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The range join of the first ``n_own`` points with the others or, if there are no others, with one another.
+
+    The signs of a point's first axes name its home cell. It also visits the cells that lie within its budget.
+    """
+    axes, is_self_join = min(BLOCK_WIDTH, (n_own // _HOME_ROWS).bit_length()), n_own == len(points)
+    bits, cut = 1 << np.arange(axes), points[:, :axes]
+    home, others = (cut >= 0) @ bits, np.arange(0 if is_self_join else n_own, len(points))
+    # The squared distance to the cell of all negative signs, and what each positive sign adds to that.
+    to_lowest, steps = (np.maximum(cut[others], 0) ** 2).sum(axis=1), (-cut * np.abs(cut))[others].T.copy()
+    squares, ones = (points**2).sum(axis=1, keepdims=True), np.ones((len(points), 1), np.float32)
+    left, right = np.hstack((-2 * points, squares, ones)), np.hstack((points, ones, squares))
+    for cell in np.unique(home[:n_own]):
+        visits = to_lowest + (cell & bits > 0).astype(np.float32) @ steps <= budget
+        visitors = others[visits & (home <= cell) if is_self_join else visits]
+        homes = np.flatnonzero(home[:n_own] == cell)
+        residents, step = left[homes].T.copy(), max(1, _DISTANCES // len(homes))
+        for partners in (visitors[start : start + step] for start in range(0, len(visitors), step)):
+            row, column = np.divmod(np.flatnonzero(right.take(partners, 0) @ residents <= budget), len(homes))
+            own, other = homes[column], partners[row]
+            meets_here = (home[other] != cell) | (own < other)
+            yield own[meets_here], other[meets_here]
+
+
+def _tally_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for own, other in (tile for batch in batches for tile in zip(batch["own"], batch["other"], strict=True)):
+        members = pa.concat_arrays([own.values, other.values]) if other.is_valid else own.values
+        yield from _tile_links(members, len(own), threshold).to_batches()
+
+
+def _tile_links(members: pa.StructArray, n_own: int, threshold: float) -> pa.Table:
+    values = _matrix(members.field("embedding"))
     norms = np.linalg.norm(values, axis=1)
-    codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int16).reshape(len(tile), -1, BLOCK_WIDTH)
-    is_home, slice_of = tile["is_home"].to_numpy(), tile["slice"].to_numpy()
-    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
+    codes = np.rint(_unit(values) @ (SCALE * _rotation(values.shape[1]))).astype(np.int16)
+    codes = codes.reshape(len(members), -1, BLOCK_WIDTH)
     budget, step = _block_budget(threshold, codes.shape[1]), max(1, _COMPONENTS // values.shape[1])
 
-    def candidates() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for own, other in {(low, high), (high, low)}:
-            sides = np.flatnonzero(is_home & (slice_of == own)), np.flatnonzero(slice_of == other)
-            yield from _within_budget(codes[:, block].astype(np.float32), *sides, budget)
-
-    tally = Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    for homes, partners in candidates():
-        meets_here = ~is_home[partners] | (homes < partners)
-        homes, partners = homes[meets_here], partners[meets_here]
-        for start in range(0, len(homes), step):
-            left, right = homes[start : start + step], partners[start : start + step]
-            similar = np.einsum("ij,ij->i", values[left], values[right]) / (norms[left] * norms[right]) >= threshold
-            left, right = left[similar], right[similar]
-            earlier = (codes[left, :block].astype(np.int32) - codes[right, :block]) ** 2
-            is_first = (earlier.sum(axis=2) > budget).all(axis=1)
-            tally.link(left[is_first], right[is_first])
+    nodes, in_order, place = np.unique(members.field("node").to_numpy(), return_index=True, return_inverse=True)
+    tally = Tally(nodes, members.field("copies").to_numpy()[in_order])
+    for block in range(codes.shape[1]):
+        for homes, partners in _within_budget(codes[:, block].astype(np.float32), n_own, budget):
+            for start in range(0, len(homes), step):
+                left, right = homes[start : start + step], partners[start : start + step]
+                products = np.einsum("ij,ij->i", values.take(left, 0), values.take(right, 0))
+                similar = products / (norms[left] * norms[right]) >= threshold
+                left, right = left[similar], right[similar]
+                earlier = (codes[left, :block].astype(np.int32) - codes[right, :block]) ** 2
+                is_first = (earlier.sum(axis=2) > budget).all(axis=1)
+                if is_first.any():
+                    tally.link(place[left[is_first]], place[right[is_first]])
     return tally.table()
