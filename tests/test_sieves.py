@@ -38,3 +38,10 @@ def test_a_group_above_the_absolute_limit_is_hot_however_small_its_share(spark):
     assert hot_groups(rows, ["key"]) == []
     with session_settings(spark, {MAX_GROUP_ROWS: "1000"}):
         assert [group.key for group in hot_groups(rows, ["key"])] == [(2000,)]
+
+
+def test_the_description_of_a_plan_leaves_out_the_bits_of_a_bloom_sieve(spark, capsys):
+    passed = spark.range(200_000).where(sieves.bloom_sieve(spark.range(100_000), ["id"]))
+    passed.explain("extended")
+    assert len(capsys.readouterr().out) < 10_000
+    assert passed.where("id < 100000").count() == 100_000

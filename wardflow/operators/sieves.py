@@ -7,30 +7,34 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A Bloom filter has so many bits per key, up to a fixed size of 8 MB.
-BLOOM_BITS_PER_KEY, MAX_BLOOM_BITS, BLOOM_HASHES = 32, 2**26, 2
+# A Bloom filter has a 64-bit word or more per key, up to a fixed size of 8 MB.
+MAX_BLOOM_WORDS = 2**20
 # Ranges are drawn around at most so many distinct values, and Parquet is asked to check at most so many ranges.
 MAX_RANGE_VALUES, MAX_RANGES = 20_000, 64
 
 
-def bloom_sieve(wanted: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every row whose ``keys`` are those of a wanted row, and for few others."""
-    n_bits = min(MAX_BLOOM_BITS, BLOOM_BITS_PER_KEY * 2 ** (wanted.count() + 1).bit_length())
-    places = [F.pmod(F.xxhash64(F.lit(seed), *keys), n_bits).cast("int") for seed in range(BLOOM_HASHES)]
-    place, one = F.col("place"), F.lit(1).cast("bigint")
-    by_word = wanted.select(F.explode(F.array(*places)).alias("place")).groupBy(F.shiftright(place, 6).alias("word"))
-    set_words = by_word.agg(F.bit_or(F.call_function("shiftleft", one, place % 64)).alias("bits")).toArrow()
-    words = np.zeros(n_bits // 64, "<i8")
-    words[set_words["word"].to_numpy()] = set_words["bits"].to_numpy()
-
-    def is_set(bit: Column) -> Column:
-        byte = F.substring(F.lit(words.tobytes()), F.shiftright(bit, 3) + 1, F.lit(1))
-        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
-
-    return F.least(*map(is_set, places))
+def bloom_sieve(wanted: DataFrame, keys: Sequence[Column | str]) -> Column:
+    """True for every row whose ``keys`` are those of a wanted row, and false for all but a few others.
+
+    A key sets two bits of one word. The words enter a plan as a subquery: a literal would be printed in full in
+    every description of that plan, and the session keeps those.
+    """
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 38))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    by_word = wanted.groupBy(digest.bitwiseAND(MAX_BLOOM_WORDS - 1).alias("word"))
+    set_words = by_word.agg(F.bit_or(bits).alias("bits")).toArrow()
+    words = np.zeros(min(MAX_BLOOM_WORDS, 2 ** len(set_words).bit_length()), np.int64)
+    np.bitwise_or.at(words, set_words["word"].to_numpy() % len(words), set_words["bits"].to_numpy())
+
+    one_row = wanted.sparkSession.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)}))
+    word = F.get(one_row.scalar(), digest.bitwiseAND(len(words) - 1).cast("int"))
+    return F.bitwise_not(word).bitwiseAND(bits) == 0
 
 
 def covering_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
