@@ -50,5 +50,17 @@ def shuffled_rows(spark: SparkSession, job: str, data: str) -> int:
     return work.shuffled_rows
 
 
+def test_copies_are_dropped_without_shuffling_the_other_readings(spark):
+    minutes = [None, *range(-1000, 4000)]
+    rows = readings_frame(spark, map(reading, [*minutes, None, -1, 0, 63, 63, 64]))
+    with spark_work(spark) as work:
+        assert tuples(distinct_readings(rows), "minutes") == [(minute,) for minute in minutes]
+    assert 0 < work.shuffled_rows < 1000
+
+
+def test_a_large_drop_shuffles_the_readings_only_to_write_their_parts(spark, data):
+    assert shuffled_rows(spark, "vitals_drop_upsert", data) < 2.5 * ROWS
+
+
 def test_a_rollback_shuffles_only_aggregates_and_the_readings_near_changes(spark, data):
     assert shuffled_rows(spark, "vitals_rollback", data) < 0.5 * ROWS
