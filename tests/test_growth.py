@@ -64,3 +64,7 @@ def test_a_large_drop_shuffles_the_readings_only_to_write_their_parts(spark, dat
 
 def test_a_rollback_shuffles_only_aggregates_and_the_readings_near_changes(spark, data):
     assert shuffled_rows(spark, "vitals_rollback", data) < 0.5 * ROWS
+
+
+def test_hours_are_refreshed_through_sieves(spark, data):
+    assert shuffled_rows(spark, "hourly_aggregate_refresh", data) < 2.5 * ROWS
