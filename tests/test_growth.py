@@ -68,3 +68,7 @@ def test_a_rollback_shuffles_only_aggregates_and_the_readings_near_changes(spark
 
 def test_hours_are_refreshed_through_sieves(spark, data):
     assert shuffled_rows(spark, "hourly_aggregate_refresh", data) < 2.5 * ROWS
+
+
+def test_the_star_is_refreshed_through_sieves(spark, data):
+    assert shuffled_rows(spark, "star_refresh", data) < 8.5 * ROWS
