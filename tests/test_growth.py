@@ -72,3 +72,19 @@ def test_hours_are_refreshed_through_sieves(spark, data):
 
 def test_the_star_is_refreshed_through_sieves(spark, data):
     assert shuffled_rows(spark, "star_refresh", data) < 8.5 * ROWS
+
+
+def test_each_export_of_the_nightly_runs_is_read_back_once(spark, data, monkeypatch):
+    passes, read = spark.sparkContext.accumulator(0), Release.read
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    def watched_read(release, name, near=None):
+        table = read(release, name, near)
+        return table.coalesce(1).mapInArrow(counted, table.schema) if name == "fact_vitals" else table
+
+    monkeypatch.setattr(Release, "read", watched_read)
+    assert_matches_statement(jobs()["nightly_drop_runs"](spark, data), "nightly_drop_runs", data)
+    assert passes.value == 2
