@@ -50,6 +50,13 @@ def shuffled_rows(spark: SparkSession, job: str, data: str) -> int:
     return work.shuffled_rows
 
 
+def test_variability_is_sorted_in_tasks_of_bounded_size(spark, data):
+    with session_settings(spark, SMALL_SORTS):
+        result = jobs()["rolling_spo2_variability"](spark, data)
+    assert largest_task(result, "spo2_variability") <= 2000
+    assert_matches_statement(result, "rolling_spo2_variability", data)
+
+
 def test_copies_are_dropped_without_shuffling_the_other_readings(spark):
     minutes = [None, *range(-1000, 4000)]
     rows = readings_frame(spark, map(reading, [*minutes, None, -1, 0, 63, 63, 64]))

@@ -6,11 +6,12 @@ and no result depends on it.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.literals import EXACT_JSON, literal_rows
@@ -22,6 +23,10 @@ from wardflow.storage.scratch import checkpointed_with_totals
 MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS = "spark.wardflow.minHotRows", 100_000
 MAX_GROUP_ROWS, DEFAULT_MAX_GROUP_ROWS = "spark.wardflow.maxGroupRows", 50_000_000
 MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES = "spark.wardflow.maxBroadcastBytes", 64 * 2**20
+# Session setting: the rows that one task is planned to sort.
+SORT_ROWS, DEFAULT_SORT_ROWS = "spark.wardflow.sortRows", 500_000
+# For more partitions than these Spark also sorts what it writes to a shuffle, so tasks first grow by this factor.
+UNSORTED_SHUFFLE_TASKS, MAX_SORT_GROWTH = 200, 8
 
 # A group is hot from half a task's fair share of the rows, and is cut into slices an eighth of that size.
 # The probe therefore holds about 1,024 keys per task and yields at most 16 cuts per task. Only where that share
@@ -45,6 +50,23 @@ class HotGroup:
     has_hot_rows: bool
 
 
+def sort_tasks(spark: SparkSession, total: int) -> int:
+    """How many tasks it takes to sort so many rows in memory."""
+    wanted = math.ceil(total / int(spark.conf.get(SORT_ROWS, str(DEFAULT_SORT_ROWS))))
+    return min(wanted, max(UNSORTED_SHUFFLE_TASKS, math.ceil(wanted / MAX_SORT_GROWTH)))
+
+
+def dealt_for_sort(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """Do the shuffle of a coming window or grouping, with tasks of bounded size. A small one is left to Spark.
+
+    Spark sizes tasks by a fixed number or by compressed bytes, and readings take ten times as much in a sort.
+    """
+    spark = rows.sparkSession
+    tasks = sort_tasks(spark, total)
+    is_small = tasks <= min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return rows if is_small else rows.repartition(tasks, *keys)
+
+
 def hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str] = (), lead_in: int = 0, total: int | None = None
 ) -> list[HotGroup]:
@@ -54,7 +76,7 @@ def hot_groups(
     least that many distinct rows up to the cut.
     """
     spark, total = rows.sparkSession, rows.count() if total is None else total
-    fair_share = total / min(shuffle_tasks(spark), MAX_PLANNED_TASKS)
+    fair_share = total / min(max(shuffle_tasks(spark), sort_tasks(spark, total)), MAX_PLANNED_TASKS)
     hot_rows = max(int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))), fair_share / 2)
     hot_rows = min(hot_rows, int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))))
     if total <= hot_rows:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardflow.functions.literals import literal
-from wardflow.operators.skew import hot_groups
+from wardflow.operators.skew import dealt_for_sort, hot_groups
 from wardflow.session import shuffle_tasks
 
 KEY, SLICE, BORROWED, COPIES, COPY_NO = "_key", "_slice", "_borrowed", "_copies", "_copy_no"
@@ -48,7 +48,8 @@ class Slices:
         cuts = _Cuts(self)
         rows = cuts.each_row_once()
         if cuts.has_hot_rows:
-            rows = rows.repartition(*cuts.partition).sortWithinPartitions(*cuts.partition, *self.order)
+            rows = rows.repartition(*cuts.partition)
+            rows = dealt_for_sort(rows, cuts.partition, cuts.total).sortWithinPartitions(*cuts.partition, *self.order)
         return cuts.with_group_columns(rows).drop(SLICE, COPIES)
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
@@ -58,7 +59,7 @@ class Slices:
             rows = cuts.each_row_once()
             earlier = F.sum(COPIES).over(cuts.window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(COPIES)
         else:
-            rows = cuts.labelled(self.rows)
+            rows = cuts.dealt(self.rows)
             earlier = F.row_number().over(cuts.window).cast("bigint") - 1
         rows = cuts.with_group_columns(cuts.continued(rows.withColumn(name, earlier + start), name))
         if cuts.has_hot_rows:
@@ -86,7 +87,8 @@ class _Cuts:
         self._rows, self._per_group = slices.rows, slices.per_group
         self._group, self._order = list(slices.group), list(slices.order)
         probe = self._rows if slices.probe is None else slices.probe
-        self._hot = hot_groups(probe, self._group, self._order, lead_in, slices.row_count)
+        self.total = probe.count() if slices.row_count is None else slices.row_count
+        self._hot = hot_groups(probe, self._group, self._order, lead_in, self.total)
         self._cuts = [cut for hot in self._hot for cut in hot.cuts]
         self._lead_ins = [row for hot in self._hot for row in hot.lead_ins] if lead_in else []
         self.partition = [*self._group, SLICE] if self._cuts else self._group
@@ -105,6 +107,10 @@ class _Cuts:
             keyed = keyed.withColumn(SLICE, F.col(SLICE) + F.col(BORROWED))
         return keyed.drop(KEY)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The labelled rows, ready for the window."""
+        return dealt_for_sort(self.labelled(rows), self.partition, self.total)
+
     def without_lead_ins(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(BORROWED) == 0).drop(BORROWED) if self._lead_ins else rows
 
@@ -115,10 +121,10 @@ class _Cuts:
         for one task is a further shuffle spent on combining them first.
         """
         if self.has_hot_rows:
-            return self.labelled(self._rows.groupBy(*self._rows.columns).agg(F.count("*").alias(COPIES)))
+            return self.dealt(self._rows.groupBy(*self._rows.columns).agg(F.count("*").alias(COPIES)))
         equals_next = _all(F.lead(name).over(self.window).eqNullSafe(F.col(name)) for name in self._order)
         marks = {"_is_last": ~equals_next, "_place": F.row_number().over(self.window)}
-        rows = self.labelled(self._rows).withColumns(marks).where("_is_last")
+        rows = self.dealt(self._rows).withColumns(marks).where("_is_last")
         return rows.withColumn(COPIES, F.col("_place") - F.lag("_place", default=0).over(self.window)).drop(*marks)
 
     def with_copies(self, rows: DataFrame) -> DataFrame:
