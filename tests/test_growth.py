@@ -57,6 +57,13 @@ def test_variability_is_sorted_in_tasks_of_bounded_size(spark, data):
     assert_matches_statement(result, "rolling_spo2_variability", data)
 
 
+def test_outlier_points_are_numbered_in_tasks_of_bounded_size(spark, data):
+    with session_settings(spark, SMALL_SORTS):
+        result = jobs()["spo2_outlier_points"](spark, data)
+    assert largest_task(result, "point_no") <= 2000
+    assert_matches_statement(result, "spo2_outlier_points", data)
+
+
 def test_copies_are_dropped_without_shuffling_the_other_readings(spark):
     minutes = [None, *range(-1000, 4000)]
     rows = readings_frame(spark, map(reading, [*minutes, None, -1, 0, 63, 63, 64]))
