@@ -64,6 +64,12 @@ def test_outlier_points_are_numbered_in_tasks_of_bounded_size(spark, data):
     assert_matches_statement(result, "spo2_outlier_points", data)
 
 
+def test_stuck_sensors_take_one_shuffle_of_the_readings(spark, data):
+    assert 0 < shuffled_rows(spark, "stuck_sensor_periods", data) < 0.5 * ROWS
+    with session_settings(spark, SMALL_SORTS):
+        assert ROWS <= shuffled_rows(spark, "stuck_sensor_periods", data) < 1.5 * ROWS
+
+
 def test_copies_are_dropped_without_shuffling_the_other_readings(spark):
     minutes = [None, *range(-1000, 4000)]
     rows = readings_frame(spark, map(reading, [*minutes, None, -1, 0, 63, 63, 64]))

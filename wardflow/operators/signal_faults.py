@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.numeric import floor_div
+from wardflow.functions.projection import evaluated_once
 from wardflow.operators.episodes import merge_intervals
+from wardflow.operators.skew import dealt_for_sort, hot_groups
 from wardflow.operators.slices import Slices
 from wardflow.settings import KEY_VITALS, Settings
 from wardflow.sources.tables import READING_KEY, RECORD_KEY
@@ -59,20 +61,59 @@ def stuck_sensor_periods(
     Another value ends a run, and so does a gap long enough to be reported; a few missing or zero readings do not.
     Runs are found block by block, and of a long record only each block's first and last meet in one task.
     """
-    minute, sensor = F.col("minutes"), [*RECORD_KEY, "vital"]
-    minutes = readings.select(*READING_KEY, *KEY_VITALS).distinct()
-    blocks = minutes.withColumn("block", floor_div(minute, minutes_per_block)).repartition(*RECORD_KEY, "block")
-    values = F.explode(F.create_map(*(part for vital in KEY_VITALS for part in (F.lit(vital), F.col(vital)))))
-    points = blocks.select(*READING_KEY, "block", values.alias("vital", "value")).where("value > 0")
-    points = points.withColumns({"start_minute": minute, "end_minute": minute, "measured_minutes": F.lit(1)})
-
-    in_block = Window.partitionBy(*sensor, "block").orderBy("start_minute")
-    is_first, is_last = F.lag("value").over(in_block).isNull(), F.lead("value").over(in_block).isNull()
-    is_long = F.col("measured_minutes") >= settings.stuck_minutes
-    runs = _equal_runs(points.withColumn("may_continue", F.lit(True)), [*sensor, "block"], settings)
-    runs = runs.withColumns({"may_continue": is_first, "apart": F.when(~is_first & ~is_last, F.col("start_minute"))})
-    runs = runs.where(is_long | F.col("apart").isNull())
-    return _equal_runs(runs, [*sensor, "apart"], settings).where(is_long).drop("apart")
+    blocks = _blocks(readings, minutes_per_block)
+
+    def measured(vital: str) -> Column:
+        points = F.transform("readings", lambda row: F.struct(row.minutes.alias("minute"), row[vital].alias("value")))
+        return F.struct(F.lit(vital).alias("vital"), F.filter(points, lambda point: point["value"] > 0).alias("points"))
+
+    runs = _runs_in_blocks(blocks.select(*RECORD_KEY, F.inline(F.array(*map(measured, KEY_VITALS)))), settings)
+    periods = _equal_runs(runs, [*RECORD_KEY, "vital", "apart"], settings)
+    return periods.where(F.col("measured_minutes") >= settings.stuck_minutes).drop("apart")
+
+
+def _blocks(readings: DataFrame, minutes_per_block: int) -> DataFrame:
+    """One row per block of a record, with its distinct ``readings`` in order of time."""
+    key, total = [*RECORD_KEY, "block"], readings.count()
+    rows = readings.select(*READING_KEY, *KEY_VITALS, floor_div(F.col("minutes"), minutes_per_block).alias("block"))
+    # Only copies can make a block hot, and only then is a further shuffle spent on them.
+    if hot_groups(rows, key, total=total):
+        rows = rows.distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("minutes", *KEY_VITALS)))
+    blocks = dealt_for_sort(rows, key, total).groupBy(*key).agg(in_order.alias("all_rows"))
+    each_once = F.filter("all_rows", lambda row, at: ~row.eqNullSafe(F.get("all_rows", at - 1)))
+    return evaluated_once(blocks, readings=each_once).drop("all_rows")
+
+
+def _runs_in_blocks(sensors: DataFrame, settings: Settings) -> DataFrame:
+    """Of the runs in each list of ``points``, the first, the last and the long ones, which stand ``apart``."""
+    points, edges = F.col("points"), F.col("edges")
+    last = F.size(edges) - 2
+
+    def is_edge(at: Column) -> Column:
+        before, point = F.get(points, at - 1), F.get(points, at)
+        pause = point["minute"] - before["minute"] - 1
+        is_break = (point["value"] != before["value"]) | (pause >= settings.reported_gap_minutes)
+        return (at == 0) | (at == F.size(points)) | is_break
+
+    def matters(run: Column) -> Column:
+        is_long = F.get(edges, run + 1) - edges[run] >= settings.stuck_minutes
+        return (run <= last) & ((run == 0) | (run == last) | is_long)
+
+    def described(run: Column) -> Column:
+        start, end = points[edges[run]], points[edges[run + 1] - 1]
+        return F.struct(
+            start["value"].alias("value"),
+            start["minute"].alias("start_minute"),
+            end["minute"].alias("end_minute"),
+            (edges[run + 1] - edges[run]).alias("measured_minutes"),
+            (run == 0).alias("may_continue"),
+            F.when((run > 0) & (run < last), start["minute"]).alias("apart"),
+        )
+
+    divided = evaluated_once(sensors, edges=F.filter(F.sequence(F.lit(0), F.size(points)), is_edge))
+    runs = F.transform(F.filter(F.sequence(F.lit(0), last + 1), matters), described)
+    return divided.select(*RECORD_KEY, "vital", F.inline(runs))
 
 
 def _equal_runs(stretches: DataFrame, partition: Sequence[str], settings: Settings) -> DataFrame:
