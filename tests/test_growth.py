@@ -94,6 +94,10 @@ def test_the_star_is_refreshed_through_sieves(spark, data):
     assert shuffled_rows(spark, "star_refresh", data) < 8.5 * ROWS
 
 
+def test_the_download_is_numbered_in_the_shuffle_of_its_window(spark, data):
+    assert ROWS <= shuffled_rows(spark, "vitals_download", data) < 1.5 * ROWS
+
+
 def test_each_export_of_the_nightly_runs_is_read_back_once(spark, data, monkeypatch):
     passes, read = spark.sparkContext.accumulator(0), Release.read
 
