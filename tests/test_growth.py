@@ -98,6 +98,14 @@ def test_the_download_is_numbered_in_the_shuffle_of_its_window(spark, data):
     assert ROWS <= shuffled_rows(spark, "vitals_download", data) < 1.5 * ROWS
 
 
+def test_exported_facts_are_sorted_in_tasks_of_bounded_size(spark, data):
+    store = Store(spark)
+    with session_settings(spark, SMALL_SORTS):
+        jobs()["gated_run_export_only"](spark, data, store.root)
+    sizes = [count for _, count in store.read("fact_vitals").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == ROWS + 10 and max(sizes) <= 2000
+
+
 def test_each_export_of_the_nightly_runs_is_read_back_once(spark, data, monkeypatch):
     passes, read = spark.sparkContext.accumulator(0), Release.read
 
