@@ -11,17 +11,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.literals import literal
+
 # A Bloom filter has a 64-bit word or more per key, up to a fixed size of 8 MB.
 MAX_BLOOM_WORDS = 2**20
 # Ranges are drawn around at most so many distinct values, and Parquet is asked to check at most so many ranges.
 MAX_RANGE_VALUES, MAX_RANGES = 20_000, 64
 
 
-def bloom_sieve(wanted: DataFrame, keys: Sequence[Column | str]) -> Column:
+def bloom_sieve(wanted: DataFrame, keys: Sequence[Column | str], as_literal: bool = False) -> Column:
     """True for every row whose ``keys`` are those of a wanted row, and false for all but a few others.
 
     A key sets two bits of one word. The words enter a plan as a subquery: a literal would be printed in full in
-    every description of that plan, and the session keeps those.
+    every description of that plan, and the session keeps those. Only ``as_literal`` can they prune a listing of files.
     """
     digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 38))
@@ -32,8 +34,12 @@ def bloom_sieve(wanted: DataFrame, keys: Sequence[Column | str]) -> Column:
     words = np.zeros(min(MAX_BLOOM_WORDS, 2 ** len(set_words).bit_length()), np.int64)
     np.bitwise_or.at(words, set_words["word"].to_numpy() % len(words), set_words["bits"].to_numpy())
 
-    one_row = wanted.sparkSession.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)}))
-    word = F.get(one_row.scalar(), digest.bitwiseAND(len(words) - 1).cast("int"))
+    if as_literal:
+        all_words = literal(words.tolist(), "array<bigint>")
+    else:
+        one_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
+        all_words = wanted.sparkSession.createDataFrame(one_row).scalar()
+    word = F.get(all_words, digest.bitwiseAND(len(words) - 1).cast("int"))
     return F.bitwise_not(word).bitwiseAND(bits) == 0
 
 

@@ -131,7 +131,7 @@ class RecordFiles:
         if self.max_bytes is None:
             return self.tree
         names = checkpointed(records.select(_file_name("signal_path").alias("file_name")))
-        return self.tree.where(bloom_sieve(names, ["file_name"]) & self._fits())
+        return self.tree.where(bloom_sieve(names, ["file_name"], as_literal=True) & self._fits())
 
     def _fits(self) -> Column:
         return F.lit(True) if self.max_bytes is None else F.col("length") <= self.max_bytes
