@@ -120,3 +120,15 @@ def test_each_export_of_the_nightly_runs_is_read_back_once(spark, data, monkeypa
     monkeypatch.setattr(Release, "read", watched_read)
     assert_matches_statement(jobs()["nightly_drop_runs"](spark, data), "nightly_drop_runs", data)
     assert passes.value == 2
+
+
+def test_parts_are_written_in_tasks_of_bounded_size_even_for_one_long_record(spark, tmp_path):
+    """The readings are made up for the test."""
+    drop = reading(5, change_id=1, drop_date=date(2033, 1, 1), spo2=80.0)
+    data = write_tables(tmp_path, vital_readings=map(reading, range(100_000)), vital_drops=[drop])
+    store = Store(spark)
+    with session_settings(spark, {"spark.wardflow.sortRows": "10000"}):
+        assert_matches_statement(jobs()["vitals_drop_upsert"](spark, data, store.root), "vitals_drop_upsert", data)
+    for release in store.as_of(1), store.as_of(2):
+        sizes = [count for _, count in release.read("vital_readings").groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 100_000 and max(sizes) <= 20_000
