@@ -137,11 +137,12 @@ def measured_in_plan(rows: DataFrame, operator: str, metric: str) -> int:
 class Work:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    largest_result_bytes: int = 0
 
 
 @contextmanager
 def spark_work(spark: SparkSession) -> Iterator[Work]:
-    """What the jobs of a block shuffled. The figures are filled in when the block ends."""
+    """What the jobs of a block shuffled and sent to the application. The figures are filled in when the block ends."""
     work, group, context = Work(), uuid.uuid4().hex, spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -156,6 +157,7 @@ def spark_work(spark: SparkSession) -> Iterator[Work]:
         figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.shuffled_rows += figures.shuffleWriteRecords()
         work.shuffled_bytes += figures.shuffleWriteBytes()
+        work.largest_result_bytes = max(work.largest_result_bytes, figures.resultSize())
 
 
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:

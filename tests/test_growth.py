@@ -132,3 +132,13 @@ def test_parts_are_written_in_tasks_of_bounded_size_even_for_one_long_record(spa
     for release in store.as_of(1), store.as_of(2):
         sizes = [count for _, count in release.read("vital_readings").groupBy(F.input_file_name()).count().collect()]
         assert sum(sizes) == 100_000 and max(sizes) <= 20_000
+
+
+def test_the_keys_of_a_large_drop_stay_out_of_the_application(spark, tmp_path):
+    """The drop is made up for the test: each of its changes lies in an hour of its own."""
+    changes = [reading(60 * hour, change_id=hour, drop_date=date(2033, 1, 1), spo2=80.0) for hour in range(50_000)]
+    data = write_tables(tmp_path, vital_readings=[reading(n, spo2=97.0) for n in range(200)], vital_drops=changes)
+    with spark_work(spark) as work:
+        hours = jobs()["hourly_aggregate_refresh"](spark, data)
+    assert 0 < work.largest_result_bytes < 150_000
+    assert_matches_statement(hours, "hourly_aggregate_refresh", data)
