@@ -19,6 +19,8 @@ from wardflow.catalog import jobs
 from wardflow.operators import drops
 from wardflow.operators.indicators import distinct_readings
 from wardflow.operators.skew import MAX_BROADCAST_BYTES
+from wardflow.plans.drops.warehouse import FACTS, Warehouse
+from wardflow.sources.tables import read_readings, read_table
 from wardflow.storage.store import Release, Store
 
 ROWS = 20_000
@@ -142,3 +144,16 @@ def test_the_keys_of_a_large_drop_stay_out_of_the_application(spark, tmp_path):
         hours = jobs()["hourly_aggregate_refresh"](spark, data)
     assert 0 < work.largest_result_bytes < 150_000
     assert_matches_statement(hours, "hourly_aggregate_refresh", data)
+
+
+def test_the_patients_stay_out_of_the_application_while_the_star_is_stored_and_refreshed(spark, tmp_path):
+    """The cohort is made up for the test: many patients of one reading each."""
+    rows = [reading(0, f"p{subject}", spo2=97.0) for subject in range(50_000)]
+    drop = reading(1, change_id=1, drop_date=date(2033, 1, 1), spo2=80.0)
+    data, warehouse = write_tables(tmp_path, vital_readings=rows, vital_drops=[drop]), Warehouse(Store(spark))
+    with spark_work(spark) as work:
+        warehouse.load(read_readings(spark, data), [FACTS])
+        assert warehouse.apply(read_table(spark, data, "vital_drops")) == (1, 0)
+    assert 0 < work.largest_result_bytes < 250_000
+    facts = warehouse.store.read(FACTS)
+    assert tuples(facts.agg(F.count("*"), F.count_distinct("patient_key"))) == [(50_001, 50_000)]
