@@ -1,6 +1,9 @@
 """What jobs shuffle, sort in one task and keep in the application, as their tables grow."""
 
+import gzip
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,7 @@ from wardflow.operators import drops
 from wardflow.operators.indicators import distinct_readings
 from wardflow.operators.skew import MAX_BROADCAST_BYTES
 from wardflow.plans.drops.warehouse import FACTS, Warehouse
+from wardflow.settings import DEFAULTS
 from wardflow.sources.tables import read_readings, read_table
 from wardflow.storage.store import Release, Store
 
@@ -108,6 +112,28 @@ def test_exported_facts_are_sorted_in_tasks_of_bounded_size(spark, data):
     assert sum(sizes) == ROWS + 10 and max(sizes) <= 2000
 
 
+def test_each_export_holds_all_facts_in_few_bytes(spark, data, tmp_path):
+    store = Store(spark, str(tmp_path))
+    jobs()["gated_run_export_only"](spark, data, store.root)
+    for release in store.as_of(1), store.as_of(2):
+        assert_matches_statement(release.read("fact_vitals"), "fact_vitals", data)
+        assert 0 < sum(file.stat().st_size for file in Path(release.location("fact_vitals")).iterdir()) < 15 * ROWS
+
+
+def test_compressed_facts_unpack_to_the_lines_of_a_plain_export(spark, data, tmp_path):
+    jobs()["star_export"](spark, data, str(tmp_path / "packed"))
+    jobs()["star_export"](spark, data, str(tmp_path / "plain"), replace(DEFAULTS, compress_facts=False))
+    packed = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("packed/export/fact_vitals/*.csv.gz")]
+    plain = [file.read_bytes() for file in tmp_path.glob("plain/export/fact_vitals/*.csv")]
+
+    def data_lines(texts: list[bytes]) -> list[bytes]:
+        return sorted(line for text in texts for line in text.splitlines()[1:])
+
+    (header,) = {text.splitlines()[0] for text in packed + plain}
+    assert header.startswith(b"patient_key,hour_key,quality_key,")
+    assert data_lines(packed) == data_lines(plain) and len(data_lines(plain)) == ROWS + 10
+
+
 def test_each_export_of_the_nightly_runs_is_read_back_once(spark, data, monkeypatch):
     passes, read = spark.sparkContext.accumulator(0), Release.read
 

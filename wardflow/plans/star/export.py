@@ -25,6 +25,8 @@ MODEL_TABLES = {
 }
 # Stands in for a missing key; it is below the keys of every dimension.
 NO_KEY = -1
+# As text the facts are nearly all of an export. The fastest level already takes off most of their size.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class InconsistentStar(ValueError):
@@ -38,12 +40,14 @@ def export_star(
 
     They appear in the store's ``export_folder``, and the counts come from the written files. Nothing is published
     if a fact has no row in a dimension. ``fact_totals`` are aggregates to return as well, from the pass that counts.
+    The CSV files of the facts are gzip-compressed, unless ``settings.compress_facts`` is off.
     """
     added = mean_measures("fact_vitals", (name for name in settings.added_vitals if name in star.fact_vitals.columns))
+    fact_options = GZIP if file_format == "csv" and settings.compress_facts else {}
     with store.release() as release:
         draft = release.new_export()
         writes = {name: partial(draft.write, name, rows, file_format) for name, rows in star.tables().items()}
-        writes["fact_vitals"] = partial(write_facts, star, draft, file_format)
+        writes["fact_vitals"] = partial(write_facts, star, draft, file_format, **fact_options)
         concurrently(store.spark, writes.values())
         row_counts, totals = _read_back(draft, fact_totals)
         draft.write_document("dax_measures", measure_catalogue(settings) | added)
@@ -55,10 +59,10 @@ def read_star(release: Release) -> Star:
     return Star(**{name: release.read(name) for name in MODEL_TABLES})
 
 
-def write_facts(star: Star, draft: Draft, file_format: str = "parquet") -> DataFrame:
-    """Write the facts, and raise if a key of one has no dimension row."""
+def write_facts(star: Star, draft: Draft, file_format: str = "parquet", **options: Any) -> DataFrame:
+    """Write the facts, and raise if a key of one has no dimension row. ``options`` go to Spark's writer."""
     with checked_facts(star.fact_vitals, star.tables()) as facts:
-        return draft.write("fact_vitals", facts, file_format)
+        return draft.write("fact_vitals", facts, file_format, **options)
 
 
 @contextmanager

@@ -76,6 +76,9 @@ class Settings:
     lateness_minutes: int = 60
     episode_gap_seconds: int = 90
 
+    # An export holds its facts as ``*.csv.gz``. Turn this off for a reporting tool that reads only plain CSV.
+    compress_facts: bool = True
+
     def vital(self, name: str) -> Vital:
         """The vital of that name; one without channels, and so without values, if it is not configured."""
         return next((vital for vital in self.vitals if vital.name == name), Vital(name, ()))
